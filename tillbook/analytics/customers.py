@@ -1,6 +1,6 @@
 """How much and how often each customer buys, and how that compares with all the others."""
 
-from datetime import date, datetime, time, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -92,7 +92,7 @@ def buyer_measures(orders: DataFrame, as_of: date) -> DataFrame:
     """Each buyer's recency_days, order_count and total_spend, from the orders before ``as_of``."""
     return (
         timed_customer_orders(orders)
-        .where(placed_before(datetime.combine(as_of, time.min)))
+        .where(placed_before(as_of))
         .groupBy("customer_id")
         .agg(
             F.datediff(F.lit(as_of), day_of(F.max("order_date_time"))).alias("recency_days"),

@@ -5,15 +5,13 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.analytics import baskets, customers, estimates, history, identity, leaders, trends
-from tillbook.kpis.queries import SEPTEMBER_CLOSE
 from tillbook.operators.cleaning import clean_customers, clean_lines, valid_customers
 from tillbook.operators.columns import union_all
 from tillbook.operators.merging import as_master_rows, last_lines
+from tillbook.periods import SCORING_DATE, SEPTEMBER_CLOSE
 from tillbook.sources.snapshots import publish_table
 from tillbook.sources.tables import DataFolder
 
-SCORING_DATE = date(2024, 10, 1)
-
 
 def _versions(data: DataFolder) -> DataFrame:
     return history.customer_versions(data.read("master_customers"), clean_customers(data.read("raw_customers")))

@@ -5,20 +5,13 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_label, month_start
 from tillbook.functions.numbers import money_sum, or_zero
+from tillbook.functions.text import subscriber_number
 from tillbook.operators.columns import stack
-from tillbook.operators.matching import has_mobile, order_time_and_total, orders_by_mobile, with_owner
+from tillbook.operators.matching import has_mobile, order_time_and_total, orders_by_mobile, totals_by_mobile, with_owner
 from tillbook.operators.merging import arrival_order, last_lines
 from tillbook.operators.skew import lookup
 from tillbook.schema import MONEY_SUM, Masters
 
-# A mobile without its dialling prefix.
-SUBSCRIBER_DIGITS = 10
-
-
-def subscriber_number(mobile: Column | str) -> Column:
-    """The last ten digits of a mobile; null if it has fewer."""
-    return F.when(F.length(mobile) >= SUBSCRIBER_DIGITS, F.right(mobile, F.lit(SUBSCRIBER_DIGITS)))
-
 
 def _reported_revenue() -> Column:
     return money_sum(F.col("order_total") * F.col("customer_count"))
@@ -84,26 +77,15 @@ def revenue_reconciliation(masters: Masters) -> DataFrame:
     )
 
 
-def _mobile_activity(lines: DataFrame) -> DataFrame:
-    return (
-        orders_by_mobile(lines)
-        .groupBy("mobile_number")
-        .agg(
-            F.count("*").alias("order_count"),
-            money_sum("order_total").alias("revenue"),
-            F.max("order_date_time").alias("last_order_time"),
-        )
-    )
-
-
 def unmatched_mobiles(masters: Masters) -> DataFrame:
     """Mobiles that order but belong to nobody, with a customer who has the same subscriber number."""
     subscriber = subscriber_number("mobile_number").alias("subscriber")
     candidates = masters.customers.groupBy(subscriber).agg(
         F.count("*").alias("candidate_count"), F.max("customer_id").alias("suggested_customer_id")
     )
+    activity = totals_by_mobile(orders_by_mobile(masters.lines))
     held = masters.customers.where(has_mobile()).select("mobile_number").distinct()
-    unmatched = _mobile_activity(masters.lines).join(held.withColumn("held", F.lit(True)), "mobile_number", "left")
+    unmatched = activity.join(held.withColumn("held", F.lit(True)), "mobile_number", "left")
     strangers = unmatched.where(F.col("held").isNull()).select("*", subscriber)
     return (
         lookup(
@@ -131,8 +113,9 @@ def shared_mobiles(masters: Masters) -> DataFrame:
         )
         .where(F.col("customer_count") > 1)
     )
+    activity = totals_by_mobile(orders_by_mobile(masters.lines))
     revenue = or_zero("revenue").cast(MONEY_SUM)
-    return shared.join(_mobile_activity(masters.lines), "mobile_number", "left").select(
+    return shared.join(activity, "mobile_number", "left").select(
         *shared.columns,
         or_zero("order_count").alias("order_count"),
         revenue.alias("revenue"),

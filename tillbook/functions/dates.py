@@ -1,6 +1,6 @@
 """Calendar expressions over wall-clock times. None depends on the session's time zone."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 from pyspark.sql import Column
@@ -13,7 +13,7 @@ SHOP_ZONE = "Asia/Kolkata"
 TRAILING_DAYS = 30
 
 
-def wall_clock(moment: datetime) -> Column:
+def wall_clock(moment: date | datetime) -> Column:
     """A zone-less literal. ``F.lit`` would shift the value by the local time zone."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
@@ -60,6 +60,6 @@ def placed_since(cutoff: datetime) -> Column:
     return F.col("order_date_time") >= wall_clock(cutoff)
 
 
-def placed_before(moment: datetime) -> Column:
-    """Whether an order was placed strictly before ``moment``."""
+def placed_before(moment: date | datetime) -> Column:
+    """Whether an order was placed strictly before ``moment``; a date means its midnight."""
     return F.col("order_date_time") < wall_clock(moment)

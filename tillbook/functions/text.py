@@ -7,6 +7,7 @@ from pyspark.sql.types import DataType, FractionalType
 # What senders write when they have no value. Matched exactly, before any trimming.
 NULL_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan", "None")
 UNKNOWN_REGION = "Unknown"
+SUBSCRIBER_DIGITS = 10
 
 _SPACE = r"\p{IsWhite_Space}"
 _CASED = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
@@ -15,8 +16,8 @@ _CASED = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
 def as_text(value: Column, data_type: DataType) -> Column:
     """Render a value as text. A whole number gets no fraction or exponent, whatever its type."""
     if isinstance(data_type, FractionalType):
-        whole = value.try_cast("decimal(38,0)")
-        return F.when(whole == value, whole.cast("string")).otherwise(value.cast("string"))
+        whole = F.when(value % 1 == 0, value.try_cast("decimal(38,0)"))
+        return F.coalesce(whole.cast("string"), value.cast("string"))
     return value.cast("string")
 
 
@@ -35,6 +36,11 @@ def normalize_mobile(text: Column) -> Column:
     return F.regexp_replace(text, r"\P{Nd}+", "")
 
 
+def subscriber_number(mobile: Column | str) -> Column:
+    """A mobile without its dialling prefix: the last ten digits, or null if it has fewer."""
+    return F.when(F.length(mobile) >= SUBSCRIBER_DIGITS, F.right(mobile, F.lit(SUBSCRIBER_DIGITS)))
+
+
 def strip_text(text: Column) -> Column:
     """Remove outer Unicode white space, where ``trim`` would remove only plain spaces."""
     return F.regexp_replace(text, rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z", "")

@@ -1,16 +1,15 @@
 """The KPIs over a data folder."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.kpis import files, warehouse
 from tillbook.kpis.statements import TopCustomersRequest, answer_top_customers
 from tillbook.operators.matching import orders_by_holder, orders_by_mobile, orders_by_owner
+from tillbook.periods import SEPTEMBER_CLOSE
 from tillbook.sources.tables import DataFolder
 
-# The morning after September 2024 closed: 09:30 on the shop's clocks.
-SEPTEMBER_CLOSE = datetime(2024, 10, 1, 4, 0, tzinfo=UTC)
 OFFICE_REQUESTS = (
     TopCustomersRequest("Asia/Kolkata", 10),
     TopCustomersRequest("UTC", 25),

@@ -11,8 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.audit.attribution import subscriber_number
-from tillbook.functions.text import null_if_empty, strip_text
+from tillbook.functions.text import null_if_empty, strip_text, subscriber_number
 from tillbook.learning.linkage import Pattern, match_probabilities
 from tillbook.operators.columns import union_all
 from tillbook.operators.components import connected_components, with_component

@@ -5,7 +5,7 @@ and takes as a SKU's new price the weighted median of what its lines were given.
 discounts and mistyped totals, and a line counts the more, the more of its order it makes up.
 """
 
-from datetime import datetime
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -91,7 +91,7 @@ def price_orders(lines: DataFrame, prices: PriceList, *further: Column) -> DataF
     )
 
 
-def estimate_totals(lines: DataFrame, learn_before: datetime) -> DataFrame:
+def estimate_totals(lines: DataFrame, learn_before: date) -> DataFrame:
     """Estimate the orders that have no total or are too recent to learn from, from all the others."""
     facts = {"has_total": F.bool_or(F.col("total_amount").isNotNull()), "is_past": F.bool_and(placed_before(learn_before))}
     marked = materialize(

@@ -1,22 +1,21 @@
-"""The learning jobs over a data folder. Their default dates leave later orders to check them against."""
+"""The learning jobs over a data folder."""
 
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.analytics.customers import buyer_measures
-from tillbook.analytics.queries import SCORING_DATE
 from tillbook.functions.dates import placed_before
-from tillbook.kpis.queries import SEPTEMBER_CLOSE
 from tillbook.learning import anomalies, duplicates, forecast, prices, recommendations, repeat_purchase, segments
 from tillbook.operators.merging import customers_after
+from tillbook.periods import LAST_MONTH_START, LAST_QUARTER_START, SCORING_DATE, SEPTEMBER_CLOSE
 from tillbook.runtime import materialize
 from tillbook.sources.snapshots import Draft, output_store, publish_table
 from tillbook.sources.tables import DataFolder
 
 
 def repeat_purchase_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, split: date = date(2024, 9, 1)
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, split: date = LAST_MONTH_START
 ) -> DataFrame:
     """Publish a model of who orders again within 30 days, and score the customers as of ``split``."""
     orders = DataFolder(spark, data_dir).read("warehouse_orders")
@@ -24,7 +23,7 @@ def repeat_purchase_model(
     return repeat_purchase.score(orders, model, split)
 
 
-def regional_order_forecast(spark: SparkSession, data_dir: str, start: date = date(2024, 9, 1)) -> DataFrame:
+def regional_order_forecast(spark: SparkSession, data_dir: str, start: date = LAST_MONTH_START) -> DataFrame:
     """Each region's expected orders for the four weeks from ``start``, beside the actual ones."""
     return forecast.regional_forecast(DataFolder(spark, data_dir).warehouse(), start)
 
@@ -38,7 +37,7 @@ def customer_segments(
 
 
 def sku_recommendations(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, learn_before: datetime = datetime(2024, 7, 1)
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, learn_before: date = LAST_QUARTER_START
 ) -> DataFrame:
     """Publish for each buyer five SKUs that they have not bought and that buyers like them have."""
     lines = DataFolder(spark, data_dir).read("master_order_lines").where(placed_before(learn_before))
@@ -46,7 +45,7 @@ def sku_recommendations(
 
 
 def estimate_missing_totals(
-    spark: SparkSession, data_dir: str, learn_before: datetime = datetime(2024, 9, 1)
+    spark: SparkSession, data_dir: str, learn_before: date = LAST_MONTH_START
 ) -> DataFrame:
     """Value orders by their SKUs and counts: those without a total, and recent ones as a check."""
     return prices.estimate_totals(DataFolder(spark, data_dir).read("master_order_lines"), learn_before)

@@ -7,7 +7,7 @@ empty mobile belongs to nobody.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.numbers import or_zero
+from tillbook.functions.numbers import money_sum, or_zero
 from tillbook.operators.columns import conform
 from tillbook.operators.skew import lookup
 from tillbook.schema import CUSTOMER_TYPES, Masters, Warehouse
@@ -73,6 +73,15 @@ def orders_by_mobile(lines: DataFrame) -> DataFrame:
     return lines.groupBy("order_id", "mobile_number").agg(*order_time_and_total())
 
 
+def totals_by_mobile(orders: DataFrame) -> DataFrame:
+    """Each mobile's order_count, revenue and last_order_time, from the rows of ``orders_by_mobile``."""
+    return orders.groupBy("mobile_number").agg(
+        F.count("*").alias("order_count"),
+        money_sum("order_total").alias("revenue"),
+        F.max("order_date_time").alias("last_order_time"),
+    )
+
+
 def orders_by_holder(masters: Masters) -> DataFrame:
     """One row per order and customer holding one of its mobiles, and one for its unmatched lines."""
     return (

@@ -1,8 +1,17 @@
-"""The operators, each applied to a data folder."""
+"""The steps of cleaning, merging and reporting, each on its own over a data folder.
+
+When a figure looks wrong, these show the rows as they stand between two steps of a job.
+"""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillbook.operators import cleaning
+from tillbook.functions.dates import placed_since, trailing_cutoff
+from tillbook.operators import cleaning, columns, dedupe, matching, merging, ranking
+from tillbook.periods import SEPTEMBER_CLOSE
+from tillbook.schema import ORDER_TYPES, REQUIRED_CUSTOMER_FIELDS, REQUIRED_LINE_FIELDS
 from tillbook.sources.tables import DataFolder
 
 
@@ -14,3 +23,110 @@ def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily order batches without unusable rows or repeats, and with typed values."""
     return cleaning.clean_lines(DataFolder(spark, data_dir).read("raw_order_lines"))
+
+
+def require_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw order lines, provided that they have the columns that cleaning needs."""
+    raw = DataFolder(spark, data_dir).read("raw_order_lines")
+    return columns.require_columns(raw, REQUIRED_LINE_FIELDS, "order")
+
+
+def drop_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw customers that have an id and a mobile, before any value is normalised."""
+    raw = DataFolder(spark, data_dir).read("raw_customers")
+    return cleaning.complete_rows(raw, REQUIRED_CUSTOMER_FIELDS, "customer")
+
+
+def transform_optional_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All raw customers with the value rules applied, and the columns that have none passed through."""
+    raw = DataFolder(spark, data_dir).read("raw_customers")
+    return columns.transform_present(cleaning.blank_null_tokens(raw), cleaning.CUSTOMER_RULES)
+
+
+def drop_bad_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed order lines that have their keys and a real time, before repeats are removed."""
+    return cleaning.valid_lines(DataFolder(spark, data_dir).read("raw_order_lines"))
+
+
+def dedupe_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw order lines without those that a batch repeats to the letter."""
+    return dedupe.drop_repeats(DataFolder(spark, data_dir).read("raw_order_lines"), "seq")
+
+
+def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer master together with the cleaned batches: all rows that compete in a merge."""
+    master = DataFolder(spark, data_dir).read("master_customers")
+    return columns.union_all([master, clean_customers(spark, data_dir)])
+
+
+def dedupe_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's last master line, which is the one that a load takes."""
+    return merging.last_lines(DataFolder(spark, data_dir).read("master_order_lines"))
+
+
+def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned order lines in the warehouse's columns: extras are gone and the customer is unset."""
+    return columns.conform(clean_orders(spark, data_dir), ORDER_TYPES)
+
+
+def join_orders_by_mobile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each master line with every customer who holds its mobile, as the files profile matches."""
+    customers, lines = DataFolder(spark, data_dir).masters()
+    return matching.with_every_holder(lines, customers).select(*lines.columns, "customer_id", "region")
+
+
+def resolve_customer_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each master line with the one warehouse customer who owns its mobile today."""
+    data = DataFolder(spark, data_dir)
+    lines = data.read("master_order_lines")
+    return matching.with_owner(lines, data.read("warehouse_customers")).select(*lines.columns, "customer_id")
+
+
+def join_orders_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse orders that have a known customer, with that customer's region."""
+    return matching.orders_with_region(DataFolder(spark, data_dir).warehouse()).select(*ORDER_TYPES, "region")
+
+
+def drop_unmatched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The masters' orders that reach the customer and region KPIs, because somebody holds their mobile."""
+    return matching.orders_by_holder(DataFolder(spark, data_dir).masters()).dropna(subset="customer_id")
+
+
+def filter_trailing_days(spark: SparkSession, data_dir: str, as_of: datetime | None = SEPTEMBER_CLOSE) -> DataFrame:
+    """The warehouse orders behind the top-spenders list, future-dated ones included."""
+    return DataFolder(spark, data_dir).read("warehouse_orders").where(placed_since(trailing_cutoff(as_of)))
+
+
+def _mobile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matching.totals_by_mobile(matching.orders_by_mobile(DataFolder(spark, data_dir).read("master_order_lines")))
+
+
+def count_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many different orders each mobile is on, however many lines they have."""
+    return _mobile_totals(spark, data_dir).select("mobile_number", "order_count")
+
+
+def sum_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each mobile's revenue, with every order's total taken once."""
+    return _mobile_totals(spark, data_dir).select("mobile_number", "revenue")
+
+
+def filter_having(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mobiles with more than one order, whether or not a customer holds them."""
+    return count_distinct_orders(spark, data_dir).where(F.col("order_count") > 1)
+
+
+def sort_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every mobile's totals, in the order of the mobiles."""
+    return _mobile_totals(spark, data_dir).orderBy("mobile_number")
+
+
+def sort_by_metric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every mobile's totals, greatest revenue first."""
+    return _mobile_totals(spark, data_dir).orderBy(ranking.best_first("revenue", "mobile_number"))
+
+
+def top_k(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+    """The largest single orders in the warehouse: the first suspects when a ranking looks odd."""
+    orders = DataFolder(spark, data_dir).read("warehouse_orders")
+    return ranking.top_k(orders, ranking.best_first("total_amount", "order_id"), limit)

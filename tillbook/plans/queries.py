@@ -11,12 +11,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.errors import LoadRefused, RunStopped
-from tillbook.kpis.queries import SEPTEMBER_CLOSE
 from tillbook.kpis.warehouse import repeat_customers
 from tillbook.operators.columns import stack
 from tillbook.operators.merging import number_lines
 from tillbook.operators.skew import lookup
 from tillbook.operators.upsert import upsert, upsert_with_actions
+from tillbook.periods import NOVEMBER_CLOSE, SEPTEMBER_CLOSE
 from tillbook.plans import export, ingest, load, masters, validation
 from tillbook.plans.daily import Locations, run_day
 from tillbook.plans.external_load import load_database
@@ -26,14 +26,11 @@ from tillbook.schema import CUSTOMER_FIELDS, CUSTOMER_TYPES, LINE_FIELDS, ORDER_
 from tillbook.sources.customer_csv import parse_customer_files
 from tillbook.sources.database import Database, embedded_database
 from tillbook.sources.order_xml import parse_order_files
-from tillbook.sources.snapshots import Draft, Store, output_store
+from tillbook.sources.snapshots import Draft, Snapshot, Store, output_store
 from tillbook.sources.tables import DataFolder
 
 log = logging.getLogger(__name__)
 
-# The morning after November 2024 closed, on the shop's clocks.
-NOVEMBER_CLOSE = datetime(2024, 12, 1, 9, 30)
-
 _UPLOAD_TAGS = ("upload_id", "upload_date", "position")
 _STACKED_COLUMNS = (
     "entity",
@@ -69,6 +66,11 @@ def stacked_masters(tables: Masters, *further_columns: str) -> DataFrame:
     return stacked.select(*_STACKED_COLUMNS, *further_columns)
 
 
+def _stacked_warehouse(snapshot: Snapshot) -> DataFrame:
+    customers, orders = load.read_warehouse(snapshot)
+    return stack("entity", {"customer": customers, "order": orders}).select(*_STACKED_COLUMNS)
+
+
 def _orders_with_customer(warehouse: Warehouse) -> DataFrame:
     details = warehouse.customers.select("customer_id", "customer_name", "region")
     orders = lookup(warehouse.orders, details, "customer_id", "left", spread_by="order_id")
@@ -153,12 +155,23 @@ def upsert_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return _publish_upsert(outcome, output_store(spark, out_dir, "upserted_orders"), load.ORDERS)
 
 
+def scan_warehouse_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """List both warehouse tables as they stand, from one snapshot."""
+    return _stacked_warehouse(warehouse_store(DataFolder(spark, data_dir), out_dir).current())
+
+
+def create_warehouse_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build a new warehouse from the masters alone, and list both its tables."""
+    source = masters_store(DataFolder(spark, data_dir), out_dir).current()
+    warehouse, _ = load.try_load(source, output_store(spark, out_dir, "new_warehouse"))
+    return _stacked_warehouse(warehouse)
+
+
 def load_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the masters into the warehouse, and list both tables as they then stand."""
     data = DataFolder(spark, data_dir)
     warehouse, _ = load.try_load(masters_store(data, out_dir).current(), warehouse_store(data, out_dir))
-    customers, orders = load.read_warehouse(warehouse)
-    return stack("entity", {"customer": customers, "order": orders}).select(*_STACKED_COLUMNS)
+    return _stacked_warehouse(warehouse)
 
 
 def load_warehouse_all_or_nothing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

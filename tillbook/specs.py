@@ -35,6 +35,11 @@ def with_dependencies(statement: str) -> str:
     return f"WITH {definitions}\nSELECT * FROM (\n{statement})"
 
 
+def has_spec(name: str) -> bool:
+    """Whether there is a statement of the given name."""
+    return any(_PACKAGE.glob(f"*/sql/{name}.sql"))
+
+
 def spec(name: str) -> str:
     """The self-contained statement of the given name."""
     return with_dependencies(_text(name))
