@@ -32,8 +32,8 @@ def train(measures: DataFrame, segments: int = 5) -> DataFrame:
     """Learn the segments: one row each, with its centre and the scaling, numbered by rising spend."""
     spreads = [F.when(F.min(value) < F.max(value), F.stddev_pop(value)).otherwise(0.0) for value in _logarithms()]
     buyers, means, deviations = measures.agg(F.count("*"), F.array(*map(F.avg, _logarithms())), F.array(*spreads)).first()
-    centres = []
-    if buyers:
+    centres = [[0.0] * len(MEASURES)] if buyers else []
+    if any(deviations):
         points = in_fixed_layout(measures, "customer_id").select(as_vector(*_coordinates(means, deviations)))
         starts = [KMeans(k=segments, seed=SEED + start, maxIter=100, tol=5e-3) for start in range(STARTS)]
         with cached(points):

@@ -33,12 +33,15 @@ def update_masters(draft: Draft, files: DataFrame, tolerant: bool = False) -> No
     A file whose partner has not come yet waits in the snapshot, for as long as it takes. Precedence
     follows the upload id, not the time of delivery.
     """
+    is_incomplete, partners = F.col("status").isin(*INCOMPLETE), None
     if WAITING_FILES in draft:
-        files = files.unionByName(draft.read(WAITING_FILES))
+        partners = draft.read(WAITING_FILES).join(files.select("upload_id"), "upload_id", "left_semi")
+        decided = draft.read(VERDICTS).where(~is_incomplete)
+        files = files.join(decided, "upload_id", "left_anti").unionByName(partners)
     files = draft.read_stage(draft.stage("files", files.dropDuplicates(["kind", "upload_id"])))
     uploads = Uploads(*(files.where(F.col("kind") == kind) for kind in Uploads._fields))
-    incomplete = fold_uploads(draft, uploads, tolerant).where(F.col("status").isin(*INCOMPLETE))
-    draft.write(WAITING_FILES, files.join(incomplete, "upload_id", "left_semi"))
+    incomplete = fold_uploads(draft, uploads, tolerant).where(is_incomplete)
+    draft.upsert(WAITING_FILES, files.join(incomplete, "upload_id", "left_semi"), ["upload_id"], emptied=partners)
 
 
 def append_clean_lines(draft: Draft, raw: DataFrame) -> None:
