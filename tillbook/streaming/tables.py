@@ -11,7 +11,7 @@ from tillbook.operators.matching import with_owner
 from tillbook.operators.skew import join_nulls_equal
 from tillbook.plans.load import CUSTOMERS, ORDERS
 from tillbook.plans.masters import fold_uploads
-from tillbook.plans.validation import INCOMPLETE
+from tillbook.plans.validation import INCOMPLETE, VERDICTS
 from tillbook.runtime import in_parallel
 from tillbook.schema import DAILY_BATCHES, LINE_TYPES, ORDER_KEY, ORDER_TYPES, Uploads
 from tillbook.sources.snapshots import Draft
