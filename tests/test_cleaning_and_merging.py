@@ -3,7 +3,6 @@
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support.compare import rows_of
 from tests.support.frames import customers_csv, day, orders_xml, raw_customers, raw_lines, uploads

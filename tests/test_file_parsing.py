@@ -24,17 +24,17 @@ def by_upload(frame, *columns):
 
 def test_csv_shapes(spark):
     cases = {
-        "﻿region,customer_id\r\nWest,007\r\n": [("007", "West")],
-        '﻿"customer_id","region"\n"a,b","say ""hi"""': [("a,b", 'say "hi"')],
+        "\ufeffregion,customer_id\r\nWest,007\r\n": [("007", "West")],
+        '\ufeff"customer_id","region"\n"a,b","say ""hi"""': [("a,b", 'say "hi"')],
         'customer_id,region\n"two\r\n\nlines",back\\\n': [("two\r\n\nlines", "back\\")],
         "\n\r\ncustomer_id,region\n\n\r\nA\n\nB,x,surplus\n": [("A", None), ("B", "x")],
         'customer_id,region\n"",\n,\n""\n \n': [(None, None), (None, None), (None, None), (" ", None)],
-        "customer_id,region\n NA ,a\rb\n﻿C,x": [(" NA ", "a\rb"), ("﻿C", "x")],
+        "customer_id,region\n NA ,a\rb\n\ufeffC,x": [(" NA ", "a\rb"), ("\ufeffC", "x")],
         'customer_id,region\n"""",""""""': [('"', '""')],
         "Customer_ID, region\nA,x": [(None, None)],
         "customer_id,region": [],
-        "﻿": [],
-        "﻿\ncustomer_id\nA": [("A", None)],
+        "\ufeff": [],
+        "\ufeff\ncustomer_id\nA": [("A", None)],
         "": [],
     }
     parsed = parse_customer_files(files(spark, dict(enumerate(cases))))
@@ -54,10 +54,10 @@ def test_csv_keeps_unknown_columns_and_huge_fields(spark):
 
 def test_xml_shapes(spark):
     cases = {
-        '﻿<?xml version="1.0" encoding="ISO-8859-1"?><r><order order_id="é"/></r>': [("é",)],
+        '\ufeff<?xml version="1.0" encoding="ISO-8859-1"?><r><order order_id="é"/></r>': [("é",)],
         '<r><order order_id="attribute"><order_id>child</order_id></order></r>': [("child",)],
         '<r><order order_id="attribute"><order_id/></order><order/></r>': [(None,), (None,)],
-        "<r><order><order_id>\n a&amp;&#66;<![CDATA[<c>]]><!-- x -->d  </order_id></order></r>": [("a&B<c>d ",)],
+        "<r><order><order_id>\n a&amp;&#66;<![CDATA[<c>]]><!-- x -->d\u00a0 </order_id></order></r>": [("a&B<c>d\u00a0",)],
         f"<r><!-- {ORDER} --><group>{ORDER}</group><Order/>{ORDER}</r>": [("A",)],
         f'<r xmlns="urn:shop" x:y="1">{ORDER}</r>': [("A",)],
         "<r><order><order_id>NA</order_id></order><order><order_id>007</order_id></order></r>": [("NA",), ("007",)],

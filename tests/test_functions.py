@@ -34,7 +34,7 @@ def test_title_case_is_pythons(spark, values):
 
 
 @few_large_examples
-@given(many(st.text("a \t\n\r\x0b\x0c\x85    　​﻿", max_size=8)))
+@given(many(st.text("a \t\n\r\x0b\x0c\x85\u00a0\u2003\u2028\u202f\u3000\u200b\ufeff", max_size=8)))
 def test_strip_is_pythons(spark, values):
     assert apply(spark, text.strip_text, values) == [value.strip() for value in values]
 

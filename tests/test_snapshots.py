@@ -67,3 +67,10 @@ def test_an_old_snapshot_stays_readable(spark, store):
     old = store.update(lambda draft: draft.append("table", spark.range(2)))
     new = store.update(lambda draft: draft.append("table", spark.range(2, 3)))
     assert (rows_of(old.read("table")), rows_of(new.read("table"))) == ([(0,), (1,)], [(0,), (1,), (2,)])
+
+
+def test_unused_folders_are_those_that_no_kept_snapshot_or_running_job_needs(spark, store):
+    first = store.update(lambda draft: [draft.write(name, spark.range(1)) for name in ("carried", "replaced")])
+    store.update(lambda draft: draft.write("replaced", spark.range(2)))
+    store.draft("writing now").write("replaced", spark.range(3))
+    assert (store.unused_folders(keep=2), store.unused_folders(keep=1)) == ([], [first.folder("replaced")])

@@ -56,6 +56,7 @@ _OPTIONS = {
     "--parameters": {"type": json.loads, "help": "values for the statement's :name markers, as JSON"},
     "--out": {"help": "the folder in which to publish the result and whatever else the query writes"},
     "--rows": {"type": int, "default": 20, "help": "how many rows to print"},
+    "--keep": {"type": int, "default": 7, "help": "how many snapshots must stay readable"},
     "statement": {"help": "a SELECT over warehouse_customers and warehouse_orders"},
     "store": {"help": "any store"},
     "table": {"nargs": "?", "help": "the table to print (default: list them)"},
@@ -167,6 +168,12 @@ def _show(spark: SparkSession, given: Arguments) -> None:
         _describe(snapshot)
 
 
+def _unused(spark: SparkSession, given: Arguments) -> None:
+    """list the folders of a store that its latest snapshots no longer need"""
+    for folder in Store(spark, given.store).unused_folders(given.keep):
+        print(folder)
+
+
 def _query(spark: SparkSession, given: Arguments) -> None:
     """run a named query over a data folder"""
     queries = all_queries()
@@ -196,6 +203,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], Sequence[s
     "adopt-warehouse": (_adopt_warehouse, ("--customers", "--orders", "--warehouse")),
     "sql": (_sql, ("statement", "--warehouse", "--parameters", "--rows")),
     "show": (_show, ("store", "table", "--rows")),
+    "unused": (_unused, ("store", "--keep")),
     "query": (_query, ("name", "--data", "--out", "--rows")),
 }
 

@@ -15,8 +15,9 @@ import hashlib
 import logging
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from itertools import islice
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -206,15 +207,18 @@ class Store:
         self.root = self.files.qualified(root)
         self.stop_after = stop_after
 
-    def latest(self) -> Snapshot | None:
-        """The complete snapshot whose name sorts last, whenever it was written."""
+    def history(self) -> Iterator[Snapshot]:
+        """The complete snapshots, from the one whose name sorts last, whenever they were written."""
         for name in sorted(self.files.names_in(self.root), reverse=True):
             path = self.locate(f"{name}/{_MANIFEST}")
             if self.files.exists(path):
                 manifest = self.files.read_json(path)
                 tables = {table: Table(**entry) for table, entry in manifest["tables"].items()}
-                return Snapshot(self, name, manifest["basis"], tables, manifest["notes"])
-        return None
+                yield Snapshot(self, name, manifest["basis"], tables, manifest["notes"])
+
+    def latest(self) -> Snapshot | None:
+        """The complete snapshot whose name sorts last, if there is any."""
+        return next(self.history(), None)
 
     def current(self) -> Snapshot:
         """The latest complete snapshot, which must exist."""
@@ -253,6 +257,15 @@ class Store:
 
         return self.latest() or self.update(refer_to_tables)
 
+    def unused_folders(self, keep: int) -> list[str]:
+        """The data folders that neither the latest ``keep`` snapshots nor a run in progress needs."""
+        kept = list(islice(self.history(), keep))
+        tables = [table for snapshot in kept for table in snapshot.tables.values()]
+        needed = {folder for table in tables for folder in table.folders + table.change_folders}
+        finished = [name for name in self.files.names_in(self.root) if kept and name <= kept[0].name]
+        folders = {f"{name}/{part}" for name in finished for part in self.files.names_in(self.locate(name))}
+        return sorted(map(self.locate, folders - needed))
+
     def locate(self, folder: str) -> str:
         """The full path of a folder named in a manifest. Adopted ones lie outside the store."""
         return folder if ":/" in folder else f"{self.root}/{folder}"
