@@ -13,6 +13,7 @@ from tests.support import row_by_row
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tillbook.analytics.identity import similar_customers
 from tillbook.analytics.queries import frequent_sku_sets
+from tillbook.operators import membership
 from tillbook.operators.components import connected_components
 from tillbook.operators.itemsets import frequent_pairs, frequent_sets, gather_baskets
 from tillbook.operators.median import histogram_median
@@ -51,6 +52,14 @@ def test_lookup_leaves_no_task_with_a_hot_key_to_itself(spark, skewed):
     assert max(per_task.values()) < 2 * 900 / 8
 
 
+@pytest.mark.parametrize("words", [2, membership.FILTER_WORDS])
+def test_membership_is_exact_even_when_the_filter_is_saturated(skewed, monkeypatch, words):
+    monkeypatch.setattr(membership, "FILTER_WORDS", words)
+    keys = skewed.where("id < 400")
+    for pick, how in ((membership.having_keys, "left_semi"), (membership.lacking_keys, "left_anti")):
+        assert rows_of(pick(skewed, keys, "key")) == rows_of(skewed.join(keys, "key", how), *skewed.columns)
+
+
 def test_group_totals_equal_a_window(skewed):
     expected = skewed.withColumn("total", F.sum("value").over(Window.partitionBy("key")))
     assert rows_of(with_group_totals(skewed, ["key"], {"total": F.sum("value")})) == rows_of(expected)

@@ -55,7 +55,7 @@ def test_upserts_read_the_same_before_and_after_the_table_is_rewritten(spark, st
     pending = []
     for version, keys in enumerate([[1, 20], [1, 2], [2, 3, 21], [3]], 1):
         rows = spark.createDataFrame([(key, version, "x") for key in keys], "id long, version int, added string")
-        snapshot = store.update(lambda draft, rows=rows: draft.upsert("table", rows, ["id"]))
+        snapshot = store.update(lambda draft, rows=rows: draft.upsert("table", rows, "id"))
         expected |= dict.fromkeys(keys, (version, "x"))
         assert sorted(snapshot.read("table").collect()) == sorted((key, *values) for key, values in expected.items())
         assert snapshot.count("table") == len(expected)

@@ -19,18 +19,23 @@ def batch_row_counts(raw: DataFrame, valid: DataFrame, master: DataFrame, key: S
     """
     values = valid.drop("seq")
     survivors = values.groupBy(*map(quoted, values.columns)).agg(F.count("*").alias("copies"))
-    # The master joins in as a batch without a date, which sorts first.
-    first_sighting = F.row_number().over(Window.partitionBy(*key).orderBy("batch_date")) == 1
+    # The master joins in as a batch without a date, which sorts first. One pass totals every batch
+    # and finds every key's first batch.
+    is_batch, in_master = F.grouping("batch_date") == 0, F.count("batch_date") < F.count("*")
     per_batch = (
         union_all([survivors.select(*key, "batch_date", "copies"), master.select(*key)])
-        .groupBy(*key, "batch_date")
-        .agg(F.sum("copies").alias("valid_rows"), F.count("*").alias("clean_rows"))
-        .withColumn("is_new", first_sighting)
-        .groupBy("batch_date")
+        .groupingSets([["batch_date"], key], "batch_date", *key)
+        .agg(
+            F.min("batch_date").alias("first_batch"),
+            F.when(is_batch, F.sum("copies")).alias("valid_rows"),
+            F.when(is_batch, F.count("*")).alias("clean_rows"),
+            (~is_batch & ~in_master).alias("is_new_key"),
+        )
+        .groupBy(F.col("first_batch").alias("batch_date"))
         .agg(
             F.sum("valid_rows").alias("valid_rows"),
             F.sum("clean_rows").alias("clean_rows"),
-            F.count_if("is_new").alias("new_keys"),
+            F.count_if("is_new_key").alias("new_keys"),
         )
     )
     added = F.when(F.col("batch_date").isNull(), F.col("clean_rows")).otherwise(F.col("new_keys"))

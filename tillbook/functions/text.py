@@ -10,6 +10,7 @@ UNKNOWN_REGION = "Unknown"
 SUBSCRIBER_DIGITS = 10
 
 _SPACE = r"\p{IsWhite_Space}"
+_TIDY_WORDS = r"\A[A-Z][a-z]*+(?:[ '-][A-Z][a-z]*+)*+\z"
 _CASED = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
 
 
@@ -55,6 +56,11 @@ def title_case(text: Column) -> Column:
     return F.regexp_replace(F.initcap(spaced), f" (?={_CASED})", "")
 
 
+def tidy_name(text: Column) -> Column:
+    """Strip and title-case a name; null if nothing is left. Most are tidy already, and skip the work."""
+    return F.when(text.rlike(_TIDY_WORDS), text).when(text.rlike(f"[^{_SPACE}]"), title_case(strip_text(text)))
+
+
 def region_label(region: Column) -> Column:
     """The name under which a report shows a region, which may be null or empty."""
     return F.coalesce(null_if_empty(region), F.lit(UNKNOWN_REGION))

@@ -6,6 +6,8 @@ orders stray in each is learned too, so no amount or size is fixed in advance.
 """
 
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,8 +73,8 @@ def unusual_orders(masters: Masters, as_of: datetime | None = None, threshold: f
     findings["total_not_positive"] = F.col("known_total") <= 0
     findings["dated_in_future"] = ~placed_before(local_time(as_of))
     reasons = F.concat_ws(",", *(F.when(found, reason) for reason, found in findings.items()))
-    flagged = compared.withColumn("reasons", reasons).where(F.col("reasons") != "")
-    return with_owner(flagged, masters.customers).select(
+    flagged = compared.where(reduce(or_, findings.values())).withColumn("reasons", reasons)
+    return with_owner(materialize(flagged), masters.customers).select(
         "order_id",
         "customer_id",
         "mobile_number",

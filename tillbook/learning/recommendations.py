@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import or_zero
-from tillbook.learning.training import SEED, in_fixed_layout
+from tillbook.learning.training import SEED, training_set
 from tillbook.operators.matching import has_mobile
 from tillbook.operators.ranking import best_first, top_k_per_group
 from tillbook.operators.running import sorted_groups
 from tillbook.operators.skew import lookup
-from tillbook.runtime import cached, materialize
+from tillbook.runtime import materialize
 
 TASTES = 32
 # SKUs are hashed to this many slots, which bounds a buyer's vector whatever they have bought.
@@ -31,7 +31,7 @@ def _tastes(purchases: DataFrame) -> DataFrame:
         F.count("*").alias("bought"), F.collect_set(F.pmod(F.hash("sku_id"), F.lit(SKU_SLOTS * 8))).alias("slots")
     )
     hashing = HashingTF(inputCol="slots", outputCol="features", numFeatures=SKU_SLOTS, binary=True)
-    with cached(hashing.transform(in_fixed_layout(buyers, "mobile_number"))) as vectors:
+    with training_set(hashing.transform(buyers).drop("slots"), "mobile_number") as vectors:
         if purchases.isEmpty():
             clustered = vectors.withColumn("taste", F.lit(0))
         else:
@@ -51,7 +51,10 @@ def _rankings(purchases: DataFrame, tastes: DataFrame) -> DataFrame:
         .groupBy("sku_id", "taste")
         .agg(F.count("*").alias("buyers"))
         .groupBy("sku_id")
-        .agg(F.sum("buyers").alias("buyers"), F.map_from_entries(F.collect_list(F.struct("taste", "buyers"))).alias("by_taste"))
+        .agg(
+            F.sum("buyers").alias("buyers"),
+            F.map_from_entries(F.collect_list(F.struct("taste", "buyers"))).alias("by_taste"),
+        )
     )
     prior = PRIOR_BUYERS * F.col("buyers") / max(sum(sizes), 1)
     score = (or_zero(F.try_element_at("by_taste", "taste")) + prior) / (F.col("members") + PRIOR_BUYERS)

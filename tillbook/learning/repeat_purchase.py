@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from tillbook.analytics.customers import timed_customer_orders
 from tillbook.functions.dates import day_of
-from tillbook.learning.training import as_vector, in_fixed_layout
-from tillbook.runtime import cached
+from tillbook.learning.training import as_vector, training_set
 
 HORIZON_DAYS = 30
 TRAINING_HORIZONS = 3
@@ -49,12 +48,11 @@ def train(orders: DataFrame, split: date) -> DataFrame:
     """Fit the model on the orders before ``split``. It is a table of ``term`` and ``weight``."""
     cutoffs = [split - timedelta(days=HORIZON_DAYS * back) for back in range(1, TRAINING_HORIZONS + 1)]
     standings = _standings(orders.where(day_of("order_date_time") < F.lit(split)), cutoffs)
-    examples = in_fixed_layout(standings, "customer_id", "cutoff").select(
-        as_vector(*map(F.log1p, _FEATURES)), F.col("ordered").cast("double").alias("label")
-    )
-    with cached(examples):
-        returned, stayed_away = examples.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
+    ordered = F.col("ordered")
+    with training_set(standings, "customer_id", "cutoff") as past:
+        returned, stayed_away = past.agg(F.count_if(ordered), F.count_if(~ordered)).first()
         if returned and stayed_away:
+            examples = past.select(as_vector(*map(F.log1p, _FEATURES)), ordered.cast("double").alias("label"))
             fit = GeneralizedLinearRegression(family="binomial", regParam=1e-3).fit(examples)
             weights = {_INTERCEPT: fit.intercept, **dict(zip(_FEATURES, fit.coefficients.toArray().tolist()))}
         else:
@@ -71,5 +69,5 @@ def _log_odds(model: DataFrame) -> Column:
 
 def score(orders: DataFrame, model: DataFrame, split: date) -> DataFrame:
     """Each earlier customer's ``probability`` of ordering in the horizon from ``split``, and the outcome."""
-    probability = 1 / (1 + F.exp(-_log_odds(model)))
-    return _standings(orders, [split]).select("customer_id", "prior_orders", "ordered", probability.alias("probability"))
+    probability = (1 / (1 + F.exp(-_log_odds(model)))).alias("probability")
+    return _standings(orders, [split]).select("customer_id", "prior_orders", "ordered", probability)

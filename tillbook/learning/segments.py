@@ -7,8 +7,8 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.learning.training import SEED, as_vector, in_fixed_layout
-from tillbook.runtime import cached, in_parallel
+from tillbook.learning.training import SEED, as_vector, training_set
+from tillbook.runtime import in_parallel
 
 MEASURES = ("recency_days", "order_count", "total_spend")
 # k-means can settle in a poor optimum, so the best of several starts is kept.
@@ -31,12 +31,13 @@ def _coordinates(means: Sequence[float], deviations: Sequence[float]) -> list[Co
 def train(measures: DataFrame, segments: int = 5) -> DataFrame:
     """Learn the segments: one row each, with its centre and the scaling, numbered by rising spend."""
     spreads = [F.when(F.min(value) < F.max(value), F.stddev_pop(value)).otherwise(0.0) for value in _logarithms()]
-    buyers, means, deviations = measures.agg(F.count("*"), F.array(*map(F.avg, _logarithms())), F.array(*spreads)).first()
+    averages = [F.avg(value) for value in _logarithms()]
+    buyers, means, deviations = measures.agg(F.count("*"), F.array(averages), F.array(spreads)).first()
     centres = [[0.0] * len(MEASURES)] if buyers else []
     if any(deviations):
-        points = in_fixed_layout(measures, "customer_id").select(as_vector(*_coordinates(means, deviations)))
+        vectors = measures.select("customer_id", as_vector(*_coordinates(means, deviations)))
         starts = [KMeans(k=segments, seed=SEED + start, maxIter=100, tol=5e-3) for start in range(STARTS)]
-        with cached(points):
+        with training_set(vectors, "customer_id") as points:
             fits = in_parallel(measures.sparkSession, [partial(start.fit, points) for start in starts])
         best = min(fits, key=lambda fit: fit.summary.trainingCost)
         centres = sorted((centre.tolist() for centre in best.clusterCenters()), key=lambda centre: centre[::-1])

@@ -1,12 +1,17 @@
 """What the jobs that call MLlib have in common."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.skew import shuffle_partitions
+from tillbook.runtime import cached
 
 SEED = 1
+ROWS_PER_TASK = 10_000
 
 
 def as_vector(*coordinates: Column | str) -> Column:
@@ -14,6 +19,13 @@ def as_vector(*coordinates: Column | str) -> Column:
     return array_to_vector(F.array(*coordinates)).alias("features")
 
 
-def in_fixed_layout(rows: DataFrame, *key: str) -> DataFrame:
-    """Lay rows out by their key alone, so that a seeded fit does not depend on how they were stored."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *key).sortWithinPartitions(*key)
+@contextmanager
+def training_set(rows: DataFrame, *key: str) -> Iterator[DataFrame]:
+    """Cache rows for an iterative fit, in as many tasks as their number is worth.
+
+    They are laid out by their key alone, so a seeded fit does not depend on how the input was stored.
+    """
+    with cached(rows):
+        tasks = min(rows.count() // ROWS_PER_TASK + 1, shuffle_partitions(rows.sparkSession))
+        with cached(rows.repartition(tasks, *key).sortWithinPartitions(*key)) as laid_out:
+            yield laid_out

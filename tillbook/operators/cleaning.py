@@ -10,15 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tillbook.functions.parsing import parse_amount, parse_count, parse_time
-from tillbook.functions.text import (
-    NULL_TOKENS,
-    as_text,
-    normalize_mobile,
-    null_if_empty,
-    null_if_token,
-    strip_text,
-    title_case,
-)
+from tillbook.functions.text import NULL_TOKENS, as_text, normalize_mobile, null_if_token, tidy_name
 from tillbook.operators.columns import quoted, require_columns, transform_present
 from tillbook.operators.dedupe import drop_repeats
 from tillbook.schema import (
@@ -31,12 +23,7 @@ from tillbook.schema import (
     Feed,
 )
 
-
-def _tidy(text: Column) -> Column:
-    return title_case(null_if_empty(strip_text(text)))
-
-
-CUSTOMER_RULES = {"mobile_number": normalize_mobile, "customer_name": _tidy, "region": _tidy}
+CUSTOMER_RULES = {"mobile_number": normalize_mobile, "customer_name": tidy_name, "region": tidy_name}
 LINE_RULES = {
     "mobile_number": normalize_mobile,
     "order_date_time": parse_time,

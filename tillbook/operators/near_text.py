@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.membership import having_keys
+from tillbook.runtime import materialize
+
 
 def one_edit_apart(texts: DataFrame, text: str, within: Sequence[str] = ()) -> DataFrame:
     """Every pair ``text_a``, ``text_b`` of distinct rows that differ by one code point, once.
@@ -17,11 +20,13 @@ def one_edit_apart(texts: DataFrame, text: str, within: Sequence[str] = ()) -> D
     whole = 0
     cut = F.col("cut")
     remainder = F.when(cut == whole, F.col(text)).otherwise(F.overlay(text, F.lit(""), cut, 1))
-    keyed = texts.select(*within, text, F.explode(F.sequence(F.lit(whole), F.length(text))).alias("cut")).select(
-        F.xxhash64(*within, remainder).alias("key"), *within, text, cut
-    )
-    first = keyed.withColumnsRenamed({text: "text_a", "cut": "cut_a"})
-    second = keyed.withColumnsRenamed({text: "text_b", "cut": "cut_b"})
+    cuts = texts.select(*within, text, F.explode(F.sequence(F.lit(whole), F.length(text))).alias("cut"))
+    keyed = cuts.withColumn("key", F.xxhash64(*within, remainder))
+    # Nearly all keys occur once, so the bare keys are counted first and the texts follow only the rest.
+    shared_keys = materialize(keyed.groupBy("key").count().where(F.col("count") > 1))
+    meeting = having_keys(keyed, shared_keys, "key")
+    first = meeting.withColumnsRenamed({text: "text_a", "cut": "cut_a"})
+    second = meeting.withColumnsRenamed({text: "text_b", "cut": "cut_b"})
     replaced = (F.col("cut_a") == F.col("cut_b")) & (F.col("text_a") < F.col("text_b"))
     inserted = (F.col("cut_a") == whole) & (F.col("cut_b") != whole)
     # The optimizer does not see that the keys outnumber the texts, and might broadcast them.

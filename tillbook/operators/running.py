@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import or_zero
-from tillbook.operators.skew import hot_keys, join_nulls_equal, shuffle_partitions
+from tillbook.operators.skew import hot_keys, join_nulls_equal
 from tillbook.runtime import materialize
 
 _SLICE = "_slice"
@@ -107,5 +107,4 @@ def sorted_table(rows: DataFrame, order: Sequence[Column | str]) -> SortedGroups
 
 def _slice(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     # Range bounds are sampled anew each time a plan runs, so the slices are fixed by writing them.
-    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
-    return materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
+    return materialize(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))

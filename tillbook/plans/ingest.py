@@ -24,8 +24,8 @@ def ingest(parsed: DataFrame, store: Store) -> Snapshot:
     def add_files(draft: Draft) -> None:
         files = summaries(parsed)
         problems = files.where(F.col("fault").isNotNull() | F.col("repaired"))
-        draft.upsert(RECORDS, records(parsed), ["upload_id"], emptied=files)
-        draft.upsert(PROBLEM_FILES, problems, ["upload_id"], emptied=files)
+        draft.upsert(RECORDS, records(parsed), "upload_id", emptied=files)
+        draft.upsert(PROBLEM_FILES, problems, "upload_id", emptied=files)
 
     with cached(parsed):
         snapshot = store.update(add_files)

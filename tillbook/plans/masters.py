@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.cleaning import clean_customers, clean_lines
 from tillbook.operators.columns import stack, union_all
+from tillbook.operators.membership import having_keys, lacking_keys
 from tillbook.operators.merging import as_master_rows, merge_customers, merge_lines
 from tillbook.operators.skew import lookup
 from tillbook.plans.validation import ACCEPTED, VERDICTS, accepted, judge_uploads, rejected
 from tillbook.runtime import in_parallel
-from tillbook.schema import CUSTOMER_KEY, ORDER_KEY, UPLOADS, Masters, Uploads
+from tillbook.schema import UPLOADS, Masters, Uploads
 from tillbook.sources.customer_csv import parse_customer_files
 from tillbook.sources.order_xml import parse_order_files
 from tillbook.sources.parsed import records
@@ -77,8 +78,8 @@ def fold_customers(draft: Draft, incoming: DataFrame) -> None:
         draft.write(CUSTOMERS, merge_customers(master, incoming))
         return
     incoming = draft.read_stage(draft.stage("cleaned_customers", incoming))
-    touched = master.join(incoming.select(*CUSTOMER_KEY), list(CUSTOMER_KEY), "left_semi")
-    draft.upsert(CUSTOMERS, merge_customers(touched, incoming), CUSTOMER_KEY)
+    touched = having_keys(master, incoming, "customer_id")
+    draft.upsert(CUSTOMERS, merge_customers(touched, incoming), "customer_id")
 
 
 def fold_lines(draft: Draft, incoming: DataFrame, without_sku: int | str | None = None) -> None:
@@ -101,8 +102,8 @@ def fold_lines(draft: Draft, incoming: DataFrame, without_sku: int | str | None
     if is_first or collapses:
         draft.write(LINES, merge_lines(history, without_sku=collapsed_at))
     else:
-        touched = history.join(incoming.select(*ORDER_KEY), list(ORDER_KEY), "left_semi")
-        draft.upsert(LINES, merge_lines(touched, without_sku=collapsed_at), ORDER_KEY)
+        touched = having_keys(history, incoming, "order_id")
+        draft.upsert(LINES, merge_lines(touched, without_sku=collapsed_at), "order_id")
 
 
 def merge_daily_batches(
@@ -117,11 +118,13 @@ def merge_daily_batches(
     without_sku = max((day.isoformat() for day in dates_without_sku if day), default=None)
 
     def merge(draft: Draft) -> None:
+        folds = []
         if customers is not None:
-            fold_customers(draft, as_master_rows(clean_customers(customers)))
+            folds.append(partial(fold_customers, draft, as_master_rows(clean_customers(customers))))
         if lines:
             cleaned = union_all(clean_lines(delivery.rows) for delivery in lines)
-            fold_lines(draft, as_master_rows(cleaned), without_sku)
+            folds.append(partial(fold_lines, draft, as_master_rows(cleaned), without_sku))
+        in_parallel(store.spark, folds)
 
     return store.update(merge)
 
@@ -129,14 +132,14 @@ def merge_daily_batches(
 def fold_uploads(draft: Draft, uploads: Uploads, tolerant: bool = False) -> DataFrame:
     """Read, judge, clean and merge the uploads not accepted before, and return their verdicts."""
     if VERDICTS in draft:
-        done = accepted(draft.read(VERDICTS)).select("upload_id")
-        uploads = Uploads(*(files.join(done, "upload_id", "left_anti") for files in uploads))
+        done = accepted(draft.read(VERDICTS))
+        uploads = Uploads(*(lacking_keys(files, done, "upload_id") for files in uploads))
     parsing = (
         partial(draft.stage, "parsed_customers", parse_customer_files(uploads.customer_files)),
         partial(draft.stage, "parsed_orders", parse_order_files(uploads.order_files, tolerant)),
     )
     customers, orders = map(draft.read_stage, in_parallel(draft.store.spark, parsing))
-    verdicts = draft.upsert(VERDICTS, judge_uploads(customers, orders), ["upload_id"])
+    verdicts = draft.upsert(VERDICTS, judge_uploads(customers, orders), "upload_id")
     without_sku = _note_verdicts(draft, verdicts)
 
     def admitted(parsed: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ def session_builder(app_name: str = "tillbook") -> SparkSession.Builder:
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
 

@@ -17,6 +17,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from itertools import islice
 from typing import Any
 
@@ -25,7 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.errors import ConcurrentPublish, NotPublished, RunStopped
-from tillbook.runtime import work_folder
+from tillbook.operators.membership import lacking_keys
+from tillbook.runtime import in_parallel, work_folder
 from tillbook.sources.filesystem import FileSystem
 
 log = logging.getLogger(__name__)
@@ -53,7 +55,7 @@ class Table:
     schema: dict
     folders: list[str]
     rows: int
-    key: list[str] = field(default_factory=list)
+    key: str | None = None
     change_folders: list[str] = field(default_factory=list)
     change_rows: int = 0
 
@@ -91,9 +93,8 @@ class Snapshot:
         current = changes.where(F.col(_REMOVED).isNull())
         if len(table.change_folders) > 1:
             newest = changes.groupBy(table.key).agg(F.max(_CHANGE_NO).alias(_CHANGE_NO))
-            current = current.join(newest, [*table.key, _CHANGE_NO], "left_semi")
-        unchanged = rows.join(changes.select(table.key), table.key, "left_anti")
-        return unchanged.unionByName(current.drop(_CHANGE_NO, _REMOVED)).to(rows.schema)
+            current = current.join(newest, [table.key, _CHANGE_NO], "left_semi")
+        return lacking_keys(rows, changes, table.key).unionByName(current.drop(_CHANGE_NO, _REMOVED))
 
     def count(self, name: str) -> int:
         """The number of rows in a table."""
@@ -156,9 +157,7 @@ class Draft(Snapshot):
         self._extend(name, rows, replace(old, folders=folders, rows=old.rows + part.rows))
         return self.read_stage(part)
 
-    def upsert(
-        self, name: str, rows: DataFrame, key: Sequence[str], emptied: DataFrame | None = None
-    ) -> DataFrame:
+    def upsert(self, name: str, rows: DataFrame, key: str, emptied: DataFrame | None = None) -> DataFrame:
         """Let ``rows`` replace all rows that share a non-null key with them; return them as stored.
 
         Only ``rows`` are written, so a small change to a large table is cheap. The keys in
@@ -168,11 +167,11 @@ class Draft(Snapshot):
             return self.write(name, rows)
         old, changes = self.tables[name], rows
         if emptied is not None:
-            removals = emptied.select(*key, F.lit(True).alias(_REMOVED))
+            removals = emptied.select(key, F.lit(True).alias(_REMOVED))
             changes = rows.unionByName(removals, allowMissingColumns=True)
         part = self.stage(name, changes.withColumn(_CHANGE_NO, F.lit(len(old.change_folders))))
         folders, count = old.change_folders + part.folders, old.change_rows + part.rows
-        self._extend(name, rows, replace(old, key=list(key), change_folders=folders, change_rows=count))
+        self._extend(name, rows, replace(old, key=key, change_folders=folders, change_rows=count))
         stored = self.read_stage(part)
         if emptied is not None:
             stored = stored.where(F.col(_REMOVED).isNull())
@@ -247,13 +246,15 @@ class Store:
     def adopt(self, paths: Mapping[str, str]) -> Snapshot:
         """Open an empty store with existing Parquet tables, which stay where and as they are."""
 
+        def describe(name: str) -> tuple[str, Table]:
+            files = FileSystem(self.spark, paths[name])
+            if not files.exists(paths[name]):
+                raise NotPublished(f"table {name!r} is missing: there is nothing at {paths[name]}")
+            rows = self.spark.read.parquet(paths[name])
+            return name, Table(rows.schema.jsonValue(), [files.qualified(paths[name])], rows.count())
+
         def refer_to_tables(draft: Draft) -> None:
-            for name, path in paths.items():
-                files = FileSystem(self.spark, path)
-                if not files.exists(path):
-                    raise NotPublished(f"table {name!r} is missing: there is nothing at {path}")
-                rows = self.spark.read.parquet(path)
-                draft.tables[name] = Table(rows.schema.jsonValue(), [files.qualified(path)], rows.count())
+            draft.tables.update(in_parallel(self.spark, [partial(describe, name) for name in paths]))
 
         return self.latest() or self.update(refer_to_tables)
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.cleaning import valid_customers, valid_lines
 from tillbook.operators.dedupe import drop_repeats
+from tillbook.operators.membership import having_keys
 from tillbook.operators.merging import as_master_rows, merge_customers, merge_lines
 from tillbook.sources.snapshots import Draft
 
@@ -46,7 +47,7 @@ def _receive(
     if earlier is None:
         everything = master(opening, new)
         return Changes(keys, everything.limit(0), everything)
-    opening, earlier = (rows.join(keys, key, "left_semi") for rows in (opening, earlier))
+    opening, earlier = (having_keys(rows, keys, key) for rows in (opening, earlier))
     return Changes(keys, master(opening, earlier), master(opening, earlier.unionByName(new)))
 
 

@@ -14,6 +14,7 @@ from tillbook.kpis.files import top_spenders
 from tillbook.operators.cleaning import valid_lines
 from tillbook.operators.columns import stack, union_all
 from tillbook.operators.matching import has_mobile, mobile_holders, order_time_and_total, orders_by_mobile
+from tillbook.operators.membership import having_keys, lacking_keys
 from tillbook.operators.ranking import best_first, top_k_per_group
 from tillbook.operators.skew import lookup
 from tillbook.runtime import in_parallel
@@ -89,8 +90,8 @@ def update_regional_revenue(draft: Draft, raw: DataFrame, opening: Masters) -> N
 
     holder_steps, revenue_steps = in_parallel(raw.sparkSession, [step_holders, step_revenue])
     terms = [
-        _credit(draft.read(_MOBILE_HOLDERS), revenue_steps),
-        *(_credit(holder_steps, revenue) for revenue in old_revenue),
+        _credit(having_keys(draft.read(_MOBILE_HOLDERS), revenue_steps, "mobile_number"), revenue_steps),
+        *(_credit(holder_steps, having_keys(revenue, holder_steps, "mobile_number")) for revenue in old_revenue),
         *_stored(draft, REGIONAL_REVENUE),
     ]
     totals = (
@@ -110,8 +111,7 @@ def announce_repeat_customers(draft: Draft, raw: DataFrame, opening: Masters) ->
     credits = valid_lines(raw).select("mobile_number", "order_id", F.col("batch_date").alias("since"))
     if _FIRST_ORDERS in draft:
         credits = draft.read_stage(draft.stage("credits", credits))
-        mobiles = credits.select("mobile_number").distinct()
-        known = draft.read(_FIRST_ORDERS).join(mobiles, "mobile_number", "left_semi")
+        known = having_keys(draft.read(_FIRST_ORDERS), credits, "mobile_number")
     else:
         known = opening.lines.select("mobile_number", "order_id")
     # Orders from the opening master have no date, and count as the earliest.
@@ -121,7 +121,7 @@ def announce_repeat_customers(draft: Draft, raw: DataFrame, opening: Masters) ->
     )
     first_two = top_k_per_group(orders, ["mobile_number"], ["since", "order_id"], 2).drop("position")
     repeaters = (
-        draft.upsert(_FIRST_ORDERS, first_two, ["mobile_number"])
+        draft.upsert(_FIRST_ORDERS, first_two, "mobile_number")
         .groupBy("mobile_number")
         .agg(
             F.count("*").alias("orders"),
@@ -155,7 +155,7 @@ def update_top_customers(draft: Draft, raw: DataFrame, opening: Masters, limit:
         draft.write(TOP_CUSTOMERS, raw.sparkSession.createDataFrame([], _TOP_CUSTOMERS_SCHEMA))
         return
     changes = receive_lines(draft, raw, opening.lines)
-    untouched = [orders.join(changes.keys, "order_id", "left_anti") for orders in _stored(draft, _RECENT_ORDERS)]
+    untouched = [lacking_keys(orders, changes.keys, "order_id") for orders in _stored(draft, _RECENT_ORDERS)]
     orders = union_all([orders_by_mobile(changes.after), *untouched])
     recent = draft.write(_RECENT_ORDERS, orders.where(placed_since(cutoff)))
     position = F.row_number().over(Window.orderBy(best_first("total_spend", "customer_id")))

@@ -1,5 +1,7 @@
 """Streaming jobs that maintain tables: the masters, the cleaned lines and the warehouse orders."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from tillbook.operators.columns import stack
 from tillbook.operators.constraints import is_too_long
 from tillbook.operators.dedupe import drop_repeats, keep_last
 from tillbook.operators.matching import with_owner
+from tillbook.operators.membership import having_keys
 from tillbook.operators.skew import join_nulls_equal
 from tillbook.plans.load import CUSTOMERS, ORDERS
 from tillbook.plans.masters import fold_uploads
@@ -35,13 +38,13 @@ def update_masters(draft: Draft, files: DataFrame, tolerant: bool = False) -> No
     """
     is_incomplete, partners = F.col("status").isin(*INCOMPLETE), None
     if WAITING_FILES in draft:
-        partners = draft.read(WAITING_FILES).join(files.select("upload_id"), "upload_id", "left_semi")
+        partners = having_keys(draft.read(WAITING_FILES), files, "upload_id")
         decided = draft.read(VERDICTS).where(~is_incomplete)
         files = files.join(decided, "upload_id", "left_anti").unionByName(partners)
     files = draft.read_stage(draft.stage("files", files.dropDuplicates(["kind", "upload_id"])))
     uploads = Uploads(*(files.where(F.col("kind") == kind) for kind in Uploads._fields))
     incomplete = fold_uploads(draft, uploads, tolerant).where(is_incomplete)
-    draft.upsert(WAITING_FILES, files.join(incomplete, "upload_id", "left_semi"), ["upload_id"], emptied=partners)
+    draft.upsert(WAITING_FILES, having_keys(files, incomplete, "upload_id"), "upload_id", emptied=partners)
 
 
 def append_clean_lines(draft: Draft, raw: DataFrame) -> None:
@@ -54,19 +57,18 @@ def append_clean_lines(draft: Draft, raw: DataFrame) -> None:
         first, last = raw.agg(F.min("batch_date"), F.max("batch_date")).first()
         same_batches = draft.read(CLEAN_LINES).where(F.col("batch_date").between(first, last))
         cleaned = join_nulls_equal(cleaned, same_batches, cleaned.columns, "left_anti")
-    in_parallel(
-        raw.sparkSession,
-        [lambda: draft.append(CLEAN_LINES, cleaned), lambda: draft.upsert(QUARANTINE, invalid_lines(raw), ["seq"])],
-    )
+    keep = partial(draft.append, CLEAN_LINES, cleaned)
+    set_aside = partial(draft.upsert, QUARANTINE, invalid_lines(raw), "seq")
+    in_parallel(raw.sparkSession, [keep, set_aside])
 
 
 def upsert_warehouse_orders(draft: Draft, raw: DataFrame) -> None:
     """Replace each order that the increment touches by its last line; quarantine over-long lines."""
-    lines = draft.read_stage(draft.stage("valid_lines", valid_lines(raw)))
-    too_long = is_too_long(LINE_TYPES)
-    draft.upsert(QUARANTINE, lines.where(too_long).withColumn("reason", F.lit("too_long")), ["seq"])
-    new = draft.append(_LOADABLE_LINES, lines.where(~too_long))
-    touched = draft.read(_LOADABLE_LINES).join(new.select(*ORDER_KEY), list(ORDER_KEY), "left_semi")
+    lines, too_long = valid_lines(raw), is_too_long(LINE_TYPES)
+    keep = partial(draft.append, _LOADABLE_LINES, lines.where(~too_long))
+    set_aside = partial(draft.upsert, QUARANTINE, lines.where(too_long).withColumn("reason", F.lit("too_long")), "seq")
+    new, _ = in_parallel(raw.sparkSession, [keep, set_aside])
+    touched = having_keys(draft.read(_LOADABLE_LINES), new, "order_id")
     last = keep_last(drop_repeats(touched, "seq"), ORDER_KEY, DAILY_BATCHES)
     orders = with_owner(last, draft.read(CUSTOMERS), keyed_like=new)
-    draft.upsert(ORDERS, orders.select(*ORDER_TYPES, "batch_date"), ORDER_KEY)
+    draft.upsert(ORDERS, orders.select(*ORDER_TYPES, "batch_date"), "order_id")
