@@ -6,7 +6,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.support.odd_tables import csv_text, xml_text
-from tillbook.schema import CUSTOMER_TYPES, LINE_TYPES, Uploads
+from tillbook.schema import CUSTOMER_TYPES, LINE_TYPES, ORDER_TYPES, Uploads, ddl
 from tillbook.streaming.runner import FILE_SCHEMA, RAW_CUSTOMER_SCHEMA, RAW_LINE_SCHEMA
 
 
@@ -26,6 +26,22 @@ def raw_lines(spark: SparkSession, *rows: tuple, first_seq: int = 0) -> DataFram
     return spark.createDataFrame(full, RAW_LINE_SCHEMA)
 
 
+def customer_table(spark: SparkSession, *rows: tuple) -> DataFrame:
+    """Rows of customer_id, name, mobile and region."""
+    return spark.createDataFrame(rows, ddl(CUSTOMER_TYPES))
+
+
+def line_master(spark: SparkSession, *rows: tuple) -> DataFrame:
+    """Typed rows of order_id, mobile, time, sku_id, count and amount, in arrival order."""
+    numbered = [(row_no, *row) for row_no, row in enumerate(rows)]
+    return spark.createDataFrame(numbered, ddl({"row_no": "bigint"} | LINE_TYPES))
+
+
+def order_table(spark: SparkSession, *rows: tuple) -> DataFrame:
+    """Typed rows of order_id, mobile, time, sku_id, count, amount and customer_id."""
+    return spark.createDataFrame(rows, ddl(ORDER_TYPES))
+
+
 def customers_csv(*records: tuple) -> str:
     return csv_text(list(CUSTOMER_TYPES), records)
 

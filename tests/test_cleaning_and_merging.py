@@ -12,6 +12,7 @@ from tillbook.operators.cleaning import clean_customers, clean_lines, invalid_li
 from tillbook.operators.merging import customers_after, lines_after
 from tillbook.plans import masters
 from tillbook.plans.masters import CUSTOMERS, LINES, Delivery, merge_daily_batches, merge_uploads
+from tillbook.plans.validation import STRICT, Leniency
 from tillbook.sources.snapshots import Store
 from tillbook.sources.tables import DataFolder
 
@@ -95,6 +96,14 @@ def test_uploads_keep_their_extra_fields_and_a_rejected_one_can_be_completed(spa
     assert set(merged.notes["row_counts"].values()) == {1}
 
 
+@pytest.mark.parametrize(("leniency", "kept"), [(STRICT, "A"), (Leniency(time_formats=("dd.MM.yyyy HH:mm",)), "AB")])
+def test_times_in_other_formats_count_only_if_they_are_allowed(spark, store, leniency, kept):
+    orders = orders_xml(("A", "555", NOON, "S"), ("B", "555", "01.10.2024 12:00", "S"), ("C", "555", "soon", "S"))
+    merged = merge_uploads(uploads(spark, {1: (pair("a")[0], orders)}), store, leniency)
+    expected = [(order_id, datetime(2024, 10, 1, 12)) for order_id in kept]
+    assert rows_of(merged.read(LINES), "order_id", "order_date_time") == expected
+
+
 def test_a_stop_leaves_both_masters_as_they_were_and_a_restart_reuses_finished_stages(spark, store, tmp_path):
     before = merge_uploads(uploads(spark, {1: pair("old", "X")}), store)
     pending = uploads(spark, {2: pair("new", "Y")})

@@ -19,7 +19,7 @@ from tillbook.operators.itemsets import frequent_pairs, frequent_sets, gather_ba
 from tillbook.operators.median import histogram_median
 from tillbook.operators.near_text import one_edit_apart
 from tillbook.operators.running import sorted_groups, sorted_table
-from tillbook.operators.skew import hot_keys, lookup, with_group_totals
+from tillbook.operators.skew import HOT_KEY_ROWS_SETTING, hot_keys, lookup, with_group_totals
 from tillbook.sources.tables import DataFolder
 from tillbook.specs import spec
 
@@ -36,6 +36,14 @@ def test_hot_keys_include_null(skewed):
     assert hot_keys(skewed, ["id"]) is None
 
 
+def test_by_default_a_key_is_hot_by_its_share_of_the_rows(spark, as_if_large):
+    spark.conf.unset(HOT_KEY_ROWS_SETTING)
+    key = F.when(F.col("id") % 3 == 0, "a third").when(F.col("id") % 60 == 1, "a sixtieth").otherwise(F.hex("id"))
+    rows = spark.range(3_000_000).select(key.alias("key"))
+    assert rows_of(rows.where(hot_keys(rows, ["key"])).distinct()) == [("a third",)]
+    assert hot_keys(rows.limit(900), ["key"]) is None
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_join(spark, skewed, how):
     table = spark.createDataFrame([(0, "a"), (0, "b"), (4, "c"), (None, "d"), (5, "e")], "key long, label string")

@@ -58,7 +58,7 @@ def test_an_over_long_line_is_set_aside_and_the_line_before_it_counts(spark, sto
 
 
 def test_monthly_trends(data, store):
-    job = partial(kpis.update_monthly_trends, opening_lines=data.masters().lines)
+    job = partial(kpis.update_monthly_trends, opening=data.masters())
     final = feed(store, job, scattered(data.raw().lines, "seq"))
     assert_matches_sql(final.read(kpis.MONTHLY_TRENDS), data.root, spec("stream_monthly_trends"))
 

@@ -7,7 +7,9 @@ import pytest
 from tests.support import row_by_row
 from tests.support.compare import assert_matches_records, assert_same_rows, duck
 from tests.support.odd_tables import write_tables
+from tillbook.audit.queries import quarantine_upload_records
 from tillbook.plans import queries
+from tillbook.schema import CUSTOMER_FIELDS, LINE_FIELDS
 from tillbook.specs import spec
 from tillbook.streaming.queries import stream_uploads_into_masters
 
@@ -55,6 +57,21 @@ def test_odd_uploads_cover_every_status(odd_data):
     assert len({upload["status"] for upload in row_by_row.verdicts(odd_data)}) == 6
 
 
+def test_every_record_dropped_from_an_accepted_upload_is_quarantined(spark, any_data):
+    kinds = {"customer": ("customers", CUSTOMER_FIELDS), "order_line": ("lines", LINE_FIELDS)}
+    expected = [
+        (entity, upload["upload_id"], place, record.get(fields[0]))
+        for upload in row_by_row.verdicts(any_data)
+        if upload["status"] == "accepted"
+        for entity, (file, fields) in kinds.items()
+        for place, record in enumerate(upload[file], 1)
+        if not row_by_row.clean([record], fields)
+    ]
+    notices = quarantine_upload_records(spark, any_data)
+    assert expected
+    assert_same_rows(notices.select("entity", "upload_id", "position", "record_id").collect(), expected)
+
+
 @pytest.mark.parametrize("job", [queries.run_cleaning, stream_uploads_into_masters])
 def test_masters_equal_merging_one_upload_at_a_time(spark, any_data, job):
     customers, lines = row_by_row.merged_masters(any_data)

@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import TRAILING_DAYS, day_of, placed_before
 from tillbook.functions.numbers import money_sum, or_zero, ratio, whole_quotient
+from tillbook.kpis.warehouse import customer_totals
 from tillbook.operators.ranking import best_first
 from tillbook.operators.running import sorted_groups, sorted_table
 from tillbook.runtime import materialize
 from tillbook.schema import MONEY, MONEY_SUM, Warehouse
 
 SCORE_STEPS = 5
+# A regular has ordered on at least this many days, and has lapsed after this many of their usual gaps.
+REGULAR_ORDER_DAYS = 4
+LAPSED_AFTER_GAPS = 3
 
 
 def timed_customer_orders(orders: DataFrame) -> DataFrame:
@@ -58,6 +62,26 @@ def lifetime_summary(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def lapsed_customers(warehouse: Warehouse, as_of: date) -> DataFrame:
+    """The regulars who, by the orders before ``as_of``, have been silent far longer than is usual for them.
+
+    A customer's usual gap is the mean number of days between the dates on which they ordered.
+    """
+    day = day_of("order_date_time")
+    buyers = customer_totals(
+        warehouse._replace(orders=warehouse.orders.where(placed_before(as_of))),
+        F.count("*").alias("order_count"),
+        money_sum("total_amount").alias("total_spend"),
+        F.datediff(F.lit(as_of), F.max(day)).alias("days_silent"),
+        F.datediff(F.max(day), F.min(day)).alias("active_days"),
+        (F.count_distinct(day) - 1).alias("gaps"),
+    )
+    is_regular = F.col("gaps") + 1 >= REGULAR_ORDER_DAYS
+    has_lapsed = F.col("days_silent") * F.col("gaps") > LAPSED_AFTER_GAPS * F.col("active_days")
+    lapsed = buyers.where(is_regular & has_lapsed)
+    return lapsed.withColumn("usual_gap_days", ratio("active_days", "gaps")).drop("active_days", "gaps")
+
+
 def trailing_spend(orders: DataFrame, days: int = TRAILING_DAYS) -> DataFrame:
     """Give each order its number, and its customer's orders and spend over the ``days`` up to it.
 

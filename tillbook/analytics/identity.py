@@ -8,7 +8,8 @@ from tillbook.operators.columns import union_all
 from tillbook.operators.components import connected_components, with_component
 from tillbook.operators.matching import has_mobile
 from tillbook.operators.near_text import one_edit_apart
-from tillbook.operators.skew import shuffle_partitions, with_group_totals
+from tillbook.operators.sizing import shuffle_partitions
+from tillbook.operators.skew import with_group_totals
 from tillbook.runtime import materialize
 
 # Namesakes are paired in blocks of about this many, so that no task lists a whole group's pairs.

@@ -47,6 +47,11 @@ def customer_lifetime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.lifetime_summary(DataFolder(spark, data_dir).warehouse())
 
 
+def lapsed_customers(spark: SparkSession, data_dir: str, as_of: date = SCORING_DATE) -> DataFrame:
+    """The repeat customers who have stopped ordering, whom the all-time KPI goes on counting."""
+    return customers.lapsed_customers(DataFolder(spark, data_dir).warehouse(), as_of)
+
+
 def trailing_spend_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with what its customer had ordered and spent in the 30 days up to it."""
     return customers.trailing_spend(DataFolder(spark, data_dir).read("warehouse_orders"))

@@ -10,7 +10,7 @@ from tillbook.operators.columns import stack
 from tillbook.operators.matching import has_mobile, order_time_and_total, orders_by_mobile, totals_by_mobile, with_owner
 from tillbook.operators.merging import arrival_order, last_lines
 from tillbook.operators.skew import lookup
-from tillbook.schema import MONEY_SUM, Masters
+from tillbook.schema import MONEY_SUM, Masters, Warehouse
 
 
 def _reported_revenue() -> Column:
@@ -123,6 +123,10 @@ def shared_mobiles(masters: Masters) -> DataFrame:
     )
 
 
+def _change_of_customer(old: Column, new: Column) -> Column:
+    return F.when(new.isNull(), "lost").when(old.isNull(), "gained").otherwise("moved").alias("change")
+
+
 def reassigned_orders(lines: DataFrame, old_customers: DataFrame, new_customers: DataFrame) -> DataFrame:
     """The orders that a load would credit differently once the customers have changed."""
 
@@ -138,6 +142,26 @@ def reassigned_orders(lines: DataFrame, old_customers: DataFrame, new_customers:
         .where(~old.eqNullSafe(new))
     )
     orders = last_lines(lines).select("order_id", "mobile_number", "total_amount")
-    change = F.when(new.isNull(), "lost").when(old.isNull(), "gained").otherwise("moved")
     affected = lookup(orders, handed_over, "mobile_number", spread_by="order_id", keyed_like=lines)
-    return affected.select(*orders.columns, old, new, change.alias("change"))
+    return affected.select(*orders.columns, old, new, _change_of_customer(old, new))
+
+
+def outdated_links(warehouse: Warehouse) -> DataFrame:
+    """The warehouse orders whose stored customer is not the one who owns their mobile today.
+
+    A load resolves only the orders in the masters again, so all others keep the customer they once got.
+    """
+    stored, owner = F.col("stored_customer_id"), F.col("customer_id")
+    orders = warehouse.orders.withColumnRenamed("customer_id", "stored_customer_id")
+    return (
+        with_owner(orders, warehouse.customers)
+        .where(~stored.eqNullSafe(owner))
+        .select(
+            "order_id",
+            "mobile_number",
+            "total_amount",
+            stored,
+            owner.alias("owner_customer_id"),
+            _change_of_customer(stored, owner),
+        )
+    )

@@ -7,16 +7,25 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_label, month_start
 from tillbook.functions.numbers import count_where, money_sum, or_zero
-from tillbook.operators.matching import has_mobile, order_time_and_total
+from tillbook.operators.columns import stack
+from tillbook.operators.matching import has_mobile, order_time_and_total, orders_by_mobile
+from tillbook.operators.membership import having_keys
+from tillbook.operators.merging import lines_after
 from tillbook.operators.running import sorted_groups
 from tillbook.operators.skew import with_group_totals
-from tillbook.schema import ORDER_KEY
+from tillbook.runtime import materialize
+from tillbook.schema import LINE_KEY, ORDER_KEY, Masters
 
 DOUBLE_SUBMIT_GAP = timedelta(seconds=600)
 
 
-def stale_lines(merged: DataFrame) -> DataFrame:
-    """The lines of a master that were left behind when a later daily batch re-sent their order."""
+def stale_lines(master: DataFrame, raw: DataFrame) -> DataFrame:
+    """The lines that merging the ``raw`` daily batches leaves behind, because a later one re-sent their order.
+
+    Only the orders in those batches can have any, so only they are merged.
+    """
+    merged = lines_after(having_keys(master, raw, "order_id"), raw)
+    merged = materialize(merged.select(*LINE_KEY, "total_amount", "batch_date", "row_no"))
     last_line = F.max(F.struct("batch_date", "row_no", "total_amount"))
     last_sent, latest_amount = F.col("last.batch_date"), F.col("last.total_amount")
     return (
@@ -78,6 +87,41 @@ def monthly_restatement(lines_before: DataFrame, lines_after: DataFrame) -> Data
     )
 
 
+def regional_restatement(before: Masters, after: Masters) -> DataFrame:
+    """Each region's revenue in two states of the masters, and the two steps that lead from one to the other.
+
+    ``customer_effect`` is what new customers, moves and changed mobiles do to the old orders.
+    ``order_effect`` is what new and corrected orders then add.
+    """
+    is_before = F.col("state") == "before"
+    holders = (
+        stack("state", {"before": before.customers, "after": after.customers})
+        .where(has_mobile())
+        .groupBy("mobile_number", "region")
+        .agg(F.count_if(is_before).alias("old_holders"), F.count_if(~is_before).alias("new_holders"))
+    )
+    revenue = (
+        orders_by_mobile(stack("state", {"before": before.lines, "after": after.lines}), "state")
+        .groupBy("mobile_number")
+        .agg(
+            money_sum(F.when(is_before, F.col("order_total"))).alias("old_revenue"),
+            money_sum(F.when(~is_before, F.col("order_total"))).alias("new_revenue"),
+        )
+    )
+    old_holders, new_holders = F.col("old_holders"), F.col("new_holders")
+    old_revenue, new_revenue = F.col("old_revenue"), F.col("new_revenue")
+    return (
+        holders.join(revenue, "mobile_number")
+        .groupBy("region")
+        .agg(
+            money_sum(old_holders * old_revenue).alias("revenue_before"),
+            money_sum((new_holders - old_holders) * old_revenue).alias("customer_effect"),
+            money_sum(new_holders * (new_revenue - old_revenue)).alias("order_effect"),
+            money_sum(new_holders * new_revenue).alias("revenue_after"),
+        )
+    )
+
+
 def double_submissions(orders: DataFrame, gap: timedelta = DOUBLE_SUBMIT_GAP) -> DataFrame:
     """Orders that follow another with the same mobile and amount within ``gap``.
 

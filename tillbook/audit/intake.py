@@ -9,7 +9,9 @@ from pyspark.sql.types import StringType
 from tillbook.functions.dates import day_of, month_start
 from tillbook.functions.numbers import count_where
 from tillbook.functions.text import null_if_token
-from tillbook.operators.columns import quoted, union_all
+from tillbook.operators.cleaning import invalid_customers, invalid_lines
+from tillbook.operators.columns import quoted, stack, union_all
+from tillbook.schema import Feed, RawRows
 
 
 def batch_row_counts(raw: DataFrame, valid: DataFrame, master: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -57,6 +59,17 @@ def batch_row_counts(raw: DataFrame, valid: DataFrame, master: DataFrame, key: S
     )
 
 
+def dropped_rows(raw: RawRows) -> DataFrame:
+    """The rows that cleaning drops, whole and unchanged, with their ``entity`` and ``reason``."""
+    return stack("entity", {"customer": invalid_customers(raw.customers), "order_line": invalid_lines(raw.lines)})
+
+
+def drop_notices(dropped: DataFrame, feed: Feed) -> DataFrame:
+    """What a sender needs to find and correct each dropped row: its place, its reason and its keys."""
+    record_id = F.coalesce("customer_id", "order_id").alias("record_id")
+    return dropped.select("entity", feed.position, feed.batch, "reason", record_id, "mobile_number", "order_date_time")
+
+
 def column_profile(raw: DataFrame) -> DataFrame:
     """For each batch and text column: rows, missing values, distinct values and the longest one."""
     texts = [quoted(field.name) for field in raw.schema if field.dataType == StringType()]

@@ -1,15 +1,17 @@
 """The audit reports over a data folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillbook.audit import attribution, corrections, intake
+from tillbook.audit import attribution, corrections, intake, repairs
 from tillbook.operators import cleaning
 from tillbook.operators.columns import stack
 from tillbook.operators.constraints import count_violations
 from tillbook.operators.merging import customers_after, lines_after
+from tillbook.plans.validation import ParsedUploads, admitted_records, judge_uploads, parse_uploads
 from tillbook.runtime import materialize
-from tillbook.schema import CUSTOMER_KEY, LINE_KEY
+from tillbook.schema import CUSTOMER_KEY, DAILY_BATCHES, LINE_KEY, UPLOADS, Masters
 from tillbook.sources.snapshots import publish_table
 from tillbook.sources.tables import DataFolder
 
@@ -29,20 +31,28 @@ def stage_row_counts(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def quarantine_raw_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the raw rows that cleaning drops, whole, and list each one's key values and reason."""
-    raw = DataFolder(spark, data_dir).raw()
-    invalid = {
-        "customer": cleaning.invalid_customers(raw.customers),
-        "order_line": cleaning.invalid_lines(raw.lines),
-    }
-    return publish_table(stack("entity", invalid), out_dir, "quarantine").select(
-        "entity",
-        "seq",
-        "batch_date",
-        "reason",
-        F.coalesce("customer_id", "order_id").alias("record_id"),
-        "mobile_number",
-        "order_date_time",
-    )
+    dropped = intake.dropped_rows(DataFolder(spark, data_dir).raw())
+    return intake.drop_notices(publish_table(dropped, out_dir, "quarantine"), DAILY_BATCHES)
+
+
+def quarantine_upload_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the records that cleaning drops from accepted uploads, and say where in its file each is."""
+    parsed = ParsedUploads(*map(materialize, parse_uploads(DataFolder(spark, data_dir).uploads())))
+    dropped = intake.dropped_rows(admitted_records(parsed, judge_uploads(parsed)))
+    return intake.drop_notices(publish_table(dropped, out_dir, "upload_quarantine"), UPLOADS)
+
+
+def recoverable_order_lines(
+    spark: SparkSession, data_dir: str, time_formats: Sequence[str] = repairs.DAY_FIRST_FORMATS
+) -> DataFrame:
+    """Preview the order lines that cleaning would no longer drop if day-first times were accepted."""
+    return repairs.recoverable_lines(DataFolder(spark, data_dir).read("raw_order_lines"), time_formats)
+
+
+def misspelt_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rare regions that would split the revenue report after the merge, and what each probably means."""
+    data = DataFolder(spark, data_dir)
+    return repairs.misspelt_regions(customers_after(data.read("master_customers"), data.read("raw_customers")))
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,11 +102,15 @@ def orders_reassigned_by_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.reassigned_orders(lines, customers, customers_after(customers, data.read("raw_customers")))
 
 
+def outdated_customer_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse orders still credited as they were when loaded, although their mobile has changed hands."""
+    return attribution.outdated_links(DataFolder(spark, data_dir).warehouse())
+
+
 def stale_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview which master lines the waiting batches leave behind when they re-send an order."""
     data = DataFolder(spark, data_dir)
-    merged = lines_after(data.read("master_order_lines"), data.read("raw_order_lines"))
-    return corrections.stale_lines(materialize(merged.select(*LINE_KEY, "total_amount", "batch_date", "row_no")))
+    return corrections.stale_lines(data.read("master_order_lines"), data.read("raw_order_lines"))
 
 
 def monthly_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +120,14 @@ def monthly_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.monthly_restatement(master, lines_after(master, data.read("raw_order_lines")))
 
 
+def regional_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview how the waiting batches move each region's revenue: through customers, or through orders."""
+    data = DataFolder(spark, data_dir)
+    before, raw = data.masters(), data.raw()
+    after = Masters(customers_after(before.customers, raw.customers), lines_after(before.lines, raw.lines))
+    return corrections.regional_restatement(before, after)
+
+
 def double_submitted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warehouse orders that repeat another's mobile and amount within ten minutes, under a new id."""
     return corrections.double_submissions(DataFolder(spark, data_dir).read("warehouse_orders"))

@@ -18,8 +18,9 @@ from tillbook.functions.dates import SHOP_ZONE
 from tillbook.kpis.statements import run_statement
 from tillbook.plans import export, ingest, load, masters
 from tillbook.plans.daily import Locations, run_day
-from tillbook.plans.external_load import load_database
+from tillbook.plans.external_load import copy_database, load_database
 from tillbook.plans.report import Profile, publish_report
+from tillbook.plans.validation import Leniency
 from tillbook.runtime import session_builder
 from tillbook.schema import Uploads
 from tillbook.sources.customer_csv import parse_customer_files
@@ -29,6 +30,7 @@ from tillbook.sources.landing import read_landing, watch_landing
 from tillbook.sources.order_xml import parse_order_files
 from tillbook.sources.snapshots import Snapshot, Store, publish_table
 from tillbook.sources.tables import DataFolder
+from tillbook.streaming import live
 from tillbook.streaming.runner import follow
 from tillbook.streaming.tables import update_masters, upload_stream
 
@@ -39,6 +41,7 @@ _OPTIONS = {
     "--masters": {"required": True, "help": "the store of the masters"},
     "--warehouse": {"required": True, "help": "the store of the warehouse"},
     "--reports": {"required": True, "help": "the folder that gets a store of reports for each profile"},
+    "--inbox": {"required": True, "help": "a folder whose customers/ and order_lines/ receive raw Parquet files"},
     "--to": {"required": True, "help": "where the output goes"},
     "--customers": {"required": True, "help": "the path of a customer table"},
     "--orders": {"required": True, "help": "the path of a table of orders or order lines"},
@@ -51,6 +54,7 @@ _OPTIONS = {
     "--limit": {"type": int, "default": 10, "help": "how many top customers to list"},
     "--tz": {"default": SHOP_ZONE, "help": "the zone whose clocks the order times show"},
     "--tolerant": {"action": "store_true", "help": "accept dashes inside XML comments"},
+    "--time-format": {"action": "append", "help": "also accept order times like 'dd/MM/yyyy HH:mm'; repeatable"},
     "--stop-after": {"metavar": "TABLE", "help": "stop once this table is written; run again to resume"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, and look for files this often: '5 minutes'"},
     "--parameters": {"type": json.loads, "help": "values for the statement's :name markers, as JSON"},
@@ -58,6 +62,7 @@ _OPTIONS = {
     "--rows": {"type": int, "default": 20, "help": "how many rows to print"},
     "--keep": {"type": int, "default": 7, "help": "how many snapshots must stay readable"},
     "statement": {"help": "a SELECT over warehouse_customers and warehouse_orders"},
+    "kpi": {"choices": list(live.KPI_JOBS)},
     "store": {"help": "any store"},
     "table": {"nargs": "?", "help": "the table to print (default: list them)"},
     "name": {"help": "the query; see the README for the list"},
@@ -70,6 +75,14 @@ def _uploads(spark: SparkSession, location: str) -> Uploads:
     return data.uploads() if is_data_folder else read_landing(spark, location)
 
 
+def _leniency(given: Arguments) -> Leniency:
+    return Leniency(comment_dashes=given.tolerant, time_formats=tuple(given.time_format or ()))
+
+
+def _database(spark: SparkSession, given: Arguments) -> Database:
+    return Database(spark, given.url, json.loads(given.properties.read_text()) if given.properties else {})
+
+
 def _describe(*snapshots: Snapshot) -> None:
     for snapshot in snapshots:
         print(snapshot.store.locate(snapshot.name), json.dumps(snapshot.notes))
@@ -77,11 +90,18 @@ def _describe(*snapshots: Snapshot) -> None:
             print(f"  {name}: {snapshot.count(name)} rows in {', '.join(table.folders + table.change_folders)}")
 
 
+def _describe_latest(store: Store) -> None:
+    if latest := store.latest():
+        _describe(latest)
+    else:
+        print("Nothing has arrived yet.")
+
+
 def _daily(spark: SparkSession, given: Arguments) -> None:
     """clean the uploads, load the warehouse and publish both reports"""
     locations = Locations(given.masters, given.warehouse, given.reports)
     uploads = _uploads(spark, given.uploads)
-    outcome = run_day(spark, uploads, locations, given.as_of, given.limit, given.tz, given.tolerant)
+    outcome = run_day(spark, uploads, locations, given.as_of, given.limit, given.tz, _leniency(given))
     _describe(outcome.masters, outcome.warehouse, *outcome.reports.values())
     if outcome.refusal:
         raise outcome.refusal
@@ -99,7 +119,7 @@ def _ingest(spark: SparkSession, given: Arguments) -> None:
 def _clean(spark: SparkSession, given: Arguments) -> None:
     """validate and clean the uploads, and merge them into the masters"""
     store = Store(spark, given.masters, given.stop_after)
-    merged = masters.merge_uploads(_uploads(spark, given.uploads), store, given.tolerant)
+    merged = masters.merge_uploads(_uploads(spark, given.uploads), store, _leniency(given))
     _describe(merged)
     print("Rejected uploads, latest first:")
     masters.rejected_uploads(merged).orderBy("upload_id", ascending=False).show(given.rows, truncate=False)
@@ -114,8 +134,29 @@ def _merge_batches(spark: SparkSession, given: Arguments) -> None:
 def _watch(spark: SparkSession, given: Arguments) -> None:
     """merge only the files that are new in a landing folder into the masters"""
     store, files = Store(spark, given.masters), upload_stream(*watch_landing(spark, given.uploads))
-    follow(files, store, partial(update_masters, tolerant=given.tolerant), given.every).awaitTermination()
-    _describe(store.current())
+    follow(files, store, partial(update_masters, leniency=_leniency(given)), given.every).awaitTermination()
+    _describe_latest(store)
+
+
+def _follow_kpi(spark: SparkSession, given: Arguments) -> None:
+    """keep a KPI current as raw rows arrive"""
+    store = Store(spark, given.to)
+    live.follow_kpi(given.kpi, given.inbox, Store(spark, given.masters), store, given.every).awaitTermination()
+    _describe_latest(store)
+
+
+def _follow_lines(spark: SparkSession, given: Arguments) -> None:
+    """clean raw order lines into an append-only table as they arrive"""
+    store = Store(spark, given.to)
+    live.follow_clean_lines(given.inbox, store, given.every).awaitTermination()
+    _describe_latest(store)
+
+
+def _follow_warehouse(spark: SparkSession, given: Arguments) -> None:
+    """upsert raw order lines into the warehouse as they arrive"""
+    store = Store(spark, given.warehouse)
+    live.follow_warehouse(given.inbox, store, given.every).awaitTermination()
+    _describe_latest(store)
 
 
 def _load(spark: SparkSession, given: Arguments) -> None:
@@ -126,8 +167,12 @@ def _load(spark: SparkSession, given: Arguments) -> None:
 
 def _load_database(spark: SparkSession, given: Arguments) -> None:
     """upsert the masters into a relational database"""
-    properties = json.loads(given.properties.read_text()) if given.properties else {}
-    load_database(masters.read_masters(Store(spark, given.masters).current()), Database(spark, given.url, properties))
+    load_database(masters.read_masters(Store(spark, given.masters).current()), _database(spark, given))
+
+
+def _copy_database(spark: SparkSession, given: Arguments) -> None:
+    """copy a relational database's two tables into a warehouse store"""
+    _describe(copy_database(_database(spark, given), Store(spark, given.warehouse)))
 
 
 def _report(spark: SparkSession, given: Arguments) -> None:
@@ -189,14 +234,19 @@ def _query(spark: SparkSession, given: Arguments) -> None:
 
 
 _WINDOW = ("--as-of", "--limit", "--tz")
+_LENIENCY = ("--tolerant", "--time-format")
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], Sequence[str]]] = {
-    "daily": (_daily, ("--uploads", "--masters", "--warehouse", "--reports", *_WINDOW, "--tolerant")),
+    "daily": (_daily, ("--uploads", "--masters", "--warehouse", "--reports", *_WINDOW, *_LENIENCY)),
     "ingest": (_ingest, ("--uploads", "--to", "--tolerant")),
-    "clean": (_clean, ("--uploads", "--masters", "--tolerant", "--stop-after", "--rows")),
+    "clean": (_clean, ("--uploads", "--masters", *_LENIENCY, "--stop-after", "--rows")),
     "merge-batches": (_merge_batches, ("--customers", "--orders", "--masters")),
-    "watch": (_watch, ("--uploads", "--masters", "--tolerant", "--every")),
+    "watch": (_watch, ("--uploads", "--masters", *_LENIENCY, "--every")),
+    "follow-kpi": (_follow_kpi, ("kpi", "--inbox", "--masters", "--to", "--every")),
+    "follow-lines": (_follow_lines, ("--inbox", "--to", "--every")),
+    "follow-warehouse": (_follow_warehouse, ("--inbox", "--warehouse", "--every")),
     "load": (_load, ("--masters", "--warehouse", "--stop-after")),
     "load-database": (_load_database, ("--masters", "--url", "--properties")),
+    "copy-database": (_copy_database, ("--url", "--properties", "--warehouse")),
     "report": (_report, ("--profile", "--source", "--reports", *_WINDOW)),
     "export": (_export, ("--masters", "--to")),
     "adopt-masters": (_adopt_masters, ("--customers", "--orders", "--masters")),

@@ -4,6 +4,8 @@ Spark's casts accept more than senders may write (a bare year as a time, digits
 a number), so a pattern decides what is valid and the cast only converts it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,14 @@ def parse_time(text: Column) -> Column:
     return F.regexp_extract(text, _TIME, 1).try_cast("timestamp_ntz")
 
 
+def parse_time_as(text: Column, formats: Sequence[str]) -> Column:
+    """Read wall-clock time by the first of these Spark datetime patterns that fits; null if none does."""
+    # The one lenient parser that takes a pattern gives an instant, so the text is read as UTC.
+    in_utc = F.concat(F.trim(text), F.lit(" Z"))
+    instant = F.coalesce(*(F.try_to_timestamp(in_utc, F.lit(f"{pattern} X")) for pattern in formats))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast("timestamp_ntz"))
+
+
 def parse_time_strict(text: Column) -> Column:
     """Read a time that this library wrote itself. Text that does not parse fails the job."""
     failure = F.raise_error(F.concat(F.lit("stored time does not parse: "), text))

@@ -9,6 +9,7 @@ NULL_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan", "None")
 UNKNOWN_REGION = "Unknown"
 SUBSCRIBER_DIGITS = 10
 
+_LONGEST_TOKEN = max(map(len, NULL_TOKENS))
 _SPACE = r"\p{IsWhite_Space}"
 _TIDY_WORDS = r"\A[A-Z][a-z]*+(?:[ '-][A-Z][a-z]*+)*+\z"
 _CASED = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
@@ -23,8 +24,8 @@ def as_text(value: Column, data_type: DataType) -> Column:
 
 
 def null_if_token(text: Column) -> Column:
-    """Read the tokens that stand for a missing value as null."""
-    return F.when(~text.isin(*NULL_TOKENS), text)
+    """Read the tokens that stand for a missing value as null. Most values are too long to be one."""
+    return F.when((F.octet_length(text) > _LONGEST_TOKEN) | ~text.isin(*NULL_TOKENS), text)
 
 
 def null_if_empty(text: Column) -> Column:

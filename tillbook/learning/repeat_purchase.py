@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillbook.analytics.customers import timed_customer_orders
 from tillbook.functions.dates import day_of
 from tillbook.learning.training import as_vector, training_set
+from tillbook.runtime import literal_table
 
 HORIZON_DAYS = 30
 TRAINING_HORIZONS = 3
@@ -57,7 +58,7 @@ def train(orders: DataFrame, split: date) -> DataFrame:
             weights = {_INTERCEPT: fit.intercept, **dict(zip(_FEATURES, fit.coefficients.toArray().tolist()))}
         else:
             weights = {_INTERCEPT: math.log((returned + 1) / (stayed_away + 1))}
-    model = orders.sparkSession.createDataFrame(list(weights.items()), "term string, weight double")
+    model = literal_table(orders.sparkSession, list(weights.items()), "term string, weight double")
     return model.withColumn("weight", F.round("weight", _WEIGHT_DECIMALS))
 
 

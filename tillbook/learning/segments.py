@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.learning.training import SEED, as_vector, training_set
-from tillbook.runtime import in_parallel
+from tillbook.runtime import in_parallel, literal_table
 
 MEASURES = ("recency_days", "order_count", "total_spend")
 # k-means can settle in a poor optimum, so the best of several starts is kept.
@@ -42,7 +42,7 @@ def train(measures: DataFrame, segments: int = 5) -> DataFrame:
         best = min(fits, key=lambda fit: fit.summary.trainingCost)
         centres = sorted((centre.tolist() for centre in best.clusterCenters()), key=lambda centre: centre[::-1])
     rows = [(segment, centre, means, deviations) for segment, centre in enumerate(centres)]
-    return measures.sparkSession.createDataFrame(rows, _MODEL_SCHEMA)
+    return literal_table(measures.sparkSession, rows, _MODEL_SCHEMA)
 
 
 def assign(measures: DataFrame, model: DataFrame) -> DataFrame:

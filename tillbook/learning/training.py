@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.skew import shuffle_partitions
+from tillbook.operators.sizing import shuffle_partitions
 from tillbook.runtime import cached
 
 SEED = 1

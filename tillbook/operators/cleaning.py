@@ -5,11 +5,13 @@ bad value becomes null and the row stays. Ids are neither trimmed nor case-folde
 have no rule pass through.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tillbook.functions.parsing import parse_amount, parse_count, parse_time
+from tillbook.functions.parsing import parse_amount, parse_count, parse_time, parse_time_as
 from tillbook.functions.text import NULL_TOKENS, as_text, normalize_mobile, null_if_token, tidy_name
 from tillbook.operators.columns import quoted, require_columns, transform_present
 from tillbook.operators.dedupe import drop_repeats
@@ -44,6 +46,16 @@ def blank_null_tokens(raw: DataFrame) -> DataFrame:
     return raw.withColumns(changes)
 
 
+def with_iso_times(raw: DataFrame, formats: Sequence[str]) -> DataFrame:
+    """Rewrite the order times that fit one of ``formats`` and are not ISO, so that cleaning keeps them."""
+
+    def rewritten(text: Column) -> Column:
+        other = F.when(parse_time(text).isNull(), parse_time_as(text, formats))
+        return F.coalesce(other.cast("string"), text)
+
+    return transform_present(raw, {"order_date_time": rewritten}) if formats else raw
+
+
 def complete_rows(raw: DataFrame, required: tuple[str, ...], entity: str) -> DataFrame:
     """The rows that have a value in every required column, with null tokens blanked."""
     return blank_null_tokens(require_columns(raw, required, entity)).dropna(subset=required)
@@ -75,9 +87,7 @@ def _is_missing(name: str) -> Column:
 
 
 def _missing_key(id_column: str) -> Column:
-    return F.when(_is_missing(id_column), "missing_id").when(
-        _is_missing("mobile_number"), "missing_mobile"
-    )
+    return F.when(_is_missing(id_column), "missing_id").when(_is_missing("mobile_number"), "missing_mobile")
 
 
 def invalid_customers(raw: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import or_zero
 from tillbook.operators.columns import union_all
-from tillbook.operators.skew import lookup, shuffle_partitions, with_group_totals
+from tillbook.operators.sizing import shuffle_partitions
+from tillbook.operators.skew import lookup, with_group_totals
 from tillbook.runtime import materialize
 
 # A basket is held as chunks of about this many SKUs, so that no row or task grows with its size.

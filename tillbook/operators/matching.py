@@ -33,17 +33,13 @@ def mobile_owners(customers: DataFrame) -> DataFrame:
     )
 
 
-def with_every_holder(
-    rows: DataFrame, customers: DataFrame, keyed_like: DataFrame | None = None
-) -> DataFrame:
+def with_every_holder(rows: DataFrame, customers: DataFrame, keyed_like: DataFrame | None = None) -> DataFrame:
     """Repeat each order row for every customer holding its mobile. Unmatched rows stay."""
     holders = mobile_holders(customers)
     return lookup(rows, holders, "mobile_number", "left", spread_by="order_id", keyed_like=keyed_like)
 
 
-def with_owner(
-    rows: DataFrame, customers: DataFrame, keyed_like: DataFrame | None = None
-) -> DataFrame:
+def with_owner(rows: DataFrame, customers: DataFrame, keyed_like: DataFrame | None = None) -> DataFrame:
     """Add the columns of ``mobile_owners`` to each order row, null if nobody holds its mobile."""
     owners = mobile_owners(customers)
     return lookup(rows, owners, "mobile_number", "left", spread_by="order_id", keyed_like=keyed_like)
@@ -63,14 +59,14 @@ def order_time_and_total(amount: str = "total_amount") -> list[Column]:
     ]
 
 
-def orders_by_mobile(lines: DataFrame) -> DataFrame:
-    """Collapse lines to one row per order and mobile.
+def orders_by_mobile(lines: DataFrame, *further_keys: str) -> DataFrame:
+    """Collapse lines to one row per order and mobile, and per value of any ``further_keys``.
 
     A customer has one mobile, so these are exactly the orders of each customer who holds it. Totals
     can be taken per mobile and joined to customers afterwards, and a shared mobile never multiplies
     its orders.
     """
-    return lines.groupBy("order_id", "mobile_number").agg(*order_time_and_total())
+    return lines.groupBy("order_id", "mobile_number", *further_keys).agg(*order_time_and_total())
 
 
 def totals_by_mobile(orders: DataFrame) -> DataFrame:

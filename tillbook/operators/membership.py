@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.skew import is_small
+from tillbook.operators.sizing import is_small
 
 # The filter is a table of at most this many 64-bit words, 16 MB in all. With ten million keys in it,
 # about one other row in a hundred gets through; more keys make it less selective, never wrong.
@@ -26,7 +26,7 @@ def _word_and_bits(key: str) -> tuple[Column, Column]:
 def _split(rows: DataFrame, keys: DataFrame, key: str, how: str) -> DataFrame:
     keys = keys.select(key)
     if is_small(keys):
-        return rows.join(F.broadcast(keys), key, how).to(rows.schema)
+        return rows.join(keys, key, how).to(rows.schema)
     word, bits = _word_and_bits(key)
     distinct_keys = keys.withColumn("_word", word).distinct()
     bloom = F.broadcast(distinct_keys.groupBy("_word").agg(F.bit_or(bits).alias("_bits")))

@@ -8,28 +8,20 @@ hot keys first and spread only those. Which keys count as hot never changes a re
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A key is hot when it is on more rows than this session setting says one task should take.
+from tillbook.operators.sizing import is_small, shuffle_partitions
+
+# A key is hot when it alone would fill half of an average task, and is on at least this many rows.
+LEAST_HOT_KEY_ROWS = 20_000
+# This session setting replaces that rule by a fixed number of rows.
 HOT_KEY_ROWS_SETTING = "spark.tillbook.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
 # Any key outside the heaviest thousand is on less than a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many tasks the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within the session's broadcast threshold."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the rows of hot keys, or None if there are no such keys.
 
@@ -37,20 +29,22 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """
     if is_small(rows):
         return None
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
-    key_hash = F.xxhash64(*keys)
-    heaviest = (
+    spark, key_hash = rows.sparkSession, F.xxhash64(*keys)
+    fixed_rows = spark.conf.get(HOT_KEY_ROWS_SETTING, None)
+    least_rows = int(fixed_rows or LEAST_HOT_KEY_ROWS)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / least_rows)
+    heaviest = dict(
         rows.select(*keys)
         .sample(fraction=fraction, seed=0)
-        .groupBy(key_hash.alias("key_hash"))
+        .rollup(key_hash)
         .count()
-        .where(F.col("count") >= threshold * fraction)
+        .where(F.col("count") >= least_rows * fraction)
         .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
-        .collect()
+        .take(MAX_HOT_KEYS + 1)
     )
-    return key_hash.isin([row.key_hash for row in heaviest]) if heaviest else None
+    half_a_task = heaviest.pop(None, 0) / shuffle_partitions(spark) / 2
+    hot = [hashed for hashed, count in heaviest.items() if fixed_rows or count >= half_a_task]
+    return key_hash.isin(hot) if hot else None
 
 
 def join_nulls_equal(
@@ -73,15 +67,13 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, which may be skewed on ``key``, to ``table`` (inner, left, semi or anti).
 
-    A small table is broadcast. Otherwise the rows of a hot key are dealt over all tasks by the hash
-    of their ``spread_by`` column, and the table's rows for that key are copied to each. The salt
-    comes from the data, so a retried task deals its rows the same way.
+    Spark broadcasts a small table by itself. Otherwise the rows of a hot key are dealt over all tasks
+    by the hash of their ``spread_by`` column, and the table's rows for that key are copied to each.
+    The salt comes from the data, so a retried task deals its rows the same way.
 
     Where ``rows`` are costly to compute, ``keyed_like`` names a cheaper table with the same hot keys.
     """
-    if is_small(table):
-        return rows.join(F.broadcast(table), key, how)
-    hot = hot_keys(keyed_like or rows, [key])
+    hot = None if is_small(table) else hot_keys(keyed_like or rows, [key])
     if hot is None:
         return rows.join(table, key, how)
     salts = 4 * shuffle_partitions(rows.sparkSession)

@@ -1,7 +1,6 @@
 """The daily run: uploads into the masters, masters into the warehouse, and both reports."""
 
 from datetime import datetime
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -12,6 +11,7 @@ from tillbook.operators.ranking import require_limit
 from tillbook.plans.load import try_load
 from tillbook.plans.masters import merge_uploads
 from tillbook.plans.report import Profile, publish_report
+from tillbook.plans.validation import STRICT, Leniency
 from tillbook.runtime import in_parallel
 from tillbook.schema import Uploads
 from tillbook.sources.snapshots import Snapshot, Store
@@ -41,7 +41,7 @@ def run_day(
     as_of: datetime | None = None,
     limit: int = 10,
     tz: str = SHOP_ZONE,
-    tolerant: bool = False,
+    leniency: Leniency = STRICT,
 ) -> DailyOutcome:
     """Run the whole chain. Rejected uploads and a refused load are reported but stop no report.
 
@@ -49,11 +49,17 @@ def run_day(
     finished, and after a success it changes nothing.
     """
     as_of, limit = local_time(as_of, tz), require_limit(limit)
-    masters = merge_uploads(uploads, Store(spark, locations.masters), tolerant)
-    warehouse, refusal = try_load(masters, Store(spark, locations.warehouse))
-    sources = {Profile.FILES: masters, Profile.WAREHOUSE: warehouse}
-    reporting = [
-        partial(publish_report, profile, source, Store(spark, f"{locations.reports}/{profile}"), as_of, limit)
-        for profile, source in sources.items()
-    ]
-    return DailyOutcome(masters, warehouse, dict(zip(sources, in_parallel(spark, reporting))), refusal)
+    masters = merge_uploads(uploads, Store(spark, locations.masters), leniency)
+
+    def report(profile: Profile, source: Snapshot) -> Snapshot:
+        return publish_report(profile, source, Store(spark, f"{locations.reports}/{profile}"), as_of, limit)
+
+    def load_and_report() -> tuple[Snapshot, LoadRefused | None, Snapshot]:
+        warehouse, refusal = try_load(masters, Store(spark, locations.warehouse))
+        return warehouse, refusal, report(Profile.WAREHOUSE, warehouse)
+
+    # The files report needs only the masters, so it does not wait for the load.
+    files_report, loaded = in_parallel(spark, [lambda: report(Profile.FILES, masters), load_and_report])
+    warehouse, refusal, warehouse_report = loaded
+    reports = {Profile.FILES: files_report, Profile.WAREHOUSE: warehouse_report}
+    return DailyOutcome(masters, warehouse, reports, refusal)

@@ -17,13 +17,9 @@ from tillbook.operators.cleaning import clean_customers, clean_lines
 from tillbook.operators.columns import stack, union_all
 from tillbook.operators.membership import having_keys, lacking_keys
 from tillbook.operators.merging import as_master_rows, merge_customers, merge_lines
-from tillbook.operators.skew import lookup
-from tillbook.plans.validation import ACCEPTED, VERDICTS, accepted, judge_uploads, rejected
-from tillbook.runtime import in_parallel
-from tillbook.schema import UPLOADS, Masters, Uploads
-from tillbook.sources.customer_csv import parse_customer_files
-from tillbook.sources.order_xml import parse_order_files
-from tillbook.sources.parsed import records
+from tillbook.plans import validation
+from tillbook.plans.validation import ACCEPTED, STRICT, VERDICTS, Leniency
+from tillbook.schema import UPLOADS, Masters, RawRows, Uploads
 from tillbook.sources.snapshots import Draft, Snapshot, Store
 
 log = logging.getLogger(__name__)
@@ -45,6 +41,17 @@ class Delivery(NamedTuple):
     last_batch: date | None = None
 
 
+class Admission(NamedTuple):
+    """The ``verdicts`` on a run's uploads and the ``records`` of those accepted.
+
+    ``without_sku`` is the latest accepted upload whose order file has no SKU column.
+    """
+
+    verdicts: DataFrame
+    records: RawRows
+    without_sku: int | None
+
+
 def adopt_masters(store: Store, customers_path: str, lines_path: str) -> Snapshot:
     """Open an empty store with existing masters. The lines' ``row_no`` gives their arrival order."""
     return store.adopt({CUSTOMERS: customers_path, LINES: lines_path})
@@ -65,7 +72,7 @@ def latest_master_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejected_uploads(snapshot: Snapshot) -> DataFrame:
     """The uploads that the masters have turned away so far, with their reasons."""
-    return rejected(snapshot.read(VERDICTS))
+    return validation.rejected(snapshot.read(VERDICTS))
 
 
 def fold_customers(draft: Draft, incoming: DataFrame) -> None:
@@ -77,7 +84,7 @@ def fold_customers(draft: Draft, incoming: DataFrame) -> None:
     if "row_no" not in master.columns:
         draft.write(CUSTOMERS, merge_customers(master, incoming))
         return
-    incoming = draft.read_stage(draft.stage("cleaned_customers", incoming))
+    incoming = draft.checkpoint("cleaned_customers", incoming)
     touched = having_keys(master, incoming, "customer_id")
     draft.upsert(CUSTOMERS, merge_customers(touched, incoming), "customer_id")
 
@@ -124,32 +131,29 @@ def merge_daily_batches(
         if lines:
             cleaned = union_all(clean_lines(delivery.rows) for delivery in lines)
             folds.append(partial(fold_lines, draft, as_master_rows(cleaned), without_sku))
-        in_parallel(store.spark, folds)
+        draft.together(*folds)
 
     return store.update(merge)
 
 
-def fold_uploads(draft: Draft, uploads: Uploads, tolerant: bool = False) -> DataFrame:
-    """Read, judge, clean and merge the uploads not accepted before, and return their verdicts."""
-    if VERDICTS in draft:
-        done = accepted(draft.read(VERDICTS))
-        uploads = Uploads(*(lacking_keys(files, done, "upload_id") for files in uploads))
-    parsing = (
-        partial(draft.stage, "parsed_customers", parse_customer_files(uploads.customer_files)),
-        partial(draft.stage, "parsed_orders", parse_order_files(uploads.order_files, tolerant)),
+def admit_uploads(draft: Draft, uploads: Uploads, leniency: Leniency = STRICT) -> Admission:
+    """Parse and judge uploads, and add their verdicts to the draft."""
+    customers, orders = validation.parse_uploads(uploads, leniency)
+    parsed = validation.ParsedUploads(
+        *draft.together(
+            partial(draft.checkpoint, "parsed_customers", customers),
+            partial(draft.checkpoint, "parsed_orders", orders),
+        )
     )
-    customers, orders = map(draft.read_stage, in_parallel(draft.store.spark, parsing))
-    verdicts = draft.upsert(VERDICTS, judge_uploads(customers, orders), "upload_id")
-    without_sku = _note_verdicts(draft, verdicts)
+    verdicts = draft.upsert(VERDICTS, validation.judge_uploads(parsed), "upload_id")
+    return Admission(verdicts, validation.admitted_records(parsed, verdicts), _note_verdicts(draft, verdicts))
 
-    def admitted(parsed: DataFrame) -> DataFrame:
-        rows = records(parsed).drop("upload_date", "repaired")
-        wanted = accepted(verdicts).select("upload_id")
-        return lookup(rows, wanted, "upload_id", "left_semi", spread_by="position")
 
-    fold_customers(draft, as_master_rows(clean_customers(admitted(customers), UPLOADS), UPLOADS))
-    fold_lines(draft, as_master_rows(clean_lines(admitted(orders), UPLOADS), UPLOADS), without_sku)
-    return verdicts
+def fold_uploads(draft: Draft, admission: Admission) -> None:
+    """Clean the records of the admitted uploads, and merge them into a draft's masters."""
+    customers = as_master_rows(clean_customers(admission.records.customers, UPLOADS), UPLOADS)
+    lines = as_master_rows(clean_lines(admission.records.lines, UPLOADS), UPLOADS)
+    draft.together(partial(fold_customers, draft, customers), partial(fold_lines, draft, lines, admission.without_sku))
 
 
 def _note_verdicts(draft: Draft, verdicts: DataFrame) -> int | None:
@@ -171,13 +175,20 @@ def _note_verdicts(draft: Draft, verdicts: DataFrame) -> int | None:
     return tally[ACCEPTED].without_sku if ACCEPTED in tally else None
 
 
+def _not_yet_accepted(draft: Draft, uploads: Uploads) -> Uploads:
+    if VERDICTS not in draft:
+        return uploads
+    done = validation.accepted(draft.read(VERDICTS))
+    return Uploads(*(lacking_keys(files, done, "upload_id") for files in uploads))
+
+
 def _fingerprint(uploads: Uploads) -> str:
     files = stack("kind", uploads._asdict())
     count, checksum = files.agg(F.count("*"), F.bit_xor(F.xxhash64("kind", "upload_id", "content"))).first()
     return f"{count} files with checksum {checksum}"
 
 
-def merge_uploads(uploads: Uploads, store: Store, tolerant: bool = False) -> Snapshot:
+def merge_uploads(uploads: Uploads, store: Store, leniency: Leniency = STRICT) -> Snapshot:
     """Merge uploaded file pairs into the masters, which are created if absent.
 
     An upload contributes both its files or neither, and both masters change or neither does. The
@@ -186,10 +197,10 @@ def merge_uploads(uploads: Uploads, store: Store, tolerant: bool = False) -> Sna
     """
 
     def merge(draft: Draft) -> None:
-        fold_uploads(draft, uploads, tolerant)
+        fold_uploads(draft, admit_uploads(draft, _not_yet_accepted(draft, uploads), leniency))
         draft.notes["row_counts"] |= {
             "master_customers": draft.count(CUSTOMERS),
             "master_order_lines": draft.count(LINES),
         }
 
-    return store.update(merge, basis=f"{_fingerprint(uploads)}, tolerant={tolerant}")
+    return store.update(merge, basis=f"{_fingerprint(uploads)}, {leniency}")

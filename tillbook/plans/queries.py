@@ -19,7 +19,7 @@ from tillbook.operators.upsert import upsert, upsert_with_actions
 from tillbook.periods import NOVEMBER_CLOSE, SEPTEMBER_CLOSE
 from tillbook.plans import export, ingest, load, masters, validation
 from tillbook.plans.daily import Locations, run_day
-from tillbook.plans.external_load import load_database
+from tillbook.plans.external_load import copy_database, load_database
 from tillbook.plans.report import Profile, dashboard, publish_report
 from tillbook.runtime import materialize, work_folder
 from tillbook.schema import CUSTOMER_FIELDS, CUSTOMER_TYPES, LINE_FIELDS, ORDER_TYPES, Masters, Warehouse
@@ -100,8 +100,7 @@ def ingest_order_files_tolerant(spark: SparkSession, data_dir: str, out_dir: str
 
 def validate_uploads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Say of each upload whether it has both files, readable and with the required columns."""
-    customer_files, order_files = DataFolder(spark, data_dir).uploads()
-    verdicts = validation.judge_uploads(parse_customer_files(customer_files), parse_order_files(order_files))
+    verdicts = validation.judge_uploads(validation.parse_uploads(DataFolder(spark, data_dir).uploads()))
     published = validation.publish_verdicts(verdicts, output_store(spark, out_dir, "verdicts"))
     return published.read(validation.VERDICTS).drop("fault", "has_sku")
 
@@ -182,8 +181,10 @@ def load_warehouse_all_or_nothing(spark: SparkSession, data_dir: str, out_dir: s
     return load.account_for_load(merged, warehouse_store(data, out_dir))
 
 
-def load_external_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
-    """Load the masters into a relational database, and list its orders with their customers.
+def load_external_database(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: Database | None = None
+) -> DataFrame:
+    """Load the masters into a relational database, copy its tables back, and list the orders with their customers.
 
     Without a ``database``, an embedded one stands in, starting from the data folder's warehouse.
     """
@@ -196,7 +197,8 @@ def load_external_database(spark: SparkSession, data_dir: str, database: Databas
         load_database(data.masters(), database)
     except LoadRefused as refusal:
         log.warning("%s", refusal)
-    return _orders_with_customer(Warehouse(*map(materialize, database.read())))
+    copied = copy_database(database, output_store(spark, out_dir, "database_copy"))
+    return _orders_with_customer(load.read_warehouse(copied))
 
 
 def kpi_report_files(

@@ -24,6 +24,7 @@ LINE_TYPES = {
     "total_amount": MONEY,
 }
 ORDER_TYPES = {**LINE_TYPES, "customer_id": "string"}
+FILE_TYPES = {"upload_id": "bigint", "upload_date": "date", "content": "string"}
 
 # Fields of the uploaded files that get a column of their own. Any other field goes into the map
 # column EXTRA_FIELDS, so that no sender can change the schema of a shared table.

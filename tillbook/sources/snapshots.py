@@ -59,6 +59,11 @@ class Table:
     change_folders: list[str] = field(default_factory=list)
     change_rows: int = 0
 
+    @property
+    def filled_folders(self) -> list[str]:
+        """The folders of one write, unless it had no rows and readers need not open them."""
+        return self.folders if self.rows else []
+
 
 class Snapshot:
     """A set of tables that belong together. ``basis`` identifies the input they were made from."""
@@ -139,6 +144,10 @@ class Draft(Snapshot):
         """The rows that one stage wrote."""
         return self.store.scan(part.folders, StructType.fromJson(part.schema))
 
+    def checkpoint(self, stage: str, rows: DataFrame) -> DataFrame:
+        """Store rows that several steps of this run read, without making them one of its tables."""
+        return self.read_stage(self.stage(stage, rows))
+
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table, and return its stored rows."""
         self.tables[name] = self.stage(name, rows)
@@ -153,7 +162,7 @@ class Draft(Snapshot):
         if name not in self:
             return self.write(name, rows)
         old, part = self.tables[name], self.stage(name, rows)
-        folders = old.folders + part.folders
+        folders = old.folders + part.filled_folders
         self._extend(name, rows, replace(old, folders=folders, rows=old.rows + part.rows))
         return self.read_stage(part)
 
@@ -170,13 +179,19 @@ class Draft(Snapshot):
             removals = emptied.select(key, F.lit(True).alias(_REMOVED))
             changes = rows.unionByName(removals, allowMissingColumns=True)
         part = self.stage(name, changes.withColumn(_CHANGE_NO, F.lit(len(old.change_folders))))
-        folders, count = old.change_folders + part.folders, old.change_rows + part.rows
+        folders, count = old.change_folders + part.filled_folders, old.change_rows + part.rows
         self._extend(name, rows, replace(old, key=key, change_folders=folders, change_rows=count))
         stored = self.read_stage(part)
         if emptied is not None:
             stored = stored.where(F.col(_REMOVED).isNull())
         return stored.drop(_CHANGE_NO, _REMOVED)
 
+    def together(self, *writes: Callable[[], Any]) -> list[Any]:
+        """Do independent writes at the same time, or in turn if the run is to stop after one of them."""
+        if self.store.stop_after:
+            return [write() for write in writes]
+        return in_parallel(self.store.spark, writes)
+
     def publish(self) -> Snapshot:
         """Make all of the draft's tables visible at once."""
         manifest = {
@@ -206,14 +221,18 @@ class Store:
         self.root = self.files.qualified(root)
         self.stop_after = stop_after
 
+    def snapshot(self, name: str) -> Snapshot:
+        """The complete snapshot of this name, which must exist."""
+        if not self._is_complete(name):
+            raise NotPublished(f"no complete snapshot {name} in {self.root}")
+        manifest = self.files.read_json(self.locate(f"{name}/{_MANIFEST}"))
+        tables = {table: Table(**entry) for table, entry in manifest["tables"].items()}
+        return Snapshot(self, name, manifest["basis"], tables, manifest["notes"])
+
     def history(self) -> Iterator[Snapshot]:
         """The complete snapshots, from the one whose name sorts last, whenever they were written."""
-        for name in sorted(self.files.names_in(self.root), reverse=True):
-            path = self.locate(f"{name}/{_MANIFEST}")
-            if self.files.exists(path):
-                manifest = self.files.read_json(path)
-                tables = {table: Table(**entry) for table, entry in manifest["tables"].items()}
-                yield Snapshot(self, name, manifest["basis"], tables, manifest["notes"])
+        names = sorted(self.files.names_in(self.root), reverse=True)
+        return map(self.snapshot, filter(self._is_complete, names))
 
     def latest(self) -> Snapshot | None:
         """The complete snapshot whose name sorts last, if there is any."""
@@ -275,6 +294,9 @@ class Store:
         """Read Parquet folders as one table. Columns that an older folder lacks are null."""
         return self.spark.read.schema(schema).parquet(*map(self.locate, folders))
 
+    def _is_complete(self, name: str) -> bool:
+        return self.files.exists(self.locate(f"{name}/{_MANIFEST}"))
+
     def _draft_on(self, latest: Snapshot | None, name: str, basis: str | None) -> Draft:
         tables, notes = (latest.tables, latest.notes) if latest else ({}, {})
         return Draft(self, name, basis or uuid.uuid4().hex, tables, notes)

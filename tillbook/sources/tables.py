@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.schema import Masters, RawRows, Uploads, Warehouse
+from tillbook.schema import CUSTOMER_TYPES, FILE_TYPES, ORDER_TYPES, Masters, RawRows, Uploads, Warehouse, ddl
 
 TABLE_NAMES = (
     "customer_files",
@@ -16,6 +16,13 @@ TABLE_NAMES = (
     "warehouse_customers",
     "warehouse_orders",
 )
+# The raw tables and the masters gain whatever columns senders add, so their schema is read from the files.
+_FIXED_TYPES = {
+    "customer_files": FILE_TYPES,
+    "order_files": FILE_TYPES,
+    "warehouse_customers": CUSTOMER_TYPES,
+    "warehouse_orders": ORDER_TYPES,
+}
 
 
 @dataclass(frozen=True)
@@ -31,7 +38,8 @@ class DataFolder:
 
     def read(self, table: str) -> DataFrame:
         """The rows of a table."""
-        return self.spark.read.parquet(self.path(table))
+        reader = self.spark.read.schema(ddl(_FIXED_TYPES[table])) if table in _FIXED_TYPES else self.spark.read
+        return reader.parquet(self.path(table))
 
     def uploads(self) -> Uploads:
         """The uploaded files that wait to be read."""

@@ -5,57 +5,63 @@ second A is a repeat and B wins. So valid rows are kept as they came, and the ke
 touches are worked out again from them. Increments may then be cut anywhere, swapped or sent twice.
 """
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.cleaning import valid_customers, valid_lines
-from tillbook.operators.dedupe import drop_repeats
+from tillbook.operators.columns import union_all
+from tillbook.operators.dedupe import drop_repeats, keep_last
 from tillbook.operators.membership import having_keys
-from tillbook.operators.merging import as_master_rows, merge_customers, merge_lines
+from tillbook.operators.merging import arrival_order, as_master_rows
+from tillbook.schema import CUSTOMER_KEY, LINE_KEY
 from tillbook.sources.snapshots import Draft
 
+WITHDRAWN, ADDED = -1, 1
+
 
 class Changes(NamedTuple):
-    """The master's rows for the touched ``keys``, before and after an increment.
+    """The customers or orders that an increment touches, as ``keys``, and their master ``rows``.
 
-    A job's first increment starts from nothing: ``after`` is then the whole master.
+    The rows as they stood before have the ``sign`` WITHDRAWN, and as they stand now the sign ADDED.
+    A job's first increment starts from nothing, so it adds the whole master.
     """
 
     keys: DataFrame
-    before: DataFrame
-    after: DataFrame
+    rows: DataFrame
 
-    def signed(self, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """A summary of both states, with ``sign`` -1 on what is withdrawn and 1 on what is added."""
-        withdrawn = summarise(self.before).withColumn("sign", F.lit(-1))
-        return withdrawn.unionByName(summarise(self.after).withColumn("sign", F.lit(1)))
+    @property
+    def after(self) -> DataFrame:
+        """The rows as they stand now."""
+        return self.rows.where(F.col("sign") == ADDED).drop("sign")
 
 
-def _receive(
-    draft: Draft, table: str, valid: DataFrame, opening: DataFrame, key: str, merge: Callable[..., DataFrame]
-) -> Changes:
+def _receive(draft: Draft, table: str, valid: DataFrame, opening: DataFrame, key: Sequence[str]) -> Changes:
+    entity_id = key[0]
     earlier = draft.read(table) if table in draft else None
-    new = draft.append(table, valid)
-    keys = new.select(key)
+    received = draft.append(table, valid).withColumn("sign", F.lit(ADDED))
+    touched = received.select(entity_id)
 
-    def master(start: DataFrame, received: DataFrame) -> DataFrame:
-        return merge(start, as_master_rows(drop_repeats(received, "seq")))
+    def in_both_states(rows: DataFrame) -> DataFrame:
+        return having_keys(rows, touched, entity_id).withColumn("sign", F.explode(F.lit([WITHDRAWN, ADDED])))
 
     if earlier is None:
-        everything = master(opening, new)
-        return Changes(keys, everything.limit(0), everything)
-    opening, earlier = (having_keys(rows, keys, key) for rows in (opening, earlier))
-    return Changes(keys, master(opening, earlier), master(opening, earlier.unionByName(new)))
+        opening = opening.withColumn("sign", F.lit(ADDED))
+    else:
+        opening, received = in_both_states(opening), received.unionByName(in_both_states(earlier))
+    rivals = union_all([opening, as_master_rows(drop_repeats(received, "seq"))])
+    # Opening rows that came from uploads have no batch date, so they precede all that is streamed.
+    arrival = ["batch_date", *arrival_order(opening.drop("batch_date"))]
+    return Changes(touched, keep_last(rivals, [*key, "sign"], arrival))
 
 
 def receive_customers(draft: Draft, raw: DataFrame, opening: DataFrame) -> Changes:
     """Take in raw customer rows, for a master that began as ``opening``."""
-    return _receive(draft, "received_customers", valid_customers(raw), opening, "customer_id", merge_customers)
+    return _receive(draft, "received_customers", valid_customers(raw), opening, CUSTOMER_KEY)
 
 
 def receive_lines(draft: Draft, raw: DataFrame, opening: DataFrame) -> Changes:
     """Take in raw order lines, for a master that began as ``opening``."""
-    return _receive(draft, "received_lines", valid_lines(raw), opening, "order_id", merge_lines)
+    return _receive(draft, "received_lines", valid_lines(raw), opening, LINE_KEY)

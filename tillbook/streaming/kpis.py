@@ -17,7 +17,7 @@ from tillbook.operators.matching import has_mobile, mobile_holders, order_time_a
 from tillbook.operators.membership import having_keys, lacking_keys
 from tillbook.operators.ranking import best_first, top_k_per_group
 from tillbook.operators.skew import lookup
-from tillbook.runtime import in_parallel
+from tillbook.runtime import literal_table
 from tillbook.schema import CUSTOMER_FIELDS, DAILY_BATCHES, LINE_FIELDS, Masters
 from tillbook.sources.snapshots import Draft
 from tillbook.streaming.changes import receive_customers, receive_lines
@@ -42,11 +42,9 @@ def _stored(draft: Draft, table: str) -> list[DataFrame]:
     return [draft.read(table)] if table in draft else []
 
 
-def update_monthly_trends(draft: Draft, raw: DataFrame, opening_lines: DataFrame) -> None:
+def update_monthly_trends(draft: Draft, raw: DataFrame, opening: Masters) -> None:
     """Take each touched order out of the month it was in, and count it in the month it is in now."""
-    orders = receive_lines(draft, raw, opening_lines).signed(
-        lambda lines: lines.groupBy("order_id").agg(*order_time_and_total())
-    )
+    orders = receive_lines(draft, raw, opening.lines).rows.groupBy("order_id", "sign").agg(*order_time_and_total())
     steps = orders.select(month_label("order_date_time").alias("month"), F.col("sign").alias("orders_count"))
     counts = union_all([steps, *_stored(draft, MONTHLY_TRENDS)]).groupBy("month")
     draft.write(MONTHLY_TRENDS, counts.agg(F.sum("orders_count").alias("orders_count")).where("orders_count > 0"))
@@ -77,18 +75,18 @@ def update_regional_revenue(draft: Draft, raw: DataFrame, opening: Masters) -> N
     old_revenue = _stored(draft, _MOBILE_REVENUE)
 
     def step_holders() -> DataFrame:
-        holders = receive_customers(draft, raw_customers, opening.customers).signed(mobile_holders)
+        holders = receive_customers(draft, raw_customers, opening.customers).rows.where(has_mobile())
         steps = holders.groupBy("mobile_number", "region").agg(F.sum("sign").alias("holders"))
         return draft.append(_MOBILE_HOLDERS, steps.where("holders != 0"))
 
     def step_revenue() -> DataFrame:
-        orders = receive_lines(draft, raw_lines, opening.lines).signed(orders_by_mobile)
+        orders = orders_by_mobile(receive_lines(draft, raw_lines, opening.lines).rows, "sign")
         steps = orders.groupBy("mobile_number").agg(
             F.sum("sign").alias("orders"), F.sum(F.col("sign") * F.col("order_total")).alias("amount")
         )
         return draft.append(_MOBILE_REVENUE, steps.where("orders != 0 OR amount != 0"))
 
-    holder_steps, revenue_steps = in_parallel(raw.sparkSession, [step_holders, step_revenue])
+    holder_steps, revenue_steps = draft.together(step_holders, step_revenue)
     terms = [
         _credit(having_keys(draft.read(_MOBILE_HOLDERS), revenue_steps, "mobile_number"), revenue_steps),
         *(_credit(holder_steps, having_keys(revenue, holder_steps, "mobile_number")) for revenue in old_revenue),
@@ -103,6 +101,12 @@ def update_regional_revenue(draft: Draft, raw: DataFrame, opening: Masters) -> N
     draft.write(REGIONAL_REVENUE, totals.withColumn("revenue", F.col("exact_revenue").cast("double")))
 
 
+def _two_orders_each(lines: DataFrame) -> DataFrame:
+    """Two different orders of each mobile, or its only one."""
+    order_ids = F.array_distinct(F.array(F.min("order_id"), F.max("order_id")))
+    return lines.groupBy("mobile_number").agg(F.explode(order_ids).alias("order_id"))
+
+
 def announce_repeat_customers(draft: Draft, raw: DataFrame, opening: Masters) -> None:
     """Announce the customers whose second order this increment brings. Batches must come in order.
 
@@ -110,15 +114,13 @@ def announce_repeat_customers(draft: Draft, raw: DataFrame, opening: Masters) ->
     """
     credits = valid_lines(raw).select("mobile_number", "order_id", F.col("batch_date").alias("since"))
     if _FIRST_ORDERS in draft:
-        credits = draft.read_stage(draft.stage("credits", credits))
+        credits = draft.checkpoint("credits", credits)
         known = having_keys(draft.read(_FIRST_ORDERS), credits, "mobile_number")
     else:
-        known = opening.lines.select("mobile_number", "order_id")
+        known = _two_orders_each(opening.lines)
     # Orders from the opening master have no date, and count as the earliest.
-    earliest = F.when(F.count("since") == F.count("*"), F.min("since"))
-    orders = (
-        union_all([credits, known]).where(has_mobile()).groupBy("mobile_number", "order_id").agg(earliest.alias("since"))
-    )
+    earliest = F.when(F.count("since") == F.count("*"), F.min("since")).alias("since")
+    orders = union_all([credits, known]).where(has_mobile()).groupBy("mobile_number", "order_id").agg(earliest)
     first_two = top_k_per_group(orders, ["mobile_number"], ["since", "order_id"], 2).drop("position")
     repeaters = (
         draft.upsert(_FIRST_ORDERS, first_two, "mobile_number")
@@ -131,8 +133,8 @@ def announce_repeat_customers(draft: Draft, raw: DataFrame, opening: Masters) ->
         .where("orders = 2 AND prior_orders < 2")
     )
     news = lookup(mobile_holders(opening.customers), repeaters, "mobile_number", spread_by="customer_id")
-    for announced in _stored(draft, ANNOUNCEMENTS):
-        news = news.join(announced, "customer_id", "left_anti")
+    if ANNOUNCEMENTS in draft:
+        news = news.join(draft.read(ANNOUNCEMENTS), "customer_id", "left_anti")
     draft.append(ANNOUNCEMENTS, news.select("customer_id", "prior_orders", "repeat_since"))
 
 
@@ -152,9 +154,13 @@ def update_top_customers(draft: Draft, raw: DataFrame, opening: Masters, limit:
     """
     cutoff = _advance_cutoff(draft, raw)
     if cutoff is None:
-        draft.write(TOP_CUSTOMERS, raw.sparkSession.createDataFrame([], _TOP_CUSTOMERS_SCHEMA))
+        draft.write(TOP_CUSTOMERS, literal_table(raw.sparkSession, [], _TOP_CUSTOMERS_SCHEMA))
         return
-    changes = receive_lines(draft, raw, opening.lines)
+    lines = opening.lines
+    if _RECENT_ORDERS not in draft:
+        may_count = lines.where(placed_since(cutoff)).select("order_id").union(raw.select("order_id"))
+        lines = having_keys(lines, draft.checkpoint("orders_that_may_count", may_count), "order_id")
+    changes = receive_lines(draft, raw, lines)
     untouched = [lacking_keys(orders, changes.keys, "order_id") for orders in _stored(draft, _RECENT_ORDERS)]
     orders = union_all([orders_by_mobile(changes.after), *untouched])
     recent = draft.write(_RECENT_ORDERS, orders.where(placed_since(cutoff)))

@@ -42,7 +42,7 @@ def stream_warehouse_orders(spark: SparkSession, data_dir: str, out_dir: str | N
 def stream_monthly_trends(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the orders per month current, also when a correction moves an order to another month."""
     data = DataFolder(spark, data_dir)
-    job = partial(kpis.update_monthly_trends, opening_lines=data.read("master_order_lines"))
+    job = partial(kpis.update_monthly_trends, opening=data.masters())
     final = replay([_raw_lines(data)], output_store(spark, out_dir, "live_monthly_trends"), job)
     return final.read(kpis.MONTHLY_TRENDS)
 

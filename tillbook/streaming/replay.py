@@ -1,13 +1,16 @@
 """Catching up on a stored backlog by feeding it to a streaming job, a few weeks at a time."""
 
 from collections.abc import Callable, Sequence
+from datetime import date, timedelta
+from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.numbers import whole_quotient
 from tillbook.operators.columns import union_all
+from tillbook.runtime import in_parallel
 from tillbook.sources.snapshots import Snapshot, Store
 from tillbook.streaming.runner import Job, follow, watch_inbox
 
@@ -21,6 +24,20 @@ class Backlog(NamedTuple):
     schema: str
     day: str
 
+    def deliver(self, inbox: str, start: date, end: date) -> None:
+        """Put the rows that arrived from ``start`` up to, not on, ``end`` into an inbox."""
+        day = F.col(self.day)
+        self.rows.where((day >= start) & (day < end)).write.parquet(inbox, mode="append")
+
+
+def _periods(backlogs: Sequence[Backlog], count: int) -> list[tuple[date, date]]:
+    """Cut the days from the first arrival to the last into periods of nearly equal length."""
+    days = union_all(backlog.rows.select(F.col(backlog.day).alias("day")) for backlog in backlogs)
+    first, span = days.agg(F.min("day"), F.datediff(F.max("day"), F.min("day")) + 1).first()
+    if first is None:
+        first, span, count = date.today(), 1, 1
+    return list(pairwise(first + timedelta(days=span * step // count) for step in range(count + 1)))
+
 
 def replay(
     backlogs: Sequence[Backlog],
@@ -34,13 +51,9 @@ def replay(
     The query stops after every increment and resumes from its stored progress. ``combine`` makes
     one stream out of several.
     """
-    days = union_all(backlog.rows.select(F.col(backlog.day).alias("day")) for backlog in backlogs)
-    first, span = days.agg(F.min("day"), F.datediff(F.max("day"), F.min("day")) + 1).first()
-    inboxes = [store.locate(f"_inbox/{number}") for number in range(len(backlogs))]
-    for increment in range(increments):
-        for backlog, inbox in zip(backlogs, inboxes):
-            period = whole_quotient(F.datediff(backlog.day, F.lit(first)) * increments, span or 1)
-            backlog.rows.where(period == increment).write.parquet(inbox, mode="append")
-        streams = [watch_inbox(store.spark, inbox, backlog.schema) for backlog, inbox in zip(backlogs, inboxes)]
+    inboxes = {store.locate(f"_inbox/{number}"): backlog for number, backlog in enumerate(backlogs)}
+    for start, end in _periods(backlogs, increments):
+        in_parallel(store.spark, [partial(backlog.deliver, inbox, start, end) for inbox, backlog in inboxes.items()])
+        streams = [watch_inbox(store.spark, inbox, backlog.schema) for inbox, backlog in inboxes.items()]
         follow(combine(*streams), store, job).awaitTermination()
     return store.current()

@@ -5,19 +5,23 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.schema import CUSTOMER_FIELDS, LINE_FIELDS, ddl
+from tillbook.errors import InvalidParameter
+from tillbook.schema import CUSTOMER_FIELDS, FILE_TYPES, LINE_FIELDS, ddl
+from tillbook.sources.filesystem import FileSystem
 from tillbook.sources.snapshots import Draft, Store
 
 _ARRIVAL = {"seq": "bigint", "batch_date": "date"}
 RAW_CUSTOMER_SCHEMA = ddl(_ARRIVAL | dict.fromkeys(CUSTOMER_FIELDS, "string"))
 RAW_LINE_SCHEMA = ddl(_ARRIVAL | dict.fromkeys(LINE_FIELDS, "string"))
-FILE_SCHEMA = "upload_id bigint, upload_date date, content string"
+FILE_SCHEMA = ddl(FILE_TYPES)
 
 Job = Callable[[Draft, DataFrame], None]
 
 
 def watch_inbox(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Stream the rows of the Parquet files that appear in a folder."""
+    if not FileSystem(spark, folder).exists(folder):
+        raise InvalidParameter(f"there is no inbox at {folder}")
     return spark.readStream.schema(schema).parquet(folder)
 
 

@@ -13,9 +13,8 @@ from tillbook.operators.matching import with_owner
 from tillbook.operators.membership import having_keys
 from tillbook.operators.skew import join_nulls_equal
 from tillbook.plans.load import CUSTOMERS, ORDERS
-from tillbook.plans.masters import fold_uploads
-from tillbook.plans.validation import INCOMPLETE, VERDICTS
-from tillbook.runtime import in_parallel
+from tillbook.plans.masters import admit_uploads, fold_uploads
+from tillbook.plans.validation import INCOMPLETE, STRICT, VERDICTS, Leniency
 from tillbook.schema import DAILY_BATCHES, LINE_TYPES, ORDER_KEY, ORDER_TYPES, Uploads
 from tillbook.sources.snapshots import Draft
 
@@ -30,7 +29,7 @@ def upload_stream(customer_files: DataFrame, order_files: DataFrame) -> DataFram
     return stack("kind", Uploads(customer_files, order_files)._asdict())
 
 
-def update_masters(draft: Draft, files: DataFrame, tolerant: bool = False) -> None:
+def update_masters(draft: Draft, files: DataFrame, leniency: Leniency = STRICT) -> None:
     """Merge an increment of ``upload_stream`` into the masters.
 
     A file whose partner has not come yet waits in the snapshot, for as long as it takes. Precedence
@@ -41,10 +40,12 @@ def update_masters(draft: Draft, files: DataFrame, tolerant: bool = False) -> No
         partners = having_keys(draft.read(WAITING_FILES), files, "upload_id")
         decided = draft.read(VERDICTS).where(~is_incomplete)
         files = files.join(decided, "upload_id", "left_anti").unionByName(partners)
-    files = draft.read_stage(draft.stage("files", files.dropDuplicates(["kind", "upload_id"])))
+    files = draft.checkpoint("files", files.dropDuplicates(["kind", "upload_id"]))
     uploads = Uploads(*(files.where(F.col("kind") == kind) for kind in Uploads._fields))
-    incomplete = fold_uploads(draft, uploads, tolerant).where(is_incomplete)
-    draft.upsert(WAITING_FILES, having_keys(files, incomplete, "upload_id"), "upload_id", emptied=partners)
+    admission = admit_uploads(draft, uploads, leniency)
+    waiting = having_keys(files, admission.verdicts.where(is_incomplete), "upload_id")
+    keep_waiting = partial(draft.upsert, WAITING_FILES, waiting, "upload_id", emptied=partners)
+    draft.together(partial(fold_uploads, draft, admission), keep_waiting)
 
 
 def append_clean_lines(draft: Draft, raw: DataFrame) -> None:
@@ -59,7 +60,7 @@ def append_clean_lines(draft: Draft, raw: DataFrame) -> None:
         cleaned = join_nulls_equal(cleaned, same_batches, cleaned.columns, "left_anti")
     keep = partial(draft.append, CLEAN_LINES, cleaned)
     set_aside = partial(draft.upsert, QUARANTINE, invalid_lines(raw), "seq")
-    in_parallel(raw.sparkSession, [keep, set_aside])
+    draft.together(keep, set_aside)
 
 
 def upsert_warehouse_orders(draft: Draft, raw: DataFrame) -> None:
@@ -67,7 +68,7 @@ def upsert_warehouse_orders(draft: Draft, raw: DataFrame) -> None:
     lines, too_long = valid_lines(raw), is_too_long(LINE_TYPES)
     keep = partial(draft.append, _LOADABLE_LINES, lines.where(~too_long))
     set_aside = partial(draft.upsert, QUARANTINE, lines.where(too_long).withColumn("reason", F.lit("too_long")), "seq")
-    new, _ = in_parallel(raw.sparkSession, [keep, set_aside])
+    new, _ = draft.together(keep, set_aside)
     touched = having_keys(draft.read(_LOADABLE_LINES), new, "order_id")
     last = keep_last(drop_repeats(touched, "seq"), ORDER_KEY, DAILY_BATCHES)
     orders = with_owner(last, draft.read(CUSTOMERS), keyed_like=new)
