@@ -58,7 +58,7 @@ def _candidates(profiles: DataFrame) -> DataFrame:
 
     members = profiles.select(F.col("customer_id").alias("one"), F.inline(F.array(*map(membership, blocks)))).dropna()
     in_block = materialize(with_group_totals(members, ["name", "rest"], {"other": F.min("one")}))
-    firsts = in_block.where(F.col("one") == F.col("other"))
+    firsts = in_block.where((F.col("one") == F.col("other")) & (F.col("name") != ""))
     across_typos = (
         one_edit_apart(profiles.select("name").dropna().distinct(), "name")
         .join(firsts.select(F.col("name").alias("text_a"), "rest", "one"), "text_a")
@@ -72,7 +72,8 @@ def _arbitrary_pairs(profiles: DataFrame, accounts: int) -> DataFrame:
     """About one unrelated partner for each account, to show how often strangers agree by chance."""
     shuffled = F.xxhash64("customer_id")
     neighbours = Window.partitionBy(F.pmod(shuffled, F.lit(accounts // 100 + 1))).orderBy(shuffled)
-    return profiles.select(F.col("customer_id").alias("one"), F.lag("customer_id").over(neighbours).alias("other")).dropna()
+    partner = F.lag("customer_id").over(neighbours)
+    return profiles.select(F.col("customer_id").alias("one"), partner.alias("other")).dropna()
 
 
 def _compare(pairs: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -21,6 +21,8 @@ PASSES = 2
 # thousands of rows, however often it sells.
 PRICE_STEP = 1.002
 
+_BASKET_COLUMNS = ("order_id", "sku_id", "sku_count", "total_amount")
+
 
 class PriceList(NamedTuple):
     """The ``price`` of each sku_id seen, and the price to assume for any other."""
@@ -35,7 +37,7 @@ def _units() -> Column:
 
 def _priced(lines: DataFrame, prices: PriceList) -> DataFrame:
     """Add each line's ``price``, and whether its value is a guess."""
-    return lookup(lines, prices.skus, "sku_id", "left", spread_by="order_id").withColumns(
+    return lookup(lines, prices.skus, "sku_id", "left").withColumns(
         {
             "is_guess": F.col("price").isNull() | F.col("sku_count").isNull(),
             "price": F.coalesce("price", F.lit(prices.default)),
@@ -69,6 +71,7 @@ def _refine(priced_lines: DataFrame, keyed_like: DataFrame) -> PriceList:
 
 def learn_prices(lines: DataFrame, passes: int = PASSES) -> PriceList:
     """Learn unit prices from the orders that have a positive total, starting from equal prices."""
+    lines = lines.select(*_BASKET_COLUMNS)
     prices = _refine(lines.withColumn("price", F.lit(1.0)), lines)
     for _ in range(passes - 1):
         prices = _refine(_priced(lines, prices), lines)
@@ -93,10 +96,7 @@ def price_orders(lines: DataFrame, prices: PriceList, *further: Column) -> DataF
 
 def estimate_totals(lines: DataFrame, learn_before: date) -> DataFrame:
     """Estimate the orders that have no total or are too recent to learn from, from all the others."""
-    facts = {"has_total": F.bool_or(F.col("total_amount").isNotNull()), "is_past": F.bool_and(placed_before(learn_before))}
-    marked = materialize(
-        with_group_totals(lines, ORDER_KEY, facts).select(
-            "order_id", "sku_id", "sku_count", "total_amount", (F.col("has_total") & F.col("is_past")).alias("teaches")
-        )
-    )
+    facts = {"totals": F.count("total_amount"), "is_past": F.bool_and(placed_before(learn_before))}
+    teaches = ((F.col("totals") > 0) & F.col("is_past")).alias("teaches")
+    marked = materialize(with_group_totals(lines, ORDER_KEY, facts).select(*_BASKET_COLUMNS, teaches))
     return price_orders(marked.where(~F.col("teaches")), learn_prices(marked.where("teaches")))

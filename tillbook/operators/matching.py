@@ -4,12 +4,14 @@ An order line names its buyer only by mobile number, and several customers may s
 empty mobile belongs to nobody.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import money_sum, or_zero
 from tillbook.operators.columns import conform
-from tillbook.operators.skew import lookup
+from tillbook.operators.skew import hot_keys, lookup
 from tillbook.schema import CUSTOMER_TYPES, Masters, Warehouse
 
 
@@ -34,9 +36,17 @@ def mobile_owners(customers: DataFrame) -> DataFrame:
 
 
 def with_every_holder(rows: DataFrame, customers: DataFrame, keyed_like: DataFrame | None = None) -> DataFrame:
-    """Repeat each order row for every customer holding its mobile. Unmatched rows stay."""
+    """Repeat each order row for every customer holding its mobile. Unmatched rows stay.
+
+    A mobile can be hot among the customers too, as a placeholder would be. Then its holders are spread.
+    """
     holders = mobile_holders(customers)
-    return lookup(rows, holders, "mobile_number", "left", spread_by="order_id", keyed_like=keyed_like)
+    match = partial(lookup, key="mobile_number", how="left", spread_by="order_id", keyed_like=keyed_like)
+    widely_held = hot_keys(holders, ["mobile_number"])
+    if widely_held is None:
+        return match(rows, holders)
+    crowded = lookup(holders.where(widely_held), rows.where(widely_held), "mobile_number", spread_by="customer_id")
+    return match(rows.where(~widely_held), holders.where(~widely_held)).unionByName(crowded)
 
 
 def with_owner(rows: DataFrame, customers: DataFrame, keyed_like: DataFrame | None = None) -> DataFrame:

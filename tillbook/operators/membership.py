@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.sizing import is_small
+from tillbook.operators.skew import lookup
 
 # The filter is a table of at most this many 64-bit words, 16 MB in all. With ten million keys in it,
 # about one other row in a hundred gets through; more keys make it less selective, never wrong.
@@ -23,23 +24,28 @@ def _word_and_bits(key: str) -> tuple[Column, Column]:
     return hashed.bitwiseAND(FILTER_WORDS - 1), reduce(lambda some, more: some.bitwiseOR(more), bits)
 
 
-def _split(rows: DataFrame, keys: DataFrame, key: str, how: str) -> DataFrame:
+def _filter_and_test(keys: DataFrame, key: str) -> tuple[DataFrame, Column]:
+    """The Bloom filter of ``keys``, and the join condition under which a row passes it."""
+    word, bits = _word_and_bits(key)
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return F.broadcast(bloom), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+
+
+def _pick(rows: DataFrame, keys: DataFrame, key: str, how: str) -> DataFrame:
     keys = keys.select(key)
     if is_small(keys):
         return rows.join(keys, key, how).to(rows.schema)
-    word, bits = _word_and_bits(key)
-    distinct_keys = keys.withColumn("_word", word).distinct()
-    bloom = F.broadcast(distinct_keys.groupBy("_word").agg(F.bit_or(bits).alias("_bits")))
-    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    decided = rows.join(bloom, passes, "left_semi").join(distinct_keys, key, how).to(rows.schema)
+    bloom, passes = _filter_and_test(keys, key)
+    in_doubt = rows.join(bloom, passes, "left_semi")
+    decided = lookup(in_doubt, keys.distinct(), key, how, keyed_like=rows).to(rows.schema)
     return decided if how == "left_semi" else decided.unionByName(rows.join(bloom, passes, "left_anti"))
 
 
 def having_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` occurs in the column of that name in ``keys``."""
-    return _split(rows, keys, key, "left_semi")
+    return _pick(rows, keys, key, "left_semi")
 
 
 def lacking_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` does not occur in the column of that name in ``keys``."""
-    return _split(rows, keys, key, "left_anti")
+    return _pick(rows, keys, key, "left_anti")

@@ -10,7 +10,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
+from tillbook.operators.columns import quoted
 from tillbook.operators.sizing import is_small, shuffle_partitions
 
 # A key is hot when it alone would fill half of an average task, and is on at least this many rows.
@@ -56,20 +58,25 @@ def join_nulls_equal(
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def _hashable_columns(rows: DataFrame) -> list[Column]:
+    return [quoted(field.name) for field in rows.schema if not isinstance(field.dataType, MapType)]
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     key: str,
     how: str = "inner",
     *,
-    spread_by: str,
+    spread_by: str | None = None,
     keyed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, which may be skewed on ``key``, to ``table`` (inner, left, semi or anti).
 
     Spark broadcasts a small table by itself. Otherwise the rows of a hot key are dealt over all tasks
     by the hash of their ``spread_by`` column, and the table's rows for that key are copied to each.
-    The salt comes from the data, so a retried task deals its rows the same way.
+    The salt comes from the data, so a retried task deals its rows the same way. Where no one column
+    tells a key's rows apart, leave ``spread_by`` out, and all columns are hashed.
 
     Where ``rows`` are costly to compute, ``keyed_like`` names a cheaper table with the same hot keys.
     """
@@ -77,7 +84,8 @@ def lookup(
     if hot is None:
         return rows.join(table, key, how)
     salts = 4 * shuffle_partitions(rows.sparkSession)
-    salt = F.when(hot, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
+    row_hash = F.hash(spread_by) if spread_by else F.hash(*_hashable_columns(rows))
+    salt = F.when(hot, F.pmod(row_hash, F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))
     return (
         rows.withColumn("_salt", salt)
