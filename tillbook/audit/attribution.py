@@ -6,8 +6,14 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import month_label, month_start
 from tillbook.functions.numbers import money_sum, or_zero
 from tillbook.functions.text import subscriber_number
-from tillbook.operators.columns import stack
-from tillbook.operators.matching import has_mobile, order_time_and_total, orders_by_mobile, totals_by_mobile, with_owner
+from tillbook.operators.matching import (
+    handed_over_mobiles,
+    has_mobile,
+    order_time_and_total,
+    orders_by_mobile,
+    totals_by_mobile,
+    with_owner,
+)
 from tillbook.operators.merging import arrival_order, last_lines
 from tillbook.operators.skew import lookup
 from tillbook.schema import MONEY_SUM, Masters, Warehouse
@@ -129,18 +135,8 @@ def _change_of_customer(old: Column, new: Column) -> Column:
 
 def reassigned_orders(lines: DataFrame, old_customers: DataFrame, new_customers: DataFrame) -> DataFrame:
     """The orders that a load would credit differently once the customers have changed."""
-
-    def owner(state: str) -> Column:
-        return F.max(F.when(F.col("state") == state, F.col("customer_id"))).alias(f"{state}_customer_id")
-
     old, new = F.col("old_customer_id"), F.col("new_customer_id")
-    handed_over = (
-        stack("state", {"old": old_customers, "new": new_customers})
-        .where(has_mobile())
-        .groupBy("mobile_number")
-        .agg(owner("old"), owner("new"))
-        .where(~old.eqNullSafe(new))
-    )
+    handed_over = handed_over_mobiles(old_customers, new_customers)
     orders = last_lines(lines).select("order_id", "mobile_number", "total_amount")
     affected = lookup(orders, handed_over, "mobile_number", spread_by="order_id", keyed_like=lines)
     return affected.select(*orders.columns, old, new, _change_of_customer(old, new))

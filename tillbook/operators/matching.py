@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import money_sum, or_zero
-from tillbook.operators.columns import conform
+from tillbook.operators.columns import conform, stack
 from tillbook.operators.skew import hot_keys, lookup
 from tillbook.schema import CUSTOMER_TYPES, Masters, Warehouse
 
@@ -35,6 +35,21 @@ def mobile_owners(customers: DataFrame) -> DataFrame:
     )
 
 
+def handed_over_mobiles(old_customers: DataFrame, new_customers: DataFrame) -> DataFrame:
+    """The mobiles whose owner differs between two customer tables: old_customer_id and new_customer_id."""
+
+    def owner(state: str) -> Column:
+        return F.max(F.when(F.col("state") == state, F.col("customer_id"))).alias(f"{state}_customer_id")
+
+    return (
+        stack("state", {"old": old_customers, "new": new_customers})
+        .where(has_mobile())
+        .groupBy("mobile_number")
+        .agg(owner("old"), owner("new"))
+        .where(~F.col("old_customer_id").eqNullSafe(F.col("new_customer_id")))
+    )
+
+
 def with_every_holder(rows: DataFrame, customers: DataFrame, keyed_like: DataFrame | None = None) -> DataFrame:
     """Repeat each order row for every customer holding its mobile. Unmatched rows stay.
 

@@ -101,6 +101,14 @@ class Snapshot:
             current = current.join(newest, [table.key, _CHANGE_NO], "left_semi")
         return lacking_keys(rows, changes, table.key).unionByName(current.drop(_CHANGE_NO, _REMOVED))
 
+    def upserted_since(self, earlier: "Snapshot", name: str) -> DataFrame | None:
+        """The rows upserted into a table after an earlier snapshot, or None if it has changed otherwise."""
+        old, new = earlier._table(name), self._table(name)
+        known = len(old.change_folders)
+        if (old.folders, old.change_folders) != (new.folders, new.change_folders[:known]):
+            return None
+        return self.store.scan(new.change_folders[known:], StructType.fromJson(new.schema))
+
     def count(self, name: str) -> int:
         """The number of rows in a table."""
         table = self._table(name)
