@@ -16,6 +16,7 @@ from tillbook.analytics.queries import frequent_sku_sets
 from tillbook.operators import membership
 from tillbook.operators.components import connected_components
 from tillbook.operators.itemsets import frequent_pairs, frequent_sets, gather_baskets
+from tillbook.operators.matching import with_every_holder
 from tillbook.operators.median import histogram_median
 from tillbook.operators.near_text import one_edit_apart
 from tillbook.operators.running import sorted_groups, sorted_table
@@ -50,14 +51,33 @@ def test_lookup_equals_a_join(spark, skewed, how):
     assert rows_of(lookup(skewed, table, "key", how, spread_by="id")) == rows_of(skewed.join(table, "key", how))
 
 
-def test_lookup_leaves_no_task_with_a_hot_key_to_itself(spark, skewed):
+@pytest.fixture
+def unmerged_tasks(spark):
+    """Keep all eight tasks of a shuffle apart, however few rows they get."""
     spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        joined = lookup(skewed, spark.range(900).toDF("key"), "key", "left", spread_by="id")
-        per_task = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())
-    finally:
-        spark.conf.unset("spark.sql.adaptive.enabled")
-    assert max(per_task.values()) < 2 * 900 / 8
+    yield
+    spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def assert_balanced(rows):
+    per_task = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
+    assert max(per_task.values()) < 2 * per_task.total() / 8
+
+
+def test_lookup_leaves_no_task_with_a_hot_key_to_itself(spark, skewed, unmerged_tasks):
+    assert_balanced(lookup(skewed, spark.range(900).toDF("key"), "key", "left", spread_by="id"))
+
+
+def test_picking_keys_leaves_no_task_with_a_hot_key_to_itself(skewed, unmerged_tasks):
+    assert_balanced(membership.having_keys(skewed, skewed, "key"))
+
+
+def test_the_holders_of_a_placeholder_mobile_are_spread(spark, skewed, unmerged_tasks):
+    customers = skewed.selectExpr("string(id) AS customer_id", "string(key) AS mobile_number")
+    orders = spark.range(900).selectExpr("id AS order_id", "string(nullif(id, 5)) AS mobile_number")
+    matched, columns = with_every_holder(orders, customers), ("order_id", "customer_id")
+    assert rows_of(matched, *columns) == rows_of(orders.join(customers, "mobile_number", "left"), *columns)
+    assert_balanced(matched)
 
 
 @pytest.mark.parametrize("words", [2, membership.FILTER_WORDS])

@@ -37,7 +37,7 @@ def _units() -> Column:
 
 def _priced(lines: DataFrame, prices: PriceList) -> DataFrame:
     """Add each line's ``price``, and whether its value is a guess."""
-    return lookup(lines, prices.skus, "sku_id", "left").withColumns(
+    return lookup(lines, prices.skus, "sku_id", "left", spread_by=_BASKET_COLUMNS).withColumns(
         {
             "is_guess": F.col("price").isNull() | F.col("sku_count").isNull(),
             "price": F.coalesce("price", F.lit(prices.default)),
@@ -71,7 +71,6 @@ def _refine(priced_lines: DataFrame, keyed_like: DataFrame) -> PriceList:
 
 def learn_prices(lines: DataFrame, passes: int = PASSES) -> PriceList:
     """Learn unit prices from the orders that have a positive total, starting from equal prices."""
-    lines = lines.select(*_BASKET_COLUMNS)
     prices = _refine(lines.withColumn("price", F.lit(1.0)), lines)
     for _ in range(passes - 1):
         prices = _refine(_priced(lines, prices), lines)

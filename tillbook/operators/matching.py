@@ -4,8 +4,6 @@ An order line names its buyer only by mobile number, and several customers may s
 empty mobile belongs to nobody.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,24 +48,33 @@ def handed_over_mobiles(old_customers: DataFrame, new_customers: DataFrame) -> D
     )
 
 
+def _match_mobiles(rows: DataFrame, table: DataFrame, keyed_like: DataFrame | None = None) -> DataFrame:
+    identity = [name for name in ("order_id", "row_no") if name in rows.columns]
+    return lookup(rows, table, "mobile_number", "left", spread_by=identity, keyed_like=keyed_like)
+
+
+def with_buyer(rows: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add each order row's ``buyer``: its mobile if anybody holds that, else null."""
+    held = customers.where(has_mobile()).select("mobile_number").distinct()
+    return _match_mobiles(rows, held.withColumn("buyer", F.col("mobile_number")))
+
+
 def with_every_holder(rows: DataFrame, customers: DataFrame, keyed_like: DataFrame | None = None) -> DataFrame:
     """Repeat each order row for every customer holding its mobile. Unmatched rows stay.
 
     A mobile can be hot among the customers too, as a placeholder would be. Then its holders are spread.
     """
     holders = mobile_holders(customers)
-    match = partial(lookup, key="mobile_number", how="left", spread_by="order_id", keyed_like=keyed_like)
     widely_held = hot_keys(holders, ["mobile_number"])
     if widely_held is None:
-        return match(rows, holders)
+        return _match_mobiles(rows, holders, keyed_like)
     crowded = lookup(holders.where(widely_held), rows.where(widely_held), "mobile_number", spread_by="customer_id")
-    return match(rows.where(~widely_held), holders.where(~widely_held)).unionByName(crowded)
+    return _match_mobiles(rows.where(~widely_held), holders.where(~widely_held), keyed_like).unionByName(crowded)
 
 
 def with_owner(rows: DataFrame, customers: DataFrame, keyed_like: DataFrame | None = None) -> DataFrame:
     """Add the columns of ``mobile_owners`` to each order row, null if nobody holds its mobile."""
-    owners = mobile_owners(customers)
-    return lookup(rows, owners, "mobile_number", "left", spread_by="order_id", keyed_like=keyed_like)
+    return _match_mobiles(rows, mobile_owners(customers), keyed_like)
 
 
 def orders_with_region(warehouse: Warehouse) -> DataFrame:
@@ -104,22 +111,20 @@ def totals_by_mobile(orders: DataFrame) -> DataFrame:
 
 
 def orders_by_holder(masters: Masters) -> DataFrame:
-    """One row per order and customer holding one of its mobiles, and one for its unmatched lines."""
-    return (
-        with_every_holder(orders_by_mobile(masters.lines), masters.customers, masters.lines)
-        .groupBy("order_id", "customer_id", "region")
-        .agg(*order_time_and_total("order_total"))
-        .select("order_id", "customer_id", "order_date_time", "order_total", "region")
-    )
+    """One row per order and customer holding one of its mobiles, and one for its unmatched lines.
+
+    Lines are collapsed before a shared mobile multiplies them, so the copies are never shuffled.
+    """
+    lines = with_buyer(masters.lines, masters.customers)
+    orders = lines.groupBy("order_id", F.col("buyer").alias("mobile_number")).agg(*order_time_and_total())
+    credited = with_every_holder(orders, masters.customers, masters.lines)
+    return credited.select("order_id", "customer_id", "order_date_time", "order_total", "region")
 
 
 def orders_by_owner(masters: Masters) -> DataFrame:
     """One row per order and owner of one of its mobiles. Missing amounts stay missing."""
-    by_mobile = masters.lines.groupBy("order_id", "mobile_number").agg(
-        F.count("*").alias("line_count"), F.max("total_amount").alias("order_total")
-    )
     return (
-        with_owner(by_mobile, masters.customers, masters.lines)
+        with_owner(masters.lines, masters.customers)
         .groupBy("order_id", "customer_id")
-        .agg(F.sum("line_count").alias("line_count"), F.max("order_total").alias("order_total"))
+        .agg(F.count("*").alias("line_count"), F.max("total_amount").alias("order_total"))
     )

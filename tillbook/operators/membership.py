@@ -8,6 +8,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from tillbook.operators.sizing import is_small
 from tillbook.operators.skew import lookup
@@ -37,7 +38,8 @@ def _pick(rows: DataFrame, keys: DataFrame, key: str, how: str) -> DataFrame:
         return rows.join(keys, key, how).to(rows.schema)
     bloom, passes = _filter_and_test(keys, key)
     in_doubt = rows.join(bloom, passes, "left_semi")
-    decided = lookup(in_doubt, keys.distinct(), key, how, keyed_like=rows).to(rows.schema)
+    hashable = [field.name for field in rows.schema if not isinstance(field.dataType, MapType)]
+    decided = lookup(in_doubt, keys.distinct(), key, how, spread_by=hashable, keyed_like=rows).to(rows.schema)
     return decided if how == "left_semi" else decided.unionByName(rows.join(bloom, passes, "left_anti"))
 
 

@@ -24,10 +24,8 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= threshold
 
 
-def spread_for_parsing(rows: DataFrame, key: str) -> DataFrame:
-    """Deal rows over the cores that their scan would leave idle. A table that fills them is left alone."""
-    if rows.isStreaming:
-        return rows
+def spread_over_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Deal rows that are to be parsed over the cores that their scan would leave idle, if there are any."""
     size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(size // PARSE_BYTES_PER_TASK, cores)
     scan_tasks = size // SCAN_BYTES_PER_TASK + 1

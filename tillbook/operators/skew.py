@@ -10,7 +10,6 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
 
 from tillbook.operators.columns import quoted
 from tillbook.operators.sizing import is_small, shuffle_partitions
@@ -49,49 +48,44 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return key_hash.isin(hot) if hot else None
 
 
-def join_nulls_equal(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
+def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on keys for which null is a value like any other, keeping the left side's keys."""
     aliases = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def _hashable_columns(rows: DataFrame) -> list[Column]:
-    return [quoted(field.name) for field in rows.schema if not isinstance(field.dataType, MapType)]
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     key: str,
     how: str = "inner",
     *,
-    spread_by: str | None = None,
+    spread_by: str | Sequence[str],
     keyed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, which may be skewed on ``key``, to ``table`` (inner, left, semi or anti).
 
     Spark broadcasts a small table by itself. Otherwise the rows of a hot key are dealt over all tasks
-    by the hash of their ``spread_by`` column, and the table's rows for that key are copied to each.
-    The salt comes from the data, so a retried task deals its rows the same way. Where no one column
-    tells a key's rows apart, leave ``spread_by`` out, and all columns are hashed.
+    by the hash of their ``spread_by`` columns, and the table's rows for that key are copied to each.
+    The salt comes from the data, so a retried task deals its rows the same way. Rows without a key,
+    which a left join keeps, are always dealt out.
 
     Where ``rows`` are costly to compute, ``keyed_like`` names a cheaper table with the same hot keys.
     """
-    hot = None if is_small(table) else hot_keys(keyed_like or rows, [key])
+    if is_small(table):
+        return rows.join(table, key, how)
+    hot = hot_keys(keyed_like or rows, [key])
+    if how == "left":
+        hot = F.col(key).isNull() if hot is None else hot | F.col(key).isNull()
     if hot is None:
         return rows.join(table, key, how)
     salts = 4 * shuffle_partitions(rows.sparkSession)
-    row_hash = F.hash(spread_by) if spread_by else F.hash(*_hashable_columns(rows))
+    row_hash = F.hash(*map(quoted, [spread_by] if isinstance(spread_by, str) else spread_by))
     salt = F.when(hot, F.pmod(row_hash, F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))
-    return (
-        rows.withColumn("_salt", salt)
-        .join(table.withColumn("_salt", every_salt), [key, "_salt"], how)
-        .drop("_salt")
-    )
+    copies = table.dropna(subset=key).withColumn("_salt", every_salt)
+    return rows.withColumn("_salt", salt).join(copies, [key, "_salt"], how).drop("_salt")
 
 
 def with_group_totals(

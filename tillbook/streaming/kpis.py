@@ -32,7 +32,7 @@ REPORT_TIME = time(9, 30)
 
 _MOBILE_REVENUE = "mobile_revenue"
 _MOBILE_HOLDERS = "mobile_holders"
-_FIRST_ORDERS = "first_orders"
+_STANDINGS = "mobile_standings"
 _RECENT_ORDERS = "recent_orders"
 _TOP_CUSTOMERS_SCHEMA = "position int, customer_id string, total_spend double, cutoff timestamp_ntz"
 
@@ -107,35 +107,43 @@ def _two_orders_each(lines: DataFrame) -> DataFrame:
     return lines.groupBy("mobile_number").agg(F.explode(order_ids).alias("order_id"))
 
 
-def announce_repeat_customers(draft: Draft, raw: DataFrame, opening: Masters) -> None:
-    """Announce the customers whose second order this increment brings. Batches must come in order.
+def _standings(credits: DataFrame) -> DataFrame:
+    """Each mobile's ``orders`` and ``prior_orders``, counted up to two, and ``since`` when it has had them.
 
-    All that is remembered of a mobile is its first two orders, however many it places.
+    Orders from the opening master have no date, and count as the earliest.
     """
-    credits = valid_lines(raw).select("mobile_number", "order_id", F.col("batch_date").alias("since"))
-    if _FIRST_ORDERS in draft:
-        credits = draft.checkpoint("credits", credits)
-        known = having_keys(draft.read(_FIRST_ORDERS), credits, "mobile_number")
-    else:
-        known = _two_orders_each(opening.lines)
-    # Orders from the opening master have no date, and count as the earliest.
     earliest = F.when(F.count("since") == F.count("*"), F.min("since")).alias("since")
-    orders = union_all([credits, known]).where(has_mobile()).groupBy("mobile_number", "order_id").agg(earliest)
-    first_two = top_k_per_group(orders, ["mobile_number"], ["since", "order_id"], 2).drop("position")
-    repeaters = (
-        draft.upsert(_FIRST_ORDERS, first_two, "mobile_number")
+    orders = credits.where(has_mobile()).groupBy("mobile_number", "order_id").agg(earliest)
+    return (
+        top_k_per_group(orders, ["mobile_number"], ["since", "order_id"], 2)
         .groupBy("mobile_number")
         .agg(
             F.count("*").alias("orders"),
             F.count_if(F.col("since").isNull()).alias("prior_orders"),
-            F.max("since").alias("repeat_since"),
+            F.max("since").alias("since"),
+            F.max("order_id").alias("order_id"),
         )
-        .where("orders = 2 AND prior_orders < 2")
     )
+
+
+def announce_repeat_customers(draft: Draft, raw: DataFrame, opening: Masters) -> None:
+    """Announce the customers whose second order this increment brings. Batches must come in order.
+
+    One row is remembered per mobile. Once that shows two orders it is final, so nobody is announced twice.
+    """
+    credits = valid_lines(raw).select("mobile_number", "order_id", F.col("batch_date").alias("since"))
+    has_two = F.col("orders") == 2
+    if _STANDINGS in draft:
+        credits = draft.checkpoint("credits", credits)
+        known = having_keys(draft.read(_STANDINGS), credits, "mobile_number")
+        earlier = known.where(~has_two).select(credits.columns)
+        credits = lookup(credits, known.where(has_two), "mobile_number", "left_anti", spread_by="order_id")
+    else:
+        earlier = _two_orders_each(opening.lines)
+    changed = draft.upsert(_STANDINGS, _standings(union_all([credits, earlier])), "mobile_number")
+    repeaters = changed.where(has_two & (F.col("prior_orders") < 2))
     news = lookup(mobile_holders(opening.customers), repeaters, "mobile_number", spread_by="customer_id")
-    if ANNOUNCEMENTS in draft:
-        news = news.join(draft.read(ANNOUNCEMENTS), "customer_id", "left_anti")
-    draft.append(ANNOUNCEMENTS, news.select("customer_id", "prior_orders", "repeat_since"))
+    draft.append(ANNOUNCEMENTS, news.select("customer_id", "prior_orders", F.col("since").alias("repeat_since")))
 
 
 def _advance_cutoff(draft: Draft, raw: DataFrame) -> datetime | None:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.plans.load import ORDERS
 from tillbook.plans.masters import read_masters
 from tillbook.plans.queries import masters_store, stacked_masters, warehouse_store
+from tillbook.schema import DAILY_BATCHES
 from tillbook.sources.snapshots import output_store
 from tillbook.sources.tables import DataFolder
 from tillbook.streaming import kpis, tables
@@ -15,13 +16,13 @@ from tillbook.streaming.runner import FILE_SCHEMA, RAW_CUSTOMER_SCHEMA, RAW_LINE
 
 
 def _raw_lines(data: DataFolder) -> Backlog:
-    return Backlog(data.read("raw_order_lines"), RAW_LINE_SCHEMA, "batch_date")
+    return Backlog(data.read("raw_order_lines"), RAW_LINE_SCHEMA, *DAILY_BATCHES)
 
 
 def stream_uploads_into_masters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge uploads into both masters as their files arrive."""
     data = DataFolder(spark, data_dir)
-    backlogs = [Backlog(files, FILE_SCHEMA, "upload_date") for files in data.uploads()]
+    backlogs = [Backlog(files, FILE_SCHEMA, "upload_date", "upload_id") for files in data.uploads()]
     final = replay(backlogs, masters_store(data, out_dir), tables.update_masters, tables.upload_stream)
     return stacked_masters(read_masters(final), "loyalty_tier", "channel", "upload_id")
 
@@ -50,7 +51,7 @@ def stream_monthly_trends(spark: SparkSession, data_dir: str, out_dir: str | Non
 def stream_regional_revenue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the revenue per region current while orders and changes to customers both arrive."""
     data = DataFolder(spark, data_dir)
-    backlogs = [Backlog(data.read("raw_customers"), RAW_CUSTOMER_SCHEMA, "batch_date"), _raw_lines(data)]
+    backlogs = [Backlog(data.read("raw_customers"), RAW_CUSTOMER_SCHEMA, *DAILY_BATCHES), _raw_lines(data)]
     job = partial(kpis.update_regional_revenue, opening=data.masters())
     final = replay(backlogs, output_store(spark, out_dir, "live_regional_revenue"), job, kpis.raw_stream)
     return final.read(kpis.REGIONAL_REVENUE).select("region", "revenue")
