@@ -4,6 +4,7 @@ from bisect import bisect_left, bisect_right
 from collections import Counter
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import duck, rows_of
@@ -12,6 +13,12 @@ from tillbook.analytics import estimates, queries
 from tillbook.schema import MONEY, Warehouse
 
 
+@pytest.fixture(autouse=True)
+def several_bundles(monkeypatch):
+    """Make the sketches of even a few tasks go through both levels of merging."""
+    monkeypatch.setattr(estimates, "TASKS_PER_BUNDLE", 2)
+
+
 def is_close(estimate: int, exact: int) -> bool:
     return abs(estimate - exact) <= max(2, 0.05 * exact)
 
@@ -59,11 +66,11 @@ def test_quantiles(spark, any_data):
 
 def test_quantiles_of_many_amounts_too_long_for_a_double(spark):
     base, count = Decimal("9000000000000000.01"), 200_000
-    orders = spark.range(count).select(
-        F.col("id").alias("order_id"), F.lit("C").alias("customer_id"), (base + F.col("id")).cast(MONEY).alias("total_amount")
-    )
+    amount = (base + F.col("id")).cast(MONEY)
+    orders = spark.range(count).select("id", F.lit("C"), amount).toDF("order_id", "customer_id", "total_amount")
     warehouse = Warehouse(spark.createDataFrame([("C", "North")], ["customer_id", "region"]), orders)
-    assert_ranks_hold(rows_of(estimates.order_value_quantiles(warehouse)), {"North": [base + step for step in range(count)]})
+    amounts = [base + step for step in range(count)]
+    assert_ranks_hold(rows_of(estimates.order_value_quantiles(warehouse)), {"North": amounts})
 
 
 def assert_heavy_values_hold(found, values_by_column):
@@ -85,4 +92,5 @@ def test_heavy_keys(spark, any_data):
 def test_heavy_keys_among_more_values_than_the_sketch_tracks(spark):
     key = "CASE WHEN id % 5 = 0 THEN concat('heavy ', id % 500) WHEN id % 5 > 1 THEN string(id) END AS key"
     rows = spark.range(200_000).selectExpr(key)
-    assert_heavy_values_hold(estimates.heavy_values(rows, ["key"]).collect(), {"key": [row.key for row in rows.collect()]})
+    keys = [row.key for row in rows.collect()]
+    assert_heavy_values_hold(estimates.heavy_values(rows, ["key"]).collect(), {"key": keys})

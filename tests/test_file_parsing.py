@@ -53,11 +53,12 @@ def test_csv_keeps_unknown_columns_and_huge_fields(spark):
 
 
 def test_xml_shapes(spark):
+    mixed_text = "\n a&amp;&#66;<![CDATA[<c>]]><!-- x -->d\u00a0 "
     cases = {
         '\ufeff<?xml version="1.0" encoding="ISO-8859-1"?><r><order order_id="é"/></r>': [("é",)],
         '<r><order order_id="attribute"><order_id>child</order_id></order></r>': [("child",)],
         '<r><order order_id="attribute"><order_id/></order><order/></r>': [(None,), (None,)],
-        "<r><order><order_id>\n a&amp;&#66;<![CDATA[<c>]]><!-- x -->d\u00a0 </order_id></order></r>": [("a&B<c>d\u00a0",)],
+        f"<r><order><order_id>{mixed_text}</order_id></order></r>": [("a&B<c>d\u00a0",)],
         f"<r><!-- {ORDER} --><group>{ORDER}</group><Order/>{ORDER}</r>": [("A",)],
         f'<r xmlns="urn:shop" x:y="1">{ORDER}</r>': [("A",)],
         "<r><order><order_id>NA</order_id></order><order><order_id>007</order_id></order></r>": [("NA",), ("007",)],
@@ -131,7 +132,8 @@ def test_a_landing_folder_tags_files_by_their_paths(spark, tmp_path):
     )
     customer_files, order_files = read_landing(spark, folder)
     customers = records(parse_customer_files(customer_files))
-    assert rows_of(customers, "upload_id", "upload_date", "customer_name") == [(17, day(2), "É"), (20241003, day(3), "b")]
+    expected = [(17, day(2), "É"), (20241003, day(3), "b")]
+    assert rows_of(customers, "upload_id", "upload_date", "customer_name") == expected
     assert rows_of(records(parse_order_files(order_files)), "upload_id", "order_id") == [(17, "é")]
 
 

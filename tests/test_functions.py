@@ -63,7 +63,9 @@ def test_numbers_at_the_edges_of_their_types(spark):
     assert apply(spark, parsing.parse_count, counts) == list(counts.values())
 
 
-TIME_LIKE = r" ?[012][059][0-9]{2}-[01][0-9]-[0-3][0-9]([T ][0-2][0-9]:[0-6][0-9](:[0-6][0-9](\.[0-9]{0,9})?)?)?(Z|\+05:30)?"
+DATE_LIKE = r"[012][059][0-9]{2}-[01][0-9]-[0-3][0-9]"
+CLOCK_LIKE = r"[0-2][0-9]:[0-6][0-9](:[0-6][0-9](\.[0-9]{0,9})?)?"
+TIME_LIKE = rf" ?{DATE_LIKE}([T ]{CLOCK_LIKE})?(Z|\+05:30)?"
 
 
 @few_large_examples
@@ -75,7 +77,8 @@ def test_times_must_be_real(spark, values):
 
 
 def test_strict_times_fail_loudly(spark):
-    assert apply(spark, parsing.parse_time_strict, [None, "2024-03-10 02:30:00"]) == [None, datetime(2024, 3, 10, 2, 30)]
+    times = {None: None, "2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30)}
+    assert apply(spark, parsing.parse_time_strict, times) == list(times.values())
     with pytest.raises(SparkRuntimeException, match="does not parse: soon"):
         apply(spark, parsing.parse_time_strict, ["soon"])
 

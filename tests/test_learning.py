@@ -74,7 +74,8 @@ class TestForecast:
     def test_it_beats_last_week_and_is_blind_to_later_orders(self, spark, shop_data, tmp_path):
         result = queries.regional_order_forecast(spark, shop_data)
         days = result.toPandas()
-        assert ((days.forecast_orders - days.actual_orders) ** 2).sum() < ((days.naive_orders - days.actual_orders) ** 2).sum()
+        squared_errors = (days[["forecast_orders", "naive_orders"]].sub(days.actual_orders, axis=0) ** 2).sum()
+        assert squared_errors.forecast_orders < squared_errors.naive_orders
 
         past = altered(shop_data, tmp_path, warehouse_orders=before(SEPTEMBER, table(shop_data, "warehouse_orders")))
         columns = ("region", "forecast_date", "forecast_orders")
@@ -185,7 +186,7 @@ def test_second_accounts_are_merged_and_households_are_not(spark, shop_data, tmp
     changes = [{"customer_name": row["customer_name"][:-1]} for row in originals[:20]]
     changes += [{"mobile_number": f"55500000{number:02d}"} for number in range(20)]
     changes += [{"customer_name": row["customer_name"][::-1].title()} for row in originals[40:]]
-    added = [row | change | {"customer_id": f"NEW-{number:02d}"} for number, (row, change) in enumerate(zip(originals, changes))]
+    added = [row | changes[number] | {"customer_id": f"NEW-{number:02d}"} for number, row in enumerate(originals)]
     data_dir = altered(shop_data, tmp_path, master_customers=customers + added)
 
     people = queries.merge_duplicate_customers(spark, data_dir, str(tmp_path)).toPandas()

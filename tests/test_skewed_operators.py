@@ -135,7 +135,8 @@ def test_one_edit_apart_finds_every_pair_once(spark):
         return any(long[:cut] + long[cut + 1 :] == short for cut in range(len(long)))
 
     found = one_edit_apart(spark.createDataFrame([(text,) for text in texts], ["text"]), "text").collect()
-    assert sorted(map(sorted, found)) == sorted(sorted(pair) for pair in itertools.combinations(texts, 2) if is_near(*pair))
+    expected = [pair for pair in itertools.combinations(texts, 2) if is_near(*pair)]
+    assert sorted(map(sorted, found)) == sorted(map(sorted, expected))
 
 
 def test_namesakes_are_paired_across_blocks(spark, odd_data):
@@ -150,7 +151,7 @@ def frequent_by_intersection(items: set[tuple], least: int) -> dict[tuple, int]:
         orders_of.setdefault(sku, set()).add(order_id)
     level, found = {(sku,): orders for sku, orders in orders_of.items()}, {}
     while level:
-        grown = ((skus + (sku,), orders & its) for skus, orders in level.items() for sku, its in orders_of.items() if sku > skus[-1])
+        grown = (((*skus, sku), level[skus] & orders_of[sku]) for skus in level for sku in orders_of if sku > skus[-1])
         level = {skus: orders for skus, orders in grown if len(orders) >= least}
         found |= {skus: len(orders) for skus, orders in level.items()}
     return found
@@ -167,7 +168,8 @@ def test_baskets_split_into_chunks_count_the_same(spark, as_if_large, least):
     assert rows_of(frequent_pairs(baskets, least), "sku_a", "sku_b", "pair_orders") == sorted(
         (*pair, count) for pair, count in expected.items() if len(pair) == 2
     )
-    assert sorted((tuple(skus), count) for skus, count in frequent_sets(baskets, least).collect()) == sorted(expected.items())
+    found = [(tuple(skus), count) for skus, count in frequent_sets(baskets, least).collect()]
+    assert sorted(found) == sorted(expected.items())
 
 
 def test_bundle_candidates(spark, any_data):

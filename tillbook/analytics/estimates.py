@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import TRAILING_DAYS, day_of, month_label, month_start
+from tillbook.functions.numbers import whole_quotient
 from tillbook.operators.matching import has_mobile, orders_with_region
 from tillbook.schema import MONEY, Warehouse
 
@@ -15,18 +16,32 @@ HLL_LOG_REGISTERS = 15
 # KLL sketches of this size err by less than 0.1 percent in rank, with 99 percent confidence.
 KLL_SIZE = 4_000
 PERCENTS = (25, 50, 75, 90, 99)
+# Every task that reads rows makes its own sketches. A large table takes too many tasks for one to merge
+# them all, so they are first merged in bundles of this many.
+TASKS_PER_BUNDLE = 1_000
+
+
+def _bundle() -> Column:
+    return whole_quotient(F.spark_partition_id(), TASKS_PER_BUNDLE)
+
+
+def _merged_summaries() -> list[Column]:
+    sketches = [F.hll_union_agg(name).alias(name) for name in ("orders", "mobiles")]
+    return [F.sum("line_count").alias("line_count"), *sketches]
 
 
 def monthly_sketches(lines: DataFrame) -> DataFrame:
     """One summary per month: its exact line_count, and sketches of its orders and mobiles."""
     return (
-        lines.groupBy(month_start("order_date_time").alias("month"))
+        lines.withColumn("bundle", _bundle())
+        .groupBy(month_start("order_date_time").alias("month"), "bundle")
         .agg(
             F.count("*").alias("line_count"),
             F.hll_sketch_agg(F.xxhash64("order_id"), HLL_LOG_REGISTERS).alias("orders"),
             F.hll_sketch_agg(F.when(has_mobile(), F.xxhash64("mobile_number")), HLL_LOG_REGISTERS).alias("mobiles"),
         )
-        .withColumn("month", month_label("month"))
+        .groupBy(month_label("month").alias("month"))
+        .agg(*_merged_summaries())
     )
 
 
@@ -36,10 +51,12 @@ def counts_by_period(sketches: DataFrame) -> DataFrame:
     return (
         sketches.withColumn("period", F.explode(periods))
         .groupBy("period")
-        .agg(
-            F.sum("line_count").alias("line_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("orders")).alias("approx_orders"),
-            F.hll_sketch_estimate(F.hll_union_agg("mobiles")).alias("approx_mobiles"),
+        .agg(*_merged_summaries())
+        .select(
+            "period",
+            "line_count",
+            F.hll_sketch_estimate("orders").alias("approx_orders"),
+            F.hll_sketch_estimate("mobiles").alias("approx_mobiles"),
         )
     )
 
@@ -56,9 +73,8 @@ def active_customers(warehouse: Warehouse, days: int = TRAILING_DAYS) -> DataFra
     next_visit = F.lead(day).over(Window.partitionBy("customer_id").orderBy(day))
 
     def step(on: Column, orders_step: Column | int, customers_step: int) -> Column:
-        return F.struct(
-            on.alias("day"), F.lit(orders_step).cast("bigint").alias("orders"), F.lit(customers_step).alias("customers")
-        )
+        steps = F.lit(orders_step).cast("bigint").alias("orders"), F.lit(customers_step).alias("customers")
+        return F.struct(on.alias("day"), *steps)
 
     timeline = Window.partitionBy("region").orderBy(day)
     return (
@@ -90,8 +106,11 @@ def order_value_quantiles(warehouse: Warehouse, percents: Sequence[int] = PERCEN
     return (
         orders_with_region(warehouse)
         .dropna(subset="total_amount")
-        .groupBy("region")
+        .withColumn("bundle", _bundle())
+        .groupBy("region", "bundle")
         .agg(F.count("*").alias("orders_count"), F.kll_sketch_agg_bigint(cents, KLL_SIZE).alias("sketch"))
+        .groupBy("region")
+        .agg(F.sum("orders_count").alias("orders_count"), F.kll_merge_agg_bigint("sketch", KLL_SIZE).alias("sketch"))
         .select("*", F.posexplode(F.kll_sketch_get_quantile_bigint("sketch", ranks)).alias("index", "cents"))
         .select(
             "region",
@@ -108,11 +127,16 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], share: float = 0.002)
     One pass fills a frequent-items sketch per column, sized to err by under a quarter of ``share``.
     Values estimated above three quarters of it are reported, so none below half of it ever is.
     """
-    listed, tracked = math.ceil(2 / share) + 1, math.ceil(16 / share)
-    sketches = [F.call_function("approx_top_k", F.col(name), F.lit(listed), F.lit(tracked)).alias(name) for name in columns]
+    listed, tracked = F.lit(math.ceil(2 / share) + 1), F.lit(math.ceil(16 / share))
+    sketches = [F.call_function("approx_top_k_accumulate", name, tracked).alias(name) for name in columns]
+    top = F.call_function("approx_top_k_estimate", F.call_function("approx_top_k_combine", "sketch", tracked), listed)
     return (
-        rows.agg(F.count("*").alias("total_lines"), *sketches)
-        .unpivot("total_lines", list(columns), "column_name", "top")
+        rows.withColumn("bundle", _bundle())
+        .groupBy("bundle")
+        .agg(F.count("*").alias("lines"), *sketches)
+        .unpivot("lines", list(columns), "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(F.sum("lines").alias("total_lines"), top.alias("top"))
         .select("column_name", F.inline("top").alias("value", "approx_lines"), "total_lines")
         .where(F.col("value").isNotNull() & (F.col("approx_lines") >= 0.75 * share * F.col("total_lines")))
     )

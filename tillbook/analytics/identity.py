@@ -16,39 +16,41 @@ from tillbook.runtime import materialize
 NAMESAKE_BLOCK = 1_000
 
 
+def _namesake_blocks(customers: DataFrame, block_size: int) -> DataFrame:
+    """The customers of each region and name, as one or more numbered blocks of ``people``."""
+    name = ["region", "customer_name"]
+    named = customers.dropna(subset=name).where(F.col("customer_name") != "")
+    block = F.pmod(F.xxhash64("customer_id"), F.ceil(F.col("namesakes") / block_size))
+    person = F.struct("customer_id", null_if_empty(F.col("mobile_number")).alias("mobile"))
+    return (
+        with_group_totals(named, name, {"namesakes": F.count("*")})
+        .groupBy(*name, "namesakes", block.alias("block"))
+        .agg(F.collect_list(person).alias("people"))
+    )
+
+
+def _matching_names(blocks: DataFrame) -> DataFrame:
+    """Rows of region, text_a and text_b: two names one edit apart, or a shared name twice."""
+    names = blocks.select("region", "customer_name", "namesakes").distinct()
+    shared = names.where(F.col("namesakes") > 1).select("region", "customer_name", "customer_name")
+    return one_edit_apart(names, "customer_name", ["region"]).union(shared)
+
+
 def similar_customers(customers: DataFrame, block_size: int = NAMESAKE_BLOCK) -> DataFrame:
     """Pairs of customers in one region whose names are equal or one code point apart.
 
     The search runs on distinct names. Customers are joined only to name pairs that match, so every
     pair of customers that is formed is part of the result.
     """
-    name = ["region", "customer_name"]
-    named = customers.dropna(subset=name).where(F.col("customer_name") != "")
-    people = materialize(
-        with_group_totals(named, name, {"namesakes": F.count("*")}).select(
-            *name,
-            "namesakes",
-            F.ceil(F.col("namesakes") / block_size).alias("blocks"),
-            F.struct("customer_id", null_if_empty(F.col("mobile_number")).alias("mobile")).alias("person"),
-        )
-    )
-    names = people.drop("person").distinct()
-    repeated = names.where(F.col("namesakes") > 1).select(*name, "customer_name").toDF("region", "text_a", "text_b")
-    name_pairs = one_edit_apart(names, "customer_name", ["region"]).unionByName(repeated)
-
-    def blocks(side: str) -> DataFrame:
-        block = F.pmod(F.xxhash64("person.customer_id"), "blocks")
-        return (
-            people.groupBy("region", F.col("customer_name").alias(f"text_{side}"), block.alias(f"block_{side}"))
-            .agg(F.collect_list("person").alias(side))
-        )
-
+    blocks = materialize(_namesake_blocks(customers, block_size))
+    pairs = _matching_names(blocks)
+    for side in "ab":
+        its_blocks = blocks.drop("namesakes").toDF("region", f"text_{side}", f"block_{side}", side)
+        pairs = pairs.join(its_blocks, ["region", f"text_{side}"])
     is_same_name = F.col("text_a") == F.col("text_b")
     id_a, id_b = F.col("a.customer_id"), F.col("b.customer_id")
     return (
-        name_pairs.join(blocks("a"), ["region", "text_a"])
-        .join(blocks("b"), ["region", "text_b"])
-        .repartition(shuffle_partitions(customers.sparkSession), "text_a", "block_a", "block_b")
+        pairs.repartition(shuffle_partitions(customers.sparkSession), "text_a", "block_a", "block_b")
         .withColumn("a", F.explode("a"))
         .withColumn("b", F.explode("b"))
         .where(~is_same_name | (id_a < id_b))

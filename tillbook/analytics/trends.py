@@ -93,16 +93,10 @@ def _level() -> Column:
     )
 
 
-def region_month_totals(warehouse: Warehouse) -> DataFrame:
-    """Orders, buyers, repeat buyers, revenue and median order by region and month, with subtotals."""
-    orders = (
-        orders_with_region(warehouse)
-        .dropna(subset="order_date_time")
-        .withColumn("month", month_start("order_date_time"))
-    )
+def _subtotals(orders: DataFrame) -> DataFrame:
     # A customer has one region, so counts of customers add up over regions, though not over months.
     buyer = ["region", "customer_id"]
-    totals = (
+    return (
         orders.groupingSets([[*buyer, "month"], buyer], *buyer, "month")
         .agg(F.count("*").alias("orders"), F.sum("total_amount").alias("spend"))
         .groupingSets([["region", "month"], ["month"]], "region", "month")
@@ -114,17 +108,27 @@ def region_month_totals(warehouse: Warehouse) -> DataFrame:
             money_sum("spend").alias("revenue"),
         )
     )
-    subtotals = [["region", "month"], ["region"], ["month"], []]
-    histogram = (
+
+
+def _amount_histograms(orders: DataFrame) -> DataFrame:
+    """How often each amount occurs in each subtotal. Equal amounts are counted before they are copied."""
+    levels = [["region", "month"], ["region"], ["month"], []]
+    return (
         orders.dropna(subset="total_amount")
         .groupBy("region", "month", "total_amount")
         .agg(F.count("*").alias("copies"))
-        .groupingSets([[*keys, "total_amount"] for keys in subtotals], "region", "month", "total_amount")
+        .groupingSets([[*keys, "total_amount"] for keys in levels], "region", "month", "total_amount")
         .agg(_level(), F.sum("copies").alias("copies"))
     )
+
+
+def region_month_totals(warehouse: Warehouse) -> DataFrame:
+    """Orders, buyers, repeat buyers, revenue and median order by region and month, with subtotals."""
+    timed = orders_with_region(warehouse).dropna(subset="order_date_time")
+    orders = timed.withColumn("month", month_start("order_date_time"))
     group = ["level", "region", "month"]
-    medians = histogram_median(histogram, group, "total_amount", "copies")
-    return join_nulls_equal(totals, medians, group, "left").select(
+    medians = histogram_median(_amount_histograms(orders), group, "total_amount", "copies")
+    return join_nulls_equal(_subtotals(orders), medians, group, "left").select(
         "level",
         "region",
         month_label("month").alias("month"),

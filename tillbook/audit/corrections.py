@@ -43,24 +43,15 @@ def stale_lines(master: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
-def monthly_restatement(lines_before: DataFrame, lines_after: DataFrame) -> DataFrame:
-    """Each month's orders and revenue in two states of the master, and the moves between them."""
+def _moves_between_months(lines_before: DataFrame, lines_after: DataFrame) -> DataFrame:
+    """The orders and totals for each pair of month_before and month_after; null where an order is absent."""
 
     def orders(lines: DataFrame, state: str) -> DataFrame:
-        return (
-            lines.groupBy("order_id")
-            .agg(*order_time_and_total())
-            .select(
-                "order_id",
-                month_start("order_date_time").alias(f"month_{state}"),
-                F.col("order_total").alias(f"total_{state}"),
-            )
-        )
-
-    def in_month(state: str) -> Column:
-        return F.col(f"month_{state}") == F.col("month")
+        collapsed = lines.groupBy("order_id").agg(*order_time_and_total())
+        month, total = month_start("order_date_time"), F.col("order_total")
+        return collapsed.select("order_id", month.alias(f"month_{state}"), total.alias(f"total_{state}"))
 
-    moves = (
+    return (
         orders(lines_before, "before")
         .join(orders(lines_after, "after"), "order_id", "full")
         .groupBy("month_before", "month_after")
@@ -70,6 +61,15 @@ def monthly_restatement(lines_before: DataFrame, lines_after: DataFrame) -> Data
             F.sum("total_after").alias("total_after"),
         )
     )
+
+
+def monthly_restatement(lines_before: DataFrame, lines_after: DataFrame) -> DataFrame:
+    """Each month's orders and revenue in two states of the master, and the moves between them."""
+
+    def in_month(state: str) -> Column:
+        return F.col(f"month_{state}") == F.col("month")
+
+    moves = _moves_between_months(lines_before, lines_after)
     months_involved = F.array_distinct(F.array_compact(F.array("month_before", "month_after")))
     return (
         moves.withColumn("month", F.explode(months_involved))

@@ -14,17 +14,13 @@ from tillbook.operators.columns import quoted, stack, union_all
 from tillbook.schema import Feed, RawRows
 
 
-def batch_row_counts(raw: DataFrame, valid: DataFrame, master: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Follow each batch's rows through cleaning and into the master.
-
-    ``valid`` holds the rows of ``raw`` that cleaning does not drop, with their repeats.
-    """
+def _survivors_and_new_keys(valid: DataFrame, master: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each batch's valid_rows, clean_rows and new_keys. The master counts as a batch without a date."""
     values = valid.drop("seq")
     survivors = values.groupBy(*map(quoted, values.columns)).agg(F.count("*").alias("copies"))
-    # The master joins in as a batch without a date, which sorts first. One pass totals every batch
-    # and finds every key's first batch.
+    # One pass with two groupings totals every batch, and finds the batch that first brought each key.
     is_batch, in_master = F.grouping("batch_date") == 0, F.count("batch_date") < F.count("*")
-    per_batch = (
+    return (
         union_all([survivors.select(*key, "batch_date", "copies"), master.select(*key)])
         .groupingSets([["batch_date"], key], "batch_date", *key)
         .agg(
@@ -40,11 +36,20 @@ def batch_row_counts(raw: DataFrame, valid: DataFrame, master: DataFrame, key: S
             F.count_if("is_new_key").alias("new_keys"),
         )
     )
-    added = F.when(F.col("batch_date").isNull(), F.col("clean_rows")).otherwise(F.col("new_keys"))
+
+
+def batch_row_counts(raw: DataFrame, valid: DataFrame, master: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Follow each batch's rows through cleaning and into the master.
+
+    ``valid`` holds the rows of ``raw`` that cleaning does not drop, with their repeats.
+    """
+    is_master = F.col("batch_date").isNull()
+    added = F.when(is_master, F.col("clean_rows")).otherwise(F.col("new_keys"))
+    # The window sees one row per batch, of which there is one a day.
     return (
         raw.groupBy("batch_date")
         .agg(F.count("*").alias("raw_rows"))
-        .join(per_batch, "batch_date", "full")
+        .join(_survivors_and_new_keys(valid, master, key), "batch_date", "full")
         .fillna(0)
         .select(
             "batch_date",
@@ -55,7 +60,7 @@ def batch_row_counts(raw: DataFrame, valid: DataFrame, master: DataFrame, key: S
             "new_keys",
             F.sum(added).over(Window.orderBy("batch_date")).alias("master_rows"),
         )
-        .where(F.col("batch_date").isNotNull())
+        .where(~is_master)
     )
 
 

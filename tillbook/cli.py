@@ -12,7 +12,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from tillbook.catalog import all_queries
+from tillbook.catalog import SUBJECTS, all_queries, queries_on
 from tillbook.errors import InvalidParameter, TillbookError
 from tillbook.functions.dates import SHOP_ZONE
 from tillbook.kpis.statements import run_statement
@@ -65,7 +65,7 @@ _OPTIONS = {
     "kpi": {"choices": list(live.KPI_JOBS)},
     "store": {"help": "any store"},
     "table": {"nargs": "?", "help": "the table to print (default: list them)"},
-    "name": {"help": "the query; see the README for the list"},
+    "name": {"help": "the query, as the queries command lists it"},
 }
 
 
@@ -219,6 +219,14 @@ def _unused(spark: SparkSession, given: Arguments) -> None:
         print(folder)
 
 
+def _queries(_: SparkSession, __: Arguments) -> None:
+    """list the named queries and what each is for"""
+    for subject in SUBJECTS:
+        print(subject)
+        for name, query in queries_on(subject).items():
+            print(f"  {name:32}{inspect.getdoc(query).splitlines()[0]}")
+
+
 def _query(spark: SparkSession, given: Arguments) -> None:
     """run a named query over a data folder"""
     queries = all_queries()
@@ -254,6 +262,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], Sequence[s
     "sql": (_sql, ("statement", "--warehouse", "--parameters", "--rows")),
     "show": (_show, ("store", "table", "--rows")),
     "unused": (_unused, ("store", "--keep")),
+    "queries": (_queries, ()),
     "query": (_query, ("name", "--data", "--out", "--rows")),
 }
 

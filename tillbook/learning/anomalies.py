@@ -41,34 +41,42 @@ def _with_habits(orders: DataFrame, measures: dict[str, Column]) -> DataFrame:
     return with_group_totals(orders, ["mobile_number"], totals).withColumns(usual).drop(*totals)
 
 
+def _priced_orders(lines: DataFrame) -> DataFrame:
+    """Each order with its value at the learned prices, its time, and the mobile of its last line."""
+    last_line = F.max(F.struct(*arrival_order(lines), "mobile_number"))
+    return price_orders(
+        lines,
+        learn_prices(lines),
+        F.bool_or("is_guess").alias("is_guess"),
+        F.max("order_date_time").alias("order_date_time"),
+        last_line["mobile_number"].alias("mobile_number"),
+    )
+
+
+def _scores(orders: DataFrame, deviations: dict[str, Column]) -> dict[str, Column]:
+    """Each deviation as a multiple of what ordinary orders stay within."""
+    ordinary = orders.agg(*(F.percentile_approx(value, ORDINARY_SHARE) for value in deviations.values())).first()
+    return {
+        reason: or_zero(value) / max(bound or 0.0, LEAST_ORDINARY_DEVIATION)
+        for (reason, value), bound in zip(deviations.items(), ordinary)
+    }
+
+
 def unusual_orders(masters: Masters, as_of: datetime | None = None, threshold: float = FLAGGED_SCORE) -> DataFrame:
     """The orders to look at before they reach the KPIs, with their ``score`` and their ``reasons``.
 
     Besides those that score ``threshold`` or more, these are orders with a total of zero or less and
     orders dated from ``as_of`` on, which would stay in every trailing window until then.
     """
-    last_line = F.max(F.struct(*arrival_order(masters.lines), "mobile_number"))
-    orders = materialize(
-        price_orders(
-            masters.lines,
-            learn_prices(masters.lines),
-            F.bool_or("is_guess").alias("is_guess"),
-            F.max("order_date_time").alias("order_date_time"),
-            last_line["mobile_number"].alias("mobile_number"),
-        )
-    )
     spend, size = F.log("known_total"), F.log("line_count")
+    orders = materialize(_priced_orders(masters.lines))
     compared = materialize(_with_habits(orders, {"spend": spend, "size": size}))
     deviations = {
         "total_unlike_basket": F.when(~F.col("is_guess"), F.abs(spend - F.log("estimated_total"))),
         "large_total_for_buyer": spend - F.col("usual_spend"),
         "many_lines_for_buyer": size - F.col("usual_size"),
     }
-    ordinary = compared.agg(*(F.percentile_approx(value, ORDINARY_SHARE) for value in deviations.values())).first()
-    scores = {
-        reason: or_zero(value) / max(bound or 0.0, LEAST_ORDINARY_DEVIATION)
-        for (reason, value), bound in zip(deviations.items(), ordinary)
-    }
+    scores = _scores(compared, deviations)
     findings = {reason: score >= threshold for reason, score in scores.items()}
     findings["total_not_positive"] = F.col("known_total") <= 0
     findings["dated_in_future"] = ~placed_before(local_time(as_of))

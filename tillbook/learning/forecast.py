@@ -79,6 +79,8 @@ def regional_forecast(warehouse: Warehouse, start: date, days: int = 28) -> Data
         .where("has_history")
     )
     share = or_zero(ratio("weight", daily.agg(weight).scalar()))
-    return regions.join(_shop_forecast(seen_from_each_date.where(age > 0), start), "forecast_date").select(
-        "region", "forecast_date", "actual_orders", "naive_orders", (share * F.col("shop_orders")).alias("forecast_orders")
+    return (
+        regions.join(_shop_forecast(seen_from_each_date.where(age > 0), start), "forecast_date")
+        .withColumn("forecast_orders", share * F.col("shop_orders"))
+        .select("region", "forecast_date", "actual_orders", "naive_orders", "forecast_orders")
     )

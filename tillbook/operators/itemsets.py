@@ -1,5 +1,6 @@
 """Exact counts of the SKUs that are bought together, for baskets of any size."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -62,6 +63,20 @@ def _pairs_across_chunks(chunks: DataFrame, frequent_skus: DataFrame) -> DataFra
     )
 
 
+def _widest_baskets(baskets: Baskets, count: int) -> list[str]:
+    """The ids of at most ``count`` baskets of several chunks, widest first."""
+    split = baskets.chunks.where(F.col("chunks") > 1).select("order_id", "chunks").distinct()
+    return [row.order_id for row in split.orderBy(F.desc("chunks"), "order_id").take(count)]
+
+
+def _bit_of(order_ids: Sequence[str]) -> Column:
+    """A bit of its own for each of these baskets, and 0 for all others."""
+    bit = F.lit(0).cast("bigint")
+    for place, order_id in enumerate(order_ids):
+        bit = F.when(F.col("order_id") == order_id, F.lit(1 << place)).otherwise(bit)
+    return bit
+
+
 def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
     """The pairs in at least ``min_baskets`` baskets: sku_a, sku_b, pair_orders, orders_a, orders_b.
 
@@ -69,12 +84,9 @@ def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
     pairs would outnumber all others, are never expanded: each SKU carries one bit for each of them,
     and pairs found elsewhere add the bits that they share.
     """
-    split = baskets.chunks.where(F.col("chunks") > 1).select("order_id", "chunks").distinct()
-    widest = [row.order_id for row in split.orderBy(F.desc("chunks"), "order_id").take(_MASK_BITS + 1)]
+    widest = _widest_baskets(baskets, _MASK_BITS + 1)
     masked = widest[: min(min_baskets - 1, _MASK_BITS)]
-    bit = F.lit(0).cast("bigint")
-    for place, order_id in enumerate(masked):
-        bit = F.when(F.col("order_id") == order_id, F.lit(1 << place)).otherwise(bit)
+    bit = _bit_of(masked)
     skus = materialize(
         baskets.chunks.select(bit.alias("bit"), F.explode("skus").alias("sku_id"))
         .groupBy("sku_id")
@@ -100,9 +112,8 @@ def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
 
 def _grow(prefixes: DataFrame) -> DataFrame:
     """Extend each prefix by each SKU of its rest, keeping the SKUs after that one as the new rest."""
-    return (
-        prefixes.select("*", F.posexplode("rest").alias("index", "sku"))
-        .select(F.array_append("prefix", F.col("sku")).alias("prefix"), _after("rest", "index").alias("rest"), "baskets")
+    return prefixes.select("*", F.posexplode("rest").alias("index", "sku")).select(
+        F.array_append("prefix", F.col("sku")).alias("prefix"), _after("rest", "index").alias("rest"), "baskets"
     )
 
 
@@ -121,26 +132,32 @@ def _narrow(prefixes: DataFrame, frequent: DataFrame) -> DataFrame:
     )
 
 
-def frequent_sets(baskets: Baskets, min_baskets: int) -> DataFrame:
-    """Every set of two or more SKUs in at least ``min_baskets`` baskets: sorted skus, order_count.
-
-    Sets grow one SKU at a time, and a basket follows only those extensions that were frequent one
-    size earlier. An array holds only frequent SKUs, of which there are at most the number of lines
-    divided by ``min_baskets``.
-    """
-    pairs = frequent_pairs(baskets, min_baskets)
-    found = [materialize(pairs.select(F.array("sku_a", "sku_b").alias("skus"), F.col("pair_orders").alias("order_count")))]
-    paired_skus = found[0].select(F.explode("skus").alias("sku_id")).distinct()
+def _empty_prefixes(baskets: Baskets, pairs: DataFrame) -> DataFrame:
+    """Each basket of more than two SKUs as an empty prefix, with its SKUs in frequent pairs as the rest."""
+    paired_skus = pairs.select(F.explode("skus").alias("sku_id")).distinct()
     large_enough = baskets.chunks.where((F.size("skus") > 2) | (F.col("chunks") > 1))
     items = large_enough.select("order_id", F.explode("skus").alias("sku_id"))
-    prefixes = (
+    return (
         lookup(items, paired_skus, "sku_id", "left_semi", spread_by="order_id")
         .groupBy("order_id")
         .agg(F.sort_array(F.collect_list("sku_id")).alias("rest"))
         .select(F.array().cast("array<string>").alias("prefix"), "rest", F.lit(1).alias("baskets"))
     )
-    while not found[-1].isEmpty():
-        prefixes = materialize(_narrow(_grow(prefixes), found[-1]))
-        counts = _grow(_grow(prefixes)).groupBy(F.col("prefix").alias("skus")).agg(F.sum("baskets").alias("order_count"))
-        found.append(materialize(counts.where(F.col("order_count") >= min_baskets)))
-    return union_all(found)
+
+
+def frequent_sets(baskets: Baskets, min_baskets: int) -> DataFrame:
+    """Every set of two or more SKUs in at least ``min_baskets`` baskets: sorted skus, order_count.
+
+    The search keeps rows of a ``prefix``, the ``rest`` of the SKUs that may extend it, and the number
+    of ``baskets`` that look like that. Prefixes grow one SKU at a time, and follow only the extensions
+    that were frequent one size earlier. An array holds only frequent SKUs, of which there are at most
+    the number of lines divided by ``min_baskets``.
+    """
+    pairs = frequent_pairs(baskets, min_baskets).select(F.array("sku_a", "sku_b"), "pair_orders")
+    by_size = [materialize(pairs.toDF("skus", "order_count"))]
+    prefixes = _empty_prefixes(baskets, by_size[0])
+    while not by_size[-1].isEmpty():
+        prefixes = materialize(_narrow(_grow(prefixes), by_size[-1]))
+        counts = _grow(_grow(prefixes)).groupBy("prefix").sum("baskets").toDF("skus", "order_count")
+        by_size.append(materialize(counts.where(F.col("order_count") >= min_baskets)))
+    return union_all(by_size)
