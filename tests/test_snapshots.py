@@ -1,11 +1,14 @@
 """Readers see complete snapshots only, and tables read the same however they were written."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support.compare import rows_of
 from tillbook.errors import ConcurrentPublish, NotPublished
+from tillbook.sources import snapshots
 from tillbook.sources.snapshots import Store
 
 
@@ -63,6 +66,24 @@ def test_upserts_read_the_same_before_and_after_the_table_is_rewritten(spark, st
     assert pending == [1, 2, 0, 1]
 
 
+def test_many_small_writes_are_packed_and_the_bulk_of_a_table_is_left_alone(spark, store, monkeypatch):
+    def write(rows, draft):
+        draft.upsert("changed", rows, "id")
+        draft.append("grown", rows)
+
+    monkeypatch.setattr(snapshots, "MAX_FOLDERS", 2)
+    versions = [spark.range(100), *(spark.range(key, key + 2) for key in range(5))]
+    published = [store.update(partial(write, rows.withColumn("v", F.lit(v)))) for v, rows in enumerate(versions)]
+    first, last = published[0], published[-1]
+    assert dict(last.read("changed").where("v > 0").collect()) == {0: 1, 1: 2, 2: 3, 3: 4, 4: 5, 5: 5}
+    assert (last.count("changed"), last.count("grown"), last.read("grown").count()) == (100, 110, 110)
+    assert rows_of(last.upserted_since(published[-2], "changed")) == [(4, 5), (5, 5)]
+    assert published[-2].upserted_since(last, "changed") is None is last.upserted_since(first, "grown")
+    for name, table in last.tables.items():
+        assert table.folders[0] == first.tables[name].folders[0]
+        assert max(len(table.folders), len(table.change_folders)) == 2
+
+
 def test_an_old_snapshot_stays_readable(spark, store):
     old = store.update(lambda draft: draft.append("table", spark.range(2)))
     new = store.update(lambda draft: draft.append("table", spark.range(2, 3)))

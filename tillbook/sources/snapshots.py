@@ -16,7 +16,7 @@ import logging
 import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, replace
 from functools import partial
 from itertools import islice
 from typing import Any
@@ -26,19 +26,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.errors import ConcurrentPublish, NotPublished, RunStopped
-from tillbook.operators.membership import lacking_keys
+from tillbook.operators.columns import quoted
 from tillbook.runtime import in_parallel, work_folder
 from tillbook.sources.filesystem import FileSystem
+from tillbook.sources.stored_table import Table, upserted_rows
 
 log = logging.getLogger(__name__)
 
-# A table is rewritten whole once its pending changes or its folders exceed these bounds.
+# A table is rewritten whole once its changes exceed this share of its rows.
 MAX_CHANGED_SHARE = 0.5
+# Readers never have to open more folders of rows, or of changes, than this.
 MAX_FOLDERS = 200
 
 _MANIFEST = "_manifest.json"
-_CHANGE_NO = "_change_no"
-_REMOVED = "_removed"
 
 Writer = Callable[[DataFrame, str], None]
 
@@ -48,29 +48,10 @@ def write_parquet(rows: DataFrame, folder: str) -> None:
     rows.write.parquet(folder)
 
 
-@dataclass(frozen=True)
-class Table:
-    """Where a table's rows lie. Rows in ``change_folders`` replace older rows with their ``key``."""
-
-    schema: dict
-    folders: list[str]
-    rows: int
-    key: str | None = None
-    change_folders: list[str] = field(default_factory=list)
-    change_rows: int = 0
-
-    @property
-    def filled_folders(self) -> list[str]:
-        """The folders of one write, unless it had no rows and readers need not open them."""
-        return self.folders if self.rows else []
-
-
 class Snapshot:
     """A set of tables that belong together. ``basis`` identifies the input they were made from."""
 
-    def __init__(
-        self, store: "Store", name: str, basis: str, tables: Mapping[str, Table], notes: Mapping[str, Any]
-    ):
+    def __init__(self, store: "Store", name: str, basis: str, tables: Mapping[str, Table], notes: Mapping[str, Any]):
         self.store = store
         self.name = name
         self.basis = basis
@@ -88,26 +69,17 @@ class Snapshot:
     def read(self, name: str) -> DataFrame:
         """The rows of a Parquet table."""
         table = self._table(name)
-        schema = StructType.fromJson(table.schema)
-        rows = self.store.scan(table.folders, schema)
+        rows = self.store.scan(table.folders, table.row_type)
         if not table.change_folders:
             return rows
-        changes = self.store.scan(
-            table.change_folders, schema.add(_CHANGE_NO, "integer").add(_REMOVED, "boolean")
-        )
-        current = changes.where(F.col(_REMOVED).isNull())
-        if len(table.change_folders) > 1:
-            newest = changes.groupBy(table.key).agg(F.max(_CHANGE_NO).alias(_CHANGE_NO))
-            current = current.join(newest, [table.key, _CHANGE_NO], "left_semi")
-        return lacking_keys(rows, changes, table.key).unionByName(current.drop(_CHANGE_NO, _REMOVED))
+        return table.apply(self.store.scan(table.change_folders, table.change_type), rows)
 
     def upserted_since(self, earlier: "Snapshot", name: str) -> DataFrame | None:
         """The rows upserted into a table after an earlier snapshot, or None if it has changed otherwise."""
         old, new = earlier._table(name), self._table(name)
-        known = len(old.change_folders)
-        if (old.folders, old.change_folders) != (new.folders, new.change_folders[:known]):
+        if old.folders != new.folders or old.upserts > new.upserts:
             return None
-        return self.store.scan(new.change_folders[known:], StructType.fromJson(new.schema))
+        return upserted_rows(self.store.scan(new.change_folders, new.change_type), old.upserts)
 
     def count(self, name: str) -> int:
         """The number of rows in a table."""
@@ -148,13 +120,10 @@ class Draft(Snapshot):
             raise RunStopped(f"stopped after writing {stage} in {self.store.root}")
         return part
 
-    def read_stage(self, part: Table) -> DataFrame:
-        """The rows that one stage wrote."""
-        return self.store.scan(part.folders, StructType.fromJson(part.schema))
-
     def checkpoint(self, stage: str, rows: DataFrame) -> DataFrame:
         """Store rows that several steps of this run read, without making them one of its tables."""
-        return self.read_stage(self.stage(stage, rows))
+        part = self.stage(stage, rows)
+        return self.store.scan(part.folders, part.row_type)
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table, and return its stored rows."""
@@ -169,10 +138,9 @@ class Draft(Snapshot):
         """Add rows to a table, and return them as stored."""
         if name not in self:
             return self.write(name, rows)
-        old, part = self.tables[name], self.stage(name, rows)
-        folders = old.folders + part.filled_folders
-        self._extend(name, rows, replace(old, folders=folders, rows=old.rows + part.rows))
-        return self.read_stage(part)
+        part = self.stage(name, rows)
+        self.tables[name] = self._tidied(name, self.tables[name].with_rows(part))
+        return self.store.scan(part.folders, part.row_type)
 
     def upsert(self, name: str, rows: DataFrame, key: str, emptied: DataFrame | None = None) -> DataFrame:
         """Let ``rows`` replace all rows that share a non-null key with them; return them as stored.
@@ -182,17 +150,14 @@ class Draft(Snapshot):
         """
         if name not in self:
             return self.write(name, rows)
-        old, changes = self.tables[name], rows
-        if emptied is not None:
-            removals = emptied.select(key, F.lit(True).alias(_REMOVED))
-            changes = rows.unionByName(removals, allowMissingColumns=True)
-        part = self.stage(name, changes.withColumn(_CHANGE_NO, F.lit(len(old.change_folders))))
-        folders, count = old.change_folders + part.filled_folders, old.change_rows + part.rows
-        self._extend(name, rows, replace(old, key=key, change_folders=folders, change_rows=count))
-        stored = self.read_stage(part)
-        if emptied is not None:
-            stored = stored.where(F.col(_REMOVED).isNull())
-        return stored.drop(_CHANGE_NO, _REMOVED)
+        old = self.tables[name]
+        part = self.stage(name, old.next_changes(rows, None if emptied is None else emptied.select(key)))
+        changed = self.tables[name] = old.with_changes(part, key)
+        if changed.change_rows > MAX_CHANGED_SHARE * changed.rows:
+            self.tables[name] = self.stage(f"{name}.rewritten", self.read(name))
+        else:
+            self.tables[name] = self._tidied(name, changed)
+        return upserted_rows(self.store.scan(part.folders, changed.change_type)).select(*map(quoted, rows.columns))
 
     def together(self, *writes: Callable[[], Any]) -> list[Any]:
         """Do independent writes at the same time, or in turn if the run is to stop after one of them."""
@@ -211,13 +176,20 @@ class Draft(Snapshot):
             raise ConcurrentPublish(f"snapshot {self.name} already exists in {self.store.root}")
         return Snapshot(self.store, self.name, self.basis, self.tables, self.notes)
 
-    def _extend(self, name: str, added: DataFrame, table: Table) -> None:
-        known = StructType.fromJson(table.schema)
-        new_fields = [column for column in added.schema if column.name not in known.names]
-        self.tables[name] = replace(table, schema=StructType(known.fields + new_fields).jsonValue())
-        scattered = len(table.folders) + len(table.change_folders) > MAX_FOLDERS
-        if scattered or table.change_rows > MAX_CHANGED_SHARE * table.rows:
-            self.tables[name] = self.stage(f"{name}.compacted", self.read(name))
+    def _tidied(self, name: str, table: Table) -> Table:
+        """Keep a table's folders few, by copying the later half of too many into one."""
+
+        def packed(folders: list[str], schema: StructType) -> list[str]:
+            if len(folders) <= MAX_FOLDERS:
+                return folders
+            early, late = folders[: MAX_FOLDERS // 2], folders[MAX_FOLDERS // 2 :]
+            return early + self.stage(f"{name}.packed", self.store.scan(late, schema)).folders
+
+        return replace(
+            table,
+            folders=packed(table.folders, table.row_type),
+            change_folders=packed(table.change_folders, table.change_type),
+        )
 
 
 class Store:
@@ -229,9 +201,13 @@ class Store:
         self.root = self.files.qualified(root)
         self.stop_after = stop_after
 
+    def has_snapshot(self, name: str) -> bool:
+        """Whether there is a complete snapshot of this name."""
+        return self.files.exists(self.locate(f"{name}/{_MANIFEST}"))
+
     def snapshot(self, name: str) -> Snapshot:
         """The complete snapshot of this name, which must exist."""
-        if not self._is_complete(name):
+        if not self.has_snapshot(name):
             raise NotPublished(f"no complete snapshot {name} in {self.root}")
         manifest = self.files.read_json(self.locate(f"{name}/{_MANIFEST}"))
         tables = {table: Table(**entry) for table, entry in manifest["tables"].items()}
@@ -240,7 +216,7 @@ class Store:
     def history(self) -> Iterator[Snapshot]:
         """The complete snapshots, from the one whose name sorts last, whenever they were written."""
         names = sorted(self.files.names_in(self.root), reverse=True)
-        return map(self.snapshot, filter(self._is_complete, names))
+        return map(self.snapshot, filter(self.has_snapshot, names))
 
     def latest(self) -> Snapshot | None:
         """The complete snapshot whose name sorts last, if there is any."""
@@ -302,9 +278,6 @@ class Store:
         """Read Parquet folders as one table. Columns that an older folder lacks are null."""
         return self.spark.read.schema(schema).parquet(*map(self.locate, folders))
 
-    def _is_complete(self, name: str) -> bool:
-        return self.files.exists(self.locate(f"{name}/{_MANIFEST}"))
-
     def _draft_on(self, latest: Snapshot | None, name: str, basis: str | None) -> Draft:
         tables, notes = (latest.tables, latest.notes) if latest else ({}, {})
         return Draft(self, name, basis or uuid.uuid4().hex, tables, notes)
