@@ -18,18 +18,26 @@ from tillbook.sources.filesystem import FileSystem
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# None of these changes a result, so the jobs also run in a session that lacks them.
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Let adaptive execution split every skewed join, and merge the small tasks of cached results.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A run makes more plans than the default cache holds, and a stream makes the same ones each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 T = TypeVar("T")
 
 
 def session_builder(app_name: str = "tillbook") -> SparkSession.Builder:
     """Start configuring a session. The jobs need no particular time zone or ANSI setting."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    )
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
 
 
 def _shared_root(spark: SparkSession) -> str:

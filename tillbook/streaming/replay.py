@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.columns import union_all
-from tillbook.operators.sizing import spread_over_cores
 from tillbook.runtime import in_parallel
 from tillbook.sources.snapshots import Snapshot, Store
 from tillbook.streaming.runner import Job, follow, watch_inbox
@@ -19,17 +18,16 @@ INCREMENTS = 3
 
 
 class Backlog(NamedTuple):
-    """Rows that wait to be streamed, the stream's schema, and the columns that date and number their arrival."""
+    """Rows that wait to be streamed, the stream's schema, and the column that dates their arrival."""
 
     rows: DataFrame
     schema: str
     day: str
-    number: str
 
     def deliver(self, inbox: str, start: date, end: date) -> None:
         """Put the rows that arrived from ``start`` up to, not on, ``end`` into an inbox."""
         due = self.rows.where((F.col(self.day) >= start) & (F.col(self.day) < end))
-        spread_over_cores(due, self.number).write.parquet(inbox, mode="append")
+        due.write.parquet(inbox, mode="append")
 
 
 def _periods(backlogs: Sequence[Backlog], count: int) -> list[tuple[date, date]]:
