@@ -10,6 +10,7 @@ from datetime import datetime
 from functools import partial
 from pathlib import Path
 
+from pyspark.errors import AnalysisException, IllegalArgumentException
 from pyspark.sql import SparkSession
 
 from tillbook.catalog import SUBJECTS, all_queries, queries_on
@@ -285,7 +286,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tillbook").setLevel(logging.INFO)
     try:
         given.run(SparkSession.getActiveSession() or session_builder().getOrCreate(), given)
-    except TillbookError as error:
+    except (TillbookError, AnalysisException, IllegalArgumentException) as error:
         print(f"tillbook: {error}", file=sys.stderr)
         return 1
     return 0

@@ -25,9 +25,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.errors import ConcurrentPublish, NotPublished, RunStopped
+from tillbook.errors import ConcurrentPublish, InvalidParameter, NotPublished, RunStopped
 from tillbook.operators.columns import quoted
-from tillbook.runtime import in_parallel, work_folder
+from tillbook.runtime import in_parallel, literal_table, work_folder
 from tillbook.sources.filesystem import FileSystem
 from tillbook.sources.stored_table import Table, upserted_rows
 
@@ -69,6 +69,8 @@ class Snapshot:
     def read(self, name: str) -> DataFrame:
         """The rows of a Parquet table."""
         table = self._table(name)
+        if table.is_export:
+            raise InvalidParameter(f"{name!r} is an export for other tools: read the files in {self.folder(name)}")
         rows = self.store.scan(table.folders, table.row_type)
         if not table.change_folders:
             return rows
@@ -132,7 +134,7 @@ class Draft(Snapshot):
 
     def export(self, name: str, rows: DataFrame, writer: Writer) -> None:
         """Replace a table that is kept in another format, for other tools."""
-        self.tables[name] = self.stage(name, rows, writer)
+        self.tables[name] = replace(self.stage(name, rows, writer), is_export=True)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, and return them as stored."""
@@ -276,6 +278,8 @@ class Store:
 
     def scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         """Read Parquet folders as one table. Columns that an older folder lacks are null."""
+        if not folders:
+            return literal_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*map(self.locate, folders))
 
     def _draft_on(self, latest: Snapshot | None, name: str, basis: str | None) -> Draft:

@@ -28,6 +28,7 @@ class Table:
     change_folders: list[str] = field(default_factory=list)
     change_rows: int = 0
     upserts: int = 0
+    is_export: bool = False
 
     @property
     def row_type(self) -> StructType:
