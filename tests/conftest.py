@@ -36,6 +36,14 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def unmerged_tasks(spark: SparkSession) -> Iterator[None]:
+    """Keep all eight tasks of a shuffle apart, however few rows they get."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.enabled")
+
+
 @pytest.fixture(scope="session")
 def shop_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -1,10 +1,12 @@
 """Comparing results with what SQL or plain Python expects."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Sequence
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.sources.tables import TABLE_NAMES
 
@@ -39,6 +41,12 @@ def assert_matches_records(frame: DataFrame, records: Iterable[dict]) -> None:
     assert_same_rows(frame.collect(), ([record.get(name) for name in frame.columns] for record in records))
 
 
+def assert_balanced(frame: DataFrame) -> None:
+    """None of the eight tasks that give the rows has twice its share of them."""
+    per_task = Counter(row.task for row in frame.withColumn("task", F.spark_partition_id()).collect())
+    assert max(per_task.values()) < 2 * per_task.total() / 8, per_task
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection that sees a data folder's tables under their names."""
     connection = duckdb.connect()

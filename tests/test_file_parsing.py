@@ -1,16 +1,19 @@
 """Reading CSV and XML. The broken and hostile documents here are made up for the tests."""
 
+import random
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from tests.support.compare import rows_of
+from tests.support.compare import assert_balanced, rows_of
 from tests.support.frames import customers_csv, day, files, land, orders_xml
 from tillbook.errors import InvalidParameter
-from tillbook.plans.ingest import PROBLEM_FILES, RECORDS, ingest
+from tillbook.plans.ingest import PROBLEM_FILES, RECORDS, ingest_customers, ingest_orders
 from tillbook.sources.customer_csv import parse_customer_files
 from tillbook.sources.landing import read_landing
 from tillbook.sources.order_xml import parse_order_files
 from tillbook.sources.parsed import records, summaries
+from tillbook.sources.tables import DataFolder
 
 ORDER = "<order><order_id>A</order_id></order>"
 
@@ -108,9 +111,40 @@ def test_tolerance_is_for_comments_only(spark):
     }
 
 
+def in_file_order(parsed):
+    return parsed.orderBy("upload_id", "position").collect()
+
+
+@pytest.mark.parametrize("tolerant", [False, True])
+def test_xml_cut_into_pieces_reads_as_it_does_whole(spark, as_if_large, tolerant):
+    draw = random.Random(6)
+    decoys = ["", "", f"<!-- {ORDER} -->", f"<![CDATA[{ORDER}]]>", f"<g>{ORDER}</g>", f"<r>{ORDER}</r>", "&o;", "é"]
+
+    def document(*further_decoys: str) -> str:
+        orders = (f'<order order_id="{n}" a{n % 7}="x"/>{draw.choice([*decoys, *further_decoys])}' for n in range(60))
+        return f'<!DOCTYPE r [<!ENTITY o "{ORDER}">]><r>{draw.choice(decoys)}{"".join(orders)}</r><!-- {ORDER} -->'
+
+    contents = [document() for _ in range(12)] + [document(f"<!-- -- {ORDER} -->") for _ in range(4)]
+    contents += [document()[:-70], document("&"), f"<r>{' ' * 500}</r>", f"<r>{ORDER}</r>", ""]
+    given = files(spark, dict(enumerate(contents)))
+    in_pieces = parse_order_files(given, tolerant, piece_bytes=40)
+    assert in_file_order(in_pieces) == in_file_order(parse_order_files(given, tolerant))
+
+
+def test_csv_dealt_out_by_line_reads_as_it_does_whole(spark, odd_data, as_if_large):
+    given = DataFolder(spark, odd_data).read("customer_files")
+    assert in_file_order(parse_customer_files(given, piece_bytes=170)) == in_file_order(parse_customer_files(given))
+
+
+@pytest.mark.parametrize(("parse", "text"), [(parse_customer_files, customers_csv), (parse_order_files, orders_xml)])
+def test_one_large_file_is_parsed_by_all_tasks(spark, as_if_large, unmerged_tasks, parse, text):
+    given = files(spark, {1: text(*((str(number),) for number in range(3_000)))})
+    assert_balanced(records(parse(given, piece_bytes=300)))
+
+
 def test_ingesting_an_upload_again_replaces_its_rows_and_no_others(spark, store):
     def deliver(documents):
-        return ingest(parse_order_files(files(spark, documents)), store)
+        return ingest_orders(files(spark, documents), store)
 
     deliver({1: orders_xml(("A",), ("B",)), 2: orders_xml(("C",)), 3: "<cut", 4: orders_xml(*[("D",)] * 20)})
     raw = deliver({1: orders_xml(("E",)), 2: "<cut", 3: orders_xml(("F",))})
@@ -119,6 +153,12 @@ def test_ingesting_an_upload_again_replaces_its_rows_and_no_others(spark, store)
     assert rows_of(raw.read(PROBLEM_FILES), "upload_id") == [(2,)]
 
 
+def test_a_customer_file_sent_again_without_records_leaves_none(spark, store):
+    ingest_customers(files(spark, {1: customers_csv(("A",)), 2: customers_csv(*[("B",)] * 3)}), store)
+    raw = ingest_customers(files(spark, {1: customers_csv()}), store)
+    assert by_upload(raw.read(RECORDS), "customer_id") == {2: [("B",)] * 3}
+
+
 def test_a_landing_folder_tags_files_by_their_paths(spark, tmp_path):
     latin = '<?xml version="1.0" encoding="ISO-8859-1"?><r><order order_id="é"/></r>'.encode("latin-1")
     folder = land(

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import row_by_row
-from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.support.compare import assert_balanced, assert_matches_sql, assert_same_rows, rows_of
 from tillbook.analytics.identity import similar_customers
 from tillbook.analytics.queries import frequent_sku_sets
 from tillbook.operators import membership
@@ -51,19 +51,6 @@ def test_lookup_equals_a_join(spark, skewed, how):
     assert rows_of(lookup(skewed, table, "key", how, spread_by="id")) == rows_of(skewed.join(table, "key", how))
 
 
-@pytest.fixture
-def unmerged_tasks(spark):
-    """Keep all eight tasks of a shuffle apart, however few rows they get."""
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.enabled")
-
-
-def assert_balanced(rows):
-    per_task = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
-    assert max(per_task.values()) < 2 * per_task.total() / 8
-
-
 def test_lookup_leaves_no_task_with_a_hot_key_to_itself(spark, skewed, unmerged_tasks):
     assert_balanced(lookup(skewed, spark.range(900).toDF("key"), "key", "left", spread_by="id"))
 

@@ -24,11 +24,9 @@ from tillbook.plans.report import Profile, publish_report
 from tillbook.plans.validation import Leniency
 from tillbook.runtime import session_builder
 from tillbook.schema import Uploads
-from tillbook.sources.customer_csv import parse_customer_files
 from tillbook.sources.database import Database
 from tillbook.sources.filesystem import FileSystem
 from tillbook.sources.landing import read_landing, watch_landing
-from tillbook.sources.order_xml import parse_order_files
 from tillbook.sources.snapshots import Snapshot, Store, publish_table
 from tillbook.sources.tables import DataFolder
 from tillbook.streaming import live
@@ -112,8 +110,8 @@ def _ingest(spark: SparkSession, given: Arguments) -> None:
     """keep the uploads' records, unchanged, in two raw tables"""
     customer_files, order_files = _uploads(spark, given.uploads)
     _describe(
-        ingest.ingest(parse_customer_files(customer_files), Store(spark, f"{given.to}/raw_customers")),
-        ingest.ingest(parse_order_files(order_files, given.tolerant), Store(spark, f"{given.to}/raw_order_lines")),
+        ingest.ingest_customers(customer_files, Store(spark, f"{given.to}/raw_customers")),
+        ingest.ingest_orders(order_files, Store(spark, f"{given.to}/raw_order_lines"), given.tolerant),
     )
 
 

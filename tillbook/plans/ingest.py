@@ -1,12 +1,13 @@
 """Keeping uploaded records, unchanged, in a raw table."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillbook.runtime import cached
-from tillbook.sources.parsed import records, summaries
+from tillbook.sources.customer_csv import parse_customer_files
+from tillbook.sources.order_xml import parse_order_files, problem_files
+from tillbook.sources.parsed import records
 from tillbook.sources.snapshots import Draft, Snapshot, Store
 
 log = logging.getLogger(__name__)
@@ -15,20 +16,28 @@ RECORDS = "records"
 PROBLEM_FILES = "problem_files"
 
 
-def ingest(parsed: DataFrame, store: Store) -> Snapshot:
-    """Add parsed files to a raw store. An upload that is there already has its rows replaced.
+def _replace_uploads(store: Store, files: DataFrame, tables: dict[str, DataFrame]) -> Snapshot:
+    """Give the uploads of ``files`` these rows in each table, in place of any that they had."""
+
+    def write(draft: Draft) -> None:
+        upsert = partial(draft.upsert, key="upload_id", emptied=files)
+        draft.together(*(partial(upsert, name, rows) for name, rows in tables.items()))
+
+    return store.update(write)
 
-    The table ``problem_files`` lists every file that was malformed, with its fault, or repaired.
-    """
 
-    def add_files(draft: Draft) -> None:
-        files = summaries(parsed)
-        problems = files.where(F.col("fault").isNotNull() | F.col("repaired"))
-        draft.upsert(RECORDS, records(parsed), "upload_id", emptied=files)
-        draft.upsert(PROBLEM_FILES, problems, "upload_id", emptied=files)
+def ingest_customers(files: DataFrame, store: Store) -> Snapshot:
+    """Add customer files to a raw store. An upload that is there already has its rows replaced."""
+    return _replace_uploads(store, files, {RECORDS: records(parse_customer_files(files)).drop("repaired")})
 
-    with cached(parsed):
-        snapshot = store.update(add_files)
+
+def ingest_orders(files: DataFrame, store: Store, tolerant: bool = False) -> Snapshot:
+    """Add order files to a raw store. An upload that is there already has its rows replaced.
+
+    The table ``problem_files`` lists every file that was malformed, with its fault, or repaired.
+    """
+    tables = {RECORDS: records(parse_order_files(files, tolerant)), PROBLEM_FILES: problem_files(files, tolerant)}
+    snapshot = _replace_uploads(store, files, tables)
     if problem_count := snapshot.count(PROBLEM_FILES):
         log.warning("%d files are malformed or repaired: see %s in %s", problem_count, PROBLEM_FILES, store.root)
     return snapshot

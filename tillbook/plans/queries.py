@@ -23,9 +23,7 @@ from tillbook.plans.external_load import copy_database, load_database
 from tillbook.plans.report import Profile, dashboard, publish_report
 from tillbook.runtime import materialize, work_folder
 from tillbook.schema import CUSTOMER_FIELDS, CUSTOMER_TYPES, LINE_FIELDS, ORDER_TYPES, Masters, Warehouse
-from tillbook.sources.customer_csv import parse_customer_files
 from tillbook.sources.database import Database, embedded_database
-from tillbook.sources.order_xml import parse_order_files
 from tillbook.sources.snapshots import Draft, Snapshot, Store, output_store
 from tillbook.sources.tables import DataFolder
 
@@ -79,22 +77,22 @@ def _orders_with_customer(warehouse: Warehouse) -> DataFrame:
 
 def ingest_customer_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every record of the uploaded customer files as text, with its upload and position."""
-    parsed = parse_customer_files(DataFolder(spark, data_dir).read("customer_files"))
-    raw = ingest.ingest(parsed, output_store(spark, out_dir, "raw_customers"))
+    files = DataFolder(spark, data_dir).read("customer_files")
+    raw = ingest.ingest_customers(files, output_store(spark, out_dir, "raw_customers"))
     return raw.read(ingest.RECORDS).select(*_UPLOAD_TAGS, *CUSTOMER_FIELDS)
 
 
 def ingest_order_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every line of the well-formed order files as text; malformed files give none."""
-    parsed = parse_order_files(DataFolder(spark, data_dir).read("order_files"))
-    raw = ingest.ingest(parsed, output_store(spark, out_dir, "raw_order_lines"))
+    files = DataFolder(spark, data_dir).read("order_files")
+    raw = ingest.ingest_orders(files, output_store(spark, out_dir, "raw_order_lines"))
     return raw.read(ingest.RECORDS).select(*_UPLOAD_TAGS, *LINE_FIELDS)
 
 
 def ingest_order_files_tolerant(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store order lines, also from files that are malformed only by dashes in their comments."""
-    parsed = parse_order_files(DataFolder(spark, data_dir).read("order_files"), tolerant=True)
-    raw = ingest.ingest(parsed, output_store(spark, out_dir, "raw_order_lines"))
+    files = DataFolder(spark, data_dir).read("order_files")
+    raw = ingest.ingest_orders(files, output_store(spark, out_dir, "raw_order_lines"), tolerant=True)
     return raw.read(ingest.RECORDS).select(*_UPLOAD_TAGS, *LINE_FIELDS, "repaired")
 
 
