@@ -1,10 +1,14 @@
 """What the plans must look like to hold up on large tables."""
 
 import re
+from datetime import date
 
 import pytest
 
 from tillbook.catalog import all_queries, queries_on
+from tillbook.plans.load import load_masters, read_warehouse
+from tillbook.plans.masters import adopt_masters
+from tillbook.sources.snapshots import Store
 
 QUERIES = all_queries()
 
@@ -34,3 +38,16 @@ def test_the_time_window_and_the_columns_reach_the_scan(spark, odd_data, full_pl
 @pytest.mark.parametrize("name", ["dedupe_keep_last", "top_customers_per_region", "daily_top_customers"])
 def test_groups_are_cut_to_their_best_rows_before_the_shuffle(spark, odd_data, name):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_of(QUERIES[name](spark, odd_data)))
+
+
+def test_reading_a_loaded_warehouse_for_recent_orders_skips_the_older_pages(
+    spark, store, empty_data, tmp_path, unmerged_tasks
+):
+    orders, lines = 1_000_000, str(tmp_path / "lines")
+    time = "timestampadd(DAY, id % 100, TIMESTAMP_NTZ '2024-01-01') AS order_date_time"
+    spark.range(orders).selectExpr("id AS row_no", "string(id) AS order_id", time).write.parquet(lines)
+    masters = adopt_masters(Store(spark, str(tmp_path / "masters")), f"{empty_data}/master_customers.parquet", lines)
+    last_day = read_warehouse(load_masters(masters, store), needed_from=date(2024, 4, 9)).orders
+    assert len(last_day.collect()) == orders / 100
+    scan = last_day._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < orders / 5

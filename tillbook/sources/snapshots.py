@@ -64,7 +64,7 @@ class Snapshot:
     @property
     def identity(self) -> str:
         """Tells this snapshot from any other, for use as the basis of what is made from it."""
-        return _digest(f"{self.name} {self.basis}")
+        return _digest(f"{self.store.locate(self.name)} {self.basis}")
 
     def read(self, name: str) -> DataFrame:
         """The rows of a Parquet table."""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.plans.load import ORDERS
 from tillbook.plans.masters import read_masters
 from tillbook.plans.queries import masters_store, stacked_masters, warehouse_store
+from tillbook.schema import ORDER_TYPES
 from tillbook.sources.snapshots import output_store
 from tillbook.sources.tables import DataFolder
 from tillbook.streaming import kpis, tables
@@ -36,7 +37,8 @@ def stream_clean_orders(spark: SparkSession, data_dir: str, out_dir: str | None
 def stream_warehouse_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert order lines into the warehouse as they arrive, without waiting for the daily load."""
     data = DataFolder(spark, data_dir)
-    return replay([_raw_lines(data)], warehouse_store(data, out_dir), tables.upsert_warehouse_orders).read(ORDERS)
+    final = replay([_raw_lines(data)], warehouse_store(data, out_dir), tables.upsert_warehouse_orders)
+    return final.read(ORDERS).select(*ORDER_TYPES, "batch_date")
 
 
 def stream_monthly_trends(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
