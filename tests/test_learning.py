@@ -196,3 +196,13 @@ def test_second_accounts_are_merged_and_households_are_not(spark, shop_data, tmp
     assert sum(merged[:40]) >= 38 and not any(merged[40:])
     assert dict(zip(people.customer_id, people.account_count)) == Counter(person.values())
     assert len(people) > 0.9 * len(person)
+
+
+def test_accounts_that_share_only_placeholders_stay_apart(spark, shop_data, tmp_path):
+    # Made-up accounts, as a till would register for buyers who give no details.
+    details = {"customer_name": "Walk In", "mobile_number": "0000000000", "region": "North"}
+    walk_ins = [{"customer_id": f"TILL-{number}", **details} for number in range(800)]
+    data_dir = altered(shop_data, tmp_path, master_customers=table(shop_data, "master_customers") + walk_ins)
+    people = queries.merge_duplicate_customers(spark, data_dir).toPandas()
+    assert (people.customer_name == "Walk In").sum() == len(walk_ins)
+    assert (people.account_count > 1).sum() >= 15

@@ -2,7 +2,8 @@
 
 Accounts that share an id but for case and padding, a name but for one typo, or a subscriber number
 are compared in those three, in region and in purchases. What each agreement is worth is learned from
-the data, likely matches are linked, and every connected group of accounts is a person.
+the data, and is less for a name or number that many accounts have. Likely matches are linked, and every
+connected group of accounts is a person.
 """
 
 from collections import Counter
@@ -12,29 +13,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import null_if_empty, strip_text, subscriber_number
-from tillbook.learning.linkage import Pattern, match_probabilities
+from tillbook.learning.linkage import Pattern, fit_linkage
 from tillbook.operators.columns import union_all
 from tillbook.operators.components import connected_components, with_component
 from tillbook.operators.matching import has_mobile
 from tillbook.operators.merging import arrival_order
 from tillbook.operators.near_text import one_edit_apart
 from tillbook.operators.skew import lookup, with_group_totals
-from tillbook.runtime import materialize
+from tillbook.runtime import literal_table, materialize
 
 MATCH_PROBABILITY = 0.9
 # A buyer's SKUs are summarised by this many minimum hashes; equal ones indicate shared SKUs.
 SIGNATURE_LENGTH = 24
 
-_IDENTIFYING_FIELDS = 3
+# The places in a pattern of agreement. The first three fields can identify a person.
+_FIELD_COUNT = 5
+_ID, _NAME, _MOBILE, _REGION, _PURCHASES = range(_FIELD_COUNT)
 
 
 def _profiles(customers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each account in the form in which it is compared."""
+    """Each account in the form in which it is compared, and how many share its name and its number."""
     minima = [F.min(F.hash(F.lit(seed), "sku_id")) for seed in range(SIGNATURE_LENGTH)]
     purchases = lines.where(has_mobile()).dropna(subset="sku_id")
     signatures = materialize(purchases.groupBy("mobile_number").agg(F.array(*minima).alias("signature")))
     surname_last = F.regexp_replace("customer_name", r"\A([^,]*),(.*)\z", "$2$1")
-    return lookup(customers, signatures, "mobile_number", "left", spread_by="customer_id").select(
+    profiles = lookup(customers, signatures, "mobile_number", "left", spread_by="customer_id").select(
         "customer_id",
         F.upper(strip_text(F.col("customer_id"))).alias("plain_id"),
         null_if_empty(F.regexp_replace(F.lower(surname_last), r"[^\p{L}\p{M}\p{N}]+", "")).alias("name"),
@@ -42,6 +45,8 @@ def _profiles(customers: DataFrame, lines: DataFrame) -> DataFrame:
         null_if_empty(F.col("region")).alias("region"),
         "signature",
     )
+    named = with_group_totals(profiles, ["name"], {"namesakes": F.count("*")})
+    return with_group_totals(named, ["subscriber"], {"holders": F.count("*")}, keyed_like=profiles)
 
 
 def _candidates(profiles: DataFrame) -> DataFrame:
@@ -77,38 +82,56 @@ def _arbitrary_pairs(profiles: DataFrame, accounts: int) -> DataFrame:
 
 
 def _compare(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add each pair's ``pattern`` of agreement: id, name, mobile, then region and purchases."""
+    """Add each pair's ``pattern`` of agreement: id, name, mobile, then region and purchases.
+
+    ``other_namesakes`` and ``other_holders`` count the further accounts that have what the two agree in.
+    """
     both = pairs
     for side, alias, partner in (("one", "a", "other"), ("other", "b", "one")):
         profile = profiles.select(F.col("customer_id").alias(side), F.struct("*").alias(alias))
         both = lookup(both, profile, side, spread_by=partner, keyed_like=pairs)
     a, b = F.col("a"), F.col("b")
+    same_name = F.when(a["name"].isNotNull() & b["name"].isNotNull(), F.levenshtein(a["name"], b["name"], 1) >= 0)
     same_mobile = a["subscriber"] == b["subscriber"]
-    pattern = F.array(
-        a["plain_id"] == b["plain_id"],
-        F.when(a["name"].isNotNull() & b["name"].isNotNull(), F.levenshtein(a["name"], b["name"], 1) >= 0),
-        same_mobile,
-        a["region"] == b["region"],
-        # Purchases are known by mobile, so they add nothing where the mobile is the same.
-        F.when(~same_mobile, F.arrays_overlap(a["signature"], b["signature"])),
+    # Purchases are known by mobile, so they add nothing where the mobile is the same.
+    same_purchases = F.when(~same_mobile, F.arrays_overlap(a["signature"], b["signature"]))
+    agreements = (a["plain_id"] == b["plain_id"], same_name, same_mobile, a["region"] == b["region"], same_purchases)
+    namesakes = F.when(a["name"] == b["name"], a["namesakes"]).otherwise(a["namesakes"] + b["namesakes"])
+    return both.select(
+        *pairs.columns,
+        F.array(*agreements).alias("pattern"),
+        F.when(same_name, namesakes - 2).otherwise(0).alias("other_namesakes"),
+        F.when(same_mobile, a["holders"] - 2).otherwise(0).alias("other_holders"),
     )
-    return both.select(*pairs.columns, pattern.alias("pattern"))
 
 
-def _matching_patterns(compared: DataFrame, accounts: int, threshold: float) -> list[Pattern]:
-    """Fit the linkage model, with the arbitrary pairs standing for all that are no candidates."""
+def _pairs_by_pattern(compared: DataFrame, accounts: int) -> dict[Pattern, float]:
+    """How many of all pairs show each pattern, the arbitrary ones standing for those that are no candidates."""
     candidates, strangers = Counter(), Counter()
     for is_candidate, pattern, count in compared.groupBy("is_candidate", "pattern").count().collect():
         if is_candidate:
             candidates[tuple(pattern)] = count
-        elif not any(pattern[:_IDENTIFYING_FIELDS]):
+        elif not any(pattern[:_REGION]):
             strangers[tuple(pattern)] = count
     scale = (accounts * (accounts - 1) / 2 - candidates.total()) / max(strangers.total(), 1)
-    pairs = {**{pattern: count * scale for pattern, count in strangers.items()}, **candidates}
-    first_guess = {pattern: float(pattern[:_IDENTIFYING_FIELDS].count(True) > 1) for pattern in candidates}
-    chances = match_probabilities(pairs, first_guess)
+    return {pattern: count * scale for pattern, count in strangers.items()} | dict(candidates)
+
+
+def _rated_candidates(compared: DataFrame, accounts: int) -> DataFrame:
+    """The candidates that may be one person, with the learned ``probability`` of that."""
+    pairs = _pairs_by_pattern(compared, accounts)
+    first_guess = {pattern: 1.0 for pattern in pairs if pattern[:_REGION].count(True) > 1}
+    model = fit_linkage(pairs, first_guess, _FIELD_COUNT)
     # A household shares a mobile and a region, so those two alone never make one person.
-    return [pattern for pattern in candidates if chances[pattern] >= threshold and any(pattern[:2])]
+    possible = [(list(pattern), model.odds(pattern)) for pattern in pairs if pattern[_ID] or pattern[_NAME]]
+    pattern_odds = literal_table(compared.sparkSession, possible, "pattern array<boolean>, odds double")
+
+    def commonness(field: int, others: str) -> Column:
+        """How many times likelier than usual it is that a stranger has this very value."""
+        return 1 + F.col(others) / (max(accounts, 1) * model.strangers.agreement_rates[field])
+
+    odds = F.col("odds") / commonness(_NAME, "other_namesakes") / commonness(_MOBILE, "other_holders")
+    return compared.where("is_candidate").join(pattern_odds, "pattern").withColumn("probability", odds / (1 + odds))
 
 
 def link_accounts(customers: DataFrame, lines: DataFrame, threshold: float = MATCH_PROBABILITY) -> DataFrame:
@@ -121,8 +144,7 @@ def link_accounts(customers: DataFrame, lines: DataFrame, threshold: float = MAT
         .unionByName(_arbitrary_pairs(profiles, accounts).withColumn("is_candidate", F.lit(False)))
     )
     compared = materialize(_compare(pairs, profiles))
-    matching = [F.lit(list(pattern)) for pattern in _matching_patterns(compared, accounts, threshold)]
-    links = compared.where(F.col("is_candidate") & F.col("pattern").isin(matching))
+    links = _rated_candidates(compared, accounts).where(F.col("probability") >= threshold)
     grouped = with_component(customers, "customer_id", connected_components(links, "one", "other"), "group")
     is_untidy = F.col("customer_id") != F.upper(strip_text(F.col("customer_id")))
     named = with_group_totals(grouped, ["group"], {"kept": F.min(F.struct(is_untidy, "customer_id"))})

@@ -7,6 +7,7 @@ number of pairs with each pattern of agreement, and there are at most a few hund
 from collections import Counter
 from collections.abc import Mapping
 from math import prod
+from typing import NamedTuple
 
 # For each compared field: agrees, disagrees, or None if a value is missing.
 Pattern = tuple[bool | None, ...]
@@ -15,29 +16,48 @@ _STEPS = 200
 _SMOOTHING = 0.5
 
 
-def _likelihoods(weights: Mapping[Pattern, float]) -> dict[Pattern, float]:
-    """Fit one class of pairs, its fields independent, and give the pairs it expects of each pattern."""
+class PairClass(NamedTuple):
+    """Matches, or all other pairs: how many ``pairs`` there are, and how often each field agrees in them."""
+
+    pairs: float
+    agreement_rates: list[float]
+
+    def expected(self, pattern: Pattern) -> float:
+        """How many of these pairs should show a pattern, if its fields are independent."""
+        compared = [(agrees, rate) for agrees, rate in zip(pattern, self.agreement_rates) if agrees is not None]
+        return self.pairs * prod(rate if agrees else 1 - rate for agrees, rate in compared)
+
+
+class LinkageModel(NamedTuple):
+    """What pairs of accounts look like if they are one person, and if they are ``strangers``."""
+
+    matches: PairClass
+    strangers: PairClass
+
+    def odds(self, pattern: Pattern) -> float:
+        """The odds that a pair with this pattern is one person."""
+        return self.matches.expected(pattern) / self.strangers.expected(pattern)
+
+
+def _fit_class(weights: Mapping[Pattern, float], fields: int) -> PairClass:
     outcomes = Counter()
     for pattern, weight in weights.items():
         for outcome in enumerate(pattern):
             outcomes[outcome] += weight
-
-    def chance(field: int, agrees: bool) -> float:
-        compared = outcomes[field, True] + outcomes[field, False]
-        return (outcomes[field, agrees] + _SMOOTHING) / (compared + 2 * _SMOOTHING)
-
-    size = sum(weights.values()) + _SMOOTHING
-    return {
-        pattern: size * prod(chance(field, agrees) for field, agrees in enumerate(pattern) if agrees is not None)
-        for pattern in weights
-    }
+    rates = [
+        (outcomes[field, True] + _SMOOTHING) / (outcomes[field, True] + outcomes[field, False] + 2 * _SMOOTHING)
+        for field in range(fields)
+    ]
+    return PairClass(sum(weights.values()) + _SMOOTHING, rates)
 
 
-def match_probabilities(pairs: Mapping[Pattern, float], first_guess: Mapping[Pattern, float]) -> dict[Pattern, float]:
-    """The chance that a pair with each pattern is a match, given the ``pairs`` that show each."""
+def fit_linkage(pairs: Mapping[Pattern, float], first_guess: Mapping[Pattern, float], fields: int) -> LinkageModel:
+    """Fit the model to the number of ``pairs`` with each pattern, from a guess at some patterns' chances."""
     chances = {pattern: first_guess.get(pattern, 0.0) for pattern in pairs}
     for _ in range(_STEPS):
-        matches = _likelihoods({pattern: count * chances[pattern] for pattern, count in pairs.items()})
-        others = _likelihoods({pattern: count * (1 - chances[pattern]) for pattern, count in pairs.items()})
-        chances = {pattern: matches[pattern] / (matches[pattern] + others[pattern]) for pattern in pairs}
-    return chances
+        model = LinkageModel(
+            _fit_class({pattern: count * chances[pattern] for pattern, count in pairs.items()}, fields),
+            _fit_class({pattern: count * (1 - chances[pattern]) for pattern, count in pairs.items()}, fields),
+        )
+        chances = {pattern: model.odds(pattern) / (1 + model.odds(pattern)) for pattern in pairs}
+    return model
