@@ -4,15 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.audit import attribution, corrections, intake, repairs
+from tillbook.audit import attribution, corrections, intake, repairs, uploads
 from tillbook.operators import cleaning
 from tillbook.operators.columns import stack
 from tillbook.operators.constraints import count_violations
 from tillbook.operators.merging import customers_after, lines_after
-from tillbook.plans.validation import ParsedUploads, admitted_records, judge_uploads, parse_uploads
-from tillbook.runtime import materialize
 from tillbook.schema import CUSTOMER_KEY, DAILY_BATCHES, LINE_KEY, UPLOADS, Masters
-from tillbook.sources.snapshots import publish_table
+from tillbook.sources.snapshots import output_store, publish_table
 from tillbook.sources.tables import DataFolder
 
 
@@ -37,9 +35,9 @@ def quarantine_raw_rows(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def quarantine_upload_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the records that cleaning drops from accepted uploads, and say where in its file each is."""
-    parsed = ParsedUploads(*map(materialize, parse_uploads(DataFolder(spark, data_dir).uploads())))
-    dropped = intake.dropped_rows(admitted_records(parsed, judge_uploads(parsed)))
-    return intake.drop_notices(publish_table(dropped, out_dir, "upload_quarantine"), UPLOADS)
+    store = output_store(spark, out_dir, "checked_uploads")
+    checked = uploads.check_uploads(DataFolder(spark, data_dir).uploads(), store)
+    return intake.drop_notices(checked.read(uploads.QUARANTINE), UPLOADS)
 
 
 def recoverable_order_lines(

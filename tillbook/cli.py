@@ -13,6 +13,7 @@ from pathlib import Path
 from pyspark.errors import AnalysisException, IllegalArgumentException
 from pyspark.sql import SparkSession
 
+from tillbook.audit.uploads import check_uploads
 from tillbook.catalog import SUBJECTS, all_queries, queries_on
 from tillbook.errors import InvalidParameter, TillbookError
 from tillbook.functions.dates import SHOP_ZONE
@@ -115,6 +116,11 @@ def _ingest(spark: SparkSession, given: Arguments) -> None:
     )
 
 
+def _check(spark: SparkSession, given: Arguments) -> None:
+    """list the uploads and records that cleaning would turn away, without merging anything"""
+    _describe(check_uploads(_uploads(spark, given.uploads), Store(spark, given.to), _leniency(given)))
+
+
 def _clean(spark: SparkSession, given: Arguments) -> None:
     """validate and clean the uploads, and merge them into the masters"""
     store = Store(spark, given.masters, given.stop_after)
@@ -245,6 +251,7 @@ _LENIENCY = ("--tolerant", "--time-format")
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], Sequence[str]]] = {
     "daily": (_daily, ("--uploads", "--masters", "--warehouse", "--reports", *_WINDOW, *_LENIENCY)),
     "ingest": (_ingest, ("--uploads", "--to", "--tolerant")),
+    "check": (_check, ("--uploads", "--to", *_LENIENCY)),
     "clean": (_clean, ("--uploads", "--masters", *_LENIENCY, "--stop-after", "--rows")),
     "merge-batches": (_merge_batches, ("--customers", "--orders", "--masters")),
     "watch": (_watch, ("--uploads", "--masters", *_LENIENCY, "--every")),

@@ -138,13 +138,7 @@ def merge_daily_batches(
 
 def admit_uploads(draft: Draft, uploads: Uploads, leniency: Leniency = STRICT) -> Admission:
     """Parse and judge uploads, and add their verdicts to the draft."""
-    customers, orders = validation.parse_uploads(uploads, leniency)
-    parsed = validation.ParsedUploads(
-        *draft.together(
-            partial(draft.checkpoint, "parsed_customers", customers),
-            partial(draft.checkpoint, "parsed_orders", orders),
-        )
-    )
+    parsed = validation.parse_once(draft, uploads, leniency)
     verdicts = draft.upsert(VERDICTS, validation.judge_uploads(parsed), "upload_id")
     return Admission(verdicts, validation.admitted_records(parsed, verdicts), _note_verdicts(draft, verdicts))
 
