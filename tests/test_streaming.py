@@ -16,7 +16,7 @@ from tillbook.schema import CUSTOMER_FIELDS, LINE_FIELDS
 from tillbook.sources.snapshots import Store
 from tillbook.sources.tables import DataFolder
 from tillbook.specs import spec
-from tillbook.streaming import kpis, tables
+from tillbook.streaming import kpis, live, tables
 from tillbook.streaming.runner import RAW_LINE_SCHEMA, follow, watch_inbox
 
 
@@ -96,6 +96,28 @@ def test_uploads_wait_for_their_partner_and_take_precedence_by_id(data, tmp_path
     assert_matches_records(rejected_uploads(final).select("upload_id", "status"), refused)
 
 
+@pytest.mark.parametrize(
+    ("kpi", "table"),
+    [
+        ("monthly_trends", kpis.MONTHLY_TRENDS),
+        ("repeat_customers", kpis.ANNOUNCEMENTS),
+        ("top_customers", kpis.TOP_CUSTOMERS),
+    ],
+)
+def test_a_job_that_keeps_running_publishes_each_delivery(data, store, tmp_path, kpi, table):
+    lines_inbox = tmp_path / "inbox" / "order_lines"
+    lines_inbox.mkdir(parents=True)
+    query = live.follow_kpi(kpi, str(lines_inbox.parent), masters_store(data, str(tmp_path)), store, "200 milliseconds")
+    try:
+        for condition in ("< '2024-10-20'", ">= '2024-10-20'"):
+            data.raw().lines.where(f"batch_date {condition}").write.parquet(str(lines_inbox), mode="append")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sum(table in snapshot for snapshot in store.history()) == 2
+    assert_matches_sql(store.current().read(table), data.root, spec(f"stream_{kpi}"))
+
+
 class TestRecovery:
     @pytest.fixture
     def run(self, spark, tmp_path):

@@ -10,12 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from tillbook.operators.sizing import is_small
+from tillbook.operators.sizing import estimated_bytes, is_small
 from tillbook.operators.skew import lookup
 
 # The filter is a table of at most this many 64-bit words, 16 MB in all. With ten million keys in it,
 # about one other row in a hundred gets through; more keys make it less selective, never wrong.
 FILTER_WORDS = 1 << 21
+# Keys that take more room than this would set nearly all its bits, so no filter is made of them.
+MAX_FILTERED_KEY_BYTES = 1 << 30
 
 
 def _word_and_bits(key: str) -> tuple[Column, Column]:
@@ -36,10 +38,15 @@ def _pick(rows: DataFrame, keys: DataFrame, key: str, how: str) -> DataFrame:
     keys = keys.select(key)
     if is_small(keys):
         return rows.join(keys, key, how).to(rows.schema)
-    bloom, passes = _filter_and_test(keys, key)
-    in_doubt = rows.join(bloom, passes, "left_semi")
     hashable = [field.name for field in rows.schema if not isinstance(field.dataType, MapType)]
-    decided = lookup(in_doubt, keys.distinct(), key, how, spread_by=hashable, keyed_like=rows).to(rows.schema)
+
+    def exactly(in_doubt: DataFrame) -> DataFrame:
+        return lookup(in_doubt, keys.distinct(), key, how, spread_by=hashable, keyed_like=rows).to(rows.schema)
+
+    if estimated_bytes(keys) > MAX_FILTERED_KEY_BYTES:
+        return exactly(rows)
+    bloom, passes = _filter_and_test(keys, key)
+    decided = exactly(rows.join(bloom, passes, "left_semi"))
     return decided if how == "left_semi" else decided.unionByName(rows.join(bloom, passes, "left_anti"))
 
 
