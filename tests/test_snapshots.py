@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support.compare import rows_of
-from tillbook.errors import ConcurrentPublish, NotPublished
+from tillbook.errors import ConcurrentPublish, NotPublished, RunStopped
 from tillbook.sources import snapshots
 from tillbook.sources.snapshots import Store
 
@@ -45,6 +45,12 @@ def test_a_write_that_fails_half_way_is_neither_seen_nor_reused(spark, store):
     assert store.update(lambda draft: draft.write("table", spark.range(2)), basis="same input").count("table") == 2
 
 
+def test_a_restart_does_not_even_plan_a_finished_stage(spark, store):
+    with pytest.raises(RunStopped):
+        Store(spark, store.root, stop_after="step").draft("a", "input").checkpoint("step", lambda: spark.range(2))
+    assert store.draft("a", "input").checkpoint("step", lambda: pytest.fail("planned again")).count() == 2
+
+
 def test_the_second_of_two_writers_is_refused(store):
     first, second = store.draft("same"), store.draft("same")
     first.publish()

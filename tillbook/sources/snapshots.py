@@ -41,6 +41,8 @@ MAX_FOLDERS = 200
 _MANIFEST = "_manifest.json"
 
 Writer = Callable[[DataFrame, str], None]
+# Rows whose very planning runs jobs are given as a function, which a restart may not have to call.
+Rows = DataFrame | Callable[[], DataFrame]
 
 
 def write_parquet(rows: DataFrame, folder: str) -> None:
@@ -106,12 +108,13 @@ class Draft(Snapshot):
     is used again; whatever else such an attempt left behind is ignored.
     """
 
-    def stage(self, stage: str, rows: DataFrame, writer: Writer = write_parquet) -> Table:
+    def stage(self, stage: str, rows: Rows, writer: Writer = write_parquet) -> Table:
         """Store an intermediate result that a restart need not compute again."""
         receipt = self.store.locate(f"{self.name}/_stages/{stage}-{_digest(self.basis)}.json")
         if self.store.files.exists(receipt):
             log.info("%s: reusing %s from an earlier attempt", self.store.root, stage)
             return Table(**self.store.files.read_json(receipt))
+        rows = rows if isinstance(rows, DataFrame) else rows()
         folder = f"{self.name}/{stage}-{uuid.uuid4().hex[:8]}"
         written = Observation()
         writer(rows.observe(written, F.count("*").alias("rows")), self.store.locate(folder))
@@ -122,7 +125,7 @@ class Draft(Snapshot):
             raise RunStopped(f"stopped after writing {stage} in {self.store.root}")
         return part
 
-    def checkpoint(self, stage: str, rows: DataFrame) -> DataFrame:
+    def checkpoint(self, stage: str, rows: Rows) -> DataFrame:
         """Store rows that several steps of this run read, without making them one of its tables."""
         part = self.stage(stage, rows)
         return self.store.scan(part.folders, part.row_type)
