@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -32,8 +33,13 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 T = TypeVar("T")
 
+# The scratch folders made so far in the innermost ``own_scratch`` block.
+_scratch_folders: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
+
 
 def session_builder(app_name: str = "tillbook") -> SparkSession.Builder:
     """Start configuring a session. The jobs need no particular time zone or ANSI setting."""
@@ -56,17 +62,58 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_root(spark).rstrip('/')}/tillbook/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a shared folder that lasts as long as the enclosing ``own_scratch`` block, or else the application."""
+    folder = work_folder(spark, "scratch")
+    FileSystem(spark, folder).make_scratch(folder)
+    if (made := _scratch_folders.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def own_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the scratch folders that were made in it."""
+    made: list[str] = []
+    outer = _scratch_folders.set(made)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(outer)
+        for folder in made:
+            FileSystem(spark, folder).remove_scratch(folder)
+
+
+@contextmanager
+def _shuffle_files_dropped(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files when it ends, and not at some later garbage collection."""
+    before = spark.conf.get(_DROP_SHUFFLE_FILES)
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into shared storage, and read them from there.
+    """Compute ``rows`` once, into a scratch folder, and read them from there.
 
     The result survives the loss of any executor, has no lineage to recompute, and has a true size
-    by which later joins choose their strategy. Its folder is removed when the application ends.
+    by which later joins choose their strategy.
     """
-    spark = rows.sparkSession
-    folder = work_folder(spark, "scratch")
-    rows.write.parquet(folder)
-    FileSystem(spark, folder).remove_on_exit(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _store(rows, scratch_folder(rows.sparkSession))
+
+
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``steps`` returns, and free the tables and shuffle files made on the way to it."""
+    folder = scratch_folder(spark)
+    with own_scratch(spark), _shuffle_files_dropped(spark):
+        return _store(steps(), folder)
 
 
 def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: str | StructType) -> DataFrame:
@@ -90,5 +137,5 @@ def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list
     """Submit independent Spark actions together, so that none leaves the cluster idle."""
     inherit_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inherit_job_group(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inherit_job_group(action)) for action in actions]
         return [future.result() for future in futures]

@@ -47,6 +47,14 @@ class FileSystem:
             stream.close()
         return not self.exists(path) and self._fs.rename(unfinished, self._path(path))
 
-    def remove_on_exit(self, folder: str) -> None:
-        """Have a scratch folder that this run made removed when the application ends."""
+    def make_scratch(self, folder: str) -> None:
+        """Make a new folder that is removed when the application ends, if not before."""
+        if self.exists(folder):
+            raise FileExistsError(folder)
+        self._fs.mkdirs(self._path(folder))
         self._fs.deleteOnExit(self._path(folder))
+
+    def remove_scratch(self, folder: str) -> None:
+        """Remove a folder that ``make_scratch`` made in this run. Any other path is left alone."""
+        if self._fs.cancelDeleteOnExit(self._path(folder)):
+            self._fs.delete(self._path(folder), True)
