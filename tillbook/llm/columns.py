@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Java's patterns, white space is the space and the characters 9 to 13.
+WORD = r"\S+"
 KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 
 

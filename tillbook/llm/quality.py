@@ -9,15 +9,17 @@ Only built-in functions are used. Fitting the references shuffles word counts; j
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.columns import once, restore, set_aside, text_of, with_document, words_of
+from tillbook.runtime import materialize, own_scratch
 
 _SYMBOLS = "[#*$%&|<>]"
-# Lower-case and caseless letters, and white space: nearly all of any prose.
-_PLAIN = r"[a-z\x20\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+# Lower-case and caseless letters, and white space.
+_PLAIN = r"[\s\p{Ll}\p{Lo}\p{Lm}\p{M}]"
 # Capitals, digits and the punctuation of sentences. All remaining characters form a class of their own.
 _MARKED_CLASSES = (r"[\p{Lu}\p{Lt}]", r"\p{N}", r"""[.,;:?'"()\p{Pd}\p{Pi}\p{Pf}¿、。，]""")
 # A text that repeats each of its words ten times on average says nothing about its language.
@@ -53,21 +55,33 @@ class QualityRules:
     noise_allowance: float = 3.0
 
 
-def _char_counts(text: Column, word_chars: Column) -> Column:
+def _char_counts(text: Column) -> Column:
     """Counts of plain letters, white space, each marked class and the rest."""
 
-    def count(marked: Column) -> Column:
-        classes = [F.regexp_count(marked, F.lit(pattern)) for pattern in _MARKED_CLASSES]
-        rest = F.length(F.regexp_replace(marked, "|".join(_MARKED_CLASSES), ""))
-        return F.array(word_chars - F.length(marked), F.length(text) - word_chars, *classes, rest)
+    def count(unusual: Column) -> Column:
+        spaces = _occurrences(text, F.lit(" ")) + F.regexp_count(unusual, F.lit(r"\s"))
+        classes = [F.regexp_count(unusual, F.lit(pattern)) for pattern in _MARKED_CLASSES]
+        rest = F.length(F.regexp_replace(unusual, f"[{_PLAIN}{''.join(_MARKED_CLASSES)}]+", ""))
+        return F.array(spaces, *classes, rest)
 
-    return once(F.regexp_replace(text, _PLAIN, ""), count)
+    # Unicode classes are slow to test, so the characters that make up most prose are taken out first.
+    others = once(F.regexp_replace(text, f"[{ascii_lowercase} ]+", ""), count)
+    return once(others, lambda counts: F.array_prepend(counts, F.length(text) - _total(counts).cast("int")))
 
 
-def _word_counts(words: Column, common_words: Column) -> Column:
+def _occurrences(text: Column, part: Column) -> Column:
+    return ((F.octet_length(text) - F.octet_length(F.replace(text, part))) / F.octet_length(part)).cast("int")
+
+
+def _spaced(words: Column) -> Column:
+    """Words as a text in which each has a space of its own on either side."""
+    return F.concat(F.lit(" "), F.array_join(words, "  "), F.lit(" "))
+
+
+def _word_counts(spaced_words: Column, n_words: Column, common_words: Column) -> Column:
     """Counts of each common word, and of all other words together."""
-    each = F.transform(common_words, lambda word: F.size(words) - F.size(F.array_remove(words, word)))
-    return once(each, lambda counts: F.array_append(counts, F.size(words) - _total(counts).cast("int")))
+    each = F.transform(common_words, lambda word: _occurrences(spaced_words, _spaced(F.array(word))))
+    return once(each, lambda counts: F.array_append(counts, n_words - _total(counts).cast("int")))
 
 
 def _total(values: Column) -> Column:
@@ -91,10 +105,27 @@ def jensen_shannon(counts: Column, shares: Column) -> Column:
 
 
 def _repeated_lines(text: Column) -> Column:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
     return once(lines, lambda found: F.size(found) - F.size(F.array_distinct(found)))
 
 
+def _suspect_windows(words: Column) -> Column:
+    """The positions of the three-word windows whose hash occurs twice. Numbers sort much faster than words."""
+
+    def hash_and_position(at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(words[at], words[at + 1], words[at + 2]), 32).bitwiseOR(at)
+
+    def with_twins(keys: Column) -> Column:
+        def equals_previous(index: Column) -> Column:
+            return F.shiftright(keys[index].bitwiseXOR(keys[index - 1]), 32) == 0
+
+        seconds = F.filter(F.sequence(F.lit(1), F.size(keys) - 1), equals_previous)
+        twins = F.flatten(F.transform(seconds, lambda index: F.array(keys[index - 1], keys[index])))
+        return F.transform(F.array_distinct(twins), lambda key: key.bitwiseAND(2**32 - 1).cast("int"))
+
+    return once(F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), hash_and_position)), with_twins)
+
+
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a three-word window that occurs twice. Sorting puts equal windows side by side."""
 
@@ -105,10 +136,10 @@ def _repeated_words(words: Column) -> Column:
         def has_twin(one: Column, index: Column) -> Column:
             return one["words"].isin(F.get(windows, index - 1)["words"], F.get(windows, index + 1)["words"])
 
-        positions = F.transform(F.filter(windows, has_twin), lambda one: F.sequence(one["at"], one["at"] + 2))
+        positions = F.transform(F.filter(windows, has_twin), lambda one: F.array(one["at"], one["at"] + 1, one["at"] + 2))
         return F.size(F.array_distinct(F.flatten(positions)))
 
-    in_order = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), window))
+    in_order = F.sort_array(F.transform(_suspect_windows(words), window))
     return F.when(F.size(words) > 3, once(in_order, covered)).otherwise(0)
 
 
@@ -121,51 +152,53 @@ def _computed_here(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def fit_references(
-    docs: DataFrame, common_words: int = 20, min_words: int = 50, max_languages: int = 200
-) -> list[LanguageReference]:
-    """Learn a reference for each value of ``lang`` from all texts that are neither short nor monotonous.
+def _usual_characters(texts: DataFrame, max_languages: int) -> dict[str | None, list[float]]:
+    """The median share of each class of characters, in the languages with most texts."""
+    counts = texts.where(F.col("text") != "").select("lang", _computed_here(_char_counts(F.col("text"))).alias("counts"))
+    # In thousandths, so that an exact median needs a tally of bounded size.
+    shares = [F.round(1000.0 * F.col("counts")[i] / _total(F.col("counts"))) for i in range(len(_MARKED_CLASSES) + 3)]
+    languages = counts.groupBy("lang").agg(F.count("*").alias("texts"), F.array(*map(F.median, shares)).alias("medians"))
+    return {
+        lang: [median / max(sum(medians), 1) for median in medians]
+        for lang, _, medians in languages.orderBy(F.desc("texts"), "lang").take(max_languages)
+    }
 
-    Shares of characters are medians over documents, so junk does not shift them. Only the
-    ``max_languages`` languages with most documents get a reference, which bounds what is collected.
-    """
+
+def _word_uses(texts: DataFrame, min_words: int) -> DataFrame:
     words = F.col("words")
-    usable = docs.select(
-        _language(docs).alias("lang"), text_of().alias("text"), _computed_here(words_of(text_of())).alias("words")
-    ).where(
-        (F.size(words) >= max(min_words, 1)) & (F.size(F.array_distinct(words)) >= _LEAST_DISTINCT_SHARE * F.size(words))
-    )
-    measured = usable.select(
-        "lang",
-        F.size(words).alias("n_words"),
-        F.length("text").alias("n_chars"),
-        _computed_here(once(F.length(F.array_join(words, "")), lambda n: _char_counts(F.col("text"), n))).alias("counts"),
-    )
-    # In thousandths, so that an exact median needs a tally of bounded size.
-    thousandths = [F.round(1000.0 * F.col("counts")[i] / F.col("n_chars")) for i in range(len(_MARKED_CLASSES) + 3)]
-    languages = (
-        measured.groupBy("lang")
-        .agg(F.count("*").alias("docs"), F.sum("n_words").alias("words"), F.array(*map(F.median, thousandths)).alias("chars"))
-        .orderBy(F.desc("docs"), "lang")
-        .take(max_languages)
-    )
-    commonest = (
-        usable.where(F.col("lang").isNull() | F.col("lang").isin([language.lang for language in languages]))
+    is_varied = F.size(F.array_distinct(words)) >= _LEAST_DISTINCT_SHARE * F.size(words)
+    return (
+        texts.select("lang", _computed_here(words_of(F.col("text"))).alias("words"))
+        .where((F.size(words) >= min_words) & is_varied)
         .select("lang", F.explode(words).alias("word"))
         .groupBy("lang", "word")
         .agg(F.count("*").alias("uses"))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("uses"), "word")))
-        .where(F.col("rank") <= common_words)
-        .collect()
     )
 
-    def reference(language) -> LanguageReference:
-        uses = {row.word: row.uses for row in commonest if row.lang == language.lang}
-        counts = [*uses.values(), language.words - sum(uses.values())]
-        char_shares = [share / sum(language.chars) for share in language.chars]
-        return LanguageReference(language.lang, char_shares, list(uses), [count / language.words for count in counts])
 
-    return [reference(language) for language in languages]
+def fit_references(
+    docs: DataFrame, common_words: int = 20, min_words: int = 50, max_languages: int = 200
+) -> list[LanguageReference]:
+    """Learn a reference for each value of ``lang`` from the whole corpus.
+
+    So that junk does not shift it, shares of characters are medians over documents, and words are counted in
+    the texts that are neither short nor monotonous. Only the ``max_languages`` languages with most documents
+    get a reference, which bounds what is collected.
+    """
+    texts = docs.select(_language(docs).alias("lang"), text_of().alias("text"))
+    char_shares = _usual_characters(texts, max_languages)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("uses"), "word"))
+    with own_scratch(docs.sparkSession):
+        uses = materialize(_word_uses(texts.where(F.col("lang").isNull() | F.col("lang").isin(*char_shares)), min_words))
+        totals = dict(uses.groupBy("lang").sum("uses").collect())
+        commonest = uses.withColumn("rank", rank).where(F.col("rank") <= common_words).collect()
+
+    def reference(lang: str | None) -> LanguageReference:
+        common = {row.word: row.uses for row in commonest if row.lang == lang}
+        counts = [*common.values(), totals[lang] - sum(common.values())]
+        return LanguageReference(lang, char_shares[lang], list(common), [count / totals[lang] for count in counts])
+
+    return [reference(lang) for lang in char_shares if lang in totals]
 
 
 def _as_literal(references: Sequence[LanguageReference]) -> Column:
@@ -176,21 +209,25 @@ def _as_literal(references: Sequence[LanguageReference]) -> Column:
     return F.concat(*(F.array(*entry).cast(_REFERENCES_TYPE) for entry in [[], *([one] for one in entries)]))
 
 
-def _nearest(references: Column, lang: Column, words: Column, char_counts: Column) -> Column:
+def _nearest(references: Sequence[LanguageReference], lang: Column, words: Column, char_counts: Column) -> Column:
     """The distances to the reference of ``lang``; if it has none, to the one with the most similar words."""
-    own = F.filter(references, lambda reference: reference["lang"] == lang)
-    return F.array_min(
-        F.transform(
-            F.when(F.size(own) > 0, own).otherwise(references),
-            lambda reference: F.struct(
-                jensen_shannon(_word_counts(words, reference["words"]), reference["shares"]).alias("word_distance"),
-                jensen_shannon(char_counts, reference["chars"]).alias("char_distance"),
-                reference["lang"].alias("reference_lang"),
-                F.size(reference["shares"]).alias("word_bins"),
-                F.size(reference["chars"]).alias("char_bins"),
-            ),
+    known, all_common = _as_literal(references), sorted({word for one in references for word in one.common_words})
+    own = F.filter(known, lambda reference: reference["lang"] == lang)
+
+    def distances(common: Column, reference: Column) -> Column:
+        word_counts = _word_counts(common, F.size(words), reference["words"])
+        return F.struct(
+            jensen_shannon(word_counts, reference["shares"]).alias("word_distance"),
+            jensen_shannon(char_counts, reference["chars"]).alias("char_distance"),
+            reference["lang"].alias("reference_lang"),
+            F.size(reference["shares"]).alias("word_bins"),
+            F.size(reference["chars"]).alias("char_bins"),
         )
-    )
+
+    def least(common: Column) -> Column:
+        return F.array_min(F.transform(F.when(F.size(own) > 0, own).otherwise(known), lambda one: distances(common, one)))
+
+    return once(_spaced(F.filter(words, lambda word: word.isin(all_common))), least)
 
 
 def _reason(rules: QualityRules) -> Column:
@@ -222,25 +259,26 @@ def with_quality(
     only the counts decide. Ties between words or languages go to the one that sorts first. Each row is
     judged alone and whole, whatever its id; other columns pass through unless a result has their name.
     """
-    known = _as_literal(fit_references(docs, min_words=rules.min_words) if references is None else references)
+    if references is None:
+        references = fit_references(docs, min_words=rules.min_words)
     text, words = F.col("text"), F.col("words")
     rows = set_aside(docs, text=text_of(), lang=_language(docs), words=_computed_here(words_of(text_of())))
 
-    def measures(word_chars: Column) -> Column:
+    def measures(char_counts: Column) -> Column:
         counts = {
             "n_words": F.size(words),
-            "word_chars": word_chars,
+            "word_chars": F.length(text) - char_counts[1],
             "n_symbols": F.regexp_count(text, F.lit(_SYMBOLS)),
             "n_dup_lines": _repeated_lines(text),
             "n_repeat_words": _repeated_words(words),
             "length": F.length(text),
         }
-        nearest = once(_char_counts(text, word_chars), lambda chars: _nearest(known, F.col("lang"), words, chars))
+        nearest = _nearest(references, F.col("lang"), words, char_counts)
         return F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()), nearest.alias("nearest"))
 
     reason = F.col("reason")
     judged = (
-        rows.select("row", F.inline(F.transform(F.array(F.length(F.array_join(words, ""))), measures)))
+        rows.select("row", F.inline(F.transform(F.array(_char_counts(text)), measures)))
         .select("*", "nearest.*")
         .withColumn("reason", _reason(rules))
         .withColumns({"base_failed": reason.isNotNull() & reason.isin("too_short", "repetitive"), "kept": reason.isNull()})
