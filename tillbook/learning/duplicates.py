@@ -19,21 +19,28 @@ from tillbook.operators.components import connected_components, with_component
 from tillbook.operators.matching import has_mobile
 from tillbook.operators.merging import arrival_order
 from tillbook.operators.near_text import one_edit_apart
+from tillbook.operators.ranking import top_k_per_group
 from tillbook.operators.skew import lookup, with_group_totals
 from tillbook.runtime import literal_table, materialize
 
 MATCH_PROBABILITY = 0.9
 # A buyer's SKUs are summarised by this many minimum hashes; equal ones indicate shared SKUs.
 SIGNATURE_LENGTH = 24
+# Blocks of up to this many accounts are compared pair by pair.
+ORDINARY_BLOCK = 12
+
+_HASHES_PER_BAND = 3
+# Two buyers bought mostly the same if half their hashes agree, and those stand for at least this many SKUs.
+_LEAST_SHARED_SKUS = 3
 
 # The places in a pattern of agreement. The first three fields can identify a person.
-_FIELD_COUNT = 5
-_ID, _NAME, _MOBILE, _REGION, _PURCHASES = range(_FIELD_COUNT)
+_FIELD_COUNT = 6
+_ID, _NAME, _MOBILE, _REGION, _SOME_PURCHASES, _MOST_PURCHASES = range(_FIELD_COUNT)
 
 
 def _profiles(customers: DataFrame, lines: DataFrame) -> DataFrame:
     """Each account in the form in which it is compared, and how many share its name and its number."""
-    minima = [F.min(F.hash(F.lit(seed), "sku_id")) for seed in range(SIGNATURE_LENGTH)]
+    minima = [F.min_by(F.hash("sku_id"), F.hash(F.lit(seed), "sku_id")) for seed in range(SIGNATURE_LENGTH)]
     purchases = lines.where(has_mobile()).dropna(subset="sku_id")
     signatures = materialize(purchases.groupBy("mobile_number").agg(F.array(*minima).alias("signature")))
     surname_last = F.regexp_replace("customer_name", r"\A([^,]*),(.*)\z", "$2$1")
@@ -52,18 +59,26 @@ def _profiles(customers: DataFrame, lines: DataFrame) -> DataFrame:
 def _candidates(profiles: DataFrame) -> DataFrame:
     """The pairs worth comparing, as ``one`` and ``other``: a number that grows linearly.
 
-    The accounts of a block are each paired with its first account, not with one another. Those that
-    agree in more also share a narrower block, and linking is transitive.
+    All accounts of an ordinary block are compared with one another. Sharing a value with many others is
+    too little to link two accounts, so a large block is split by whatever else they could agree in: region,
+    number and bands of the purchase signature. If that still leaves many, those agree in all this, and are
+    compared with the first few of them; linking is transitive.
     """
-    blocks = (["plain_id"], ["subscriber"], ["name"], ["name", "region"], ["name", "subscriber"])
-
-    def membership(columns: Sequence[str]) -> Column:
-        rest = F.concat(F.lit("+".join(columns)), *(name for name in columns if name != "name"))
-        return F.struct((F.col("name") if "name" in columns else F.lit("")).alias("name"), rest.alias("rest"))
-
-    members = profiles.select(F.col("customer_id").alias("one"), F.inline(F.array(*map(membership, blocks)))).dropna()
-    in_block = materialize(with_group_totals(members, ["name", "rest"], {"other": F.min("one")}))
-    firsts = in_block.where((F.col("one") == F.col("other")) & (F.col("name") != ""))
+    bands = [
+        F.slice("signature", start, _HASHES_PER_BAND).cast("string") for start in range(1, SIGNATURE_LENGTH, _HASHES_PER_BAND)
+    ]
+    name, nothing = F.col("name"), F.lit("")
+    blocks = [(nothing, F.col("plain_id")), (nothing, F.col("subscriber"))]
+    blocks += [(name, further) for further in (nothing, F.col("region"), F.col("subscriber"), *bands)]
+    memberships = (
+        F.struct(its_name.alias("name"), F.concat(F.lit(f"{kind} "), rest).alias("rest"))
+        for kind, (its_name, rest) in enumerate(blocks)
+    )
+    members = profiles.select(F.col("customer_id").alias("one"), F.inline(F.array(*memberships))).dropna()
+    members = members.withColumn("block", F.xxhash64("name", "rest"))
+    leaders = materialize(top_k_per_group(members, ["block"], ["one"], ORDINARY_BLOCK).withColumn("other", F.col("one")))
+    in_block = lookup(members, leaders.select("block", "other"), "block", spread_by="one")
+    firsts = leaders.where(name != "")
     across_typos = (
         one_edit_apart(profiles.select("name").dropna().distinct(), "name")
         .join(firsts.select(F.col("name").alias("text_a"), "rest", "one"), "text_a")
@@ -82,7 +97,7 @@ def _arbitrary_pairs(profiles: DataFrame, accounts: int) -> DataFrame:
 
 
 def _compare(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add each pair's ``pattern`` of agreement: id, name, mobile, then region and purchases.
+    """Add each pair's ``pattern`` of agreement: id, name, mobile, then region, some purchases and most.
 
     ``other_namesakes`` and ``other_holders`` count the further accounts that have what the two agree in.
     """
@@ -94,8 +109,11 @@ def _compare(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     same_name = F.when(a["name"].isNotNull() & b["name"].isNotNull(), F.levenshtein(a["name"], b["name"], 1) >= 0)
     same_mobile = a["subscriber"] == b["subscriber"]
     # Purchases are known by mobile, so they add nothing where the mobile is the same.
-    same_purchases = F.when(~same_mobile, F.arrays_overlap(a["signature"], b["signature"]))
-    agreements = (a["plain_id"] == b["plain_id"], same_name, same_mobile, a["region"] == b["region"], same_purchases)
+    shared = F.array_compact(F.zip_with(a["signature"], b["signature"], lambda one, other: F.when(one == other, one)))
+    some_purchases = F.when(~same_mobile & shared.isNotNull(), F.size(shared) > 0)
+    is_most = (2 * F.size(shared) >= SIGNATURE_LENGTH) & (F.size(F.array_distinct(shared)) >= _LEAST_SHARED_SKUS)
+    purchases = (some_purchases, F.when(some_purchases, is_most))
+    agreements = (a["plain_id"] == b["plain_id"], same_name, same_mobile, a["region"] == b["region"], *purchases)
     namesakes = F.when(a["name"] == b["name"], a["namesakes"]).otherwise(a["namesakes"] + b["namesakes"])
     return both.select(
         *pairs.columns,
