@@ -67,7 +67,7 @@ def top_customers_files(
 ) -> DataFrame:
     """The masters' highest spenders of the 30 days before ``as_of``."""
     customers, lines = DataFolder(spark, data_dir).masters()
-    return files.top_customers(orders_by_mobile(lines), customers, as_of, limit)
+    return files.top_customers(orders_by_mobile(files.lines_of_recent_orders(lines, as_of)), customers, as_of, limit)
 
 
 def order_level_files(spark: SparkSession, data_dir: str) -> DataFrame:
