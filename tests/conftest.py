@@ -8,6 +8,7 @@ from tests.support.odd_tables import odd_tables, write_tables
 from tillbook.operators.skew import HOT_KEY_ROWS_SETTING
 from tillbook.runtime import session_builder
 from tillbook.sources.snapshots import Store
+from tillbook.sources.stored_table import PARTITION_ROWS_SETTING
 
 
 @pytest.fixture(scope="session")
@@ -27,8 +28,8 @@ def spark() -> SparkSession:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make small tables take the paths of large ones: nothing fits a broadcast, and keys run hot."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "6"}
+    """Make small tables take the paths of large ones: no broadcasts, hot keys and several partitions."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "6", PARTITION_ROWS_SETTING: "20"}
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield
@@ -36,6 +37,14 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def small_partitions(spark: SparkSession) -> Iterator[None]:
+    """Store keyed tables in partitions of about a thousand rows."""
+    spark.conf.set(PARTITION_ROWS_SETTING, "1000")
+    yield
+    spark.conf.unset(PARTITION_ROWS_SETTING)
+
+
 @pytest.fixture
 def unmerged_tasks(spark: SparkSession) -> Iterator[None]:
     """Keep all eight tasks of a shuffle apart, however few rows they get."""

@@ -10,7 +10,7 @@ import pytest
 
 from tests.llm.corpus import cluttered, collect_uncluttered, odd_documents, table, words
 from tests.support.compare import assert_same_rows, rows_of
-from tillbook.llm import jaccard, prefixes
+from tillbook.llm import blocks, jaccard, prefixes
 from tillbook.llm.jaccard import drop_near_duplicates, with_near_duplicates
 
 
@@ -59,6 +59,8 @@ def test_equals_brute_force_on_families_around_the_threshold(spark, request, mon
     request.getfixturevalue(settings)
     monkeypatch.setattr(prefixes, "COMBINED_FROM", (4, 16))
     monkeypatch.setattr(jaccard, "BLOCK_BYTES", 20_000)
+    monkeypatch.setattr(jaccard, "TILE_SHINGLES", 1_000)
+    monkeypatch.setattr(blocks, "FAN_OUT", 3)
     draw, texts = random.Random(size), []
     for family, length in enumerate([2, 6, 25, 60, 70, 130]):
         members = [words(family, length, 300)]
@@ -75,6 +77,18 @@ def test_equals_brute_force_on_families_around_the_threshold(spark, request, mon
     assert_same_rows(found, brute_force(rows, size, Fraction(threshold)))
 
 
+def test_a_large_family_without_its_original_links_only_where_edits_coincide(spark):
+    draw, rows = random.Random(11), []
+    for doc_id in range(400):
+        copy = words(1, 140)
+        for at in draw.sample(range(4, 136), 2):
+            copy[at] = f"edit{doc_id}"
+        rows.append((doc_id, " ".join(copy)))
+    found = rows_of(with_near_duplicates(table(spark, rows), 4, 0.85), "doc_id", "n_shingles", "component_id")
+    assert_same_rows(found, brute_force(rows, 4, Fraction("0.85")))
+    assert 1 < len({component for *_, component in found}) < 400
+
+
 def test_a_tie_links_and_one_row_of_each_group_stays(spark):
     base = words(1, 24)
     rows = [(5, " ".join(base)), (3, " ".join(base[:20])), (3, " ".join(base[:20])), (7, " ".join(base[5:]))]

@@ -29,4 +29,4 @@ def test_quality_counts_equal_their_sql_and_need_neither_python_nor_a_shuffle(sp
     result, expected = queries.document_quality(spark, corpus_dir), duck.sql(spec("document_counts"))
     assert_same_rows(result.select(expected.columns).collect(), expected.fetchall())
     plan = result.where("kept")._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("Python|Arrow|Exchange", plan) and plan.count("xxhash64") == 1
+    assert not re.search("Python|Arrow|Exchange", plan) and plan.count("crc32") == 1

@@ -9,6 +9,7 @@ from sentencepiece import SentencePieceProcessor
 from tests.llm.corpus import cluttered, odd_documents, table
 from tests.support.compare import assert_same_rows, rows_of
 from tillbook.errors import InvalidParameter
+from tillbook.llm import blocks
 from tillbook.llm import token_counts as module
 from tillbook.llm.queries import read_table, token_counts
 from tillbook.llm.token_counts import DEFAULT_MODEL, count_tokens
@@ -19,7 +20,9 @@ def expected(rows):
     return [(doc_id, len((text or "").encode()), len(tokenizer.encode(text or ""))) for doc_id, text in rows]
 
 
-def test_odd_texts_in_many_blocks(spark, monkeypatch):
+@pytest.mark.parametrize("fan_out", [3, 100])
+def test_odd_texts_in_many_blocks(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(blocks, "FAN_OUT", fan_out)
     monkeypatch.setattr(module, "BLOCK_BYTES", 3_000)
     draw = random.Random(7)
     pieces = [" ", " ", " " * 17, "\n", "\r", "\t", "▁", "the", "ing", "12", ";", "<s>", "</s>", "<0x0A>", "é", "\x00", "𓀀"]

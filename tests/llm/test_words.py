@@ -52,6 +52,6 @@ def test_chunks_cover_all_texts_and_split_none():
 
 
 @settings(deadline=None)
-@given(st.lists(st.integers(0, 2**32 - 1)))
+@given(st.lists(st.integers(0, 2**63 - 1)))
 def test_packed_numbers_come_back(numbers):
     assert unpack_numbers(pack_numbers(np.array(numbers, np.int64))).tolist() == numbers

@@ -13,6 +13,7 @@ from tillbook.operators.merging import customers_after, lines_after
 from tillbook.plans import masters
 from tillbook.plans.masters import CUSTOMERS, LINES, Delivery, merge_daily_batches, merge_uploads
 from tillbook.plans.validation import STRICT, Leniency
+from tillbook.plans.withdrawal import withdraw_batch
 from tillbook.sources.snapshots import Store
 from tillbook.sources.tables import DataFolder
 
@@ -92,7 +93,7 @@ def test_uploads_keep_their_extra_fields_and_a_rejected_one_can_be_completed(spa
 
     merged = merge_uploads(uploads(spark, {1: (customers, orders)}), store)
     assert masters.rejected_uploads(merged).isEmpty()
-    assert merged.read(CUSTOMERS).first().extra_fields == {"pet": "cat"}
+    assert rows_of(merged.read(CUSTOMERS), "pet", "car") == [("cat", None)]
     assert set(merged.notes["row_counts"].values()) == {1}
 
 
@@ -131,3 +132,32 @@ def test_a_master_follows_one_kind_of_feed(spark, store):
     merge_uploads(uploads(spark, {1: pair("a", "X")}), store)
     with pytest.raises(InvalidParameter, match="no common order"):
         merge_daily_batches(store, raw_customers(spark, (1, "C", "b", "5", None)))
+
+
+def test_a_corrected_upload_overrides_its_first_version_but_no_later_upload(spark, store):
+    first = (customers_csv(("D", "d", "1"), ("E", "e", "2"), ("F", "wrong", "3")), pair("", "X")[1])
+    later = (customers_csv(("D", "later", "1")), first[1])
+    merge_uploads(uploads(spark, {1: first, 2: later}), store)
+    corrected = (customers_csv(("F", "right", "3"), ("D", "corrected", "1")), first[1])
+    merged = merge_uploads(uploads(spark, {1: corrected, 2: later}), store)
+    assert merged.notes["uploads"] == {"accepted": 1}
+    assert rows_of(
+        merged.read(CUSTOMERS), "customer_id", "customer_name"
+    ) == [("D", "Later"), ("E", "E"), ("F", "Right")]
+
+
+def test_a_withdrawn_batch_leaves_no_trace_even_if_it_had_collapsed_the_master(spark, store):
+    def deliver(number, name, skus, *dropped):
+        lines = raw_lines(spark, *((number, "O", "5", NOON, sku, "1", "9") for sku in skus)).drop(*dropped)
+        return merge_daily_batches(store, raw_customers(spark, (number, "C", name, "5", None)), [Delivery(lines)])
+
+    def contents(snapshot):
+        return rows_of(snapshot.read(CUSTOMERS), "customer_name"), rows_of(snapshot.read(LINES), "sku_id", "batch_date")
+
+    before = contents(deliver(1, "old", "XY"))
+    faulty = deliver(2, "faulty", "Z", "sku_id")
+    withdrawn = withdraw_batch(store, day(2))
+    assert contents(withdrawn) == before != contents(faulty)
+    assert withdraw_batch(store, day(2)).name == withdrawn.name
+    assert masters.merged_since(faulty, withdrawn) is None
+    assert contents(deliver(2, "right", "Y")) == ([("Right",)], [("X", day(1)), ("Y", day(2))])

@@ -3,12 +3,12 @@
 import random
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 
 from tests.support.compare import assert_balanced, rows_of
 from tests.support.frames import customers_csv, day, files, land, orders_xml
 from tillbook.errors import InvalidParameter
 from tillbook.plans.ingest import PROBLEM_FILES, RECORDS, ingest_customers, ingest_orders
+from tillbook.sources import landing
 from tillbook.sources.customer_csv import parse_customer_files
 from tillbook.sources.landing import read_landing
 from tillbook.sources.order_xml import parse_order_files
@@ -172,15 +172,19 @@ def test_a_landing_folder_tags_files_by_their_paths(spark, tmp_path):
     )
     customer_files, order_files = read_landing(spark, folder)
     customers = records(parse_customer_files(customer_files))
-    expected = [(17, day(2), "É"), (20241003, day(3), "b")]
+    expected = [(20241002000017, day(2), "É"), (20241003, day(3), "b")]
     assert rows_of(customers, "upload_id", "upload_date", "customer_name") == expected
-    assert rows_of(records(parse_order_files(order_files)), "upload_id", "order_id") == [(17, "é")]
+    assert rows_of(records(parse_order_files(order_files)), "upload_id", "order_id") == [(20241002000017, "é")]
 
 
-def test_a_landing_folder_must_identify_every_file(spark, tmp_path):
+def test_every_landed_file_is_ingested_or_reported(spark, store, tmp_path, monkeypatch):
     with pytest.raises(InvalidParameter, match="no landing folder"):
         read_landing(spark, str(tmp_path / "absent"))
-    with pytest.raises(InvalidParameter, match="upload 1 has several files"):
-        read_landing(spark, land(tmp_path / "twice", {"a_1.csv": "x", "b_1.csv": "y"}))
-    with pytest.raises(SparkRuntimeException, match="no upload number"):
-        read_landing(spark, land(tmp_path / "nameless", {"customers.csv": "x"}))
+    monkeypatch.setattr(landing, "MAX_FILE_BYTES", 500)
+    folder = land(tmp_path / "in", {"orders.xml": orders_xml(("plain",)), "3.xml": orders_xml(("emptied",))})
+    ingest_orders(read_landing(spark, folder).order_files, store)
+    land(tmp_path / "in", {"a_1.xml": "<r/>", "b_1.xml": "<r/>", "2.xml": orders_xml(*[("large",)] * 99), "3.xml": ""})
+    raw = ingest_orders(read_landing(spark, folder).order_files, store)
+    assert rows_of(raw.read(RECORDS), "order_id") == [("plain",)]
+    faults = [(upload_id, fault[:13]) for upload_id, fault in rows_of(raw.read(PROBLEM_FILES), "upload_id", "fault")]
+    assert faults == [(1, "several files"), (2, "the file has "), (3, "no element fo")]

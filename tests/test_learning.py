@@ -212,16 +212,25 @@ def test_a_duplicate_among_namesakes_is_found_whatever_the_order_of_ids(spark, s
     customers, lines = table(shop_data, "master_customers"), table(shop_data, "master_order_lines")
     skus, draw = sorted({line["sku_id"] for line in lines} - {None}), random.Random(6)
     # Made-up namesakes in one region. The two at the given places are one person, who bought the same six SKUs.
-    families = {"Quill Varga": (3, 0, 1), "Oz Brandywine": (3, 1, 2), "Ymir Tuxedo": (3, 0, 2), "Wren Zebedee": (30, 20, 27)}
+    families = {
+        "Quill Varga": (3, 0, 1),
+        "Oz Brandywine": (3, 1, 2),
+        "Ymir Tuxedo": (3, 0, 2),
+        "Wren Zebedee": (30, 20, 27),
+    }
     for family, (name, (size, one, other)) in enumerate(families.items()):
         baskets = [draw.sample(skus, 6) for _ in range(size)]
         baskets[other] = baskets[one]
         for place, basket in enumerate(baskets):
             account, mobile = f"NEW-{family}{place:02d}", f"5551110{family}{place:02d}"
-            customers.append({"customer_id": account, "customer_name": name, "mobile_number": mobile, "region": "North"})
+            customers.append(
+                {"customer_id": account, "customer_name": name, "mobile_number": mobile, "region": "North"}
+            )
             lines += [lines[0] | {"order_id": account, "mobile_number": mobile, "sku_id": sku} for sku in basket]
     data_dir = altered(shop_data, tmp_path, master_customers=customers, master_order_lines=lines)
     queries.merge_duplicate_customers(spark, data_dir, str(tmp_path))
     accounts = Store(spark, str(tmp_path / "people")).current().read("accounts")
-    merged = rows_of(accounts.where("customer_id LIKE 'NEW-%' AND customer_id != person_id"), "person_id", "customer_id")
+    merged = rows_of(
+        accounts.where("customer_id LIKE 'NEW-%' AND customer_id != person_id"), "person_id", "customer_id"
+    )
     assert merged == [("NEW-000", "NEW-001"), ("NEW-101", "NEW-102"), ("NEW-200", "NEW-202"), ("NEW-320", "NEW-327")]

@@ -67,10 +67,7 @@ def test_the_holders_of_a_placeholder_mobile_are_spread(spark, skewed, unmerged_
     assert_balanced(matched)
 
 
-@pytest.mark.parametrize("limits", [{}, {"FILTER_WORDS": 2}, {"MAX_FILTERED_KEY_BYTES": 0}])
-def test_membership_is_exact_even_when_the_filter_is_saturated_or_left_out(skewed, monkeypatch, limits):
-    for name, value in limits.items():
-        monkeypatch.setattr(membership, name, value)
+def test_picking_keys_equals_a_semi_or_anti_join(skewed):
     keys = skewed.where("id < 400")
     for pick, how in ((membership.having_keys, "left_semi"), (membership.lacking_keys, "left_anti")):
         assert rows_of(pick(skewed, keys, "key")) == rows_of(skewed.join(keys, "key", how), *skewed.columns)

@@ -1,6 +1,6 @@
 """Readers see complete snapshots only, and tables read the same however they were written."""
 
-from functools import partial
+import random
 
 import pytest
 from pyspark.errors import PySparkException
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import rows_of
 from tillbook.errors import ConcurrentPublish, NotPublished, RunStopped
-from tillbook.sources import snapshots
+from tillbook.runtime import literal_table, materialize
 from tillbook.sources.snapshots import Store
 
 
@@ -58,36 +58,44 @@ def test_the_second_of_two_writers_is_refused(store):
         second.publish()
 
 
-def test_upserts_read_the_same_before_and_after_the_table_is_rewritten(spark, store):
-    expected = {key: (0, None) for key in range(10)}
-    store.update(lambda draft: draft.write("table", spark.range(10).withColumn("version", F.lit(0))))
-    pending = []
-    for version, keys in enumerate([[1, 20], [1, 2], [2, 3, 21], [3]], 1):
-        rows = spark.createDataFrame([(key, version, "x") for key in keys], "id long, version int, added string")
-        snapshot = store.update(lambda draft, rows=rows: draft.upsert("table", rows, "id"))
-        expected |= dict.fromkeys(keys, (version, "x"))
-        assert sorted(snapshot.read("table").collect()) == sorted((key, *values) for key, values in expected.items())
-        assert snapshot.count("table") == len(expected)
-        pending.append(len(snapshot.tables["table"].change_folders))
-    assert pending == [1, 2, 0, 1]
-
-
-def test_many_small_writes_are_packed_and_the_bulk_of_a_table_is_left_alone(spark, store, monkeypatch):
-    def write(rows, draft):
-        draft.upsert("changed", rows, "id")
-        draft.append("grown", rows)
-
-    monkeypatch.setattr(snapshots, "MAX_FOLDERS", 2)
-    versions = [spark.range(100), *(spark.range(key, key + 2) for key in range(5))]
-    published = [store.update(partial(write, rows.withColumn("v", F.lit(v)))) for v, rows in enumerate(versions)]
-    first, last = published[0], published[-1]
-    assert dict(last.read("changed").where("v > 0").collect()) == {0: 1, 1: 2, 2: 3, 3: 4, 4: 5, 5: 5}
-    assert (last.count("changed"), last.count("grown"), last.read("grown").count()) == (100, 110, 110)
-    assert rows_of(last.upserted_since(published[-2], "changed")) == [(4, 5), (5, 5)]
-    assert published[-2].upserted_since(last, "changed") is None is last.upserted_since(first, "grown")
-    for name, table in last.tables.items():
-        assert table.folders[0] == first.tables[name].folders[0]
-        assert max(len(table.folders), len(table.change_folders)) == 2
+def keyed(spark, keys, version):
+    return literal_table(spark, [(key, version) for key in keys], "id string, version int")
+
+
+def test_upserts_equal_a_dictionary_while_partitions_split_and_empty(spark, store, as_if_large):
+    draw, expected = random.Random(1), {}
+    names = [f"{letter}{number}" for letter in ("B", "a", "\uffff", "\U0001f600") for number in range(60)]
+    steps = [(names[60:], []), (draw.sample(names, 9), names[60:150]), (["", *names[:70]], []), ([], names[-3:])]
+    for version, (keys, emptied) in enumerate(steps):
+        rows, gone = keyed(spark, keys, version), keyed(spark, emptied, 0)
+        snapshot = store.update(lambda draft, rows=rows, gone=gone: draft.upsert("table", rows, "id", gone))
+        expected = {key: old for key, old in expected.items() if key not in emptied} | dict.fromkeys(keys, version)
+        assert rows_of(snapshot.read("table")) == sorted(expected.items())
+        assert snapshot.count("table") == len(expected) and len(snapshot.tables["table"].partitions) > 3
+        wanted = draw.sample(names, 8)
+        found = snapshot.lookup("table", keyed(spark, wanted, 0), "id")
+        assert rows_of(found) == sorted((key, expected[key]) for key in wanted if key in expected)
+
+
+def test_an_upsert_rewrites_one_partition_and_the_table_stays_one_scan(spark, store, small_partitions):
+    first = store.update(lambda draft: draft.upsert("table", spark.range(10_000), "id"))
+    second = store.update(
+        lambda draft: draft.upsert("table", spark.range(5_000, 5_001).withColumn("added", F.lit("x")), "id")
+    )
+    (replaced,) = set(first.tables["table"].folders) - set(second.tables["table"].folders)
+    unused = tuple(f"{folder}/" for folder in store.unused_folders(keep=1))
+    assert f"{store.locate(replaced)}/" in unused
+    assert not any(f"{store.locate(folder)}/".startswith(unused) for folder in second.tables["table"].folders)
+    assert rows_of(second.read("table").dropna()) == [(5_000, "x")] and second.read("table").count() == 10_000
+    assert second.read("table")._jdf.queryExecution().optimizedPlan().nodeName() == "LogicalRelation"
+
+
+def test_a_run_frees_its_own_scratch_and_no_other(spark, store):
+    outer, inner = materialize(spark.range(1)), []
+    store.update(lambda draft: draft.together(lambda: inner.extend(materialize(spark.range(1)).inputFiles())))
+    assert inner and not any(map(store.files.exists, inner)) and outer.count() == 1
+    store.files.remove_scratch(store.root)
+    assert store.latest()
 
 
 def test_an_old_snapshot_stays_readable(spark, store):

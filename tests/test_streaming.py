@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import row_by_row
 from tests.support.compare import assert_matches_records, assert_matches_sql, rows_of
-from tests.support.frames import raw_lines
+from tests.support.frames import customers_csv, orders_xml, raw_lines, uploads
 from tillbook.plans.load import ORDERS, create_warehouse
 from tillbook.plans.masters import read_masters, rejected_uploads
 from tillbook.plans.queries import masters_store, warehouse_store
@@ -46,7 +46,7 @@ def test_clean_lines_and_their_quarantine(data, store):
 def test_warehouse_orders(data, tmp_path):
     store = warehouse_store(data, str(tmp_path))
     final = feed(store, tables.upsert_warehouse_orders, scattered(data.raw().lines, "seq"))
-    assert_matches_sql(final.read(ORDERS), data.root, spec("stream_warehouse_orders"))
+    assert_matches_sql(final.read(ORDERS).drop("order_date"), data.root, spec("stream_warehouse_orders"))
 
 
 def test_an_over_long_line_is_set_aside_and_the_line_before_it_counts(spark, store):
@@ -96,6 +96,26 @@ def test_uploads_wait_for_their_partner_and_take_precedence_by_id(data, tmp_path
     assert_matches_records(rejected_uploads(final).select("upload_id", "status"), refused)
 
 
+def test_a_streamed_upload_that_comes_again_is_merged_or_rejected_if_it_differs(spark, store):
+    def sent(upload_id, name):
+        pair = (customers_csv(("C", name, "5")), orders_xml(("O", "5", "2024-10-01", "S")))
+        return tables.upload_stream(*uploads(spark, {upload_id: pair}))
+
+    final = feed(
+        store, tables.update_masters, [sent(1, "wrong"), sent(1, "right").union(sent(2, "x")).union(sent(2, "y"))]
+    )
+    assert rows_of(read_masters(final).customers, "customer_name") == [("Right",)]
+    assert rows_of(rejected_uploads(final), "upload_id", "status") == [(2, "unreadable_file")]
+
+
+def test_an_inbox_keeps_the_further_columns_that_are_declared(spark, store, tmp_path):
+    lines = raw_lines(spark, (1, "O", "555", "2024-10-01", "S", "1", "9")).withColumn("till.no", F.lit("3"))
+    for _ in range(2):
+        lines.write.parquet(str(tmp_path / "order_lines"), mode="append")
+        live.follow_clean_lines(str(tmp_path), store, further=["till.no"]).awaitTermination()
+    assert rows_of(store.current().read(tables.CLEAN_LINES), "`till.no`") == [("3",)]
+
+
 @pytest.mark.parametrize(
     ("kpi", "table"),
     [

@@ -4,11 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.audit import attribution, corrections, intake, repairs, uploads
+from tillbook.audit import attribution, corrections, intake, past_reports, repairs, uploads
 from tillbook.operators import cleaning
 from tillbook.operators.columns import stack
 from tillbook.operators.constraints import count_violations
 from tillbook.operators.merging import customers_after, lines_after
+from tillbook.runtime import own_scratch
 from tillbook.schema import CUSTOMER_KEY, DAILY_BATCHES, LINE_KEY, UPLOADS, Masters
 from tillbook.sources.snapshots import output_store, publish_table
 from tillbook.sources.tables import DataFolder
@@ -126,6 +127,13 @@ def regional_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.regional_restatement(before, after)
 
 
+def kpi_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish what the four KPIs said after every daily batch, before later corrections overwrote it."""
+    data = DataFolder(spark, data_dir)
+    with own_scratch(spark):
+        return publish_table(past_reports.reports_by_day(data.masters(), data.raw()), out_dir, "kpi_history")
+
+
 def double_submitted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warehouse orders that repeat another's mobile and amount within ten minutes, under a new id."""
     return corrections.double_submissions(DataFolder(spark, data_dir).read("warehouse_orders"))

@@ -6,7 +6,7 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 from pathlib import Path
 
@@ -18,26 +18,24 @@ from tillbook.catalog import SUBJECTS, all_queries, queries_on
 from tillbook.errors import InvalidParameter, TillbookError
 from tillbook.functions.dates import SHOP_ZONE
 from tillbook.kpis.statements import run_statement
-from tillbook.plans import export, ingest, load, masters
+from tillbook.plans import adoption, export, ingest, intake, load, masters, withdrawal
 from tillbook.plans.daily import Locations, run_day
 from tillbook.plans.external_load import copy_database, load_database
 from tillbook.plans.report import Profile, publish_report
 from tillbook.plans.validation import Leniency
 from tillbook.runtime import session_builder
-from tillbook.schema import Uploads
+from tillbook.schema import Uploads, Warehouse
 from tillbook.sources.database import Database
 from tillbook.sources.filesystem import FileSystem
-from tillbook.sources.landing import read_landing, watch_landing
+from tillbook.sources.landing import Landing, read_landing
 from tillbook.sources.snapshots import Snapshot, Store, publish_table
 from tillbook.sources.tables import DataFolder
 from tillbook.streaming import live
-from tillbook.streaming.runner import follow
-from tillbook.streaming.tables import update_masters, upload_stream
 
 Arguments = argparse.Namespace
 
 _OPTIONS = {
-    "--uploads": {"required": True, "help": "a landing folder of CSV and XML files, or a data folder"},
+    "--uploads": {"required": True, "nargs": "+", "help": "landing folders of CSV and XML files, or a data folder"},
     "--masters": {"required": True, "help": "the store of the masters"},
     "--warehouse": {"required": True, "help": "the store of the warehouse"},
     "--reports": {"required": True, "help": "the folder that gets a store of reports for each profile"},
@@ -55,6 +53,9 @@ _OPTIONS = {
     "--tz": {"default": SHOP_ZONE, "help": "the zone whose clocks the order times show"},
     "--tolerant": {"action": "store_true", "help": "accept dashes inside XML comments"},
     "--time-format": {"action": "append", "help": "also accept order times like 'dd/MM/yyyy HH:mm'; repeatable"},
+    "--record-idle": {"action": "store_true", "help": "count a run over landing folders even if no file is touched"},
+    "--column": {"action": "append", "default": [], "help": "a further text column of the inbox; repeatable"},
+    "--batch": {"required": True, "type": date.fromisoformat, "help": "the date of a daily batch"},
     "--stop-after": {"metavar": "TABLE", "help": "stop once this table is written; run again to resume"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, and look for files this often: '5 minutes'"},
     "--parameters": {"type": json.loads, "help": "values for the statement's :name markers, as JSON"},
@@ -69,10 +70,16 @@ _OPTIONS = {
 }
 
 
-def _uploads(spark: SparkSession, location: str) -> Uploads:
-    data = DataFolder(spark, location)
-    is_data_folder = FileSystem(spark, location).exists(data.path("customer_files"))
-    return data.uploads() if is_data_folder else read_landing(spark, location)
+def _file_tables(spark: SparkSession, locations: Sequence[str]) -> Uploads | None:
+    data = DataFolder(spark, locations[0])
+    is_data_folder = len(locations) == 1 and FileSystem(spark, data.root).exists(data.path("customer_files"))
+    return data.uploads() if is_data_folder else None
+
+
+def _uploads(spark: SparkSession, locations: Sequence[str]) -> Uploads:
+    if len(locations) > 1:
+        raise InvalidParameter("this command takes one folder of uploads at a time")
+    return _file_tables(spark, locations) or read_landing(spark, locations[0])
 
 
 def _leniency(given: Arguments) -> Leniency:
@@ -87,7 +94,8 @@ def _describe(*snapshots: Snapshot) -> None:
     for snapshot in snapshots:
         print(snapshot.store.locate(snapshot.name), json.dumps(snapshot.notes))
         for name, table in sorted(snapshot.tables.items()):
-            print(f"  {name}: {snapshot.count(name)} rows in {', '.join(table.folders + table.change_folders)}")
+            place = table.folders[0] if len(table.folders) == 1 else f"{len(table.folders)} folders"
+            print(f"  {name}: {table.rows} rows in {place}")
 
 
 def _describe_latest(store: Store) -> None:
@@ -100,7 +108,7 @@ def _describe_latest(store: Store) -> None:
 def _daily(spark: SparkSession, given: Arguments) -> None:
     """clean the uploads, load the warehouse and publish both reports"""
     locations = Locations(given.masters, given.warehouse, given.reports)
-    uploads = _uploads(spark, given.uploads)
+    uploads = _file_tables(spark, given.uploads) or Landing(spark, given.uploads)
     outcome = run_day(spark, uploads, locations, given.as_of, given.limit, given.tz, _leniency(given))
     _describe(outcome.masters, outcome.warehouse, *outcome.reports.values())
     if outcome.refusal:
@@ -124,7 +132,10 @@ def _check(spark: SparkSession, given: Arguments) -> None:
 def _clean(spark: SparkSession, given: Arguments) -> None:
     """validate and clean the uploads, and merge them into the masters"""
     store = Store(spark, given.masters, given.stop_after)
-    merged = masters.merge_uploads(_uploads(spark, given.uploads), store, _leniency(given))
+    if uploads := _file_tables(spark, given.uploads):
+        merged = masters.merge_uploads(uploads, store, _leniency(given))
+    else:
+        merged = intake.merge_landing(Landing(spark, given.uploads), store, _leniency(given), given.record_idle)
     _describe(merged)
     print("Rejected uploads, latest first:")
     masters.rejected_uploads(merged).orderBy("upload_id", ascending=False).show(given.rows, truncate=False)
@@ -136,31 +147,44 @@ def _merge_batches(spark: SparkSession, given: Arguments) -> None:
     _describe(masters.merge_daily_batches(Store(spark, given.masters), customers, [masters.Delivery(lines)]))
 
 
+def _runs(spark: SparkSession, given: Arguments) -> None:
+    """list what became of each landed upload in each run, latest first"""
+    statuses = intake.statuses_by_run(Store(spark, given.masters).current())
+    statuses.orderBy(["run", "upload"], ascending=[False, True]).show(given.rows, truncate=False)
+
+
+def _withdraw(spark: SparkSession, given: Arguments) -> None:
+    """take a daily batch back out of the masters"""
+    _describe(withdrawal.withdraw_batch(Store(spark, given.masters), given.batch))
+
+
 def _watch(spark: SparkSession, given: Arguments) -> None:
-    """merge only the files that are new in a landing folder into the masters"""
-    store, files = Store(spark, given.masters), upload_stream(*watch_landing(spark, given.uploads))
-    follow(files, store, partial(update_masters, leniency=_leniency(given)), given.every).awaitTermination()
-    _describe_latest(store)
+    """merge what is new in landing folders into the masters, once or again and again"""
+    store = Store(spark, given.masters)
+    _describe(intake.merge_landing(Landing(spark, given.uploads), store, _leniency(given)))
+    if given.every:
+        live.follow_landing(given.uploads, store, given.every, _leniency(given)).awaitTermination()
 
 
 def _follow_kpi(spark: SparkSession, given: Arguments) -> None:
     """keep a KPI current as raw rows arrive"""
     store = Store(spark, given.to)
-    live.follow_kpi(given.kpi, given.inbox, Store(spark, given.masters), store, given.every).awaitTermination()
+    opening = Store(spark, given.masters)
+    live.follow_kpi(given.kpi, given.inbox, opening, store, given.every, given.column).awaitTermination()
     _describe_latest(store)
 
 
 def _follow_lines(spark: SparkSession, given: Arguments) -> None:
     """clean raw order lines into an append-only table as they arrive"""
     store = Store(spark, given.to)
-    live.follow_clean_lines(given.inbox, store, given.every).awaitTermination()
+    live.follow_clean_lines(given.inbox, store, given.every, given.column).awaitTermination()
     _describe_latest(store)
 
 
 def _follow_warehouse(spark: SparkSession, given: Arguments) -> None:
     """upsert raw order lines into the warehouse as they arrive"""
     store = Store(spark, given.warehouse)
-    live.follow_warehouse(given.inbox, store, given.every).awaitTermination()
+    live.follow_warehouse(given.inbox, store, given.every, given.column).awaitTermination()
     _describe_latest(store)
 
 
@@ -199,8 +223,9 @@ def _adopt_masters(spark: SparkSession, given: Arguments) -> None:
 
 
 def _adopt_warehouse(spark: SparkSession, given: Arguments) -> None:
-    """start an empty store from existing Parquet warehouse tables"""
-    _describe(load.adopt_warehouse(Store(spark, given.warehouse), given.customers, given.orders))
+    """make two Parquet tables the warehouse, if its keys and length limits hold in them"""
+    offer = Warehouse(spark.read.parquet(given.customers), spark.read.parquet(given.orders))
+    _describe(adoption.adopt_warehouse(offer, Store(spark, given.warehouse)))
 
 
 def _sql(spark: SparkSession, given: Arguments) -> None:
@@ -252,12 +277,14 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], Sequence[s
     "daily": (_daily, ("--uploads", "--masters", "--warehouse", "--reports", *_WINDOW, *_LENIENCY)),
     "ingest": (_ingest, ("--uploads", "--to", "--tolerant")),
     "check": (_check, ("--uploads", "--to", *_LENIENCY)),
-    "clean": (_clean, ("--uploads", "--masters", *_LENIENCY, "--stop-after", "--rows")),
+    "clean": (_clean, ("--uploads", "--masters", *_LENIENCY, "--record-idle", "--stop-after", "--rows")),
+    "runs": (_runs, ("--masters", "--rows")),
     "merge-batches": (_merge_batches, ("--customers", "--orders", "--masters")),
+    "withdraw": (_withdraw, ("--masters", "--batch")),
     "watch": (_watch, ("--uploads", "--masters", *_LENIENCY, "--every")),
-    "follow-kpi": (_follow_kpi, ("kpi", "--inbox", "--masters", "--to", "--every")),
-    "follow-lines": (_follow_lines, ("--inbox", "--to", "--every")),
-    "follow-warehouse": (_follow_warehouse, ("--inbox", "--warehouse", "--every")),
+    "follow-kpi": (_follow_kpi, ("kpi", "--inbox", "--masters", "--to", "--every", "--column")),
+    "follow-lines": (_follow_lines, ("--inbox", "--to", "--every", "--column")),
+    "follow-warehouse": (_follow_warehouse, ("--inbox", "--warehouse", "--every", "--column")),
     "load": (_load, ("--masters", "--warehouse", "--stop-after")),
     "load-database": (_load_database, ("--masters", "--url", "--properties")),
     "copy-database": (_copy_database, ("--url", "--properties", "--warehouse")),

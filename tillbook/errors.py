@@ -32,12 +32,12 @@ class RunStopped(TillbookError):
 
 
 class LoadRefused(TillbookError):
-    """Master rows break the warehouse's length limits, so neither table was changed."""
+    """Rows break the warehouse's length limits or keys, so neither table was changed."""
 
-    def __init__(self, rows: int, report_folder: str):
+    def __init__(self, rows: int, report_folder: str, offence: str = "hold over-long values"):
         self.rows = rows
         self.report_folder = report_folder
-        super().__init__(f"load refused: {rows} rows hold over-long values, see {report_folder}")
+        super().__init__(f"load refused: {rows} rows {offence}, see {report_folder}")
 
 
 class DatabaseUnreachable(TillbookError, ConnectionError):

@@ -1,6 +1,7 @@
 """Calendar expressions over wall-clock times. None depends on the session's time zone."""
 
 from datetime import UTC, date, datetime, timedelta
+from datetime import time as time_of_day
 from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 from pyspark.sql import Column
@@ -11,6 +12,8 @@ from tillbook.errors import InvalidParameter
 # Where the shop is, and how far back its "recent spend" reaches.
 SHOP_ZONE = "Asia/Kolkata"
 TRAILING_DAYS = 30
+# A batch is reported on at this time of the next day.
+REPORT_TIME = time_of_day(9, 30)
 
 
 def wall_clock(moment: date | datetime) -> Column:

@@ -65,7 +65,9 @@ def _candidates(profiles: DataFrame) -> DataFrame:
     compared with the first few of them; linking is transitive.
     """
     bands = [
-        F.slice("signature", start, _HASHES_PER_BAND).cast("string") for start in range(1, SIGNATURE_LENGTH, _HASHES_PER_BAND)
+        F.slice("signature", start, _HASHES_PER_BAND).cast("string") for start in range(
+            1, SIGNATURE_LENGTH, _HASHES_PER_BAND
+        )
     ]
     name, nothing = F.col("name"), F.lit("")
     blocks = [(nothing, F.col("plain_id")), (nothing, F.col("subscriber"))]
@@ -76,7 +78,9 @@ def _candidates(profiles: DataFrame) -> DataFrame:
     )
     members = profiles.select(F.col("customer_id").alias("one"), F.inline(F.array(*memberships))).dropna()
     members = members.withColumn("block", F.xxhash64("name", "rest"))
-    leaders = materialize(top_k_per_group(members, ["block"], ["one"], ORDINARY_BLOCK).withColumn("other", F.col("one")))
+    leaders = materialize(
+        top_k_per_group(members, ["block"], ["one"], ORDINARY_BLOCK).withColumn("other", F.col("one"))
+    )
     in_block = lookup(members, leaders.select("block", "other"), "block", spread_by="one")
     firsts = leaders.where(name != "")
     across_typos = (

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 import xxhash
 
 # A task's working arrays take some twenty times the size of the text that it is handling.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 _LONGEST_VECTORISED = 64
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)

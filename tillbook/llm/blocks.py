@@ -1,13 +1,19 @@
 """Looking something up for every word or shingle of a corpus, without a shuffled row for each.
 
 Documents are stored in compressed blocks of a few megabytes. A block asks about each of its distinct
-keys once, in one message per hash bucket. Each bucket answers all its messages together, and the answers
-are joined back to the blocks. A key found in every document thus costs one entry per block, and
-both blocks and buckets keep their size as the corpus grows.
+keys once, in one message per range of hashes. Each range answers all its messages together, and the answers
+are joined back to the blocks. There are as many ranges as blocks, so both keep their size as the corpus grows.
+
+No task sends or receives more than about ``FAN_OUT`` messages. With more blocks than that, groups of blocks
+first pool their questions, like the levels of a tree aggregation. That also keeps a key which is in every
+document from crowding its range.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import pairwise
+from math import ceil, log
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,18 +24,37 @@ from pyspark.sql import functions as F
 from tillbook.llm.arrays import run_starts
 from tillbook.runtime import materialize
 
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 3 << 20
+FAN_OUT = 512
+
+_MESSAGE_TYPE = "block bigint, part bigint, message binary"
+
+
+class Keys(NamedTuple):
+    """Keys, and how often each occurs."""
+
+    values: pa.Array
+    counts: np.ndarray
+
 
-# From a block's column and the number of buckets to its message for each bucket.
-Ask = Callable[[bytes, int], Iterable[tuple[int, bytes]]]
-# From all messages to one bucket to an array for each, with a number for every key in it.
-Answer = Callable[[list[bytes]], Iterable[np.ndarray]]
+class Lookup(NamedTuple):
+    """What an operator asks about, and how.
+
+    ``keys_of`` gives the keys of a block in ascending order of their 64-bit ``hashes``. ``answer`` gets
+    distinct keys with their counts over the whole corpus, and gives a non-negative number for each.
+    """
+
+    keys_of: Callable[[bytes], Keys]
+    hashes: Callable[[pa.Array], np.ndarray]
+    pack: Callable[[Keys], bytes]
+    unpack: Callable[[bytes], Keys]
+    answer: Callable[[Keys], np.ndarray]
 
 
 def pack_rows(rows: pa.RecordBatch) -> bytes:
     """Compress rows into one value."""
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)) as out:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as out:
         out.write_batch(rows)
     return sink.getvalue().to_pybytes()
 
@@ -40,20 +65,18 @@ def unpack_rows(packed: bytes) -> pa.RecordBatch:
 
 
 def pack_numbers(numbers: np.ndarray) -> bytes:
-    """Compress unsigned 32-bit numbers, byte plane by byte plane, so that small ones take little room."""
-    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    """Compress non-negative numbers, byte plane by byte plane, so that small ones take little room."""
+    width = max(ceil(int(numbers.max(initial=0)).bit_length() / 8), 1)
+    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T
+    return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
 
 
 def unpack_numbers(packed: bytes) -> np.ndarray:
     """The numbers that ``pack_numbers`` compressed."""
-    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
-
-
-def by_bucket(hashes: np.ndarray, buckets: int) -> Iterator[tuple[int, slice]]:
-    """Cut ascending 64-bit hashes into the stretches that belong to each bucket."""
-    bucket = ((hashes >> 32) * np.uint64(buckets)) >> 32
-    for start, end in pairwise([*run_starts(bucket).tolist(), len(hashes)]):
-        yield int(bucket[start]), slice(start, end)
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    numbers = np.zeros((planes.shape[1], 8), np.uint8)
+    numbers[:, : len(planes)] = planes.T
+    return numbers.view("<i8").ravel()
 
 
 def each_block(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -64,28 +87,80 @@ def each_block(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def answers_of(block: dict) -> np.ndarray:
-    """The number for each of a block's keys, in ascending order of their hashes."""
-    return np.concatenate([np.empty(0, np.uint32), *map(unpack_numbers, block["answers"] or ())])
+    """The number for each of a block's keys, in the order in which it asked."""
+    return np.concatenate([np.empty(0, np.int64), *map(unpack_numbers, block["answers"] or ())])
 
 
-def with_answers(blocks: DataFrame, column: str, ask: Ask, answer: Answer) -> DataFrame:
-    """Add to each block the ``answers`` to what it asks from ``column``. There is a bucket per block."""
-    # Numbered as they are stored, so that a retried task finds the same block under each number.
-    blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
-    buckets = max(blocks.count(), 1)
+def _send(batches: Iterator[pa.RecordBatch], lookup: Lookup, parts: int) -> Iterator[pa.RecordBatch]:
+    """Cut each question into a message for each of ``parts`` ranges of hashes that it has keys in."""
+    schema = pa.schema({"block": pa.int64(), "part": pa.int64(), "message": pa.binary()})
+    for question in each_block(batches):
+        values, counts = lookup.keys_of(question["message"])
+        part = ((lookup.hashes(values) >> 32) * np.uint64(parts)) >> 32
+        starts = run_starts(part).tolist()
+        messages = [lookup.pack(Keys(values[a:b], counts[a:b])) for a, b in pairwise([*starts, len(part)])]
+        yield pa.record_batch([[question["block"]] * len(starts), part[starts].tolist(), messages], schema)
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema({"block": pa.int64(), "bucket": pa.int64(), "message": pa.binary()})
-        for block in each_block(batches):
-            messages = ask(block[column], buckets)
-            rows = [{"block": block["block"], "bucket": bucket, "message": message} for bucket, message in messages]
-            yield pa.RecordBatch.from_pylist(rows, schema)
 
-    def reply(messages: pa.Table) -> pa.Table:
-        answers = map(pack_numbers, answer(messages["message"].to_pylist()))
-        return messages.drop_columns("message").append_column("message", pa.array(answers, pa.binary()))
+def _pooled(messages: pa.Table, lookup: Lookup) -> tuple[Keys, list[np.ndarray]]:
+    """The distinct keys of some messages, and where each message's keys are among them."""
+    asked = [lookup.unpack(message.as_py()) for message in messages["message"]]
+    encoded = pa.concat_arrays([keys.values for keys in asked]).dictionary_encode()
+    places = encoded.indices.to_numpy()
+    counts = np.bincount(places, np.concatenate([keys.counts for keys in asked])).astype(np.int64)
+    return Keys(encoded.dictionary, counts), np.split(places, np.cumsum([len(keys.values) for keys in asked])[:-1])
 
-    message_type = "block bigint, bucket bigint, message binary"
-    in_order = F.sort_array(F.collect_list(F.struct("bucket", "message")))["message"]
-    replies = blocks.select("block", column).mapInArrow(send, message_type).groupBy("bucket").applyInArrow(reply, message_type)
-    return blocks.join(materialize(replies.groupBy("block").agg(in_order.alias("answers"))), "block", "left")
+
+def _replies(messages: pa.Table, answers: np.ndarray, places: list[np.ndarray]) -> pa.Table:
+    packed = pa.array((pack_numbers(answers[own]) for own in places), pa.binary())
+    return messages.select(["block", "part"]).append_column("message", packed)
+
+
+def _relayed(messages: DataFrame, lookup: Lookup, pools: int, parts: int) -> DataFrame:
+    """Pool the messages of many blocks, ask on their behalf, and hand the answers down."""
+
+    def ask(key: tuple, pool: pa.Table) -> pa.Table:
+        (values, counts), _ = _pooled(pool.sort_by("block"), lookup)
+        order = np.argsort(lookup.hashes(values), kind="stable")
+        question = lookup.pack(Keys(values.take(order), counts[order]))
+        return pa.table({"block": [key[0]], "part": [key[1]], "message": [question]})
+
+    def hand_down(pool: pa.Table, answered: pa.Table) -> pa.Table:
+        pool = pool.sort_by("block")
+        keys, places = _pooled(pool, lookup)
+        order = np.argsort(lookup.hashes(keys.values), kind="stable")
+        return _replies(pool, answers_of(answered.to_pylist()[0])[np.argsort(order)], places)
+
+    by_pool = materialize(messages.withColumn("pool", F.pmod(F.xxhash64("block"), F.lit(pools)))).groupBy("pool", "part")
+    answers = _answers(by_pool.applyInArrow(ask, _MESSAGE_TYPE), lookup._replace(keys_of=lookup.unpack), pools, parts)
+    return by_pool.cogroup(answers.groupBy("block", "part")).applyInArrow(hand_down, _MESSAGE_TYPE)
+
+
+def _answers(questions: DataFrame, lookup: Lookup, blocks: int, parts: int) -> DataFrame:
+    """Answer a question from each of ``blocks`` about each of ``parts`` ranges of hashes."""
+
+    def reply(messages: pa.Table) -> pa.Table:
+        keys, places = _pooled(messages, lookup)
+        return _replies(messages, lookup.answer(keys), places)
+
+    fan_out = ceil(blocks ** (1 / max(ceil(log(blocks, FAN_OUT)), 1)))
+    messages = questions.mapInArrow(partial(_send, lookup=lookup, parts=parts * fan_out), _MESSAGE_TYPE)
+    if fan_out < blocks:
+        replies = _relayed(messages, lookup, ceil(blocks / fan_out), parts * fan_out)
+    else:
+        replies = messages.groupBy("part").applyInArrow(reply, _MESSAGE_TYPE)
+    in_order = F.sort_array(F.collect_list(F.struct("part", "message")))["message"]
+    asked_about = F.floor(F.col("part") / fan_out).alias("part")
+    return materialize(replies.groupBy("block", asked_about).agg(in_order.alias("answers")))
+
+
+def stored_blocks(blocks: DataFrame) -> tuple[DataFrame, int]:
+    """Number the blocks as they are stored, so that a retried task finds the same one under each number."""
+    stored = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
+    return stored, stored.count()
+
+
+def with_answers(blocks: DataFrame, count: int, column: str, lookup: Lookup) -> DataFrame:
+    """Add to each of ``count`` stored blocks the ``answers`` about the keys of its ``column``."""
+    answers = _answers(blocks.select("block", F.col(column).alias("message")), lookup, max(count, 1), 1)
+    return blocks.join(answers.drop("part"), "block", "left")

@@ -4,8 +4,9 @@
 2. Collapse equal sets, and index the others under the signatures of their prefixes (``prefixes``).
 3. Verify each set against the most central set under each of its signatures. That joins a family of
    near copies, however large, with a number of comparisons linear in its size.
-4. Verify what is still open: pairs under one signature that lie in different groups and whose sizes and
-   prefix positions allow a link. Pairs inside a group cannot change the groups, and are never formed.
+4. Settle the signatures whose sets still lie in different groups. Those sets are compared in tiles of
+   bounded size, which return only the links that join two groups. The largest group is not compared with
+   itself, and no pair is ever shuffled.
 
 Shingles are compared by 64-bit hashes, and the threshold in whole numbers.
 """
@@ -21,14 +22,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.errors import InvalidParameter
-from tillbook.llm.arrays import chunks, ranges, run_starts, slices_by_size
+from tillbook.llm.arrays import chunks, flat_bytes, ranges, run_starts, slices_by_size
 from tillbook.llm.blocks import (
     BLOCK_BYTES,
+    Keys,
+    Lookup,
     answers_of,
-    by_bucket,
     each_block,
     pack_numbers,
     pack_rows,
+    stored_blocks,
     unpack_numbers,
     unpack_rows,
     with_answers,
@@ -40,6 +43,13 @@ from tillbook.operators.components import connected_components, with_component
 from tillbook.runtime import materialize, materialize_steps
 
 _ENTRY = ("node", "size", "largest_partner")
+# Shingles are counted by this many bits of their hash, and one more for each doubling of the corpus.
+_COUNTED_BITS = 30
+# One side of a tile has about this many shingles, and a thousand sets at most.
+TILE_SHINGLES = 128_000
+_LEAST_SET_WEIGHT = 128
+# In a tile, shingles that this share of the sets have are compared by a matrix product.
+_DENSE_SHARE = 1 / 16
 
 
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
@@ -60,20 +70,32 @@ def _text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"texts": [pack_rows(chunk)]})
 
 
-def _ask_levels(texts: bytes, buckets: int, shingle_words: int) -> Iterator[tuple[int, bytes]]:
-    """Send 32 bits of each shingle. Two that collide only seem more frequent, which loses no link."""
+def _counted_shingles(texts: bytes, shingle_words: int, dropped_bits: int) -> Keys:
     sets = _shingle_sets(unpack_rows(texts)["text"], shingle_words)
     shingles, documents = np.unique(np.concatenate(sets), return_counts=True)
-    for bucket, stretch in by_bucket(shingles, buckets):
-        yield bucket, pack_numbers(np.append(shingles[stretch].astype(np.uint32), documents[stretch]))
+    return Keys(pa.array((shingles >> dropped_bits).view(np.int64)), documents)
 
 
-def _count_levels(messages: list[bytes]) -> list[np.ndarray]:
-    asked = [unpack_numbers(message).reshape(2, -1) for message in messages]
-    shingles, documents = np.concatenate(asked, axis=1)
-    _, which = np.unique(shingles, return_inverse=True)
-    levels = frequency_level(np.bincount(which, documents))[which]
-    return np.split(levels, np.cumsum([part.shape[1] for part in asked])[:-1])
+def _unpack_shingles(message: bytes) -> Keys:
+    gaps, documents = unpack_numbers(message).reshape(2, -1)
+    return Keys(pa.array(gaps.cumsum()), documents)
+
+
+def _with_levels(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """Blocks of texts, with the frequency level of each of their distinct shingles.
+
+    Shortened hashes save shuffling. Two shingles that collide only seem more frequent, which loses no link.
+    """
+    blocks, count = stored_blocks(texts.mapInArrow(_text_blocks, "texts binary"))
+    dropped_bits = 64 - _COUNTED_BITS - count.bit_length()
+    levels = Lookup(
+        keys_of=partial(_counted_shingles, shingle_words=shingle_words, dropped_bits=dropped_bits),
+        hashes=lambda values: values.to_numpy().view(np.uint64) << dropped_bits,
+        pack=lambda keys: pack_numbers(np.append(np.diff(keys.values.to_numpy(), prepend=0), keys.counts)),
+        unpack=_unpack_shingles,
+        answer=lambda keys: frequency_level(keys.counts),
+    )
+    return with_answers(blocks, count, "texts", levels)
 
 
 def _profiles(batches: Iterator[pa.RecordBatch], shingle_words: int, threshold: Fraction) -> Iterator[pa.RecordBatch]:
@@ -118,25 +140,27 @@ def _overlap(ones: pa.Array, others: pa.Array) -> pa.Array:
     return pa.array(map(common, ones, others), pa.int64())
 
 
-def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The links among candidates, each a pair of index entries named ``entry`` and ``partner``."""
-    entry, partner = F.col("entry"), F.col("partner")
+def _is_link(overlap, sizes, threshold: Fraction):
+    """Whether two sets whose sizes add up to ``sizes`` link. Takes columns or arrays."""
+    return overlap * (threshold.numerator + threshold.denominator) >= threshold.numerator * sizes
+
+
+def _links_to_centres(index: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    node, centre = F.col("node"), F.col("centre")
     pairs = materialize(
-        candidates.where(entry["node"] != partner["node"])
-        .where((entry["size"] <= partner["largest_partner"]) & (partner["size"] <= entry["largest_partner"]))
-        .select(F.least(entry["node"], partner["node"]).alias("one"), F.greatest(entry["node"], partner["node"]).alias("other"))
+        index.where((F.col("size") <= centre["largest_partner"]) & (centre["size"] <= F.col("largest_partner")))
+        .select(F.least(node, centre["node"]).alias("one"), F.greatest(node, centre["node"]).alias("other"))
         .distinct()
     )
     for side in ("one", "other"):
-        pairs = pairs.join(sets.select(F.col("node").alias(side), F.struct("size", "shingles").alias(f"{side}_set")), side)
+        pairs = pairs.join(sets.select(node.alias(side), F.struct("size", "shingles").alias(f"{side}_set")), side)
     overlap = F.arrow_udf(_overlap, "bigint")("one_set.shingles", "other_set.shingles")
-    above, below = threshold.as_integer_ratio()
-    is_link = overlap * (above + below) >= above * (F.col("one_set.size") + F.col("other_set.size"))
-    return materialize(pairs.where(is_link).select("one", "other"))
+    is_link = _is_link(overlap, F.col("one_set.size") + F.col("other_set.size"), threshold)
+    return pairs.where(is_link).select("one", "other")
 
 
 def _index(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The entries that might link under each signature, each with the ``centre`` of that signature."""
+    """The sets that might link under each signature, apart from its ``centre``, which each of them names."""
     size, largest_partner = F.col("size"), F.col("largest_partner")
     postings = materialize(
         sets.mapInArrow(partial(_postings, threshold=threshold), "signature bigint, node bigint, size bigint, largest_partner bigint")
@@ -148,34 +172,76 @@ def _index(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
     return materialize(
         postings.join(materialize(lists.where(F.col("sets") > 1)), "signature")
-        .where((largest_partner >= F.col("least")) & (size <= F.col("most")))
-        .select("signature", F.struct(*_ENTRY).alias("entry"), "centre")
+        .where((largest_partner >= F.col("least")) & (size <= F.col("most")) & (F.col("node") != F.col("centre.node")))
+        .select("signature", *_ENTRY, "centre")
     )
 
 
-def _open_candidates(index: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs under one signature that lie in different groups. The largest group is not joined with itself."""
-    others = index.where(F.col("entry.node") != F.col("centre.node")).select("signature", "entry", "entry.node")
-    entries = materialize(with_component(others, "node", groups, "group"))
-    mixed = materialize(
-        entries.groupBy("signature", "group")
-        .count()
-        .groupBy("signature")
-        .agg(F.max_by("group", "count").alias("largest_group"), F.count("*").alias("groups"))
-        .where(F.col("groups") > 1)
+def _unsettled(index: DataFrame, groups: DataFrame) -> DataFrame:
+    """The sets under signatures that have several groups. All signatures of one ``centre`` make one list."""
+    entries = materialize(with_component(index, "node", groups, "group"))
+    is_mixed = (F.min("group") != F.max("group")).alias("is_mixed")
+    mixed = materialize(entries.groupBy("signature").agg(is_mixed).where("is_mixed"))
+    unsettled = entries.join(mixed, "signature", "left_semi")
+    return materialize(unsettled.select(F.col("centre.node").alias("centre"), "node", "size", "group").distinct())
+
+
+def _tiles(unsettled: DataFrame, sets: DataFrame) -> DataFrame:
+    """Cut each list into sides, and copy each side into a tile with every side that it has to meet."""
+    weight = F.col("weight")
+    layouts = materialize(
+        unsettled.groupBy("centre", "group")
+        .agg(F.sum(F.greatest("size", F.lit(_LEAST_SET_WEIGHT))).alias("weight"))
+        .groupBy("centre")
+        .agg(
+            F.max_by("group", weight).alias("largest_group"),
+            F.ceil(F.max(weight) / TILE_SHINGLES).alias("inner_sides"),
+            F.ceil((F.sum(weight) - F.max(weight)) / TILE_SHINGLES).alias("outer_sides"),
+        )
     )
-    entries = materialize(entries.join(mixed, "signature"))
-    partners = entries.select("signature", F.col("entry").alias("partner"), F.col("group").alias("partner_group"))
-    outsiders = entries.where(F.col("group") != F.col("largest_group"))
-    return outsiders.join(partners, "signature").where(F.col("group") != F.col("partner_group"))
+    is_inner, inner, outer = F.col("group") == F.col("largest_group"), F.col("inner_sides"), F.col("outer_sides")
+    side = F.when(is_inner, outer + F.pmod(F.xxhash64("node"), inner)).otherwise(F.pmod(F.xxhash64("node"), outer))
+    met = F.explode(F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1))
+    return (
+        unsettled.join(layouts, "centre")
+        .join(sets.select("node", "shingles"), "node")
+        .select("centre", "group", "size", "shingles", side.alias("side"), met.alias("met"))
+        .withColumns({"low": F.least("side", "met"), "high": F.greatest("side", "met")})
+    )
+
+
+def _tile_links(tile: pa.Table, threshold: Fraction) -> Iterator[tuple[int, int]]:
+    """Pairs of groups, just enough to connect all that link across the two sides of a tile."""
+    group, size, side = (tile[name].to_numpy().copy() for name in ("group", "size", "side"))
+    left, right = (np.flatnonzero(side == tile[name][0].as_py()) for name in ("low", "high"))
+    data, offsets = flat_bytes(tile["shingles"].combine_chunks())
+    _, shingles, uses = np.unique(np.frombuffer(data, np.uint64), return_inverse=True, return_counts=True)
+    bounds, is_dense = offsets // 8, uses >= max(_DENSE_SHARE * len(tile), 2)
+    in_matrix = is_dense[shingles]
+    matrix = np.zeros((len(tile), is_dense.sum()), np.float32 if size.max() < 2**24 else np.float64)
+    matrix[np.repeat(np.arange(len(tile)), np.diff(bounds))[in_matrix], (is_dense.cumsum() - 1)[shingles[in_matrix]]] = 1
+    rest = np.add.reduceat(~in_matrix & (uses[shingles] > 1), bounds[:-1])
+    for one, in_common in zip(left, matrix[left] @ matrix[right].T, strict=True):
+        at_most = in_common.astype(np.int64) + np.minimum(rest[one], rest[right])
+        if np.any(_is_link(at_most, size[one] + size[right], threshold) & (group[right] != group[one])):
+            has = np.zeros(len(uses), bool)
+            has[shingles[bounds[one] : bounds[one + 1]]] = True
+            linked = group[_is_link(np.add.reduceat(has[shingles], bounds[:-1]), size[one] + size, threshold)]
+            yield from ((group[one], other) for other in set(linked) - {group[one]})
+            group[np.isin(group, linked)] = group[one]
 
 
 def _groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The ``group`` of each set's ``digest``."""
+
+    def links_in(tile: pa.Table) -> pa.Table:
+        ends = np.array(list(_tile_links(tile, threshold)), np.int64).reshape(-1, 2)
+        return pa.table({"one": ends[:, 0], "other": ends[:, 1]})
+
     index = _index(sets, threshold)
-    links = _verified(index.withColumnRenamed("centre", "partner"), sets, threshold)
-    groups = connected_components(links, "one", "other")
-    further = _verified(_open_candidates(index, groups), sets, threshold)
+    groups = connected_components(_links_to_centres(index, sets, threshold), "one", "other")
+    tiles = _tiles(_unsettled(index, groups), sets).groupBy("centre", "low", "high")
+    further = materialize(tiles.applyInArrow(links_in, "one bigint, other bigint"))
     if not further.isEmpty():
         groups = connected_components(further.union(groups), "one", "other")
     return with_component(sets.select("digest", "node"), "node", groups, "group")
@@ -192,15 +258,14 @@ def _classes(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame
         raise InvalidParameter("a shingle needs at least one word, and the threshold must be from 0.001 to 1")
     exact = Fraction(threshold).limit_denominator(10_000)
 
-    def steps() -> DataFrame:
-        blocks = keyed_texts(docs).mapInArrow(_text_blocks, "texts binary")
-        profiles = materialize_steps(
-            docs.sparkSession,
-            lambda: with_answers(blocks, "texts", partial(_ask_levels, shingle_words=shingle_words), _count_levels).mapInArrow(
-                partial(_profiles, shingle_words=shingle_words, threshold=exact),
-                f"key {KEY_TYPE}, size bigint, digest binary, shingles binary, levels binary",
-            ),
+    def profile() -> DataFrame:
+        return _with_levels(keyed_texts(docs), shingle_words).mapInArrow(
+            partial(_profiles, shingle_words=shingle_words, threshold=exact),
+            f"key {KEY_TYPE}, size bigint, digest binary, shingles binary, levels binary",
         )
+
+    def steps() -> DataFrame:
+        profiles = materialize_steps(docs.sparkSession, profile)
         linkable = profiles.dropna(subset="digest")
         sets = materialize(linkable.drop("key").dropDuplicates(["digest"]).withColumn("node", F.monotonically_increasing_id()))
         members = materialize(linkable.join(materialize(_groups(sets, exact)), "digest").select("key", "group").distinct())

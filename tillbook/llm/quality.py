@@ -18,8 +18,8 @@ from tillbook.llm.columns import once, restore, set_aside, text_of, with_documen
 from tillbook.runtime import materialize, own_scratch
 
 _SYMBOLS = "[#*$%&|<>]"
-# Lower-case and caseless letters, and white space.
-_PLAIN = r"[\s\p{Ll}\p{Lo}\p{Lm}\p{M}]"
+# Lower-case and caseless letters.
+_PLAIN_LETTERS = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]"
 # Capitals, digits and the punctuation of sentences. All remaining characters form a class of their own.
 _MARKED_CLASSES = (r"[\p{Lu}\p{Lt}]", r"\p{N}", r"""[.,;:?'"()\p{Pd}\p{Pi}\p{Pf}¿、。，]""")
 # A text that repeats each of its words ten times on average says nothing about its language.
@@ -58,15 +58,20 @@ class QualityRules:
 def _char_counts(text: Column) -> Column:
     """Counts of plain letters, white space, each marked class and the rest."""
 
-    def count(unusual: Column) -> Column:
-        spaces = _occurrences(text, F.lit(" ")) + F.regexp_count(unusual, F.lit(r"\s"))
-        classes = [F.regexp_count(unusual, F.lit(pattern)) for pattern in _MARKED_CLASSES]
-        rest = F.length(F.regexp_replace(unusual, f"[{_PLAIN}{''.join(_MARKED_CLASSES)}]+", ""))
-        return F.array(spaces, *classes, rest)
+    def count(left: Column, classes: Sequence[str]) -> Column:
+        """Take out one class after another. The last count is of what remains."""
+        if not classes:
+            return F.array(F.length(left))
+        without = F.regexp_replace(left, f"{classes[0]}+", "")
+        return once(without, lambda rest: F.array_prepend(count(rest, classes[1:]), F.length(left) - F.length(rest)))
+
+    def with_plain_ones(counts: Column) -> Column:
+        spaces = _occurrences(text, F.lit(" "))
+        plain = F.array(counts[0] - spaces + counts[1], spaces + counts[2])
+        return F.concat(plain, F.slice(counts, 4, len(_MARKED_CLASSES) + 1))
 
     # Unicode classes are slow to test, so the characters that make up most prose are taken out first.
-    others = once(F.regexp_replace(text, f"[{ascii_lowercase} ]+", ""), count)
-    return once(others, lambda counts: F.array_prepend(counts, F.length(text) - _total(counts).cast("int")))
+    return once(count(text, [f"[{ascii_lowercase} ]", _PLAIN_LETTERS, r"\s", *_MARKED_CLASSES]), with_plain_ones)
 
 
 def _occurrences(text: Column, part: Column) -> Column:
@@ -109,24 +114,28 @@ def _repeated_lines(text: Column) -> Column:
     return once(lines, lambda found: F.size(found) - F.size(F.array_distinct(found)))
 
 
-def _suspect_windows(words: Column) -> Column:
-    """The positions of the three-word windows whose hash occurs twice. Numbers sort much faster than words."""
+def _window_keys(words: Column) -> Column:
+    """The three-word windows as sorted numbers, each a hash followed by a position."""
+
+    def key(at: Column) -> Column:
+        window = F.concat_ws(" ", words[at], words[at + 1], words[at + 2])
+        return F.shiftleft(F.crc32(window.cast("binary")), 32).bitwiseOR(at)
+
+    return F.when(F.size(words) > 3, F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), key)))
 
-    def hash_and_position(at: Column) -> Column:
-        return F.shiftleft(F.xxhash64(words[at], words[at + 1], words[at + 2]), 32).bitwiseOR(at)
 
-    def with_twins(keys: Column) -> Column:
-        def equals_previous(index: Column) -> Column:
-            return F.shiftright(keys[index].bitwiseXOR(keys[index - 1]), 32) == 0
+def _suspect_windows(keys: Column) -> Column:
+    """The positions of the windows whose hash occurs twice. Only those have to be compared word for word."""
 
-        seconds = F.filter(F.sequence(F.lit(1), F.size(keys) - 1), equals_previous)
-        twins = F.flatten(F.transform(seconds, lambda index: F.array(keys[index - 1], keys[index])))
-        return F.transform(F.array_distinct(twins), lambda key: key.bitwiseAND(2**32 - 1).cast("int"))
+    def equals_previous(index: Column) -> Column:
+        return F.shiftright(keys[index].bitwiseXOR(keys[index - 1]), 32) == 0
 
-    return once(F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), hash_and_position)), with_twins)
+    seconds = F.filter(F.sequence(F.lit(1), F.size(keys) - 1), equals_previous)
+    twins = F.flatten(F.transform(seconds, lambda index: F.array(keys[index - 1], keys[index])))
+    return F.transform(F.array_distinct(twins), lambda key: key.bitwiseAND(2**32 - 1).cast("int"))
 
 
-def _repeated_words(words: Column) -> Column:
+def _repeated_words(words: Column, keys: Column) -> Column:
     """How many words lie in a three-word window that occurs twice. Sorting puts equal windows side by side."""
 
     def window(at: Column) -> Column:
@@ -139,8 +148,8 @@ def _repeated_words(words: Column) -> Column:
         positions = F.transform(F.filter(windows, has_twin), lambda one: F.array(one["at"], one["at"] + 1, one["at"] + 2))
         return F.size(F.array_distinct(F.flatten(positions)))
 
-    in_order = F.sort_array(F.transform(_suspect_windows(words), window))
-    return F.when(F.size(words) > 3, once(in_order, covered)).otherwise(0)
+    in_order = F.sort_array(F.transform(_suspect_windows(keys), window))
+    return F.when(keys.isNotNull(), once(in_order, covered)).otherwise(0)
 
 
 def _language(docs: DataFrame) -> Column:
@@ -270,7 +279,7 @@ def with_quality(
             "word_chars": F.length(text) - char_counts[1],
             "n_symbols": F.regexp_count(text, F.lit(_SYMBOLS)),
             "n_dup_lines": _repeated_lines(text),
-            "n_repeat_words": _repeated_words(words),
+            "n_repeat_words": _repeated_words(words, F.col("keys")),
             "length": F.length(text),
         }
         nearest = _nearest(references, F.col("lang"), words, char_counts)
@@ -278,7 +287,8 @@ def with_quality(
 
     reason = F.col("reason")
     judged = (
-        rows.select("row", F.inline(F.transform(F.array(_char_counts(text)), measures)))
+        rows.withColumn("keys", _window_keys(words))
+        .select("row", F.inline(F.transform(F.array(_char_counts(text)), measures)))
         .select("*", "nearest.*")
         .withColumn("reason", _reason(rules))
         .withColumns({"base_failed": reason.isNotNull() & reason.isin("too_short", "repetitive"), "kept": reason.isNull()})

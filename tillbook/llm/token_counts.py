@@ -23,7 +23,17 @@ from sentencepiece import SentencePieceProcessor
 
 from tillbook.errors import InvalidParameter
 from tillbook.llm.arrays import chunks, flat_bytes, hash_bytes
-from tillbook.llm.blocks import BLOCK_BYTES, answers_of, by_bucket, each_block, pack_numbers, unpack_numbers, with_answers
+from tillbook.llm.blocks import (
+    BLOCK_BYTES,
+    Keys,
+    Lookup,
+    answers_of,
+    each_block,
+    pack_numbers,
+    stored_blocks,
+    unpack_numbers,
+    with_answers,
+)
 from tillbook.llm.columns import utf8
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -72,8 +82,9 @@ def _pack_strings(strings: pa.Array) -> bytes:
     return zstandard.compress(flat_bytes(pc.binary_join_element_wise(strings, empty, separator))[0])
 
 
-def _unpack_strings(packed: bytes) -> pa.Array:
-    return pc.split_pattern(pa.array([zstandard.decompress(packed)], pa.large_binary()), _SEPARATOR).flatten()[:-1]
+def _unpack_strings(packed: bytes) -> Keys:
+    strings = pc.split_pattern(pa.array([zstandard.decompress(packed)], pa.large_binary()), _SEPARATOR).flatten()[:-1]
+    return Keys(strings, np.ones(len(strings), np.int8))
 
 
 def _frequency_blocks(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -97,31 +108,21 @@ def _frequency_blocks(batches: Iterator[pa.RecordBatch], model: Broadcast) -> It
         )
 
 
-def _ask_pieces(vocabulary: bytes, buckets: int) -> Iterator[tuple[int, bytes]]:
-    pre_tokens = _unpack_strings(vocabulary)
-    for bucket, stretch in by_bucket(_hashes(pre_tokens), buckets):
-        yield bucket, _pack_strings(pre_tokens[stretch])
-
-
-def _count_pieces(messages: list[bytes], model: Broadcast) -> list[np.ndarray]:
-    tokenizer = SentencePieceProcessor(model_proto=model.value)
-    asked = [_unpack_strings(message) for message in messages]
-    encoded = pa.concat_arrays(asked).dictionary_encode()
-    pieces = []
-    for start in range(0, len(encoded.dictionary), _ENCODED_AT_ONCE):
+def _count_pieces(pre_tokens: Keys, model: Broadcast) -> np.ndarray:
+    tokenizer, pieces = SentencePieceProcessor(model_proto=model.value), []
+    for start in range(0, len(pre_tokens.values), _ENCODED_AT_ONCE):
         # Behind a line break, a pre-token is split as inside a text, without the space that begins one.
-        lines = [b"\n" + pre_token for pre_token in encoded.dictionary.slice(start, _ENCODED_AT_ONCE).to_pylist()]
+        lines = [b"\n" + pre_token for pre_token in pre_tokens.values.slice(start, _ENCODED_AT_ONCE).to_pylist()]
         pieces += map(len, tokenizer.encode(lines, num_threads=1))
-    counts = np.array(pieces)[encoded.indices.to_numpy()] - len(tokenizer.encode("\n"))
-    return np.split(counts, np.cumsum([len(pre_tokens) for pre_tokens in asked])[:-1])
+    return np.array(pieces) - len(tokenizer.encode("\n"))
 
 
 def _sum_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in each_block(batches):
-        pieces = answers_of(block).astype(np.int64)
-        columns = np.cumsum(unpack_numbers(block["gaps"]), dtype=np.int64) % max(len(pieces), 1)
+        pieces = answers_of(block)
+        columns = np.cumsum(unpack_numbers(block["gaps"])) % max(len(pieces), 1)
         so_far = np.append(0, np.cumsum(pieces[columns] * unpack_numbers(block["frequencies"])))
-        n_tokens = np.diff(so_far[np.cumsum(unpack_numbers(block["distinct"]), dtype=np.int64)], prepend=0)
+        n_tokens = np.diff(so_far[np.cumsum(unpack_numbers(block["distinct"]))], prepend=0)
         documents = pa.RecordBatch.from_pylist(block["documents"], pa.schema({"doc_id": pa.int64(), "n_bytes": pa.int64()}))
         yield documents.append_column("n_tokens", pa.array(n_tokens, pa.int64()))
 
@@ -145,5 +146,12 @@ def count_tokens(docs: DataFrame, model_path: str = DEFAULT_MODEL) -> DataFrame:
         "documents array<struct<doc_id: bigint, n_bytes: bigint>>, "
         "vocabulary binary, `distinct` binary, gaps binary, frequencies binary",
     )
-    answered = with_answers(blocks, "vocabulary", _ask_pieces, partial(_count_pieces, model=model))
+    pieces = Lookup(
+        keys_of=_unpack_strings,
+        hashes=_hashes,
+        pack=lambda keys: _pack_strings(keys.values),
+        unpack=_unpack_strings,
+        answer=partial(_count_pieces, model=model),
+    )
+    answered = with_answers(*stored_blocks(blocks), "vocabulary", pieces)
     return answered.drop("vocabulary").mapInArrow(_sum_pieces, "doc_id bigint, n_bytes bigint, n_tokens bigint")

@@ -1,53 +1,18 @@
-"""Picking a few keys' rows out of a large table without shuffling that table.
+"""Picking rows by whether their key occurs in another table."""
 
-Keys too many to broadcast are packed into a Bloom filter of fixed size. It settles nearly every row
-where that row is read, and only those that it lets through are shuffled for an exact join.
-"""
-
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import MapType
 
-from tillbook.operators.sizing import estimated_bytes, is_small
+from tillbook.operators.columns import quoted
+from tillbook.operators.sizing import is_small
 from tillbook.operators.skew import lookup
 
-# The filter is a table of at most this many 64-bit words, 16 MB in all. With ten million keys in it,
-# about one other row in a hundred gets through; more keys make it less selective, never wrong.
-FILTER_WORDS = 1 << 21
-# Keys that take more room than this would set nearly all its bits, so no filter is made of them.
-MAX_FILTERED_KEY_BYTES = 1 << 30
-
-
-def _word_and_bits(key: str) -> tuple[Column, Column]:
-    hashed = F.xxhash64(key)
-    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (32, 40, 48))
-    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
-    return hashed.bitwiseAND(FILTER_WORDS - 1), reduce(lambda some, more: some.bitwiseOR(more), bits)
-
-
-def _filter_and_test(keys: DataFrame, key: str) -> tuple[DataFrame, Column]:
-    """The Bloom filter of ``keys``, and the join condition under which a row passes it."""
-    word, bits = _word_and_bits(key)
-    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    return F.broadcast(bloom), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-
 
 def _pick(rows: DataFrame, keys: DataFrame, key: str, how: str) -> DataFrame:
     keys = keys.select(key)
-    if is_small(keys):
-        return rows.join(keys, key, how).to(rows.schema)
     hashable = [field.name for field in rows.schema if not isinstance(field.dataType, MapType)]
-
-    def exactly(in_doubt: DataFrame) -> DataFrame:
-        return lookup(in_doubt, keys.distinct(), key, how, spread_by=hashable, keyed_like=rows).to(rows.schema)
-
-    if estimated_bytes(keys) > MAX_FILTERED_KEY_BYTES:
-        return exactly(rows)
-    bloom, passes = _filter_and_test(keys, key)
-    decided = exactly(rows.join(bloom, passes, "left_semi"))
-    return decided if how == "left_semi" else decided.unionByName(rows.join(bloom, passes, "left_anti"))
+    picked = lookup(rows, keys if is_small(keys) else keys.distinct(), key, how, spread_by=hashable)
+    return picked.select(*map(quoted, rows.columns))
 
 
 def having_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:

@@ -51,7 +51,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on keys for which null is a value like any other, keeping the left side's keys."""
     aliases = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    matches = [quoted(key).eqNullSafe(quoted(alias)) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 

@@ -19,3 +19,6 @@ SCORING_DATE = date(2024, 10, 1)
 # Models learn from orders before these days, so that later ones are left to check them against.
 LAST_MONTH_START = date(2024, 9, 1)
 LAST_QUARTER_START = date(2024, 7, 1)
+
+# The daily batch that is taken back.
+FAULTY_BATCH = date(2024, 11, 15)

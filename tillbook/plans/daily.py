@@ -8,12 +8,13 @@ from pyspark.sql import SparkSession
 from tillbook.errors import LoadRefused
 from tillbook.functions.dates import SHOP_ZONE, local_time
 from tillbook.operators.ranking import require_limit
+from tillbook.plans.intake import merge_deliveries
 from tillbook.plans.load import try_load
-from tillbook.plans.masters import merge_uploads
 from tillbook.plans.report import Profile, publish_report
 from tillbook.plans.validation import STRICT, Leniency
 from tillbook.runtime import in_parallel
 from tillbook.schema import Uploads
+from tillbook.sources.landing import Landing
 from tillbook.sources.snapshots import Snapshot, Store
 
 
@@ -36,7 +37,7 @@ class DailyOutcome(NamedTuple):
 
 def run_day(
     spark: SparkSession,
-    uploads: Uploads,
+    uploads: Uploads | Landing,
     locations: Locations,
     as_of: datetime | None = None,
     limit: int = 10,
@@ -49,7 +50,7 @@ def run_day(
     finished, and after a success it changes nothing.
     """
     as_of, limit = local_time(as_of, tz), require_limit(limit)
-    masters = merge_uploads(uploads, Store(spark, locations.masters), leniency)
+    masters = merge_deliveries(uploads, Store(spark, locations.masters), leniency)
 
     def report(profile: Profile, source: Snapshot) -> Snapshot:
         return publish_report(profile, source, Store(spark, f"{locations.reports}/{profile}"), as_of, limit)

@@ -1,13 +1,17 @@
-"""Keeping uploaded records, unchanged, in a raw table."""
+"""Keeping uploaded records, unchanged, in a raw table.
+
+Beside it, ``problem_files`` lists every file that could not be read, with its fault, or was repaired.
+"""
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tillbook.sources.customer_csv import parse_customer_files
-from tillbook.sources.order_xml import parse_order_files, problem_files
-from tillbook.sources.parsed import records
+from tillbook.sources.order_xml import parse_order_files
+from tillbook.sources.parsed import parse_opened, problems, records, summaries
 from tillbook.sources.snapshots import Draft, Snapshot, Store
 
 log = logging.getLogger(__name__)
@@ -16,28 +20,23 @@ RECORDS = "records"
 PROBLEM_FILES = "problem_files"
 
 
-def _replace_uploads(store: Store, files: DataFrame, tables: dict[str, DataFrame]) -> Snapshot:
-    """Give the uploads of ``files`` these rows in each table, in place of any that they had."""
-
+def _ingest(files: DataFrame, store: Store, parse: Callable[[DataFrame], DataFrame]) -> Snapshot:
     def write(draft: Draft) -> None:
-        upsert = partial(draft.upsert, key="upload_id", emptied=files)
-        draft.together(*(partial(upsert, name, rows) for name, rows in tables.items()))
+        parsed = draft.checkpoint("parsed", lambda: parse_opened(files, parse))
+        upsert = partial(draft.upsert, key="upload_id", emptied=summaries(parsed))
+        draft.together(partial(upsert, RECORDS, records(parsed)), partial(upsert, PROBLEM_FILES, problems(parsed)))
 
-    return store.update(write)
+    snapshot = store.update(write)
+    if problem_count := snapshot.count(PROBLEM_FILES):
+        log.warning("%d files are unreadable or repaired: see %s in %s", problem_count, PROBLEM_FILES, store.root)
+    return snapshot
 
 
 def ingest_customers(files: DataFrame, store: Store) -> Snapshot:
     """Add customer files to a raw store. An upload that is there already has its rows replaced."""
-    return _replace_uploads(store, files, {RECORDS: records(parse_customer_files(files)).drop("repaired")})
+    return _ingest(files, store, parse_customer_files)
 
 
 def ingest_orders(files: DataFrame, store: Store, tolerant: bool = False) -> Snapshot:
-    """Add order files to a raw store. An upload that is there already has its rows replaced.
-
-    The table ``problem_files`` lists every file that was malformed, with its fault, or repaired.
-    """
-    tables = {RECORDS: records(parse_order_files(files, tolerant)), PROBLEM_FILES: problem_files(files, tolerant)}
-    snapshot = _replace_uploads(store, files, tables)
-    if problem_count := snapshot.count(PROBLEM_FILES):
-        log.warning("%d files are malformed or repaired: see %s in %s", problem_count, PROBLEM_FILES, store.root)
-    return snapshot
+    """Add order files to a raw store. An upload that is there already has its rows replaced."""
+    return _ingest(files, store, partial(parse_order_files, tolerant=tolerant))

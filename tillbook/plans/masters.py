@@ -1,7 +1,7 @@
 """The cleaning job: merging uploads or daily batches into the two stored masters.
 
-The first merge into a store writes each master whole. Later ones write only the customers and orders
-that they touch, so a day's work follows the size of the day, not of the masters.
+Each master is partitioned by its id, and a merge reads and rewrites only the partitions that it touches.
+So a day's work follows the size of the day, not of the masters.
 """
 
 import logging
@@ -10,15 +10,17 @@ from datetime import date
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.cleaning import clean_customers, clean_lines
-from tillbook.operators.columns import stack, union_all
-from tillbook.operators.membership import having_keys, lacking_keys
-from tillbook.operators.merging import as_master_rows, merge_customers, merge_lines
+from tillbook.operators.columns import union_all
+from tillbook.operators.further_columns import further_names, with_further_columns
+from tillbook.operators.membership import having_keys
+from tillbook.operators.merging import arrival_order, as_master_rows, merge_customers, merge_lines
 from tillbook.plans import validation
-from tillbook.plans.validation import ACCEPTED, STRICT, VERDICTS, Leniency
+from tillbook.plans.validation import ACCEPTED, DIGESTS, FURTHER_FIELDS, STRICT, VERDICTS, Leniency
+from tillbook.runtime import materialize, own_scratch
 from tillbook.schema import UPLOADS, Masters, RawRows, Uploads
 from tillbook.sources.snapshots import Draft, Snapshot, Store
 
@@ -26,9 +28,17 @@ log = logging.getLogger(__name__)
 
 CUSTOMERS = "customers"
 LINES = "order_lines"
-# Every line ever merged. A batch without SKUs keeps each order's last line up to that batch, and if
-# batches come out of order, that can be a line which the master has since replaced.
-LINE_HISTORY = "line_history"
+KEYS = {CUSTOMERS: "customer_id", LINES: "order_id"}
+# Every row ever merged, in a folder per run. An ordinary merge only appends to these. They tell a load what
+# is new, and bring back replaced rows when a batch is withdrawn or comes out of turn with one without SKUs.
+HISTORIES = {CUSTOMERS: "customer_history", LINES: "line_history"}
+
+# Notes: the batches that came without a SKU column, and the number of runs that have merged uploads.
+WITHOUT_SKU = "without_sku"
+RUNS = "runs"
+
+# Each run numbers its rows in a range of its own, so that a corrected upload overrides its first version.
+_ROW_NUMBERS_PER_RUN = 1 << 32
 
 
 class Delivery(NamedTuple):
@@ -44,12 +54,14 @@ class Delivery(NamedTuple):
 class Admission(NamedTuple):
     """The ``verdicts`` on a run's uploads and the ``records`` of those accepted.
 
-    ``without_sku`` is the latest accepted upload whose order file has no SKU column.
+    ``without_sku`` is the latest accepted upload whose order file has no SKU column. ``further_fields``
+    are those that the senders added to the accepted customer files and order files.
     """
 
     verdicts: DataFrame
     records: RawRows
     without_sku: int | None
+    further_fields: Sequence[list[str]]
 
 
 def adopt_masters(store: Store, customers_path: str, lines_path: str) -> Snapshot:
@@ -75,42 +87,61 @@ def rejected_uploads(snapshot: Snapshot) -> DataFrame:
     return validation.rejected(snapshot.read(VERDICTS))
 
 
+def merged_since(earlier: Snapshot, later: Snapshot) -> Masters | None:
+    """The cleaned rows merged between two snapshots, or None if the masters have changed in another way."""
+
+    def appended(master: str) -> DataFrame | None:
+        old, new = (snapshot.tables.get(HISTORIES[master]) or snapshot.tables[master] for snapshot in (earlier, later))
+        is_extended = new.folders[: len(old.folders)] == old.folders
+        return later.store.scan(new.folders[len(old.folders) :], new.row_type) if is_extended else None
+
+    customers, lines = appended(CUSTOMERS), appended(LINES)
+    if customers is None or lines is None or last_collapse(earlier) != last_collapse(later):
+        return None
+    return Masters(customers, lines)
+
+
+def last_collapse(snapshot: Snapshot) -> int | str | None:
+    """The latest batch that came without a SKU column, by its upload id or ISO date."""
+    return max(snapshot.notes.get(WITHOUT_SKU, ()), default=None)
+
+
+def rebuild_lines(draft: Draft) -> None:
+    """Merge the whole line master anew from its history."""
+    history = draft.read(HISTORIES[LINES])
+    draft.write_by_key(LINES, merge_lines(history, without_sku=last_collapse(draft)), "order_id", keyed_like=history)
+
+
+def _remember(draft: Draft, master: str, incoming: DataFrame) -> DataFrame:
+    if master in draft:
+        draft.tables.setdefault(HISTORIES[master], draft.tables[master])
+    return draft.append(HISTORIES[master], incoming)
+
+
 def fold_customers(draft: Draft, incoming: DataFrame) -> None:
     """Merge cleaned rows, with their arrival columns, into a draft's customer master."""
-    if CUSTOMERS not in draft:
-        draft.write(CUSTOMERS, merge_customers(incoming))
-        return
-    master = draft.read(CUSTOMERS)
-    if "row_no" not in master.columns:
-        draft.write(CUSTOMERS, merge_customers(master, incoming))
-        return
-    incoming = draft.checkpoint("cleaned_customers", incoming)
-    touched = having_keys(master, incoming, "customer_id")
-    draft.upsert(CUSTOMERS, merge_customers(touched, incoming), "customer_id")
-
-
-def fold_lines(draft: Draft, incoming: DataFrame, without_sku: int | str | None = None) -> None:
+    incoming = _remember(draft, CUSTOMERS, incoming)
+    draft.rewrite(CUSTOMERS, "customer_id", incoming, lambda *old: merge_customers(*old, incoming))
+
+
+def fold_lines(draft: Draft, incoming: DataFrame, without_sku: Sequence[int | str] = ()) -> None:
     """Merge cleaned rows, with their arrival columns, into a draft's line master.
 
-    ``without_sku`` names the latest of their batches that came without a SKU column.
+    ``without_sku`` names those of their batches that came without a SKU column.
     """
-    is_first = LINE_HISTORY not in draft
-    if is_first and LINES in draft:
-        draft.tables[LINE_HISTORY] = draft.tables[LINES]
-    incoming = draft.append(LINE_HISTORY, incoming)
-
-    collapsed_at = draft.notes.get("without_sku")
-    collapses = without_sku is not None and (collapsed_at is None or without_sku > collapsed_at)
-    if collapses:
-        log.warning("batch %s has no sku_id column: the master collapses to one line per order", without_sku)
-        collapsed_at = draft.notes["without_sku"] = without_sku
-
-    history = draft.read(LINE_HISTORY)
-    if is_first or collapses:
-        draft.write(LINES, merge_lines(history, without_sku=collapsed_at))
+    incoming, collapsed_at = _remember(draft, LINES, incoming), last_collapse(draft)
+    if without_sku:
+        draft.notes[WITHOUT_SKU] = sorted({*draft.notes.get(WITHOUT_SKU, ()), *without_sku})
+    batch = F.col(arrival_order(incoming)[0])
+    if last_collapse(draft) != collapsed_at:
+        log.warning("batch %s has no sku_id column: the master collapses to one line per order", last_collapse(draft))
+        rebuild_lines(draft)
+    elif collapsed_at is None or incoming.where(batch <= F.lit(collapsed_at)).isEmpty():
+        draft.rewrite(LINES, "order_id", incoming, lambda *old: merge_lines(*old, incoming))
     else:
-        touched = having_keys(history, incoming, "order_id")
-        draft.upsert(LINES, merge_lines(touched, without_sku=collapsed_at), "order_id")
+        # Rows from before the collapse compete with lines that the master may have replaced since.
+        rivals = having_keys(draft.read(HISTORIES[LINES]), incoming, "order_id")
+        draft.upsert(LINES, merge_lines(rivals, without_sku=collapsed_at), "order_id")
 
 
 def merge_daily_batches(
@@ -122,7 +153,7 @@ def merge_daily_batches(
         for delivery in lines
         if "sku_id" not in delivery.rows.columns
     ]
-    without_sku = max((day.isoformat() for day in dates_without_sku if day), default=None)
+    without_sku = [day.isoformat() for day in dates_without_sku if day]
 
     def merge(draft: Draft) -> None:
         folds = []
@@ -136,65 +167,81 @@ def merge_daily_batches(
     return store.update(merge)
 
 
-def admit_uploads(draft: Draft, uploads: Uploads, leniency: Leniency = STRICT) -> Admission:
-    """Parse and judge uploads, and add their verdicts to the draft."""
+def admit_uploads(draft: Draft, uploads: Uploads, details: DataFrame, leniency: Leniency = STRICT) -> Admission:
+    """Parse and judge uploads, and add their verdicts, with their ``details``, to the draft."""
     parsed = validation.parse_once(draft, uploads, leniency)
-    verdicts = draft.upsert(VERDICTS, validation.judge_uploads(parsed), "upload_id")
-    return Admission(verdicts, validation.admitted_records(parsed, verdicts), _note_verdicts(draft, verdicts))
+    verdicts = draft.upsert(VERDICTS, validation.judge_uploads(parsed).join(details, "upload_id"), "upload_id")
+    without_sku, has_further = _note_verdicts(draft, verdicts)
+    further = [
+        further_names(validation.accepted(verdicts).select(F.explode(names).alias("name"))) if has_further else []
+        for names in FURTHER_FIELDS
+    ]
+    return Admission(verdicts, validation.admitted_records(parsed, verdicts), without_sku, further)
 
 
 def fold_uploads(draft: Draft, admission: Admission) -> None:
     """Clean the records of the admitted uploads, and merge them into a draft's masters."""
-    customers = as_master_rows(clean_customers(admission.records.customers, UPLOADS), UPLOADS)
-    lines = as_master_rows(clean_lines(admission.records.lines, UPLOADS), UPLOADS)
-    draft.together(partial(fold_customers, draft, customers), partial(fold_lines, draft, lines, admission.without_sku))
+    earlier_runs = draft.notes.get(RUNS, 0)
+
+    def incoming(master: str, cleaned: DataFrame, further: list[str]) -> DataFrame:
+        row_no = F.col("row_no") + earlier_runs * _ROW_NUMBERS_PER_RUN
+        columns = draft.tables[master].row_type.names if master in draft else []
+        return with_further_columns(as_master_rows(cleaned, UPLOADS).withColumn("row_no", row_no), further, columns)
 
+    customers = incoming(CUSTOMERS, clean_customers(admission.records.customers, UPLOADS), admission.further_fields[0])
+    lines = incoming(LINES, clean_lines(admission.records.lines, UPLOADS), admission.further_fields[1])
+    without_sku = [] if admission.without_sku is None else [admission.without_sku]
+    draft.together(partial(fold_customers, draft, customers), partial(fold_lines, draft, lines, without_sku))
+    draft.notes[RUNS] = earlier_runs + 1
+    draft.notes["row_counts"] |= {"master_customers": draft.count(CUSTOMERS), "master_order_lines": draft.count(LINES)}
 
-def _note_verdicts(draft: Draft, verdicts: DataFrame) -> int | None:
-    """Record what became of a run's uploads. Return the latest accepted one that has no SKUs."""
+
+def _note_verdicts(draft: Draft, verdicts: DataFrame) -> tuple[int | None, bool]:
+    """Record what became of a run's uploads.
+
+    Return the latest accepted one that has no SKUs, and whether any accepted one has further fields.
+    """
     per_status = verdicts.groupBy("status").agg(
         F.count("*").alias("uploads"),
         F.sum("customer_rows").alias("customer_rows"),
         F.sum("order_rows").alias("order_rows"),
+        F.max("upload_id").alias("last_id"),
         F.max(F.when(~F.col("has_sku"), F.col("upload_id"))).alias("without_sku"),
+        F.bool_or(F.size(F.concat(*FURTHER_FIELDS)) > 0).alias("has_further"),
     )
     tally = {row.status: row for row in per_status.collect()}
     draft.notes["uploads"] = {status: tally[status].uploads for status in sorted(tally)}
+    draft.notes["last_upload_id"] = max(
+        [draft.notes.get("last_upload_id", 0), *(row.last_id for row in tally.values())]
+    )
     draft.notes["row_counts"] = {
         "raw_customers": sum(row.customer_rows for row in tally.values()),
         "raw_order_lines": sum(row.order_rows for row in tally.values()),
     }
     for status in sorted(tally.keys() - {ACCEPTED}):
         log.warning("%d uploads rejected: %s", tally[status].uploads, status)
-    return tally[ACCEPTED].without_sku if ACCEPTED in tally else None
-
-
-def _not_yet_accepted(draft: Draft, uploads: Uploads) -> Uploads:
-    if VERDICTS not in draft:
-        return uploads
-    done = validation.accepted(draft.read(VERDICTS))
-    return Uploads(*(lacking_keys(files, done, "upload_id") for files in uploads))
+    return (tally[ACCEPTED].without_sku, tally[ACCEPTED].has_further) if ACCEPTED in tally else (None, False)
 
 
-def _fingerprint(uploads: Uploads) -> str:
-    files = stack("kind", uploads._asdict())
-    count, checksum = files.agg(F.count("*"), F.bit_xor(F.xxhash64("kind", "upload_id", "content"))).first()
-    return f"{count} files with checksum {checksum}"
+def _merge_unless_replayed(draft: Draft, uploads: Uploads, sent: DataFrame, leniency: Leniency) -> None:
+    if VERDICTS in draft:
+        done = validation.accepted(draft.lookup(VERDICTS, sent, "upload_id"))
+        sent = draft.checkpoint("new_uploads", sent.join(done, ["upload_id", *DIGESTS], "left_anti"))
+        uploads = Uploads(*(having_keys(files, sent, "upload_id") for files in uploads))
+    fold_uploads(draft, admit_uploads(draft, uploads, sent, leniency))
 
 
 def merge_uploads(uploads: Uploads, store: Store, leniency: Leniency = STRICT) -> Snapshot:
     """Merge uploaded file pairs into the masters, which are created if absent.
 
-    An upload contributes both its files or neither, and both masters change or neither does. The
-    snapshot's ``uploads`` table holds every verdict, and its notes hold the run's row counts. Given
-    the same files again, the job resumes where it stopped, or does nothing if it had finished.
+    An upload contributes both its files or neither, and both masters change or neither does. One that was
+    accepted before is skipped if its contents are the same; otherwise it is judged again, and merged at its
+    own place, after its first version. The snapshot's ``uploads`` table holds each upload's last verdict,
+    and its notes hold the run's row counts. Given the same files again, the job resumes where it stopped,
+    or does nothing if it had finished.
     """
-
-    def merge(draft: Draft) -> None:
-        fold_uploads(draft, admit_uploads(draft, _not_yet_accepted(draft, uploads), leniency))
-        draft.notes["row_counts"] |= {
-            "master_customers": draft.count(CUSTOMERS),
-            "master_order_lines": draft.count(LINES),
-        }
-
-    return store.update(merge, basis=f"{_fingerprint(uploads)}, {leniency}")
+    totals, checksum = Observation(), F.bit_xor(F.xxhash64("upload_id", *DIGESTS)).alias("checksum")
+    with own_scratch(store.spark):
+        sent = materialize(validation.digests(validation.stacked(uploads)).observe(totals, checksum))
+        merge = partial(_merge_unless_replayed, uploads=uploads, sent=sent, leniency=leniency)
+        return store.update(merge, basis=f"files with checksum {totals.get['checksum']}, {leniency}")

@@ -6,18 +6,19 @@ shared work folder if none is given, and returns rows read from what it publishe
 
 import logging
 from contextlib import suppress
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.errors import LoadRefused, RunStopped
 from tillbook.kpis.warehouse import repeat_customers
-from tillbook.operators.columns import stack
+from tillbook.operators.columns import stack, union_all
 from tillbook.operators.merging import number_lines
 from tillbook.operators.skew import lookup
 from tillbook.operators.upsert import upsert, upsert_with_actions
-from tillbook.periods import NOVEMBER_CLOSE, SEPTEMBER_CLOSE
-from tillbook.plans import export, ingest, load, masters, validation
+from tillbook.periods import FAULTY_BATCH, NOVEMBER_CLOSE, SEPTEMBER_CLOSE
+from tillbook.plans import adoption, export, ingest, load, masters, validation, withdrawal
 from tillbook.plans.daily import Locations, run_day
 from tillbook.plans.external_load import copy_database, load_database
 from tillbook.plans.report import Profile, dashboard, publish_report
@@ -54,7 +55,7 @@ def masters_store(data: DataFolder, out_dir: str | None) -> Store:
 def warehouse_store(data: DataFolder, out_dir: str | None) -> Store:
     """A warehouse store that starts from the data folder's warehouse."""
     store = output_store(data.spark, out_dir, "warehouse")
-    load.adopt_warehouse(store, data.path("warehouse_customers"), data.path("warehouse_orders"))
+    load.open_warehouse(store, data.path("warehouse_customers"), data.path("warehouse_orders"))
     return store
 
 
@@ -100,7 +101,7 @@ def validate_uploads(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Say of each upload whether it has both files, readable and with the required columns."""
     verdicts = validation.judge_uploads(validation.parse_uploads(DataFolder(spark, data_dir).uploads()))
     published = validation.publish_verdicts(verdicts, output_store(spark, out_dir, "verdicts"))
-    return published.read(validation.VERDICTS).drop("fault", "has_sku")
+    return published.read(validation.VERDICTS).drop("fault", "has_sku", *validation.FURTHER_FIELDS)
 
 
 def run_cleaning(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -128,6 +129,18 @@ def merge_order_master(spark: SparkSession, data_dir: str, out_dir: str | None =
     return number_lines(merged.read(masters.LINES)).select(*LINE_FIELDS, "batch_date", "line_no")
 
 
+def withdraw_batch(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch: date = FAULTY_BATCH
+) -> DataFrame:
+    """Merge the daily batches, take one of them back, and say what stands in place of its rows."""
+    data = DataFolder(spark, data_dir)
+    raw, store = data.raw(), masters_store(data, out_dir)
+    merged = masters.merge_daily_batches(store, raw.customers, [masters.Delivery(raw.lines)])
+    outcomes = withdrawal.withdrawn_rows(merged, withdrawal.withdraw_batch(store, batch), batch)
+    leading = ("entity", "customer_id", "order_id", "sku_id", "action", "restored_from")
+    return outcomes.select(*dict.fromkeys([*leading, *CUSTOMER_FIELDS, *LINE_FIELDS]))
+
+
 def _publish_upsert(outcome: DataFrame, store: Store, table: str) -> DataFrame:
     def write(draft: Draft) -> None:
         draft.write(table, draft.write("actions", outcome).drop("action", "changed_columns"))
@@ -164,6 +177,19 @@ def create_warehouse_tables(spark: SparkSession, data_dir: str, out_dir: str | N
     return _stacked_warehouse(warehouse)
 
 
+def adopt_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Offer an empty warehouse four pairs of tables in turn, and say which have keys that hold."""
+    data, store = DataFolder(spark, data_dir), output_store(spark, out_dir, "adopted_warehouse")
+    offers = (
+        ("warehouse_customers", "warehouse_orders"),
+        ("master_customers", "master_order_lines"),
+        ("master_customers", "warehouse_orders"),
+        ("raw_customers", "warehouse_orders"),
+    )
+    accounts = (adoption.account_for_offer(Warehouse(*map(data.read, offer)), store) for offer in offers)
+    return union_all(account.select(F.lit(number).alias("offer"), "*") for number, account in enumerate(accounts, 1))
+
+
 def load_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the masters into the warehouse, and list both tables as they then stand."""
     data = DataFolder(spark, data_dir)

@@ -26,8 +26,8 @@ LINE_TYPES = {
 ORDER_TYPES = {**LINE_TYPES, "customer_id": "string"}
 FILE_TYPES = {"upload_id": "bigint", "upload_date": "date", "content": "string"}
 
-# Fields of the uploaded files that get a column of their own. Any other field goes into the map
-# column EXTRA_FIELDS, so that no sender can change the schema of a shared table.
+# Fields of the uploaded files that are parsed into a column of their own. Any other field goes into the
+# map column EXTRA_FIELDS, and gets its column when it is merged into a master.
 CUSTOMER_FIELDS = (*CUSTOMER_TYPES, "loyalty_tier")
 LINE_FIELDS = (*LINE_TYPES, "channel")
 EXTRA_FIELDS = "extra_fields"
@@ -91,4 +91,4 @@ class Warehouse(NamedTuple):
 
 def ddl(types: Mapping[str, str]) -> str:
     """Render column types as a schema string."""
-    return ", ".join(f"{name} {kind}" for name, kind in types.items())
+    return ", ".join(f"`{name.replace('`', '``')}` {kind}" for name, kind in types.items())

@@ -23,11 +23,11 @@ class FileSystem:
         return self._fs.exists(self._path(path))
 
     def names_in(self, folder: str) -> list[str]:
-        """The names of a folder's entries, but for the hidden ones that begin with ``_`` or a dot."""
+        """The names of a folder's entries, but for those that Spark treats as hidden."""
         if not self.exists(folder):
             return []
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
-        return [name for name in names if not name.startswith(("_", "."))]
+        return [name for name in names if "=" in name or not name.startswith(("_", "."))]
 
     def read_json(self, path: str) -> Any:
         """Read a small JSON file."""

@@ -1,61 +1,162 @@
-"""A landing folder, into which senders drop customer CSV files and order XML files.
+"""Landing folders, into which senders drop customer CSV files and order XML files.
 
-A file's path inside the folder says which upload it belongs to. The upload's date is the last
-``yyyy-MM-dd`` in it, or else the day the file was written. Its id is the last other number in it, or
-else that date as a number. So all of these work::
+Two files are one upload if their paths inside the folder have the same date and number: the last
+``yyyy-MM-dd`` and the last other number. Files with neither pair up by their directory. All of these work::
 
-    2024-10-01/17/customers.csv     orders_17.xml     2024-10-01/orders.xml
+    customers.csv     2024-10-01/17/customers.csv     orders_17.xml     2024-10-01/orders.xml
 
-Spark does not list files of zero bytes, so an upload with one counts as lacking that file.
+Only names, sizes and times pass through the submitting process; tasks read the contents.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import hashlib
+import re
+import time
+from collections.abc import Mapping, Sequence
+from contextlib import suppress
+from dataclasses import dataclass, field
+from datetime import UTC, date, datetime
+from typing import NamedTuple
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from tillbook.errors import InvalidParameter
+from tillbook.operators.columns import union_all
+from tillbook.runtime import literal_table
 from tillbook.schema import Uploads
 from tillbook.sources.filesystem import FileSystem
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_DATE = r"\d{4}-\d\d-\d\d"
+# A file is one value in one task, and Spark has no values of 2 GB.
+MAX_FILE_BYTES = 1 << 30
+# A file that was written this recently may be written again without its time changing.
+SETTLING_SECONDS = 2
+
+_SUFFIXES = (".csv", ".xml")
+_DATE = re.compile(r"\d{4}-\d\d-\d\d", re.ASCII)
+_NUMBER = re.compile(r"\d+", re.ASCII)
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
+_NUMBERS_PER_DAY = 10**6
+
+
+class LandedFile(NamedTuple):
+    """A file as it is listed. ``modified`` is in milliseconds since 1970."""
+
+    uri: str
+    length: int = 0
+    modified: int = 0
+
+
+@dataclass
+class LandedUpload:
+    """The files of one upload. ``name`` is its folder, followed by what its paths have in common."""
+
+    name: str
+    path_id: int
+    day: date | None
+    number: int | None
+    files: list[LandedFile] = field(default_factory=list)
+
+    def stamp(self, listed_at: float) -> str | None:
+        """A text that changes whenever a file does, or None if the files are too new to promise that."""
+        is_settled = all(file.modified < 1000 * (listed_at - SETTLING_SECONDS) for file in self.files)
+        return hashlib.sha256(repr(sorted(self.files)).encode()).hexdigest()[:32] if is_settled else None
+
+    @property
+    def upload_date(self) -> date:
+        """The date in the path, or else the day, in UTC, on which the last file was written."""
+        written = max(file.modified for file in self.files) / 1000 or time.time()
+        return self.day or datetime.fromtimestamp(written, UTC).date()
+
 
+def _identify(root: str, path: str) -> LandedUpload:
+    day = None
+    with suppress(IndexError, ValueError):
+        day = date.fromisoformat(_DATE.findall(path)[-1])
+    numbers = _NUMBER.findall(_DATE.sub("/", path))
+    number = int(numbers[-1]) if numbers else None
+    label = "/".join(str(part) for part in (day, number) if part is not None) or path.rpartition("/")[0]
+    if day and (number or 0) < _NUMBERS_PER_DAY:
+        path_id = int(f"{day:%Y%m%d}") * (1 if number is None else _NUMBERS_PER_DAY) + (number or 0)
+    elif not day and number is not None and number < 2**63:
+        path_id = number
+    else:
+        path_id = -int(hashlib.sha256(label.encode()).hexdigest()[:15], 16)
+    return LandedUpload(f"{root}/{label}".rstrip("/"), path_id, day, number)
 
-def _files(reader: DataFrameReader | DataStreamReader, root: str, suffix: str) -> DataFrame:
-    files = reader.load(
-        root, "binaryFile", _FILE_SCHEMA, recursiveFileLookup="true", pathGlobFilter=f"*.{suffix}"
-    )
-    name = F.substr("path", F.lit(len(root) + 1))
-    day = F.regexp_extract(name, f".*({_DATE})", 1)
-    number = F.regexp_extract(F.regexp_replace(name, _DATE, "/"), r"(\d+)\D*$", 1)
-    upload_id = F.coalesce(
-        number.try_cast("bigint"),
-        F.translate(day, "-", "").try_cast("bigint"),
-        F.raise_error(F.concat(F.lit("no upload number or date in the path "), "path")),
-    )
-    upload_date = F.coalesce(day.try_cast("date"), F.to_date("modificationTime"))
-    return files.select(upload_id.alias("upload_id"), upload_date.alias("upload_date"), "content")
 
+def _plain_uri(uri: str) -> str:
+    return uri.replace(":///", ":/", 1)
 
-def _root(spark: SparkSession, folder: str) -> str:
-    files = FileSystem(spark, folder)
-    if not files.exists(folder):
-        raise InvalidParameter(f"there is no landing folder at {folder}")
-    return files.qualified(folder)
+
+class Landing:
+    """What lies in some landing folders at one moment.
+
+    ``uploads`` are in order of date, then number, then folder.
+    """
+
+    def __init__(self, spark: SparkSession, folders: Sequence[str]):
+        self.spark, self.listed_at = spark, time.time()
+        self._scans = {root: self._scan(root) for root in map(self._root, folders)}
+        found = [upload for root, scan in self._scans.items() for upload in self._list(root, scan)]
+        self.uploads = sorted(found, key=lambda upload: (upload.day or date.min, upload.number or 0))
+
+    def read(self, chosen: Mapping[int, LandedUpload]) -> Uploads:
+        """The files of some uploads, under the given ids. No other file is opened.
+
+        One that cannot be read has a ``fault`` and no content: it is too large, or not the only one of its kind.
+        """
+        return Uploads(*(self._read(chosen, suffix) for suffix in _SUFFIXES))
+
+    def _root(self, folder: str) -> str:
+        files = FileSystem(self.spark, folder)
+        if not files.exists(folder):
+            raise InvalidParameter(f"there is no landing folder at {folder}")
+        return files.qualified(folder)
+
+    def _scan(self, root: str) -> DataFrame:
+        reader = self.spark.read.options(recursiveFileLookup="true", pathGlobFilter="*.{csv,xml,CSV,XML}")
+        return reader.load(_GLOB_CHARACTER.sub(r"\\\g<0>", root), "binaryFile")
+
+    def _list(self, root: str, scan: DataFrame) -> list[LandedUpload]:
+        # Spark gives no row for an empty file, but does name it among its inputs.
+        files = {uri: LandedFile(uri) for uri in map(_plain_uri, scan.inputFiles())}
+        for row in scan.select("_metadata.file_path", "length", F.unix_millis("modificationTime")).collect():
+            files[_plain_uri(row.file_path)] = LandedFile(*row)
+        uploads: dict[int, LandedUpload] = {}
+        for uri in sorted(files):
+            upload = _identify(root, unquote(uri)[len(root) + 1 :])
+            uploads.setdefault(upload.path_id, upload).files.append(files[uri])
+        return list(uploads.values())
+
+    def _read(self, chosen: Mapping[int, LandedUpload], suffix: str) -> DataFrame:
+        wanted, unopened = [], []
+        for upload_id, upload in chosen.items():
+            tags = (upload_id, upload.upload_date)
+            files = [file for file in upload.files if file.uri.lower().endswith(suffix)]
+            if len(files) > 1:
+                unopened.append((*tags, None, f"several files of one kind: {', '.join(file.uri for file in files)}"))
+            elif files and files[0].length > MAX_FILE_BYTES:
+                unopened.append((*tags, None, f"the file has more than {MAX_FILE_BYTES} bytes: send it in parts"))
+            elif files and files[0].length == 0:
+                unopened.append((*tags, b"", None))
+            elif files:
+                wanted.append((*tags, files[0].uri))
+        uris = ", ".join(f"X'{uri.encode().hex()}'" for *_, uri in wanted) or "NULL"
+        contents = union_all(
+            scan.where(f"binary(_metadata.file_path) IN ({uris})").select("_metadata.file_path", "content")
+            for scan in self._scans.values()
+        )
+        tag_types = "upload_id bigint, upload_date date"
+        opened = contents.join(literal_table(self.spark, wanted, f"{tag_types}, file_path string"), "file_path")
+        others = literal_table(self.spark, unopened, f"{tag_types}, content binary, fault string")
+        return union_all([others, opened.drop("file_path")])
 
 
 def read_landing(spark: SparkSession, folder: str) -> Uploads:
-    """The files now in a landing folder. An upload may have at most one file of each kind."""
-    root = _root(spark, folder)
-    uploads = Uploads(_files(spark.read, root, "csv"), _files(spark.read, root, "xml"))
-    for files in uploads:
-        clash = files.groupBy("upload_id").count().where(F.col("count") > 1).first()
-        if clash:
-            raise InvalidParameter(f"upload {clash.upload_id} has several files of one kind in {folder}")
-    return uploads
-
-
-def watch_landing(spark: SparkSession, folder: str) -> Uploads:
-    """The files of a landing folder as two streams, which pick up each new file once."""
-    root = _root(spark, folder)
-    return Uploads(_files(spark.readStream, root, "csv"), _files(spark.readStream, root, "xml"))
+    """All files now in a landing folder, under ids that follow from their paths.
+
+    The id of ``2024-10-01/17`` is 20241001000017. That of an upload without date or number is negative.
+    """
+    landing = Landing(spark, [folder])
+    return landing.read({upload.path_id: upload for upload in landing.uploads})

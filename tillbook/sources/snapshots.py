@@ -2,9 +2,9 @@
 
 A store is a folder of snapshots. A run writes its tables into new folders and, last, a manifest that
 lists them; a snapshot without a manifest does not exist for readers. Nothing is ever overwritten or
-deleted, and tables that a run does not touch are carried over by name, not copied.
+deleted, and the tables and partitions that a run does not touch are carried over by name, not copied.
 
-    <store>/<snapshot>/<table>-<attempt>/    the rows
+    <store>/<snapshot>/<table>-<attempt>/    the rows, in a subfolder for each range if there are several
     <store>/<snapshot>/_stages/              a receipt for each finished write, read by a restart
     <store>/<snapshot>/_manifest.json        the tables, and notes on the run
 
@@ -15,34 +15,43 @@ import hashlib
 import logging
 import re
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, replace
 from functools import partial
 from itertools import islice
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.errors import ConcurrentPublish, InvalidParameter, NotPublished, RunStopped
-from tillbook.operators.columns import quoted
-from tillbook.runtime import in_parallel, literal_table, work_folder
+from tillbook.operators.columns import union_all
+from tillbook.operators.membership import having_keys, lacking_keys
+from tillbook.runtime import in_parallel, literal_table, own_scratch, work_folder
 from tillbook.sources.filesystem import FileSystem
-from tillbook.sources.stored_table import Table, upserted_rows
+from tillbook.sources.stored_table import (
+    Key,
+    Partition,
+    Table,
+    further_bounds,
+    partition_rows,
+    range_number,
+    rows_per_range,
+)
 
 log = logging.getLogger(__name__)
 
-# A table is rewritten whole once its changes exceed this share of its rows.
-MAX_CHANGED_SHARE = 0.5
-# Readers never have to open more folders of rows, or of changes, than this.
-MAX_FOLDERS = 200
-
 _MANIFEST = "_manifest.json"
+_RANGE = "_range"
+_FILES_PER_PARTITION = 8
 
 Writer = Callable[[DataFrame, str], None]
 # Rows whose very planning runs jobs are given as a function, which a restart may not have to call.
 Rows = DataFrame | Callable[[], DataFrame]
+# From the rows of the partitions to be rewritten, which are left out if the table is new, to their new rows.
+Change = Callable[..., DataFrame]
 
 
 def write_parquet(rows: DataFrame, folder: str) -> None:
@@ -73,22 +82,19 @@ class Snapshot:
         table = self._table(name)
         if table.is_export:
             raise InvalidParameter(f"{name!r} is an export for other tools: read the files in {self.folder(name)}")
-        rows = self.store.scan(table.folders, table.row_type)
-        if not table.change_folders:
-            return rows
-        return table.apply(self.store.scan(table.change_folders, table.change_type), rows)
-
-    def upserted_since(self, earlier: "Snapshot", name: str) -> DataFrame | None:
-        """The rows upserted into a table after an earlier snapshot, or None if it has changed otherwise."""
-        old, new = earlier._table(name), self._table(name)
-        if old.folders != new.folders or old.upserts > new.upserts:
-            return None
-        return upserted_rows(self.store.scan(new.change_folders, new.change_type), old.upserts)
+        return self.store.scan(table.folders, table.row_type)
 
-    def count(self, name: str) -> int:
-        """The number of rows in a table."""
+    def lookup(self, name: str, keys: DataFrame, key: str) -> DataFrame:
+        """The rows whose ``key`` occurs in ``keys``. Only the partitions that may hold one are read."""
         table = self._table(name)
-        return self.read(name).count() if table.change_folders else table.rows
+        bounds, ranges = table.ranges(key)
+        touched = rows_per_range(keys, key, bounds) if bounds else [0]
+        folders = [partition.folder for number in touched for partition in ranges[number]]
+        return having_keys(self.store.scan(folders, table.row_type), keys, key)
+
+    def count(self, name: str) -> int:
+        """The number of rows in a table, without reading it."""
+        return self._table(name).rows
 
     def folder(self, name: str) -> str:
         """The folder of a table that was written in one piece, such as an export."""
@@ -110,20 +116,9 @@ class Draft(Snapshot):
 
     def stage(self, stage: str, rows: Rows, writer: Writer = write_parquet) -> Table:
         """Store an intermediate result that a restart need not compute again."""
-        receipt = self.store.locate(f"{self.name}/_stages/{stage}-{_digest(self.basis)}.json")
-        if self.store.files.exists(receipt):
-            log.info("%s: reusing %s from an earlier attempt", self.store.root, stage)
-            return Table(**self.store.files.read_json(receipt))
-        rows = rows if isinstance(rows, DataFrame) else rows()
-        folder = f"{self.name}/{stage}-{uuid.uuid4().hex[:8]}"
-        written = Observation()
-        writer(rows.observe(written, F.count("*").alias("rows")), self.store.locate(folder))
-        part = Table(rows.schema.jsonValue(), [folder], written.get["rows"])
-        self.store.files.create_json(receipt, asdict(part))
-        log.info("%s: wrote %s, %d rows", self.store.root, stage, part.rows)
-        if stage == self.store.stop_after:
-            raise RunStopped(f"stopped after writing {stage} in {self.store.root}")
-        return part
+        return self._once(
+            stage, lambda folder: self._save(rows if isinstance(rows, DataFrame) else rows(), folder, writer)
+        )
 
     def checkpoint(self, stage: str, rows: Rows) -> DataFrame:
         """Store rows that several steps of this run read, without making them one of its tables."""
@@ -144,25 +139,54 @@ class Draft(Snapshot):
         if name not in self:
             return self.write(name, rows)
         part = self.stage(name, rows)
-        self.tables[name] = self._tidied(name, self.tables[name].with_rows(part))
+        self.tables[name] = self.tables[name].with_rows(part)
         return self.store.scan(part.folders, part.row_type)
 
-    def upsert(self, name: str, rows: DataFrame, key: str, emptied: DataFrame | None = None) -> DataFrame:
+    def delete(self, name: str, condition: Column) -> DataFrame:
+        """Take rows out of an appended table, and return them. Only the folders that hold any are rewritten."""
+        table, deleted = self._table(name), self.read(name).where(condition)
+        steps = F.explode(F.split("_metadata.file_path", "/"))
+        on_paths = {
+            unquote(step) for (step,) in deleted.select(steps).distinct().collect()
+        } if table.partitions else set()
+        affected = [folder for folder in table.folders if folder.rpartition("/")[2] in on_paths]
+        rest = self.stage(name, self.store.scan(affected, table.row_type).where(~condition.eqNullSafe(True)))
+        untouched = [partition for partition in table.partitions if partition.folder not in affected]
+        self.tables[name] = replace(table, partitions=untouched).with_rows(rest)
+        return deleted
+
+    def rewrite(self, name: str, key: str, keys: DataFrame, change: Change, sort_by: Sequence[str] = ()) -> None:
+        """Replace the partitions in which the ``key`` of any row of ``keys`` falls by what ``change`` makes of them.
+
+        ``keys`` should be cheap to read. ``change`` must return no keys but those and the ones it was given.
+        """
+        self.tables[name] = self._once(
+            name, partial(self._rewritten, self.tables.get(name), key, keys, change, sort_by)
+        )
+
+    def write_by_key(
+        self, name: str, rows: DataFrame, key: str, keyed_like: DataFrame | None = None, sort_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Replace a table by one partitioned by ``key``. ``keyed_like`` is a cheaper table with the same keys."""
+        self.tables.pop(name, None)
+        self.rewrite(name, key, keyed_like or rows, lambda: rows, sort_by)
+        return self.read(name)
+
+    def upsert(self, name: str, rows: Rows, key: str, emptied: DataFrame | None = None) -> DataFrame:
         """Let ``rows`` replace all rows that share a non-null key with them; return them as stored.
 
-        Only ``rows`` are written, so a small change to a large table is cheap. The keys in
-        ``emptied`` lose their old rows even if they get no new ones.
+        The keys in ``emptied`` lose their old rows even if they get no new ones.
         """
-        if name not in self:
-            return self.write(name, rows)
-        old = self.tables[name]
-        part = self.stage(name, old.next_changes(rows, None if emptied is None else emptied.select(key)))
-        changed = self.tables[name] = old.with_changes(part, key)
-        if changed.change_rows > MAX_CHANGED_SHARE * changed.rows:
-            self.tables[name] = self.stage(f"{name}.rewritten", self.read(name))
+        part = self.stage(f"{name}.new", rows)
+        new = self.store.scan(part.folders, part.row_type)
+        if name in self:
+            keys = new.select(key) if emptied is None else new.select(key).union(emptied.select(key))
+            self.rewrite(name, key, keys, lambda old: union_all([lacking_keys(old, keys, key), new]))
+        elif part.rows > 2 * partition_rows(self.store.spark, part.rows):
+            self.write_by_key(name, new, key)
         else:
-            self.tables[name] = self._tidied(name, changed)
-        return upserted_rows(self.store.scan(part.folders, changed.change_type)).select(*map(quoted, rows.columns))
+            self.tables[name] = replace(part, key=key)
+        return new
 
     def together(self, *writes: Callable[[], Any]) -> list[Any]:
         """Do independent writes at the same time, or in turn if the run is to stop after one of them."""
@@ -181,20 +205,60 @@ class Draft(Snapshot):
             raise ConcurrentPublish(f"snapshot {self.name} already exists in {self.store.root}")
         return Snapshot(self.store, self.name, self.basis, self.tables, self.notes)
 
-    def _tidied(self, name: str, table: Table) -> Table:
-        """Keep a table's folders few, by copying the later half of too many into one."""
+    def _once(self, stage: str, write: Callable[[str], Table]) -> Table:
+        receipt = self.store.locate(f"{self.name}/_stages/{stage}-{_digest(self.basis)}.json")
+        if self.store.files.exists(receipt):
+            log.info("%s: reusing %s from an earlier attempt", self.store.root, stage)
+            return Table.from_json(self.store.files.read_json(receipt))
+        table = write(f"{self.name}/{stage}-{uuid.uuid4().hex[:8]}")
+        self.store.files.create_json(receipt, asdict(table))
+        log.info("%s: wrote %s, which has %d rows", self.store.root, stage, table.rows)
+        if stage == self.store.stop_after:
+            raise RunStopped(f"stopped after writing {stage} in {self.store.root}")
+        return table
 
-        def packed(folders: list[str], schema: StructType) -> list[str]:
-            if len(folders) <= MAX_FOLDERS:
-                return folders
-            early, late = folders[: MAX_FOLDERS // 2], folders[MAX_FOLDERS // 2 :]
-            return early + self.stage(f"{name}.packed", self.store.scan(late, schema)).folders
+    def _save(self, rows: DataFrame, folder: str, writer: Writer = write_parquet) -> Table:
+        written = Observation()
+        writer(rows.observe(written, F.count("*").alias("rows")), self.store.locate(folder))
+        return Table(rows.schema.jsonValue(), [Partition(folder, written.get["rows"])])
+
+    def _save_ranges(
+        self, rows: DataFrame, folder: str, key: str, bounds: list[Key], sort_by: Sequence[str]
+    ) -> list[Partition]:
+        """Write a subfolder per range. Rebalancing shares the range of a hot key among several tasks."""
+        numbered = rows.withColumn(_RANGE, range_number(key, bounds)).hint("rebalance", _RANGE)
+        numbered.sortWithinPartitions(_RANGE, *sort_by).write.partitionBy(_RANGE).parquet(self.store.locate(folder))
+        counts = self.store.scan([folder], numbered.schema).groupBy(_RANGE).count().collect()
+        lows = [None, *bounds]
+        return [Partition(f"{folder}/{_RANGE}={number}", count, lows[number]) for number, count in sorted(counts)]
+
+    def _rewritten(
+        self, table: Table | None, key: str, keys: DataFrame, change: Change, sort_by: Sequence[str], folder: str
+    ) -> Table:
+        keys, (bounds, ranges) = keys.select(key), table.ranges(key) if table else ([], [[]])
+        arriving = rows_per_range(keys, key, bounds) if bounds else {0: keys.count()}
+        size = partition_rows(self.store.spark, (table.rows if table else 0) + sum(arriving.values()))
+        crowded = {
+            number for number, new in arriving.items() if new + sum(old.rows for old in ranges[number]) > 2 * size
+        }
 
-        return replace(
-            table,
-            folders=packed(table.folders, table.row_type),
-            change_folders=packed(table.change_folders, table.change_type),
-        )
+        def old_rows(numbers: Iterable[int]) -> list[DataFrame]:
+            folders = [partition.folder for number in numbers for partition in ranges[number]]
+            return [self.store.scan(folders, table.row_type)] if table else []
+
+        rows = change(*old_rows(arriving))
+        if crowded:
+            all_keys = union_all([keys, *(old.select(key) for old in old_rows(crowded))])
+            bounds = sorted({*bounds, *further_bounds(all_keys, bounds, crowded, size)})
+        if crowded or len(arriving) > 1:
+            written = self._save_ranges(rows, folder, key, bounds, sort_by)
+        else:
+            few_files = rows.coalesce(_FILES_PER_PARTITION)
+            saved = self._save(few_files.sortWithinPartitions(*sort_by) if sort_by else few_files, folder)
+            written = [Partition(folder, saved.rows, [None, *bounds][number]) for number in arriving]
+        kept = [partition for number, own in enumerate(ranges) if number not in arriving for partition in own]
+        in_order = sorted(kept + written, key=lambda partition: (partition.low is not None, partition.low))
+        return Table(rows.schema.jsonValue(), in_order, key)
 
 
 class Store:
@@ -215,7 +279,7 @@ class Store:
         if not self.has_snapshot(name):
             raise NotPublished(f"no complete snapshot {name} in {self.root}")
         manifest = self.files.read_json(self.locate(f"{name}/{_MANIFEST}"))
-        tables = {table: Table(**entry) for table, entry in manifest["tables"].items()}
+        tables = {table: Table.from_json(entry) for table, entry in manifest["tables"].items()}
         return Snapshot(self, name, manifest["basis"], tables, manifest["notes"])
 
     def history(self) -> Iterator[Snapshot]:
@@ -248,7 +312,8 @@ class Store:
             log.info("%s is up to date", self.root)
             return latest
         draft = self._draft_on(latest, _name_after(latest.name if latest else ""), basis)
-        change(draft)
+        with own_scratch(self.spark):
+            change(draft)
         return draft.publish()
 
     def adopt(self, paths: Mapping[str, str]) -> Snapshot:
@@ -259,7 +324,7 @@ class Store:
             if not files.exists(paths[name]):
                 raise NotPublished(f"table {name!r} is missing: there is nothing at {paths[name]}")
             rows = self.spark.read.parquet(paths[name])
-            return name, Table(rows.schema.jsonValue(), [files.qualified(paths[name])], rows.count())
+            return name, Table(rows.schema.jsonValue(), [Partition(files.qualified(paths[name]), rows.count())])
 
         def refer_to_tables(draft: Draft) -> None:
             draft.tables.update(in_parallel(self.spark, [partial(describe, name) for name in paths]))
@@ -270,10 +335,13 @@ class Store:
         """The data folders that neither the latest ``keep`` snapshots nor a run in progress needs."""
         kept = list(islice(self.history(), keep))
         tables = [table for snapshot in kept for table in snapshot.tables.values()]
-        needed = {folder for table in tables for folder in table.folders + table.change_folders}
+        needed = {folder for table in tables for folder in table.folders}
+        partly_needed = {folder.rpartition("/")[0] for folder in needed}
         finished = [name for name in self.files.names_in(self.root) if kept and name <= kept[0].name]
         folders = {f"{name}/{part}" for name in finished for part in self.files.names_in(self.locate(name))}
-        return sorted(map(self.locate, folders - needed))
+        for folder in folders & partly_needed:
+            folders |= {f"{folder}/{part}" for part in self.files.names_in(self.locate(folder))}
+        return sorted(map(self.locate, folders - needed - partly_needed))
 
     def locate(self, folder: str) -> str:
         """The full path of a folder named in a manifest. Adopted ones lie outside the store."""

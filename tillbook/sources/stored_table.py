@@ -1,78 +1,104 @@
-"""A table in a store: Parquet folders of rows, and of later changes that readers apply to them.
+"""A table in a store: a list of Parquet folders, which Spark reads in one plain scan.
 
-Parquet cannot be updated in place. Keeping changes beside the rows lets a job correct a few orders
-without writing all the others again.
+A table that is updated by key is partitioned into ranges of that key. A job reads and rewrites only the
+partitions that its keys fall in, and a partition that has grown too large is split as it is rewritten.
 """
 
-from dataclasses import dataclass, field, replace
-from typing import Self
+from bisect import bisect_right
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from itertools import groupby
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.operators.membership import lacking_keys
+PARTITION_ROWS_SETTING = "spark.tillbook.partitionRows"
+DEFAULT_PARTITION_ROWS = 1_000_000
+# Beyond about this many, a table's partitions grow in size and no longer in number.
+MAX_PARTITIONS = 50_000
 
-_UPSERT_NO = "_upsert_no"
-_REMOVED = "_removed"
+_SAMPLED_KEYS_PER_PARTITION = 20
+
+Key = str | int
+
+
+class Partition(NamedTuple):
+    """A folder of rows. In a keyed table it holds the keys from ``low`` up to the next partition's."""
+
+    folder: str
+    rows: int
+    low: Key | None = None
 
 
 @dataclass(frozen=True)
 class Table:
-    """Where a table's rows lie. Rows in ``change_folders`` replace older rows with their ``key``."""
+    """A table's columns and partitions. With a ``key``, those are in the order of its ranges."""
 
     schema: dict
-    folders: list[str]
-    rows: int
+    partitions: list[Partition]
     key: str | None = None
-    change_folders: list[str] = field(default_factory=list)
-    change_rows: int = 0
-    upserts: int = 0
     is_export: bool = False
 
+    @classmethod
+    def from_json(cls, entry: dict) -> Self:
+        """The table that a manifest describes."""
+        return cls(**entry | {"partitions": [Partition(*partition) for partition in entry["partitions"]]})
+
     @property
     def row_type(self) -> StructType:
         """The columns of the table."""
         return StructType.fromJson(self.schema)
 
     @property
-    def change_type(self) -> StructType:
-        """The columns of its change folders."""
-        return self.row_type.add(_UPSERT_NO, "integer").add(_REMOVED, "boolean")
+    def folders(self) -> list[str]:
+        """Where the rows lie."""
+        return [partition.folder for partition in self.partitions]
+
+    @property
+    def rows(self) -> int:
+        """The number of rows, as counted when they were written."""
+        return sum(partition.rows for partition in self.partitions)
 
     def with_rows(self, part: Self) -> Self:
-        """The table after the rows in ``part`` have been appended."""
-        folders = self.folders + part.folders if part.rows else self.folders
-        return replace(self, schema=self._widened(part), folders=folders, rows=self.rows + part.rows)
-
-    def with_changes(self, part: Self, key: str) -> Self:
-        """The table after the changes in ``part``, which ``next_changes`` made."""
-        widened = replace(self, schema=self._widened(part), key=key)
-        if not part.rows:
-            return widened
-        folders, rows = self.change_folders + part.folders, self.change_rows + part.rows
-        return replace(widened, change_folders=folders, change_rows=rows, upserts=self.upserts + 1)
-
-    def next_changes(self, rows: DataFrame, removed_keys: DataFrame | None) -> DataFrame:
-        """New rows, and keys that lose their old rows, in the form in which an upsert stores them."""
-        if removed_keys is not None:
-            rows = rows.unionByName(removed_keys.withColumn(_REMOVED, F.lit(True)), allowMissingColumns=True)
-        return rows.withColumn(_UPSERT_NO, F.lit(self.upserts))
-
-    def apply(self, changes: DataFrame, rows: DataFrame) -> DataFrame:
-        """The table as it stands: for each changed key its latest rows, and the old rows of all others."""
-        latest = changes
-        if self.upserts > 1:
-            last_upsert = changes.groupBy(self.key).agg(F.max(_UPSERT_NO).alias(_UPSERT_NO))
-            latest = changes.join(last_upsert, [self.key, _UPSERT_NO], "left_semi")
-        return lacking_keys(rows, changes, self.key).unionByName(upserted_rows(latest))
-
-    def _widened(self, part: Self) -> dict:
-        added = [column for column in part.row_type if column.name not in self.change_type.names]
-        return StructType(self.row_type.fields + added).jsonValue()
-
-
-def upserted_rows(changes: DataFrame, skipped_upserts: int = 0) -> DataFrame:
-    """The rows that stored changes bring, apart from those of the first ``skipped_upserts``."""
-    brought = changes.where(F.col(_REMOVED).isNull() & (F.col(_UPSERT_NO) >= skipped_upserts))
-    return brought.drop(_UPSERT_NO, _REMOVED)
+        """The table after the rows in ``part`` have been appended, with any columns that they add."""
+        added = [column for column in part.row_type if column.name not in self.row_type.names]
+        partitions = self.partitions + part.partitions if part.rows else self.partitions
+        return replace(
+            self, schema=StructType(self.row_type.fields + added).jsonValue(), partitions=partitions, key=None
+        )
+
+    def ranges(self, key: str) -> tuple[list[Key], list[list[Partition]]]:
+        """The bounds between the ranges of ``key``, and each range's partitions. An unkeyed table is one range."""
+        if key != self.key or not self.partitions:
+            return [], [self.partitions]
+        return [partition.low for partition in self.partitions[1:]], [[partition] for partition in self.partitions]
+
+
+def range_number(key: str, bounds: Sequence[Key]) -> Column:
+    """How many of the ascending ``bounds`` are at or below a row's key, found by halving."""
+    steps, limits = [1 << power for power in reversed(range(len(bounds).bit_length()))], F.lit(list(bounds))
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(limits, passed + step - 1) <= F.col(key), passed + step).otherwise(passed)
+
+    return F.aggregate(F.lit(steps), F.lit(0), advance) if bounds else F.lit(0)
+
+
+def rows_per_range(rows: DataFrame, key: str, bounds: Sequence[Key]) -> dict[int, int]:
+    """How many of the rows fall in each range that gets any."""
+    return dict(rows.select(range_number(key, bounds).alias("range")).groupBy("range").count().collect())
+
+
+def partition_rows(spark: SparkSession, table_rows: int) -> int:
+    """The size at which partitions are cut. One is split again when it has doubled."""
+    return max(int(spark.conf.get(PARTITION_ROWS_SETTING, str(DEFAULT_PARTITION_ROWS))), table_rows // MAX_PARTITIONS)
+
+
+def further_bounds(keys: DataFrame, bounds: Sequence[Key], crowded: set[int], size: int) -> set[Key]:
+    """Bounds that cut the ``crowded`` ranges into parts of about ``size`` rows, going by a sample of ``keys``."""
+    sample = keys.dropna().sample(fraction=min(1.0, _SAMPLED_KEYS_PER_PARTITION / size), seed=0).collect()
+    step = min(size, _SAMPLED_KEYS_PER_PARTITION)
+    by_range = groupby(sorted(key for (key,) in sample), lambda key: bisect_right(bounds, key))
+    return {key for number, inside in by_range if number in crowded for key in list(inside)[step::step]}

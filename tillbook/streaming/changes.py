@@ -1,26 +1,31 @@
 """Turning an increment of raw rows into the master rows that it withdraws and adds.
 
 Whether a row counts can depend on rows in other increments: of versions A, B, A in one batch, the
-second A is a repeat and B wins. So valid rows are kept as they came, and the keys that an increment
-touches are worked out again from them. Increments may then be cut anywhere, swapped or sent twice.
+second A is a repeat and B wins. So a job remembers, for each key, all versions from its latest batch.
+Increments may then be cut anywhere, swapped or sent twice. The versions are stored in ranges of the
+customer or order id, and an increment reads and rewrites only the ranges that it touches.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.cleaning import valid_customers, valid_lines
-from tillbook.operators.columns import union_all
+from tillbook.operators.columns import conform, union_all
 from tillbook.operators.dedupe import drop_repeats, keep_last
 from tillbook.operators.membership import having_keys
-from tillbook.operators.merging import arrival_order, as_master_rows
-from tillbook.schema import CUSTOMER_KEY, LINE_KEY
+from tillbook.operators.merging import as_master_rows
+from tillbook.operators.skew import with_group_totals
+from tillbook.schema import CUSTOMER_KEY, CUSTOMER_TYPES, LINE_KEY, LINE_TYPES
 from tillbook.sources.snapshots import Draft
 
 WITHDRAWN, ADDED = -1, 1
 
+# Opening rows that came from uploads have no batch date, so they precede all that is streamed.
+_ARRIVAL = {"batch_date": "date", "upload_id": "bigint", "row_no": "bigint"}
+
 
 class Changes(NamedTuple):
     """The customers or orders that an increment touches, as ``keys``, and their master ``rows``.
@@ -38,30 +43,50 @@ class Changes(NamedTuple):
         return self.rows.where(F.col("sign") == ADDED).drop("sign")
 
 
-def _receive(draft: Draft, table: str, valid: DataFrame, opening: DataFrame, key: Sequence[str]) -> Changes:
+def contenders(rows: DataFrame, key: Sequence[str], position: str) -> DataFrame:
+    """The rows that can still be the last of their key: the distinct ones of its latest batch."""
+    dated = with_group_totals(drop_repeats(rows, position), key, {"_latest": F.max("batch_date")}, keyed_like=rows)
+    return dated.where(F.col("batch_date").eqNullSafe(F.col("_latest"))).drop("_latest")
+
+
+def _receive(
+    draft: Draft,
+    table: str,
+    valid: DataFrame,
+    opening: DataFrame,
+    key: Sequence[str],
+    wanted: DataFrame | None = None,
+) -> Changes:
     entity_id = key[0]
-    earlier = draft.read(table) if table in draft else None
-    received = draft.append(table, valid).withColumn("sign", F.lit(ADDED))
-    touched = received.select(entity_id)
+    received = draft.checkpoint(f"{table}.received", as_master_rows(drop_repeats(valid, "seq")))
+
+    def standing(rows: DataFrame, sign: int) -> DataFrame:
+        return keep_last(rows, key, list(_ARRIVAL)).withColumn("sign", F.lit(sign))
 
-    def in_both_states(rows: DataFrame) -> DataFrame:
-        return having_keys(rows, touched, entity_id).withColumn("sign", F.explode(F.lit([WITHDRAWN, ADDED])))
+    if table not in draft:
+        rows = draft.write_by_key(table, union_all([opening, received]), entity_id)
+        rows = rows if wanted is None else having_keys(rows, wanted, entity_id)
+        return Changes(received.select(entity_id), standing(rows, ADDED))
+    before = draft.checkpoint(f"{table}.before", lambda: draft.lookup(table, received, entity_id))
+    after = draft.upsert(table, contenders(union_all([before, received]), key, "row_no"), entity_id)
+    return Changes(received.select(entity_id), union_all([standing(before, WITHDRAWN), standing(after, ADDED)]))
 
-    if earlier is None:
-        opening = opening.withColumn("sign", F.lit(ADDED))
-    else:
-        opening, received = in_both_states(opening), received.unionByName(in_both_states(earlier))
-    rivals = union_all([opening, as_master_rows(drop_repeats(received, "seq"))])
-    # Opening rows that came from uploads have no batch date, so they precede all that is streamed.
-    arrival = ["batch_date", *arrival_order(opening.drop("batch_date"))]
-    return Changes(touched, keep_last(rivals, [*key, "sign"], arrival))
+
+def _opening_rows(master: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """A master's rows, marked so that none is ever taken for a repeat of another row."""
+    return conform(master, {**types, **_ARRIVAL}).withColumn("_opening_row", F.coalesce("row_no", F.lit(0)))
 
 
 def receive_customers(draft: Draft, raw: DataFrame, opening: DataFrame) -> Changes:
     """Take in raw customer rows, for a master that began as ``opening``."""
-    return _receive(draft, "received_customers", valid_customers(raw), opening, CUSTOMER_KEY)
+    return _receive(
+        draft, "customer_versions", valid_customers(raw), _opening_rows(opening, CUSTOMER_TYPES), CUSTOMER_KEY
+    )
+
 
+def receive_lines(draft: Draft, raw: DataFrame, opening: DataFrame, wanted: DataFrame | None = None) -> Changes:
+    """Take in raw order lines, for a master that began as ``opening``.
 
-def receive_lines(draft: Draft, raw: DataFrame, opening: DataFrame) -> Changes:
-    """Take in raw order lines, for a master that began as ``opening``."""
-    return _receive(draft, "received_lines", valid_lines(raw), opening, LINE_KEY)
+    If ``wanted`` lists order ids, the first increment adds only those.
+    """
+    return _receive(draft, "line_versions", valid_lines(raw), _opening_rows(opening, LINE_TYPES), LINE_KEY, wanted)

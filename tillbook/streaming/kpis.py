@@ -4,21 +4,21 @@ The opening masters are aggregated once, with the first increment. After that, a
 the orders and customers that an increment touches, and adjusts what it has stored.
 """
 
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import month_label, placed_since, trailing_cutoff, wall_clock
+from tillbook.functions.dates import REPORT_TIME, month_label, placed_since, trailing_cutoff, wall_clock
 from tillbook.kpis.files import top_spenders
 from tillbook.operators.cleaning import valid_lines
 from tillbook.operators.columns import stack, union_all
 from tillbook.operators.matching import has_mobile, mobile_holders, order_time_and_total, orders_by_mobile
-from tillbook.operators.membership import having_keys, lacking_keys
+from tillbook.operators.membership import lacking_keys
 from tillbook.operators.ranking import best_first, top_k_per_group
 from tillbook.operators.skew import lookup
 from tillbook.runtime import literal_table
-from tillbook.schema import CUSTOMER_FIELDS, DAILY_BATCHES, LINE_FIELDS, Masters
+from tillbook.schema import CUSTOMER_TYPES, LINE_TYPES, Masters
 from tillbook.sources.snapshots import Draft
 from tillbook.streaming.changes import receive_customers, receive_lines
 
@@ -27,9 +27,6 @@ REGIONAL_REVENUE = "regional_revenue"
 ANNOUNCEMENTS = "repeat_announcements"
 TOP_CUSTOMERS = "top_customers"
 
-# A batch is reported on at this time of the next day.
-REPORT_TIME = time(9, 30)
-
 _MOBILE_REVENUE = "mobile_revenue"
 _MOBILE_HOLDERS = "mobile_holders"
 _STANDINGS = "mobile_standings"
@@ -63,33 +60,46 @@ def _credit(holders: DataFrame, revenue: DataFrame) -> DataFrame:
     )
 
 
+def _apply_steps(draft: Draft, table: str, steps: DataFrame, *amounts: str) -> DataFrame:
+    """Add signed steps to a table of balances per mobile, and return the steps as stored."""
+    is_open = " OR ".join(f"{amount} != 0" for amount in amounts)
+    steps = draft.checkpoint(f"{table}.steps", steps.where(is_open))
+
+    def balances(*old: DataFrame) -> DataFrame:
+        accounts = union_all([*old, steps]).groupBy(steps.drop(*amounts).columns)
+        return accounts.agg(*(F.sum(amount).alias(amount) for amount in amounts)).where(is_open)
+
+    draft.rewrite(table, "mobile_number", steps, balances)
+    return steps
+
+
 def update_regional_revenue(draft: Draft, raw: DataFrame, opening: Masters) -> None:
     """Adjust regional revenue for an increment of ``raw_stream``.
 
     A region's revenue is, summed over mobiles, the mobile's holders in the region times its revenue.
-    Both factors are stored as ledgers of signed steps, and the product moves by the new holder steps
-    times the old revenue, plus all holders times the new revenue steps.
+    Both factors are stored per mobile. The product moves by each factor's step times the new value of
+    the other, less the product of the two steps.
     """
-    raw_customers = raw.where(F.col("entity") == "customer").select(*DAILY_BATCHES, *CUSTOMER_FIELDS)
-    raw_lines = raw.where(F.col("entity") == "order_line").select(*DAILY_BATCHES, *LINE_FIELDS)
-    old_revenue = _stored(draft, _MOBILE_REVENUE)
+    raw_customers = raw.where(F.col("entity") == "customer").drop("entity", *LINE_TYPES.keys() - CUSTOMER_TYPES)
+    raw_lines = raw.where(F.col("entity") == "order_line").drop("entity", *CUSTOMER_TYPES.keys() - LINE_TYPES)
 
     def step_holders() -> DataFrame:
         holders = receive_customers(draft, raw_customers, opening.customers).rows.where(has_mobile())
         steps = holders.groupBy("mobile_number", "region").agg(F.sum("sign").alias("holders"))
-        return draft.append(_MOBILE_HOLDERS, steps.where("holders != 0"))
+        return _apply_steps(draft, _MOBILE_HOLDERS, steps, "holders")
 
     def step_revenue() -> DataFrame:
         orders = orders_by_mobile(receive_lines(draft, raw_lines, opening.lines).rows, "sign")
         steps = orders.groupBy("mobile_number").agg(
             F.sum("sign").alias("orders"), F.sum(F.col("sign") * F.col("order_total")).alias("amount")
         )
-        return draft.append(_MOBILE_REVENUE, steps.where("orders != 0 OR amount != 0"))
+        return _apply_steps(draft, _MOBILE_REVENUE, steps, "orders", "amount")
 
     holder_steps, revenue_steps = draft.together(step_holders, step_revenue)
     terms = [
-        _credit(having_keys(draft.read(_MOBILE_HOLDERS), revenue_steps, "mobile_number"), revenue_steps),
-        *(_credit(holder_steps, having_keys(revenue, holder_steps, "mobile_number")) for revenue in old_revenue),
+        _credit(draft.lookup(_MOBILE_HOLDERS, revenue_steps, "mobile_number"), revenue_steps),
+        _credit(holder_steps, draft.lookup(_MOBILE_REVENUE, holder_steps, "mobile_number")),
+        _credit(holder_steps.withColumn("holders", -F.col("holders")), revenue_steps),
         *_stored(draft, REGIONAL_REVENUE),
     ]
     totals = (
@@ -135,7 +145,7 @@ def announce_repeat_customers(draft: Draft, raw: DataFrame, opening: Masters) ->
     has_two = F.col("orders") == 2
     if _STANDINGS in draft:
         credits = draft.checkpoint("credits", credits)
-        known = having_keys(draft.read(_STANDINGS), credits, "mobile_number")
+        known = draft.lookup(_STANDINGS, credits, "mobile_number")
         earlier = known.where(~has_two).select(credits.columns)
         credits = lookup(credits, known.where(has_two), "mobile_number", "left_anti", spread_by="order_id")
     else:
@@ -164,11 +174,11 @@ def update_top_customers(draft: Draft, raw: DataFrame, opening: Masters, limit:
     if cutoff is None:
         draft.write(TOP_CUSTOMERS, literal_table(raw.sparkSession, [], _TOP_CUSTOMERS_SCHEMA))
         return
-    lines = opening.lines
+    may_count = None
     if _RECENT_ORDERS not in draft:
-        may_count = lines.where(placed_since(cutoff)).select("order_id").union(raw.select("order_id"))
-        lines = having_keys(lines, draft.checkpoint("orders_that_may_count", may_count), "order_id")
-    changes = receive_lines(draft, raw, lines)
+        recent_or_new = opening.lines.where(placed_since(cutoff)).select("order_id").union(raw.select("order_id"))
+        may_count = draft.checkpoint("orders_that_may_count", recent_or_new)
+    changes = receive_lines(draft, raw, opening.lines, may_count)
     untouched = [lacking_keys(orders, changes.keys, "order_id") for orders in _stored(draft, _RECENT_ORDERS)]
     orders = union_all([orders_by_mobile(changes.after), *untouched])
     recent = draft.write(_RECENT_ORDERS, orders.where(placed_since(cutoff)))

@@ -1,21 +1,26 @@
 """The streaming jobs on a live inbox, whose folders ``customers`` and ``order_lines`` receive Parquet files.
 
 Each function starts a query that takes what has arrived and stops, or with an ``interval`` keeps
-running. Calling it again with the same store resumes it.
+running. Calling it again with the same store resumes it. ``further`` names text columns that the files
+have beyond the usual ones; they are kept, and count when repeats are compared.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.errors import InvalidParameter
+from tillbook.plans.intake import merge_landing
 from tillbook.plans.load import create_warehouse
 from tillbook.plans.masters import read_masters
-from tillbook.schema import Masters
+from tillbook.plans.validation import STRICT, Leniency
+from tillbook.schema import CUSTOMER_FIELDS, LINE_FIELDS, Masters
+from tillbook.sources.landing import Landing
 from tillbook.sources.snapshots import Store
 from tillbook.streaming import kpis, tables
-from tillbook.streaming.runner import RAW_CUSTOMER_SCHEMA, RAW_LINE_SCHEMA, follow, watch_inbox
+from tillbook.streaming.runner import follow, raw_schema, watch_inbox
 
 KPI_JOBS = {
     "repeat_customers": kpis.announce_repeat_customers,
@@ -25,8 +30,8 @@ KPI_JOBS = {
 }
 
 
-def _arriving_lines(spark: SparkSession, inbox: str) -> DataFrame:
-    return watch_inbox(spark, f"{inbox}/order_lines", RAW_LINE_SCHEMA)
+def _arriving_lines(spark: SparkSession, inbox: str, further: Sequence[str]) -> DataFrame:
+    return watch_inbox(spark, f"{inbox}/order_lines", raw_schema(*LINE_FIELDS, *further))
 
 
 def _opening_masters(kpi: str, masters: Store, store: Store) -> Masters:
@@ -37,21 +42,45 @@ def _opening_masters(kpi: str, masters: Store, store: Store) -> Masters:
     return read_masters(masters.snapshot(opened.notes["opening"]))
 
 
-def follow_kpi(kpi: str, inbox: str, masters: Store, store: Store, interval: str | None = None) -> StreamingQuery:
+def follow_kpi(
+    kpi: str, inbox: str, masters: Store, store: Store, interval: str | None = None, further: Sequence[str] = ()
+) -> StreamingQuery:
     """Keep one of ``KPI_JOBS`` current in ``store``, starting from the latest masters."""
     job = partial(KPI_JOBS[kpi], opening=_opening_masters(kpi, masters, store))
-    stream = _arriving_lines(store.spark, inbox)
+    stream = _arriving_lines(store.spark, inbox, further)
     if kpi == "regional_revenue":
-        stream = kpis.raw_stream(watch_inbox(store.spark, f"{inbox}/customers", RAW_CUSTOMER_SCHEMA), stream)
+        customers = watch_inbox(store.spark, f"{inbox}/customers", raw_schema(*CUSTOMER_FIELDS, *further))
+        stream = kpis.raw_stream(customers, stream)
     return follow(stream, store, job, interval)
 
 
-def follow_clean_lines(inbox: str, store: Store, interval: str | None = None) -> StreamingQuery:
+def follow_clean_lines(
+    inbox: str, store: Store, interval: str | None = None, further: Sequence[str] = ()
+) -> StreamingQuery:
     """Append the arriving order lines, cleaned, to a table in ``store``."""
-    return follow(_arriving_lines(store.spark, inbox), store, tables.append_clean_lines, interval)
+    return follow(_arriving_lines(store.spark, inbox, further), store, tables.append_clean_lines, interval)
 
 
-def follow_warehouse(inbox: str, warehouse: Store, interval: str | None = None) -> StreamingQuery:
+def follow_warehouse(
+    inbox: str, warehouse: Store, interval: str | None = None, further: Sequence[str] = ()
+) -> StreamingQuery:
     """Upsert the arriving order lines into a warehouse, which is created if absent."""
     create_warehouse(warehouse)
-    return follow(_arriving_lines(warehouse.spark, inbox), warehouse, tables.upsert_warehouse_orders, interval)
+    return follow(_arriving_lines(warehouse.spark, inbox, further), warehouse, tables.upsert_warehouse_orders, interval)
+
+
+def follow_landing(
+    folders: Sequence[str], masters: Store, interval: str, leniency: Leniency = STRICT
+) -> StreamingQuery:
+    """Keep merging what lands in some folders.
+
+    Spark's file stream sees neither empty nor overwritten files. So the stream here is only a clock, and each
+    tick is the batch job, whose progress lies in the masters.
+    """
+    spark = masters.spark
+
+    def merge(_: DataFrame, __: int) -> None:
+        merge_landing(Landing(spark, folders), masters, leniency)
+
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1).writeStream.foreachBatch(merge)
+    return ticks.option("checkpointLocation", masters.locate("_ticks")).trigger(processingTime=interval).start()

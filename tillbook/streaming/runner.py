@@ -10,9 +10,14 @@ from tillbook.schema import CUSTOMER_FIELDS, FILE_TYPES, LINE_FIELDS, ddl
 from tillbook.sources.filesystem import FileSystem
 from tillbook.sources.snapshots import Draft, Store
 
-_ARRIVAL = {"seq": "bigint", "batch_date": "date"}
-RAW_CUSTOMER_SCHEMA = ddl(_ARRIVAL | dict.fromkeys(CUSTOMER_FIELDS, "string"))
-RAW_LINE_SCHEMA = ddl(_ARRIVAL | dict.fromkeys(LINE_FIELDS, "string"))
+
+def raw_schema(*fields: str) -> str:
+    """The schema of raw rows with these text columns."""
+    return ddl({"seq": "bigint", "batch_date": "date"} | dict.fromkeys(fields, "string"))
+
+
+RAW_CUSTOMER_SCHEMA = raw_schema(*CUSTOMER_FIELDS)
+RAW_LINE_SCHEMA = raw_schema(*LINE_FIELDS)
 FILE_SCHEMA = ddl(FILE_TYPES)
 
 Job = Callable[[Draft, DataFrame], None]

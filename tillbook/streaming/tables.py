@@ -2,21 +2,23 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.cleaning import invalid_lines, valid_lines
-from tillbook.operators.columns import stack
+from tillbook.operators.columns import union_all
 from tillbook.operators.constraints import is_too_long
 from tillbook.operators.dedupe import drop_repeats, keep_last
 from tillbook.operators.matching import with_owner
 from tillbook.operators.membership import having_keys
 from tillbook.operators.skew import join_nulls_equal
-from tillbook.plans.load import CUSTOMERS, ORDERS
+from tillbook.plans import validation
+from tillbook.plans.load import CUSTOMERS, holders_of, store_orders
 from tillbook.plans.masters import admit_uploads, fold_uploads
-from tillbook.plans.validation import INCOMPLETE, STRICT, VERDICTS, Leniency
+from tillbook.plans.validation import DIGESTS, INCOMPLETE, STRICT, VERDICTS, Leniency
 from tillbook.schema import DAILY_BATCHES, LINE_TYPES, ORDER_KEY, ORDER_TYPES, Uploads
 from tillbook.sources.snapshots import Draft
+from tillbook.streaming.changes import contenders
 
 CLEAN_LINES = "clean_lines"
 QUARANTINE = "quarantine"
@@ -26,25 +28,46 @@ _LOADABLE_LINES = "loadable_lines"
 
 def upload_stream(customer_files: DataFrame, order_files: DataFrame) -> DataFrame:
     """Both kinds of file as one stream, told apart by ``kind``."""
-    return stack("kind", Uploads(customer_files, order_files)._asdict())
+    return validation.stacked(Uploads(customer_files, order_files))
+
+
+def _one_of_each_kind(files: DataFrame) -> DataFrame:
+    """Each upload's newest file of each kind. Different ones that came together give a ``fault``."""
+    of_kind, digest = Window.partitionBy("kind", "upload_id"), F.when(F.col("is_new"), validation.file_digest(files))
+    clash = F.when(F.min(digest).over(of_kind) != F.max(digest).over(of_kind), "several files of one kind")
+    turn = F.row_number().over(of_kind.orderBy(F.desc("is_new"), digest))
+    return (
+        files.withColumns({"fault": F.coalesce(clash, "fault"), "turn": turn})
+        .where("turn = 1")
+        .drop("turn", "is_new")
+    )
+
+
+def _without_replays(draft: Draft, files: DataFrame) -> DataFrame:
+    """The files of uploads that bring any content which their last verdict was not about."""
+    judged = draft.lookup(VERDICTS, files, "upload_id").select("upload_id", *DIGESTS)
+    last_seen = F.when(F.col("kind") == Uploads._fields[0], F.col(DIGESTS[0])).otherwise(F.col(DIGESTS[1]))
+    sent = files.select("upload_id", "kind", validation.file_digest(files).alias("digest"))
+    news = sent.join(judged, "upload_id", "left").where(~F.col("digest").eqNullSafe(last_seen))
+    return having_keys(files, draft.checkpoint("new_uploads", news.select("upload_id")), "upload_id")
 
 
 def update_masters(draft: Draft, files: DataFrame, leniency: Leniency = STRICT) -> None:
     """Merge an increment of ``upload_stream`` into the masters.
 
     A file whose partner has not come yet waits in the snapshot, for as long as it takes. Precedence
-    follows the upload id, not the time of delivery.
+    follows the upload id, not the time of delivery. A file that comes again is skipped if its content is
+    the same; otherwise its upload is judged again, and needs both its files again.
     """
-    is_incomplete, partners = F.col("status").isin(*INCOMPLETE), None
+    files = files.withColumns({"is_new": F.lit(True), "fault": F.lit(None).cast("string")})
+    if VERDICTS in draft:
+        files = _without_replays(draft, files)
     if WAITING_FILES in draft:
-        partners = having_keys(draft.read(WAITING_FILES), files, "upload_id")
-        decided = draft.read(VERDICTS).where(~is_incomplete)
-        files = files.join(decided, "upload_id", "left_anti").unionByName(partners)
-    files = draft.checkpoint("files", files.dropDuplicates(["kind", "upload_id"]))
-    uploads = Uploads(*(files.where(F.col("kind") == kind) for kind in Uploads._fields))
-    admission = admit_uploads(draft, uploads, leniency)
-    waiting = having_keys(files, admission.verdicts.where(is_incomplete), "upload_id")
-    keep_waiting = partial(draft.upsert, WAITING_FILES, waiting, "upload_id", emptied=partners)
+        files = union_all([files, draft.lookup(WAITING_FILES, files, "upload_id")])
+    files = draft.checkpoint("files", _one_of_each_kind(files))
+    admission = admit_uploads(draft, validation.unstacked(files), validation.digests(files), leniency)
+    waiting = having_keys(files, admission.verdicts.where(F.col("status").isin(*INCOMPLETE)), "upload_id")
+    keep_waiting = partial(draft.upsert, WAITING_FILES, waiting, "upload_id", emptied=files)
     draft.together(partial(fold_uploads, draft, admission), keep_waiting)
 
 
@@ -66,10 +89,11 @@ def append_clean_lines(draft: Draft, raw: DataFrame) -> None:
 def upsert_warehouse_orders(draft: Draft, raw: DataFrame) -> None:
     """Replace each order that the increment touches by its last line; quarantine over-long lines."""
     lines, too_long = valid_lines(raw), is_too_long(LINE_TYPES)
-    keep = partial(draft.append, _LOADABLE_LINES, lines.where(~too_long))
+    keep = partial(draft.checkpoint, "received", lines.where(~too_long))
     set_aside = partial(draft.upsert, QUARANTINE, lines.where(too_long).withColumn("reason", F.lit("too_long")), "seq")
     new, _ = draft.together(keep, set_aside)
-    touched = having_keys(draft.read(_LOADABLE_LINES), new, "order_id")
-    last = keep_last(drop_repeats(touched, "seq"), ORDER_KEY, DAILY_BATCHES)
-    orders = with_owner(last, draft.read(CUSTOMERS), keyed_like=new)
-    draft.upsert(ORDERS, orders.select(*ORDER_TYPES, "batch_date"), "order_id")
+    earlier = [draft.lookup(_LOADABLE_LINES, new, "order_id")] if _LOADABLE_LINES in draft else []
+    rivals = draft.upsert(_LOADABLE_LINES, contenders(union_all([new, *earlier]), ORDER_KEY, "seq"), "order_id")
+    last = keep_last(rivals, ORDER_KEY, DAILY_BATCHES).select(*LINE_TYPES, "batch_date")
+    orders = with_owner(last, holders_of(draft.read(CUSTOMERS), rivals), keyed_like=new)
+    store_orders(draft, orders.select(*ORDER_TYPES, "batch_date"), new)
