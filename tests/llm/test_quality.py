@@ -2,6 +2,7 @@
 
 import math
 import random
+import zlib
 from collections import Counter
 
 import pytest
@@ -44,6 +45,14 @@ def test_counts_equal_plain_python_on_odd_rows(spark):
     assert {(row.reason, row.char_distance, row.word_distance) for row in result if not row.text} == {("too_short", None, None)}
 
 
+def test_windows_whose_hashes_collide_are_told_apart(spark):
+    one, other = "plumless", "buckeroo"
+    assert zlib.crc32(one.encode()) == zlib.crc32(other.encode())
+    texts = [f"a b {one} x a b {other}", f"a b {one} x a b {other} y a b {one}"]
+    judged = with_quality(table(spark, list(enumerate(texts))), []).orderBy("doc_id")
+    assert [row.n_repeat_words for row in judged.collect()] == [0, 6]
+
+
 def test_the_distance_runs_from_zero_to_one(spark):
     cases = [([1, 3], [0.25, 0.75]), ([5, 0], [0.0, 1.0]), ([2, 1, 0], [0.2, 0.3, 0.5])]
     found = spark.range(1).select(*(jensen_shannon(F.lit(histogram), F.lit(shares)) for histogram, shares in cases)).first()

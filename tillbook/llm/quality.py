@@ -24,6 +24,8 @@ _PLAIN_LETTERS = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]"
 _MARKED_CLASSES = (r"[\p{Lu}\p{Lt}]", r"\p{N}", r"""[.,;:?'"()\p{Pd}\p{Pi}\p{Pf}¿、。，]""")
 # A text that repeats each of its words ten times on average says nothing about its language.
 _LEAST_DISTINCT_SHARE = 0.1
+# Two primes by which 32-bit hashes can be multiplied and added up without an overflow.
+_HASH_FACTORS = (402_653_189, 201_326_611)
 _REFERENCES_TYPE = "array<struct<lang: string, chars: array<double>, words: array<string>, shares: array<double>>>"
 
 
@@ -114,42 +116,50 @@ def _repeated_lines(text: Column) -> Column:
     return once(lines, lambda found: F.size(found) - F.size(F.array_distinct(found)))
 
 
-def _window_keys(words: Column) -> Column:
+def _window_keys(word_hashes: Column) -> Column:
     """The three-word windows as sorted numbers, each a hash followed by a position."""
 
-    def key(at: Column) -> Column:
-        window = F.concat_ws(" ", words[at], words[at + 1], words[at + 2])
-        return F.shiftleft(F.crc32(window.cast("binary")), 32).bitwiseOR(at)
+    def key(last: Column, at: Column) -> Column:
+        mixed = word_hashes[at] * _HASH_FACTORS[0] + word_hashes[at + 1] * _HASH_FACTORS[1] + last
+        # Spark sorts an array much faster if it can tell that no element is null.
+        return F.coalesce(F.shiftleft(mixed, 32).bitwiseOR(at), F.lit(0))
 
-    return F.when(F.size(words) > 3, F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), key)))
+    return F.sort_array(F.transform(F.slice(word_hashes, 3, F.size(word_hashes)), key))
 
 
-def _suspect_windows(keys: Column) -> Column:
-    """The positions of the windows whose hash occurs twice. Only those have to be compared word for word."""
+def _twin_windows(keys: Column) -> Column:
+    """Pairs of positions, which chain together all windows with one hash."""
 
-    def equals_previous(index: Column) -> Column:
-        return F.shiftright(keys[index].bitwiseXOR(keys[index - 1]), 32) == 0
+    def pair(key: Column, following: Column) -> Column:
+        positions = (one.bitwiseAND(2**32 - 1).cast("int") for one in (key, following))
+        return F.when(F.shiftright(key.bitwiseXOR(following), 32) == 0, F.array(*positions))
 
-    seconds = F.filter(F.sequence(F.lit(1), F.size(keys) - 1), equals_previous)
-    twins = F.flatten(F.transform(seconds, lambda index: F.array(keys[index - 1], keys[index])))
-    return F.transform(F.array_distinct(twins), lambda key: key.bitwiseAND(2**32 - 1).cast("int"))
+    return F.array_compact(F.zip_with(keys, F.slice(keys, 2, F.size(keys)), pair))
 
 
 def _repeated_words(words: Column, keys: Column) -> Column:
-    """How many words lie in a three-word window that occurs twice. Sorting puts equal windows side by side."""
+    """How many words lie in a three-word window that occurs twice.
+
+    Windows with equal hashes are compared word for word. If two of them differ, all are sorted by their words.
+    """
 
     def window(at: Column) -> Column:
-        return F.struct(F.concat_ws(" ", words[at], words[at + 1], words[at + 2]).alias("words"), at.alias("at"))
+        return F.array(words[at], words[at + 1], words[at + 2])
 
-    def covered(windows: Column) -> Column:
+    def truly_repeated(in_order: Column) -> Column:
         def has_twin(one: Column, index: Column) -> Column:
-            return one["words"].isin(F.get(windows, index - 1)["words"], F.get(windows, index + 1)["words"])
+            return one["words"].isin(F.get(in_order, index - 1)["words"], F.get(in_order, index + 1)["words"])
+
+        return F.filter(in_order, has_twin)["at"]
 
-        positions = F.transform(F.filter(windows, has_twin), lambda one: F.array(one["at"], one["at"] + 1, one["at"] + 2))
-        return F.size(F.array_distinct(F.flatten(positions)))
+    def repeated(twins: Column) -> Column:
+        suspects = F.array_distinct(F.flatten(twins))
+        in_order = F.sort_array(F.transform(suspects, lambda at: F.struct(window(at).alias("words"), at.alias("at"))))
+        all_equal = F.forall(twins, lambda pair: window(pair[0]) == window(pair[1]))
+        return F.when(all_equal, suspects).otherwise(once(in_order, truly_repeated))
 
-    in_order = F.sort_array(F.transform(_suspect_windows(keys), window))
-    return F.when(keys.isNotNull(), once(in_order, covered)).otherwise(0)
+    covered = F.transform(once(_twin_windows(keys), repeated), lambda at: F.array(at, at + 1, at + 2))
+    return F.size(F.array_distinct(F.flatten(covered)))
 
 
 def _language(docs: DataFrame) -> Column:
@@ -287,7 +297,8 @@ def with_quality(
 
     reason = F.col("reason")
     judged = (
-        rows.withColumn("keys", _window_keys(words))
+        rows.withColumn("word_hashes", F.transform(words, lambda word: F.crc32(word.cast("binary"))))
+        .withColumn("keys", _window_keys(F.col("word_hashes")))
         .select("row", F.inline(F.transform(F.array(_char_counts(text)), measures)))
         .select("*", "nearest.*")
         .withColumn("reason", _reason(rules))
