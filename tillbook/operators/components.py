@@ -4,11 +4,13 @@ Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Each pass
 a constant factor and never adds edges, and no node's neighbours are gathered in one place.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.skew import with_group_totals
-from tillbook.runtime import materialize
+from tillbook.operators.skew import lookup
+from tillbook.runtime import materialize, materialize_steps
 
 
 def _both_directions(edges: DataFrame) -> DataFrame:
@@ -17,18 +19,28 @@ def _both_directions(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(forth, back)))
 
 
+def _with_least(edges: DataFrame, end: str) -> DataFrame:
+    """Add the ``least`` of the lesser neighbours that each edge's ``end`` has, if it has any.
+
+    The minima are stored before the join, so that Spark is free to split a hub's edges among tasks.
+    """
+    least = materialize(edges.groupBy(F.col("node").alias(end)).agg(F.min("component").alias("least")))
+    return lookup(edges, least, end, "left", spread_by=edges.columns)
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's greater neighbours at the least of the node and its neighbours."""
-    around = with_group_totals(_both_directions(edges), ["node"], {"least": F.min("neighbour")})
-    greater = around.where(F.col("neighbour") > F.col("node"))
-    return greater.select(F.col("neighbour").alias("node"), F.least("least", "node").alias("component"))
+    return _with_least(edges, "component").select("node", F.coalesce("least", "component").alias("component"))
 
 
-def _small_star(edges: DataFrame, keyed_like: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its lesser neighbours at the least of them."""
-    around = with_group_totals(edges, ["node"], {"least": F.min("component")}, keyed_like)
     moved = F.when(F.col("component") == F.col("least"), F.col("node")).otherwise(F.col("component"))
-    return around.select(moved.alias("node"), F.col("least").alias("component")).distinct()
+    return _with_least(edges, "node").select(moved.alias("node"), F.col("least").alias("component")).distinct()
+
+
+def _shortened(edges: DataFrame) -> DataFrame:
+    return _small_star(materialize(_large_star(edges)))
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -48,7 +60,7 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
         .distinct()
     )
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges), keyed_like=edges))
+        edges = materialize_steps(links.sparkSession, partial(_shortened, edges))
     return edges
 
 
