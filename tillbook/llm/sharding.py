@@ -22,6 +22,11 @@ from pyspark.sql import functions as F
 from tillbook.errors import InvalidParameter
 from tillbook.llm.arrays import run_starts
 from tillbook.llm.columns import restore, set_aside, text_of
+from tillbook.operators.running import sorted_table
+from tillbook.runtime import materialize, materialize_steps
+
+# A block with this many times its share of the rows is dealt out again.
+_CROWDED = 4
 
 
 def draw_without_replacement(random: np.random.Generator, urn: np.ndarray, draws: int) -> np.ndarray:
@@ -75,6 +80,35 @@ def _destination(sent: np.ndarray, shards: int, seed: int):
     return destination
 
 
+def _deal(rows: DataFrame, blocks: int) -> tuple[DataFrame, np.ndarray]:
+    dealt, sizes = rows.withColumn("block", F.pmod(F.xxhash64("draw"), F.lit(blocks))), np.zeros(blocks, np.int64)
+    for block, count in dealt.groupBy("block").count().collect():
+        sizes[block] = count
+    return dealt, sizes
+
+
+def _drawn_apart(rows: DataFrame) -> DataFrame:
+    """Give rows with one ``draw`` different ones. They are the same draws however the rows are partitioned."""
+    tagged = materialize(rows.withColumn("tag", F.monotonically_increasing_id()))
+    numbered = sorted_table(tagged, ["draw", "tag"]).numbered("number").rows
+    return numbered.select("row", F.xxhash64("draw", "number").alias("draw"))
+
+
+def sending_blocks(docs: DataFrame, seed: int) -> tuple[DataFrame, np.ndarray]:
+    """Each ``row`` with its random ``draw`` and its ``block``, and the sizes of the blocks.
+
+    Rows equal in id and text draw alike. Where they would crowd a block, they are spread over all blocks.
+    """
+    blocks, draw = isqrt(docs.count()) + 1, F.xxhash64(F.lit(seed), F.col("doc_id").cast("bigint"), text_of())
+    rows, sizes = _deal(set_aside(docs, draw=draw), blocks)
+    crowded = np.flatnonzero(sizes > _CROWDED * blocks).tolist()
+    if not crowded:
+        return rows, sizes
+    is_crowded = F.col("block").isin(crowded)
+    spread = materialize_steps(docs.sparkSession, lambda: _drawn_apart(rows.where(is_crowded)))
+    return _deal(rows.where(~is_crowded).drop("block").union(spread), blocks)
+
+
 def with_shards(docs: DataFrame, shards: int = 8, seed: int = 0) -> DataFrame:
     """Shuffle documents into shards whose numbers of rows differ by one at most.
 
@@ -82,19 +116,13 @@ def with_shards(docs: DataFrame, shards: int = 8, seed: int = 0) -> DataFrame:
     ``seed``, ids and texts, never on partitioning, so a retried task places its rows as before.
 
     Every row gets a slot of its own, whether its id or text is null, empty, long or repeated. Equal texts
-    are not kept together. Rows equal in both id and text start out in one block and may swap slots between
-    runs. With fewer rows than shards, the last shards stay empty. Other columns pass through unless a
-    result has their name.
+    are not kept together. Rows equal in both id and text tie, and may swap slots between runs; however many
+    they are, no task gathers them. With fewer rows than shards, the last shards stay empty, and an empty
+    table gives an empty one. Other columns pass through unless a result has their name.
     """
     if shards < 1:
         raise InvalidParameter("there must be at least one shard")
-    blocks = isqrt(docs.count()) + 1
-    rows = set_aside(docs, draw=F.xxhash64(F.lit(seed), F.col("doc_id").cast("bigint"), text_of()))
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("draw"), F.lit(blocks)))
-    sent = np.zeros(blocks, np.int64)
-    for block, count in rows.groupBy("block").count().collect():
-        sent[block] = count
-
+    rows, sent = sending_blocks(docs, seed)
     permuted = Window.partitionBy("block").orderBy("draw")
     permuted_again = Window.partitionBy("shard", "first_slot").orderBy(F.xxhash64(F.lit(seed), "block", "place"), "draw")
     placed = (
