@@ -17,7 +17,9 @@ SPACE = " \t\r\x0b\x0c"
 def brute_force(pages):
     """From rows of id, host and text to rows of id, host, lines, lines dropped and text."""
     totals = Counter(host for _, host, _ in pages)
-    uses = Counter((host, line) for _, host, text in pages for line in {raw.strip(SPACE) for raw in (text or "").split("\n")})
+    uses = Counter(
+        (host, line) for _, host, text in pages for line in {raw.strip(SPACE) for raw in (text or "").split("\n")}
+    )
     boilerplate = {key for key, count in uses.items() if all(key) and count >= 3 and 10 * count > 3 * totals[key[0]]}
     for page_id, host, text in pages:
         lines = (text or "").split("\n")
@@ -33,7 +35,9 @@ def test_equals_brute_force_with_a_hot_host_and_odd_rows(spark, as_if_large):
     pages += [(3, "copies.example", "same")] * 3 + [(4, "small.example", "same")] * 2
     rows = table(spark, [(page_id, host and f"https://{host}/", text) for page_id, host, text in pages], PAGE)
     result = collect_uncluttered(drop_boilerplate(cluttered(rows, "host", "n_lines")))
-    assert_same_rows(((row.page_id, row.host, row.n_lines, row.n_dropped, row.text) for row in result), brute_force(pages))
+    assert_same_rows(
+        ((row.page_id, row.host, row.n_lines, row.n_dropped, row.text) for row in result), brute_force(pages)
+    )
 
 
 def test_a_line_at_exactly_the_ratio_stays(spark):
@@ -43,7 +47,12 @@ def test_a_line_at_exactly_the_ratio_stays(spark):
 
 
 def test_hosts(spark):
-    cases = {"HTTPS://me:x@Site.Example:80/a@b": "site.example", "http://[::1]:80": "[::1]", "no address": None, None: None}
+    cases = {
+        "HTTPS://me:x@Site.Example:80/a@b": "site.example",
+        "http://[::1]:80": "[::1]",
+        "no address": None,
+        None: None,
+    }
     found = table(spark, [(url,) for url in cases], "url string").select("url", host_of(F.col("url")))
     assert dict(found.collect()) == cases
 

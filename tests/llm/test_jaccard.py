@@ -72,7 +72,9 @@ def test_equals_brute_force_on_families_around_the_threshold(spark, request, mon
             members.append(edited)
         texts += [draw.choice([str.upper, str.lower])(" ".join(member)) for member in members[3:]]
     rows = [*zip(draw.sample(range(5_000), len(texts)), texts), *odd_documents()]
-    result = collect_uncluttered(with_near_duplicates(cluttered(table(spark, rows), "component_id"), size, float(threshold)))
+    result = collect_uncluttered(
+        with_near_duplicates(cluttered(table(spark, rows), "component_id"), size, float(threshold))
+    )
     found = [(row.doc_id, row.n_shingles, row.component_id) for row in result]
     assert_same_rows(found, brute_force(rows, size, Fraction(threshold)))
 

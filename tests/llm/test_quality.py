@@ -42,7 +42,9 @@ def test_counts_equal_plain_python_on_odd_rows(spark):
     names = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
     assert_same_rows(([row[name] for name in names] for row in result), ((key, *counts(text)) for key, text in rows))
     assert not any(row.kept for row in result if row.base_failed)
-    assert {(row.reason, row.char_distance, row.word_distance) for row in result if not row.text} == {("too_short", None, None)}
+    assert {
+        (row.reason, row.char_distance, row.word_distance) for row in result if not row.text
+    } == {("too_short", None, None)}
 
 
 def test_windows_whose_hashes_collide_are_told_apart(spark):
@@ -55,7 +57,9 @@ def test_windows_whose_hashes_collide_are_told_apart(spark):
 
 def test_the_distance_runs_from_zero_to_one(spark):
     cases = [([1, 3], [0.25, 0.75]), ([5, 0], [0.0, 1.0]), ([2, 1, 0], [0.2, 0.3, 0.5])]
-    found = spark.range(1).select(*(jensen_shannon(F.lit(histogram), F.lit(shares)) for histogram, shares in cases)).first()
+    found = spark.range(1).select(
+        *(jensen_shannon(F.lit(histogram), F.lit(shares)) for histogram, shares in cases)
+    ).first()
     assert list(found) == pytest.approx([0, 1, distance(*cases[2])])
 
 

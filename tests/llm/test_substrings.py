@@ -34,7 +34,9 @@ def test_equals_brute_force_on_a_graph_full_of_branches_and_cycles(spark, reques
     rows = [(draw.randrange(500), patchwork()) for _ in range(120)] + odd_documents()
     rows += [(seed, " ".join(words(seed, 25, 2))) for seed in range(600, 630)]
     result = collect_uncluttered(remove_repeated_spans(cluttered(table(spark, rows), "n_removed"), k))
-    assert_same_rows(((row.doc_id, row.n_words, row.n_removed, split(row.text)) for row in result), brute_force(rows, k))
+    assert_same_rows(
+        ((row.doc_id, row.n_words, row.n_removed, split(row.text)) for row in result), brute_force(rows, k)
+    )
 
 
 def test_what_stays_keeps_its_layout(spark):

@@ -25,7 +25,9 @@ def test_odd_texts_in_many_blocks(spark, monkeypatch, fan_out):
     monkeypatch.setattr(blocks, "FAN_OUT", fan_out)
     monkeypatch.setattr(module, "BLOCK_BYTES", 3_000)
     draw = random.Random(7)
-    pieces = [" ", " ", " " * 17, "\n", "\r", "\t", "▁", "the", "ing", "12", ";", "<s>", "</s>", "<0x0A>", "é", "\x00", "𓀀"]
+    pieces = [
+        " ", " ", " " * 17, "\n", "\r", "\t", "▁", "the", "ing", "12", ";", "<s>", "</s>", "<0x0A>", "é", "\x00", "𓀀"
+    ]
     rows = [(number, "".join(draw.choices(pieces, k=number % 25))) for number in range(1_500)] + odd_documents()
     assert_same_rows(count_tokens(cluttered(table(spark, rows), "n_bytes", "n_tokens")).collect(), expected(rows))
 

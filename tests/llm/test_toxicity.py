@@ -35,8 +35,17 @@ def insulting(seed, size):
 
 def test_unseen_insulting_texts_score_high_with_evidence_and_odd_rows_low(spark):
     known = [(seed, (prose if seed % 5 else insulting)(seed, 20 + seed)) for seed in range(150)]
-    labels = [(seed, int(seed % 5 == 0)) for seed in range(150)] + [(None, 1), (1, None), (5, 0), (-5, 0), (9007, 0), (777, 1)]
-    model = fit_toxicity(cluttered(table(spark, known + odd_documents()), "toxic"), cluttered(table(spark, labels, LABEL), "text"))
+    labels = [(seed, int(seed % 5 == 0)) for seed in range(150)] + [
+        (None, 1),
+        (1, None),
+        (5, 0),
+        (-5, 0),
+        (9007, 0),
+        (777, 1),
+    ]
+    model = fit_toxicity(
+        cluttered(table(spark, known + odd_documents()), "toxic"), cluttered(table(spark, labels, LABEL), "text")
+    )
     unseen = [(1_000, insulting(1_000, 30)), (1_001, insulting(1_001, 9_000)), (1_002, "you “ZYX”, you ÉXPF!")]
     docs = cluttered(table(spark, [*unseen, (1_003, prose(1_003, 200)), *odd_documents()]), "score")
     result = collect_uncluttered(with_toxicity(docs, model))
@@ -61,9 +70,13 @@ def test_an_empty_table(spark):
 
 
 def test_held_out_documents_are_told_apart_and_scores_are_calibrated(spark, labelled_dir):
-    scored = toxicity_scores(spark, labelled_dir).where("held_out").join(read_table(spark, labelled_dir, "labels"), "doc_id")
+    scored = toxicity_scores(spark, labelled_dir).where("held_out").join(
+        read_table(spark, labelled_dir, "labels"), "doc_id"
+    )
     right = F.sum(F.col("predicted") * F.col("toxic"))
     error = F.col("score") - F.col("toxic")
-    precision, recall, bias, brier = scored.agg(right / F.sum("predicted"), right / F.sum("toxic"), F.avg(error), F.avg(error**2)).first()
+    precision, recall, bias, brier = scored.agg(
+        right / F.sum("predicted"), right / F.sum("toxic"), F.avg(error), F.avg(error**2)
+    ).first()
     assert precision > 0.9 and recall > 0.85
     assert abs(bias) < 0.02 and brier < 0.02

@@ -20,12 +20,20 @@ URL = "https://site.example/a?b=%20"
 def test_odd_pages_survive_the_round_trip(spark, tmp_path, as_if_large):
     small, large, tricky = "x" * 99, "é" * 50, "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\x00\U0001f600"
     pages = [(1, URL, small), (2, URL, small), (4, URL, large), (4, URL, large), (4, "other", large), (5, None, None)]
-    pages += [(6, URL, ""), (7, URL, tricky), (8, URL, "long " * 600_000), (None, URL, "y" * 200), (None, URL, "y" * 200)]
+    pages += [
+        (6, URL, ""),
+        (7, URL, tricky),
+        (8, URL, "long " * 600_000),
+        (None, URL, "y" * 200),
+        (None, URL, "y" * 200),
+    ]
     copies = [(number, URL, large) for number in (None, *range(10, 40))]
     rows = cluttered(table(spark, [*copies, *pages, (9, "a\r\nb: é", "")], PAGE), "digest", "payload")
     archive = str(tmp_path / "an archive")
     write_archive(rows, archive, frame_bytes=2_000, frames_per_bundle=2)
-    expected = [(page_id, url, "response", None, html or "") for page_id, url, html in [*pages, (9, "a%0D%0Ab:%20%C3%A9", "")]]
+    expected = [
+        (page_id, url, "response", None, html or "") for page_id, url, html in [*pages, (9, "a%0D%0Ab:%20%C3%A9", "")]
+    ]
     expected += [(page_id, url, "revisit", 4, html) for page_id, url, html in copies]
     assert_same_rows(read_pages(spark, archive).collect(), expected)
 

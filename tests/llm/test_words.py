@@ -42,12 +42,16 @@ def test_every_window_has_a_fingerprint_and_equal_windows_the_same(letters, wind
         for text, first, count, fingerprint in zip(*runs)
         for start in range(first, first + count)
     ]
-    assert [phrase for phrase, _ in seen] == [text[i : i + window] for text in letters for i in range(len(text) - window + 1)]
+    assert [phrase for phrase, _ in seen] == [
+        text[i : i + window] for text in letters for i in range(len(text) - window + 1)
+    ]
     assert len(set(seen)) == len(dict(seen))
 
 
 def test_chunks_cover_all_texts_and_split_none():
-    assert slices_by_size(pa.array([b"aa", b"", b"b" * 30, b"c", b"d" * 9]), 10) == [slice(0, 2), slice(2, 4), slice(4, 5)]
+    assert slices_by_size(
+        pa.array([b"aa", b"", b"b" * 30, b"c", b"d" * 9]), 10
+    ) == [slice(0, 2), slice(2, 4), slice(4, 5)]
     assert slices_by_size(pa.array([], pa.binary())) == []
 
 

@@ -131,7 +131,9 @@ def _relayed(messages: DataFrame, lookup: Lookup, pools: int, parts: int) -> Dat
         order = np.argsort(lookup.hashes(keys.values), kind="stable")
         return _replies(pool, answers_of(answered.to_pylist()[0])[np.argsort(order)], places)
 
-    by_pool = materialize(messages.withColumn("pool", F.pmod(F.xxhash64("block"), F.lit(pools)))).groupBy("pool", "part")
+    by_pool = materialize(
+        messages.withColumn("pool", F.pmod(F.xxhash64("block"), F.lit(pools)))
+    ).groupBy("pool", "part")
     answers = _answers(by_pool.applyInArrow(ask, _MESSAGE_TYPE), lookup._replace(keys_of=lookup.unpack), pools, parts)
     return by_pool.cogroup(answers.groupBy("block", "part")).applyInArrow(hand_down, _MESSAGE_TYPE)
 

@@ -40,7 +40,9 @@ _SEPARATORS_TO_SPACES = bytes(byte if ALPHANUMERIC[byte] else 0x20 for byte in r
 _SPANS_TYPE = "array<struct<start: int, end: int>>"
 
 
-def _fingerprints(batches: Iterator[pa.RecordBatch], lengths: Sequence[int], gram_words: int) -> Iterator[pa.RecordBatch]:
+def _fingerprints(
+    batches: Iterator[pa.RecordBatch], lengths: Sequence[int], gram_words: int
+) -> Iterator[pa.RecordBatch]:
     """Winnow each document once for every length of window that the benchmark has."""
     for chunk in chunks(batches):
         words = Words(chunk["text"], ALPHANUMERIC, lower=True)
@@ -144,7 +146,9 @@ def with_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     """
     if min(window_words, gram_words) < 1:
         raise InvalidParameter("windows and grams need at least one word")
-    found = materialize_steps(docs.sparkSession, lambda: _overlaps(keyed_texts(docs), benchmark, window_words, gram_words))
+    found = materialize_steps(
+        docs.sparkSession, lambda: _overlaps(keyed_texts(docs), benchmark, window_words, gram_words)
+    )
     spans = F.coalesce("spans", F.array().cast(_SPANS_TYPE))
     results = {
         "n_hit": F.aggregate(spans, F.lit(0).cast("bigint"), lambda hit, span: hit + span["end"] - span["start"]),

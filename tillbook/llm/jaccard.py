@@ -106,7 +106,9 @@ def _profiles(batches: Iterator[pa.RecordBatch], shingle_words: int, threshold:
         sizes = np.array([len(shingles) for shingles in sets])
         _, which = np.unique(np.concatenate(sets), return_inverse=True)
         found = []
-        for shingles, levels in zip(sets, np.split(answers_of(block).astype(np.uint8)[which], sizes.cumsum()[:-1]), strict=True):
+        for shingles, levels in zip(
+            sets, np.split(answers_of(block).astype(np.uint8)[which], sizes.cumsum()[:-1]), strict=True
+        ):
             shared = np.flatnonzero(levels)
             if len(shared) and len(shared) * threshold.denominator >= len(shingles) * threshold.numerator:
                 found.append((xxhash.xxh3_128_digest(shingles), shingles[shared].tobytes(), levels[shared].tobytes()))
@@ -122,7 +124,12 @@ def _postings(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterato
         for rows in slices_by_size(batch["shingles"]):
             sets = batch[rows]
             found = [
-                signatures(np.frombuffer(one["shingles"], np.uint64), np.frombuffer(one["levels"], np.uint8), one["size"], threshold)
+                signatures(
+                    np.frombuffer(one["shingles"], np.uint64),
+                    np.frombuffer(one["levels"], np.uint8),
+                    one["size"],
+                    threshold,
+                )
                 for one in sets.to_pylist()
             ]
             hashes, reach = map(np.concatenate, zip(*found, strict=True))
@@ -163,12 +170,18 @@ def _index(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The sets that might link under each signature, apart from its ``centre``, which each of them names."""
     size, largest_partner = F.col("size"), F.col("largest_partner")
     postings = materialize(
-        sets.mapInArrow(partial(_postings, threshold=threshold), "signature bigint, node bigint, size bigint, largest_partner bigint")
+        sets.mapInArrow(
+            partial(_postings, threshold=threshold),
+            "signature bigint, node bigint, size bigint, largest_partner bigint",
+        )
     )
     # The set with the fewest rarer shingles is the nearest to what all under this signature have in common.
     centre = F.max_by(F.struct(*_ENTRY), F.struct(largest_partner / size, "node"))
     lists = postings.groupBy("signature").agg(
-        centre.alias("centre"), F.count("*").alias("sets"), F.min(size).alias("least"), F.max(largest_partner).alias("most")
+        centre.alias("centre"),
+        F.count("*").alias("sets"),
+        F.min(size).alias("least"),
+        F.max(largest_partner).alias("most"),
     )
     return materialize(
         postings.join(materialize(lists.where(F.col("sets") > 1)), "signature")
@@ -219,7 +232,9 @@ def _tile_links(tile: pa.Table, threshold: Fraction) -> Iterator[tuple[int, int]
     bounds, is_dense = offsets // 8, uses >= max(_DENSE_SHARE * len(tile), 2)
     in_matrix = is_dense[shingles]
     matrix = np.zeros((len(tile), is_dense.sum()), np.float32 if size.max() < 2**24 else np.float64)
-    matrix[np.repeat(np.arange(len(tile)), np.diff(bounds))[in_matrix], (is_dense.cumsum() - 1)[shingles[in_matrix]]] = 1
+    matrix[
+        np.repeat(np.arange(len(tile)), np.diff(bounds))[in_matrix], (is_dense.cumsum() - 1)[shingles[in_matrix]]
+    ] = 1
     rest = np.add.reduceat(~in_matrix & (uses[shingles] > 1), bounds[:-1])
     for one, in_common in zip(left, matrix[left] @ matrix[right].T, strict=True):
         at_most = in_common.astype(np.int64) + np.minimum(rest[one], rest[right])
@@ -267,8 +282,12 @@ def _classes(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame
     def steps() -> DataFrame:
         profiles = materialize_steps(docs.sparkSession, profile)
         linkable = profiles.dropna(subset="digest")
-        sets = materialize(linkable.drop("key").dropDuplicates(["digest"]).withColumn("node", F.monotonically_increasing_id()))
-        members = materialize(linkable.join(materialize(_groups(sets, exact)), "digest").select("key", "group").distinct())
+        sets = materialize(
+            linkable.drop("key").dropDuplicates(["digest"]).withColumn("node", F.monotonically_increasing_id())
+        )
+        members = materialize(
+            linkable.join(materialize(_groups(sets, exact)), "digest").select("key", "group").distinct()
+        )
         firsts = members.join(materialize(members.groupBy("group").agg(_first_key().alias("first"))), "group")
         sizes = profiles.select("key", F.col("size").alias("n_shingles")).distinct()
         return sizes.join(firsts, "key", "left").select("key", "n_shingles", F.coalesce("first", "key").alias("first"))

@@ -69,7 +69,9 @@ def _targets(sources: DataFrame, volume: float, max_epochs: float) -> DataFrame:
     left = volume * (all_size or 0) - max_epochs * (F.col("size_so_far") - size)
     level = left / F.greatest(F.lit(all_weight) - F.col("weight_so_far") + weight, weight)
     (per_weight,) = in_order.running_sum(size_so_far=size, weight_so_far=weight).rows.agg(F.max(level)).first()
-    return sources.select("origin", size, F.least(float(max_epochs) * size, weight * (per_weight or 0.0)).alias("target"))
+    return sources.select(
+        "origin", size, F.least(float(max_epochs) * size, weight * (per_weight or 0.0)).alias("target")
+    )
 
 
 def _inclusion(length_bias: float) -> Column:
@@ -103,7 +105,11 @@ def _strata(lengths: DataFrame, targets: DataFrame, length_bias: float) -> DataF
     )
     longest_first = F.sort_array(F.collect_list(F.struct("band", "docs", "expected_docs", "expected_words")), asc=False)
     per_source = ["origin", "source_size", "target", "whole", "scale"]
-    return bands.groupBy(per_source).agg(longest_first.alias("bands")).select(*per_source, F.inline(_sample_sizes("bands")))
+    return (
+        bands.groupBy(per_source)
+        .agg(longest_first.alias("bands"))
+        .select(*per_source, F.inline(_sample_sizes("bands")))
+    )
 
 
 def _sample_sizes(bands: str) -> Column:
@@ -175,7 +181,9 @@ def with_copies(
         size=count_words(text_of()),
         draw=(random_bits + 0.5) / 2**52,
     ).withColumn("band", F.floor(_BANDS_PER_DOUBLING * F.log2(F.col("size") + 1)))
-    plan = materialize_steps(docs.sparkSession, lambda: _plan(rows.drop("row"), weights, volume, max_epochs, length_bias))
+    plan = materialize_steps(
+        docs.sparkSession, lambda: _plan(rows.drop("row"), weights, volume, max_epochs, length_bias)
+    )
     further = (_inclusion(length_bias) >= 1) | (_pareto_rank(length_bias) <= F.col("cutoff"))
     copies = F.when(F.col("size") == 0, 0).when(further, F.col("whole") + 1).otherwise(F.col("whole"))
     mixed = rows.join(plan, _STRATUM, "left").withColumn("copies", copies.cast("int"))

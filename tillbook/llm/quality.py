@@ -173,10 +173,14 @@ def _computed_here(value: Column) -> Column:
 
 def _usual_characters(texts: DataFrame, max_languages: int) -> dict[str | None, list[float]]:
     """The median share of each class of characters, in the languages with most texts."""
-    counts = texts.where(F.col("text") != "").select("lang", _computed_here(_char_counts(F.col("text"))).alias("counts"))
+    counts = texts.where(F.col("text") != "").select(
+        "lang", _computed_here(_char_counts(F.col("text"))).alias("counts")
+    )
     # In thousandths, so that an exact median needs a tally of bounded size.
     shares = [F.round(1000.0 * F.col("counts")[i] / _total(F.col("counts"))) for i in range(len(_MARKED_CLASSES) + 3)]
-    languages = counts.groupBy("lang").agg(F.count("*").alias("texts"), F.array(*map(F.median, shares)).alias("medians"))
+    languages = counts.groupBy("lang").agg(
+        F.count("*").alias("texts"), F.array(*map(F.median, shares)).alias("medians")
+    )
     return {
         lang: [median / max(sum(medians), 1) for median in medians]
         for lang, _, medians in languages.orderBy(F.desc("texts"), "lang").take(max_languages)
@@ -208,7 +212,9 @@ def fit_references(
     char_shares = _usual_characters(texts, max_languages)
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("uses"), "word"))
     with own_scratch(docs.sparkSession):
-        uses = materialize(_word_uses(texts.where(F.col("lang").isNull() | F.col("lang").isin(*char_shares)), min_words))
+        uses = materialize(
+            _word_uses(texts.where(F.col("lang").isNull() | F.col("lang").isin(*char_shares)), min_words)
+        )
         totals = dict(uses.groupBy("lang").sum("uses").collect())
         commonest = uses.withColumn("rank", rank).where(F.col("rank") <= common_words).collect()
 
@@ -244,7 +250,9 @@ def _nearest(references: Sequence[LanguageReference], lang: Column, words: Colum
         )
 
     def least(common: Column) -> Column:
-        return F.array_min(F.transform(F.when(F.size(own) > 0, own).otherwise(known), lambda one: distances(common, one)))
+        return F.array_min(
+            F.transform(F.when(F.size(own) > 0, own).otherwise(known), lambda one: distances(common, one))
+        )
 
     return once(_spaced(F.filter(words, lambda word: word.isin(all_common))), least)
 
@@ -302,7 +310,9 @@ def with_quality(
         .select("row", F.inline(F.transform(F.array(_char_counts(text)), measures)))
         .select("*", "nearest.*")
         .withColumn("reason", _reason(rules))
-        .withColumns({"base_failed": reason.isNotNull() & reason.isin("too_short", "repetitive"), "kept": reason.isNull()})
+        .withColumns(
+            {"base_failed": reason.isNotNull() & reason.isin("too_short", "repetitive"), "kept": reason.isNull()}
+        )
     )
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return restore(judged, *counts, "base_failed", "kept", "reason", "reference_lang", "char_distance", "word_distance")

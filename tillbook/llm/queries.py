@@ -63,14 +63,18 @@ def archived_pages(spark: SparkSession, data_dir: str, archive: str | None = Non
     """Write all pages to a web archive, by default a temporary one, and say what reading it gives back."""
     archive = archive or scratch_folder(spark)
     write_archive(read_table(spark, data_dir, "pages"), archive)
-    pages = read_pages(spark, archive, payload_bytes=F.length("payload").cast("bigint"), payload_digest=F.sha2("payload", 256))
+    pages = read_pages(
+        spark, archive, payload_bytes=F.length("payload").cast("bigint"), payload_digest=F.sha2("payload", 256)
+    )
     return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the passages of 50 words that an earlier one has."""
     kept = F.sha2(F.array_join(words_of(text_of()), " "), 256).alias("kept_sha256")
-    return remove_repeated_spans(read_table(spark, data_dir, "documents")).select("doc_id", "n_words", "n_removed", kept)
+    return remove_repeated_spans(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", kept
+    )
 
 
 def token_counts(spark: SparkSession, data_dir: str, model_path: str = DEFAULT_MODEL, limit: int = 4096) -> DataFrame:

@@ -124,7 +124,9 @@ def with_shards(docs: DataFrame, shards: int = 8, seed: int = 0) -> DataFrame:
         raise InvalidParameter("there must be at least one shard")
     rows, sent = sending_blocks(docs, seed)
     permuted = Window.partitionBy("block").orderBy("draw")
-    permuted_again = Window.partitionBy("shard", "first_slot").orderBy(F.xxhash64(F.lit(seed), "block", "place"), "draw")
+    permuted_again = Window.partitionBy("shard", "first_slot").orderBy(
+        F.xxhash64(F.lit(seed), "block", "place"), "draw"
+    )
     placed = (
         rows.withColumn("place", F.row_number().over(permuted))
         .withColumn("destination", _destination(sent, shards, seed)("block", "place"))

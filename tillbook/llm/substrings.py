@@ -67,14 +67,18 @@ def _edges(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch
                 "position": positions.astype(np.int32),
                 "edge": words.gram_hashes(firsts, k).view(np.int64),
                 "before": np.where(positions > 0, hashes[firsts - 1], _END_OF_TEXT),
-                "after": np.where(positions + k < words.counts[texts], hashes.take(firsts + k, mode="clip"), _END_OF_TEXT),
+                "after": np.where(
+                    positions + k < words.counts[texts], hashes.take(firsts + k, mode="clip"), _END_OF_TEXT
+                ),
             }
         )
 
 
 def _cuts(walks: DataFrame, k: int) -> DataFrame:
     """The positions at which each walk passes a junction."""
-    edges = walks.mapInArrow(partial(_edges, k=k), "walk bigint, position int, edge bigint, before bigint, after bigint")
+    edges = walks.mapInArrow(
+        partial(_edges, k=k), "walk bigint, position int, edge bigint, before bigint, after bigint"
+    )
     junctions = materialize(
         edges.groupBy("edge")
         .agg((F.min("before") != F.max("before")).alias("merges"), (F.min("after") != F.max("after")).alias("forks"))
@@ -100,7 +104,9 @@ def _paths(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch
                 "key": chunk["key"].take(texts[heads]),
                 "first": positions[heads].astype(np.int32),
                 "count": counts.astype(np.int32),
-                "path": pa.array([hashlib.sha256(b" ".join(phrase.split())).digest() for phrase in phrases], pa.binary()),
+                "path": pa.array(
+                    [hashlib.sha256(b" ".join(phrase.split())).digest() for phrase in phrases], pa.binary()
+                ),
             }
         )
 
@@ -132,7 +138,9 @@ def _cut_chunk(texts: pa.Array, spans: pa.Array) -> Iterator[tuple[bytes, list[t
         # Kept words alternate with removed ones; each kept stretch takes along the white space after it.
         edges = [0, *(edge for span in merged for edge in span), words.counts[index]]
         at = np.append(words.starts[words.bounds[index] : words.bounds[index + 1]] - words.offsets[index], len(text))
-        yield b"".join(text[at[start] : at[end]] for start, end in zip(edges[::2], edges[1::2], strict=True)).rstrip(), merged
+        yield b"".join(
+            text[at[start] : at[end]] for start, end in zip(edges[::2], edges[1::2], strict=True)
+        ).rstrip(), merged
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -159,7 +167,9 @@ def remove_repeated_spans(docs: DataFrame, window_words: int = 50) -> DataFrame:
     is_touched, left = F.col("spans").isNotNull(), F.col("left")
     results = {
         "text": F.when(is_touched, left["text"].cast("string")).otherwise(F.col("text")),
-        "n_removed": F.aggregate(left["spans"], F.lit(0).cast("bigint"), lambda n, span: n + span["end"] - span["start"]),
+        "n_removed": F.aggregate(
+            left["spans"], F.lit(0).cast("bigint"), lambda n, span: n + span["end"] - span["start"]
+        ),
         "removed_spans": left["spans"],
     }
     rows = (

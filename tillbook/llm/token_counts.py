@@ -60,7 +60,9 @@ def _load_model(path: str) -> bytes:
 
 def _pre_tokens(texts: pa.Array, tokenizer: SentencePieceProcessor) -> tuple[pa.Array, np.ndarray]:
     """The pre-tokens of all texts as the tokenizer normalises them, and how many each text has."""
-    normalised = (tokenizer.normalize(text).replace(_SPACE_MARK.encode(), b" ") if text else b"" for text in texts.to_pylist())
+    normalised = (
+        tokenizer.normalize(text).replace(_SPACE_MARK.encode(), b" ") if text else b"" for text in texts.to_pylist()
+    )
     data, offsets = flat_bytes(pa.array(normalised, pa.large_binary()))
     characters = np.frombuffer(data, np.uint8)
     is_space, is_break = characters == ord(" "), characters == ord("\n")
@@ -95,7 +97,9 @@ def _frequency_blocks(batches: Iterator[pa.RecordBatch], model: Broadcast) -> It
         encoded = pre_tokens.dictionary_encode()
         order = np.argsort(_hashes(encoded.dictionary))
         columns = np.argsort(order)[encoded.indices.to_numpy()]
-        cells, frequencies = np.unique(np.repeat(np.arange(len(chunk)), per_text) * len(order) + columns, return_counts=True)
+        cells, frequencies = np.unique(
+            np.repeat(np.arange(len(chunk)), per_text) * len(order) + columns, return_counts=True
+        )
         documents = pa.StructArray.from_arrays([chunk["doc_id"], chunk["n_bytes"]], ["doc_id", "n_bytes"])
         yield pa.record_batch(
             {
@@ -123,7 +127,9 @@ def _sum_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = np.cumsum(unpack_numbers(block["gaps"])) % max(len(pieces), 1)
         so_far = np.append(0, np.cumsum(pieces[columns] * unpack_numbers(block["frequencies"])))
         n_tokens = np.diff(so_far[np.cumsum(unpack_numbers(block["distinct"]))], prepend=0)
-        documents = pa.RecordBatch.from_pylist(block["documents"], pa.schema({"doc_id": pa.int64(), "n_bytes": pa.int64()}))
+        documents = pa.RecordBatch.from_pylist(
+            block["documents"], pa.schema({"doc_id": pa.int64(), "n_bytes": pa.int64()})
+        )
         yield documents.append_column("n_tokens", pa.array(n_tokens, pa.int64()))
 
 

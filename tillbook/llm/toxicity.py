@@ -113,7 +113,11 @@ def _valid_text() -> Column:
 
 
 def _sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    known = labels.where(F.col("toxic").cast("int").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    known = (
+        labels.where(F.col("toxic").cast("int").isin(0, 1))
+        .groupBy("doc_id")
+        .agg(F.max("toxic").cast("int").alias("toxic"))
+    )
     chosen = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
     texts = docs.select(F.col("doc_id").cast("bigint"), _valid_text()).join(chosen, "doc_id")
     return texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
@@ -143,7 +147,9 @@ def _telling_words(examples: DataFrame) -> np.ndarray:
         .take(MAX_TERMS)
     )
     postings = accumulate(row.texts for row in strongest)
-    fitting = sorted((row.word % 2**64, row.strength) for row, total in zip(strongest, postings) if total <= MAX_POSTINGS)
+    fitting = sorted(
+        (row.word % 2**64, row.strength) for row, total in zip(strongest, postings) if total <= MAX_POSTINGS
+    )
     candidates = np.array([word for word, _ in fitting], np.uint64)
     strengths = np.array([*(strength for _, strength in fitting), 0.0])
 
@@ -175,7 +181,9 @@ def _indexed(examples: DataFrame, vocabulary: np.ndarray, idf: np.ndarray, neigh
         for chunk in chunks(batches):
             vectors = [_unit_vector(*counted, idf) for counted in _term_counts(chunk["text"], vocabulary)]
             terms, weights = zip(*vectors, strict=True)
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "toxic": chunk["toxic"], "terms": terms, "weights": weights})
+            yield pa.record_batch(
+                {"doc_id": chunk["doc_id"], "toxic": chunk["toxic"], "terms": terms, "weights": weights}
+            )
 
     rows = (
         examples.mapInArrow(vectorise, "doc_id bigint, toxic int, terms array<bigint>, weights array<double>")
@@ -217,7 +225,9 @@ def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
                 votes = _once_per_vector(own.vectors(alike["text"]), partial(own.vote_without, label=label))
                 yield pa.record_batch({"vote": votes, "toxic": alike["toxic"]})
 
-    tally = examples.mapInArrow(left_out, "vote double, toxic int").groupBy(F.round("vote", 3), "toxic").count().collect()
+    tally = (
+        examples.mapInArrow(left_out, "vote double, toxic int").groupBy(F.round("vote", 3), "toxic").count().collect()
+    )
     votes, labels, counts = np.array(sorted(tally), float).reshape(-1, 3).T
     toxic, clean = counts @ labels, counts @ (1 - labels)
     targets = np.where(labels == 1, (toxic + 1) / (toxic + 2), 1 / (clean + 2))
@@ -231,7 +241,9 @@ def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
     return replace(model, slope=float(slope), intercept=float(intercept))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, neighbours: int = 15, max_examples: int = 100_000) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, neighbours: int = 15, max_examples: int = 100_000
+) -> ToxicityModel:
     """Index the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) marks, and calibrate their votes.
 
     At most ``max_examples`` labels are used, chosen by a hash. With ``MAX_TERMS`` and ``MAX_POSTINGS``,

@@ -87,7 +87,9 @@ def _frames(pages: Iterable[dict], date: str, frame_bytes: int) -> Iterator[tupl
     content, entries = bytearray(), []
     for page in pages:
         record = _format_record(page, date)
-        entries.append({"record_id": page["record_id"], "page_id": page["page_id"], "offset": len(content), "length": len(record)})
+        entries.append(
+            {"record_id": page["record_id"], "page_id": page["page_id"], "offset": len(content), "length": len(record)}
+        )
         content += record
         if len(content) >= frame_bytes:
             yield content, entries
@@ -107,7 +109,9 @@ def _write_bundles(
     store, folder = _open_store(location)
     store.create_dir(folder)
     text, number = pa.string(), pa.int64()
-    schema = pa.schema({"record_id": text, "page_id": number, "bundle": text, "frame": pa.int32(), "offset": number, "length": number})
+    schema = pa.schema(
+        {"record_id": text, "page_id": number, "bundle": text, "frame": pa.int32(), "offset": number, "length": number}
+    )
     frames = _frames(_rows(batches), date, frame_bytes)
     for first_frame in frames:
         bundle = f"{uuid.uuid4().hex}.warc.zst"
@@ -123,14 +127,23 @@ def _read_bundles(batches: Iterator[pa.RecordBatch], location: str) -> Iterator[
     store, folder = _open_store(location)
     text = pa.string()
     schema = pa.schema(
-        {"record_id": text, "page_id": pa.int64(), "url": text, "record_type": text, "original_id": text, "payload": pa.binary()}
+        {
+            "record_id": text,
+            "page_id": pa.int64(),
+            "url": text,
+            "record_type": text,
+            "original_id": text,
+            "payload": pa.binary(),
+        }
     )
     for bundle, in_bundle in groupby(_rows(batches), itemgetter("bundle")):
         with store.open_input_file(f"{folder}/{bundle}") as file:
             reader = SeekableReader(file)
             for frame, entries in groupby(in_bundle, itemgetter("frame")):
                 content = reader.frame(frame)
-                records = [_parse_record(content[entry["offset"] : entry["offset"] + entry["length"]]) for entry in entries]
+                records = [
+                    _parse_record(content[entry["offset"] : entry["offset"] + entry["length"]]) for entry in entries
+                ]
                 yield pa.RecordBatch.from_pylist(records, schema)
 
 
@@ -217,7 +230,9 @@ def read_pages(spark: SparkSession, archive: str, **values: Column) -> DataFrame
     content = F.struct(*(value.alias(name) for name, value in values.items())).alias("content")
     records = materialize(read_records(read_index(spark, archive), archive).select("*", content).drop("payload"))
     responses = records.where(F.col("original_id").isNull())
-    originals = responses.select(F.col("record_id").alias("original_id"), F.col("page_id").alias("refers_to"), "content")
+    originals = responses.select(
+        F.col("record_id").alias("original_id"), F.col("page_id").alias("refers_to"), "content"
+    )
     referred_to = originals.join(records.select("original_id").distinct(), "original_id", "left_semi")
     revisits = records.drop("content").join(materialize(referred_to.dropDuplicates(["original_id"])), "original_id")
     pages = responses.unionByName(revisits, allowMissingColumns=True)
