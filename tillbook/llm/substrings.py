@@ -9,6 +9,9 @@ edge of such a path walks all of it (Minkin, Pham and Medvedev, "TwoPaCo", 2017)
 2. Group these edges to find the junctions, and join those back to the walks, which cuts them into paths.
 3. Read each path's words at its source coordinates. Only paths with equal SHA-256 count as repeats.
 
+Step 2 names a junction by its minimizer and its offset from it, so its join has one row for a whole stretch
+of edges. Another edge with the same name is cut too. It is cut in all its occurrences, which loses no repeat.
+
 Every step is linear in the occurrences, however many documents share a passage: aggregates combine
 before the shuffle, and joins are against stored tables, whose hot partitions Spark splits.
 """
@@ -32,9 +35,13 @@ _RUN_TYPE = f"key {KEY_TYPE}, first int, count int"
 _END_OF_TEXT = 0
 
 
+def _gram_words(k: int) -> int:
+    return (k + 1) // 2
+
+
 def _minimizer_runs(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
-        runs = Words(chunk["text"]).winnow(k, (k + 1) // 2)
+        runs = Words(chunk["text"]).winnow(k, _gram_words(k))
         yield pa.record_batch([chunk["key"].take(runs.text), *runs[1:]], ["key", "first", "count", "minimizer"])
 
 
@@ -61,10 +68,11 @@ def _edges(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch
     for chunk in chunks(batches):
         words, (texts, positions) = Words(chunk["text"]), _steps(chunk)
         firsts, hashes = words.bounds[texts] + positions, words.hashes.view(np.int64)
+        minimizers, anchors = words.minimizers(firsts, k, _gram_words(k))
         yield pa.record_batch(
             {
-                "walk": chunk["walk"].take(texts),
-                "position": positions.astype(np.int32),
+                "minimizer": minimizers.view(np.int64),
+                "offset": (anchors - firsts).astype(np.int32),
                 "edge": words.gram_hashes(firsts, k).view(np.int64),
                 "before": np.where(positions > 0, hashes[firsts - 1], _END_OF_TEXT),
                 "after": np.where(
@@ -74,20 +82,48 @@ def _edges(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch
         )
 
 
-def _cuts(walks: DataFrame, k: int) -> DataFrame:
-    """The positions at which each walk passes a junction."""
-    edges = walks.mapInArrow(
-        partial(_edges, k=k), "walk bigint, position int, edge bigint, before bigint, after bigint"
-    )
-    junctions = materialize(
-        edges.groupBy("edge")
+def _junctions(walks: DataFrame, k: int) -> DataFrame:
+    """The ``junctions`` around each minimizer: three kinds at most for each offset, however often it occurs."""
+    return (
+        walks.mapInArrow(partial(_edges, k=k), "minimizer bigint, offset int, edge bigint, before bigint, after bigint")
+        .groupBy("minimizer", "offset", "edge")
         .agg((F.min("before") != F.max("before")).alias("merges"), (F.min("after") != F.max("after")).alias("forks"))
         .where(F.col("merges") | F.col("forks"))
+        .groupBy("minimizer")
+        .agg(F.collect_set(F.struct("offset", "merges", "forks")).alias("junctions"))
     )
-    position = F.col("position")
+
+
+def _stretches(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """The edges of a walk, from ``first`` to ``last``, whose minimizer stands at one position, the ``anchor``."""
+    for chunk in chunks(batches):
+        words, (texts, positions) = Words(chunk["text"]), _steps(chunk)
+        minimizers, anchors = words.minimizers(words.bounds[texts] + positions, k, _gram_words(k))
+        heads = run_starts(anchors)
+        yield pa.record_batch(
+            {
+                "walk": chunk["walk"].take(texts[heads]),
+                "minimizer": minimizers[heads].view(np.int64),
+                "anchor": (anchors[heads] - words.bounds[texts[heads]]).astype(np.int32),
+                "first": positions[heads].astype(np.int32),
+                "last": (positions[heads] + np.diff(heads, append=len(anchors)) - 1).astype(np.int32),
+            }
+        )
+
+
+def _cuts(walks: DataFrame, k: int) -> DataFrame:
+    """The positions at which each walk passes a junction."""
+    position = F.col("anchor") - F.col("offset")
     ends = F.array(F.when(F.col("merges"), position), F.when(F.col("forks"), position + 1))
-    passed = edges.join(junctions, "edge").select("walk", F.explode(ends).alias("cut"))
-    return passed.groupBy("walk").agg(F.collect_set("cut").alias("cuts"))
+    return (
+        walks.mapInArrow(partial(_stretches, k=k), "walk bigint, minimizer bigint, anchor int, first int, last int")
+        .join(materialize(_junctions(walks, k)), "minimizer")
+        .select("walk", "anchor", "first", "last", F.inline("junctions"))
+        .where(position.between(F.col("first"), F.col("last")))
+        .select("walk", F.explode(ends).alias("cut"))
+        .groupBy("walk")
+        .agg(F.collect_set("cut").alias("cuts"))
+    )
 
 
 def _paths(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:

@@ -59,15 +59,21 @@ class Words:
         for start, end in zip(self.starts[firsts].tolist(), self.ends[firsts + lengths - 1].tolist(), strict=True):
             yield self.data[start:end]
 
-    def winnow(self, window_words: int, gram_words: int) -> Runs:
-        """Give each window the least hash of the grams in it, so that equal windows get equal fingerprints."""
-        least = self.gram_hashes(np.arange(max(len(self.hashes) - gram_words + 1, 0)), gram_words)
+    def minimizers(self, firsts: np.ndarray, window_words: int, gram_words: int) -> tuple[np.ndarray, np.ndarray]:
+        """The least hash of the grams in each window, and the word at which the window first has that gram."""
+        at = np.arange(max(len(self.hashes) - gram_words + 1, 0))
+        least = self.gram_hashes(at, gram_words)
         covered, grams = 1, window_words - gram_words + 1
         while covered < grams:
             step = min(covered, grams - covered)
+            at = np.where(least[step:] < least[:-step], at[step:], at[:-step])
             least, covered = np.minimum(least[:-step], least[step:]), covered + step
+        return least[firsts], at[firsts]
+
+    def winnow(self, window_words: int, gram_words: int) -> Runs:
+        """Give each window the least hash of the grams in it, so that equal windows get equal fingerprints."""
         texts, firsts = self.windows(window_words)
-        least = least[firsts]
+        least, _ = self.minimizers(firsts, window_words, gram_words)
         runs = run_starts(texts, least)
         first, count = firsts[runs] - self.bounds[texts[runs]], np.diff(runs, append=len(least))
         return Runs(texts[runs], first.astype(np.int32), count.astype(np.int32), least[runs].view(np.int64))
