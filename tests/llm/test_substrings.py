@@ -39,6 +39,18 @@ def test_equals_brute_force_on_a_graph_full_of_branches_and_cycles(spark, reques
     )
 
 
+def test_passages_that_share_only_a_minimizer_keep_their_own_repeats(spark):
+    common, rows = words(0, 45), []
+    for seed in range(1, 31):
+        passage = words(seed, 40) + common + words(seed + 100, 40)
+        versions = (passage[seed:], passage[:-seed], passage[seed : seed + 49 + seed % 3])
+        rows += [(3 * seed + turn, " ".join(version)) for turn, version in enumerate(versions)]
+    result = remove_repeated_spans(table(spark, rows)).collect()
+    assert_same_rows(
+        ((row.doc_id, row.n_words, row.n_removed, split(row.text)) for row in result), brute_force(rows, 50)
+    )
+
+
 def test_what_stays_keeps_its_layout(spark):
     rows = [(1, " a b c\n a b c "), (2, "x\ny a b c z\tz a\nb c"), (3, None), (4, "A b c")]
     assert rows_of(remove_repeated_spans(table(spark, rows), 3), "doc_id", "text", "removed_spans") == [

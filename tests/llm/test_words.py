@@ -48,6 +48,16 @@ def test_every_window_has_a_fingerprint_and_equal_windows_the_same(letters, wind
     assert len(set(seen)) == len(dict(seen))
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("ab", max_size=40), max_size=4), st.integers(1, 4), st.integers(1, 13))
+def test_a_minimizer_is_the_first_of_the_least_grams_in_its_window(letters, gram, grams):
+    found, window = Words(pa.array([" ".join(text).encode() for text in letters], pa.binary())), gram + grams - 1
+    _, firsts = found.windows(window)
+    starts = [np.arange(first, first + grams) for first in firsts]
+    expected = [min(zip(found.gram_hashes(own, gram), own)) for own in starts]
+    assert list(zip(*found.minimizers(firsts, window, gram))) == expected
+
+
 def test_chunks_cover_all_texts_and_split_none():
     assert slices_by_size(
         pa.array([b"aa", b"", b"b" * 30, b"c", b"d" * 9]), 10
