@@ -2,7 +2,9 @@
 
 import random
 from collections import Counter
+from fractions import Fraction
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import cluttered, collect_uncluttered, table
@@ -14,13 +16,13 @@ PAGE = "page_id bigint, url string, text string"
 SPACE = " \t\r\x0b\x0c"
 
 
-def brute_force(pages):
+def brute_force(pages, share=Fraction(3, 10)):
     """From rows of id, host and text to rows of id, host, lines, lines dropped and text."""
     totals = Counter(host for _, host, _ in pages)
     uses = Counter(
         (host, line) for _, host, text in pages for line in {raw.strip(SPACE) for raw in (text or "").split("\n")}
     )
-    boilerplate = {key for key, count in uses.items() if all(key) and count >= 3 and 10 * count > 3 * totals[key[0]]}
+    boilerplate = {key for key, count in uses.items() if all(key) and count >= 3 and count > share * totals[key[0]]}
     for page_id, host, text in pages:
         lines = (text or "").split("\n")
         kept = [line for line in lines if (host, line.strip(SPACE)) not in boilerplate]
@@ -70,5 +72,22 @@ def test_an_empty_table(spark):
 def test_the_query_equals_brute_force(spark, shop_data):
     pages = read_table(spark, shop_data, "pages").select("page_id", F.parse_url("url", F.lit("HOST")), visible_text())
     result = pages_without_boilerplate(spark, shop_data).collect()
-    assert_same_rows(result, brute_force(pages.collect()))
+    assert_same_rows(result, brute_force(pages.collect(), Fraction(1, 200)))
     assert any(row.n_dropped for row in result)
+
+
+@pytest.mark.parametrize("size", [600, 6_000])
+def test_a_site_with_many_templates_loses_them_and_keeps_its_articles(spark, tmp_path, size):
+    draw = random.Random(3)
+
+    def page(number):
+        menu, advert, footer = (draw.randrange(60) for _ in range(3))
+        article = f"<article><p>article {number}</p><p>article quote {number // 2}</p></article>"
+        return f'<nav>menu {menu}</nav><div class="ad">advert {advert}</div>{article}<footer>footer {footer}</footer>'
+
+    pages = [(number, f"https://site.example/{number}", page(number)) for number in range(size)]
+    table(spark, pages, "page_id bigint, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    cleaned = pages_without_boilerplate(spark, str(tmp_path)).collect()
+    left = Counter(line.split()[0] for row in cleaned for line in row.text.splitlines())
+    assert left["article"] == 2 * size
+    assert max(left["menu"], left["advert"], left["footer"]) < 0.01 * size

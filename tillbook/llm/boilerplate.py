@@ -61,7 +61,8 @@ def _without_lines(texts: pa.Array, boilerplates: pa.Array) -> pa.Array:
         kept = [line for line, hashed in zip(lines, hashes, strict=True) if hashed not in boilerplate]
         return b"\n".join(kept), len(lines) - hashes.count(None), len(lines) - len(kept)
 
-    pages = (clean(text.as_py(), set(lines.as_py() or ())) for text, lines in zip(texts, boilerplates, strict=True))
+    sets = (set(lines.values.to_numpy().tolist() if lines.is_valid else ()) for lines in boilerplates)
+    pages = (clean(text.as_py(), lines) for text, lines in zip(texts, sets, strict=True))
     return pa.array(pages, pa.struct({"text": pa.binary(), "n_lines": pa.int64(), "n_dropped": pa.int64()}))
 
 
@@ -88,7 +89,8 @@ def drop_boilerplate(pages: DataFrame, max_share: float = 0.3, min_pages: int =
 
     A line must also be on ``min_pages`` pages, or a small site would lose everything. Lines are compared
     without the white space around them, and count once per page. Replaces ``text``, and adds ``host``,
-    ``n_lines`` (before, blank ones aside) and ``n_dropped``.
+    ``n_lines`` (before, blank ones aside) and ``n_dropped``. The default share suits a site with one or two
+    templates; for one that rotates n of them, it must be well below 1 / n.
 
     Blank lines stay, and so does a line at exactly ``max_share``. A null text becomes empty and counts as
     a page. A page whose address is null or has no host is left whole. Repeated rows each count as a page,

@@ -17,6 +17,8 @@ from tillbook.llm.warc import read_pages, write_archive
 from tillbook.runtime import scratch_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
+# A site that rotates dozens of menus, adverts and footers shows each on only a page or two in a hundred.
+TEMPLATE_SHARE = 0.005
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -92,7 +94,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible text of each page, without the lines that its site repeats."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", visible_text().alias("text"))
-    return drop_boilerplate(pages).select("page_id", "host", "n_lines", "n_dropped", "text")
+    return drop_boilerplate(pages, TEMPLATE_SHARE).select("page_id", "host", "n_lines", "n_dropped", "text")
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
