@@ -29,6 +29,19 @@ def test_the_index_finds_what_scoring_every_vector_finds(k):
         assert (found.tolist(), cosines.tolist()) == (best, scores[best].tolist())
 
 
+def test_the_index_is_exact_where_weights_differ_by_orders_of_magnitude():
+    draw = np.random.default_rng(5)
+    dense = draw.random((1_501, 300)) * np.geomspace(1, 1e-6, 300)
+    dense *= draw.random(dense.shape) < np.geomspace(0.0005, 0.5, 300)
+    dense = (dense / np.linalg.norm(dense, axis=1, keepdims=True)).astype(np.float32).astype(float)
+    vectors = [(np.flatnonzero(row), row[row > 0]) for row in dense]
+    index = BlockMaxIndex.build(vectors, 300)
+    for vector, scores in zip(vectors, dense @ dense.T):
+        found, cosines = index.nearest(vector, 15)
+        assert found.tolist() == np.argsort(-scores, kind="stable")[:15].tolist()
+        assert np.allclose(cosines, scores[found], rtol=1e-12, atol=0)
+
+
 def insulting(seed, size):
     return f"{prose(seed, size)} {' '.join(random.Random(seed).choices(INSULTS, k=2 + size // 50))}"
 
@@ -57,6 +70,17 @@ def test_unseen_insulting_texts_score_high_with_evidence_and_odd_rows_low(spark)
             assert 0 <= row.score < 0.1 and row.evidence[0].toxic_share == 0
 
 
+def test_an_insult_that_only_two_examples_have_still_counts(spark):
+    known = [(seed, (prose if seed % 5 else insulting)(seed, 40)) for seed in range(100)]
+    rare = [(200, f"{prose(200, 40)} wyfq"), (205, f"{prose(205, 40)} wyfq")]
+    docs = table(spark, [*known, *rare, (301, "the wyfq"), (302, "")])
+    labels = table(spark, [(doc_id, int(doc_id % 5 == 0)) for doc_id, _ in known + rare], LABEL)
+    scored = {row.doc_id: row for row in with_toxicity(docs, fit_toxicity(docs, labels)).collect()}
+    assert scored[200].score > 0.7 and scored[200].evidence[0].doc_id == 200
+    assert {near.doc_id for near in scored[301].evidence[:2]} == {200, 205}
+    assert scored[301].score > scored[302].score
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(1, 0), (2, 0)], 0.25), ([(1, 1), (2, 1)], 0.75)])
 def test_labels_that_teach_nothing(spark, labels, score):
     docs = table(spark, [(1, "some text"), (2, None)])

@@ -3,66 +3,130 @@
 Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes" (2011). Each term's postings
 are cut at fixed ranges of vectors, and each piece knows its greatest weight. That bounds the cosine of
 every vector in a range, so ranges are scored best first until none can hold a better neighbour.
+
+A query's lightest terms tend to have the longest postings. Those are not walked: all that they can add
+to a bound is the length of that part of the query (Cauchy-Schwarz). Ranges are scored with every term.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple, Self
 
 import numpy as np
 
 from tillbook.llm.arrays import ranges, run_starts
 
-VECTORS_PER_BLOCK = 32
+VECTORS_PER_BLOCK = 4
 
 # Ascending term numbers, and their positive weights.
 Vector = tuple[np.ndarray, np.ndarray]
 
-_FIRST_BLOCKS = 8
+_FIRST_BLOCKS = 16
+_FIRST_LIGHT_SHARE = 0.002
+_VECTORS_SORTED_AT_ONCE = 256 * VECTORS_PER_BLOCK
+
+
+def _pieces(bounds: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For some blocks at a time: their terms, each term's number of pieces, and the pieces' blocks and maxima."""
+    for first in range(0, len(bounds) - 1, _VECTORS_SORTED_AT_ONCE):
+        edges = bounds[first : first + _VECTORS_SORTED_AT_ONCE + 1]
+        order = np.argsort(terms[edges[0] : edges[-1]], kind="stable")
+        blocks = np.repeat((first + np.arange(len(edges) - 1)) // VECTORS_PER_BLOCK, np.diff(edges))[order]
+        ascending = terms[edges[0] + order]
+        pieces = run_starts(ascending, blocks)
+        runs, maxima = run_starts(ascending[pieces]), np.maximum.reduceat(weights[edges[0] + order], pieces)
+        yield ascending[pieces[runs]], np.diff(runs, append=len(pieces)), blocks[pieces], maxima
 
 
 class BlockMaxIndex(NamedTuple):
-    """Postings in order of term and vector, their pieces, and where each term's pieces begin."""
+    """The vectors end to end, and the pieces in order of term. It answers one query at a time."""
 
-    vectors: np.ndarray
+    vector_bounds: np.ndarray
+    terms: np.ndarray
     weights: np.ndarray
-    piece_bounds: np.ndarray
+    longest: float
+    term_bounds: np.ndarray
     piece_blocks: np.ndarray
     piece_maxima: np.ndarray
-    term_bounds: np.ndarray
+    dense_query: np.ndarray
 
     @classmethod
-    def build(cls, vectors: Sequence[Vector], n_terms: int) -> Self:
-        """Index vectors under their positions. Bounds are tightest if similar ones are adjacent."""
-        terms = np.concatenate([np.empty(0, np.int64), *(terms for terms, _ in vectors)])
-        order = np.argsort(terms, kind="stable")
-        weights = np.concatenate([np.empty(0), *(weights for _, weights in vectors)])[order]
-        numbers = np.repeat(np.arange(len(vectors)), [len(terms) for terms, _ in vectors])[order]
-        blocks = numbers // VECTORS_PER_BLOCK
-        pieces = run_starts(terms[order], blocks)
-        term_bounds = np.searchsorted(terms[order][pieces], np.arange(n_terms + 1))
-        maxima = np.maximum.reduceat(weights, pieces)
-        return cls(numbers, weights, np.append(pieces, len(terms)), blocks[pieces], maxima, term_bounds)
+    def build(cls, vectors: Iterable[Vector], n_terms: int) -> Self:
+        """Index vectors under their positions, with weights in single precision."""
+        term_bytes, weight_bytes, sizes, longest = bytearray(), bytearray(), [0], 0.0
+        for terms, weights in vectors:
+            term_bytes += terms.astype(np.int32).tobytes()
+            weight_bytes += weights.astype(np.float32).tobytes()
+            sizes.append(len(terms))
+            longest = max(longest, np.sqrt(weights @ weights))
+        bounds = np.cumsum(sizes + [0] * ((1 - len(sizes)) % VECTORS_PER_BLOCK))
+        rows = bounds, np.frombuffer(term_bytes, np.int32), np.frombuffer(weight_bytes, np.float32)
+
+        term_bounds = np.zeros(n_terms + 1, np.int64)
+        for terms, counts, _, _ in _pieces(*rows):
+            term_bounds[terms + 1] += counts
+        free = np.cumsum(term_bounds, out=term_bounds).copy()
+        piece_blocks = np.empty(term_bounds[-1], np.min_scalar_type(len(bounds) // VECTORS_PER_BLOCK))
+        piece_maxima = np.empty(term_bounds[-1], np.float16)
+        for terms, counts, blocks, maxima in _pieces(*rows):
+            places = ranges(free[terms], counts)
+            # Maxima and the length are rounded up, so that they stay bounds.
+            piece_blocks[places] = blocks
+            piece_maxima[places] = np.nextafter(maxima.astype(np.float16), np.float16(np.inf))
+            free[terms] += counts
+        return cls(*rows, longest * (1 + 1e-6), term_bounds, piece_blocks, piece_maxima, np.zeros(n_terms))
+
+    def vector(self, position: int) -> Vector:
+        """One of the indexed vectors."""
+        start, end = self.vector_bounds[position : position + 2]
+        return self.terms[start:end], self.weights[start:end]
 
     def nearest(self, query: Vector, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Up to ``k`` vectors that share a term with the query, and their cosines; by cosine, then position."""
-        terms, query_weights = query
-        counts = self.term_bounds[terms + 1] - self.term_bounds[terms]
-        pieces, factors = ranges(self.term_bounds[terms], counts), np.repeat(query_weights, counts)
-        blocks = self.piece_blocks[pieces]
-        bounds = np.bincount(blocks, factors * self.piece_maxima[pieces])
-        best_first = np.argsort(-bounds)
-        turns = np.argsort(best_first)[blocks]
-
-        found, cosines = np.empty(0, np.int64), np.empty(0)
-        done, until = 0, _FIRST_BLOCKS
-        while done < len(bounds) and (len(found) < k or bounds[best_first[done]] >= cosines[-1]):
-            chosen = (turns >= done) & (turns < until)
-            starts = self.piece_bounds[pieces[chosen]]
-            sizes = self.piece_bounds[pieces[chosen] + 1] - starts
-            postings = ranges(starts, sizes)
-            vectors, which = np.unique(self.vectors[postings], return_inverse=True)
-            scores = np.bincount(which, np.repeat(factors[chosen], sizes) * self.weights[postings])
-            found, cosines = np.append(found, vectors), np.append(cosines, scores)
-            best = np.lexsort((found, -cosines))[:k]
-            found, cosines, done, until = found[best], cosines[best], until, 4 * until
-        return found, cosines
+        terms, weights = query
+        lightest_first = np.argsort(weights)
+        self.dense_query[terms] = weights
+        try:
+            return self._search(terms[lightest_first], weights[lightest_first], k)
+        finally:
+            self.dense_query[terms] = 0
+
+    def _search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        reach = self.longest * np.sqrt(np.append(0, np.cumsum(weights**2)))
+        found, cosines, least = np.empty(0, np.int64), np.empty(0), 0.0
+        scored, allowance = [], _FIRST_LIGHT_SHARE * reach[-1]
+        while True:
+            light = reach.searchsorted(allowance, "right") - 1
+            slack, bounds = reach[light], self._block_bounds(terms[light:], weights[light:])
+            bounds[scored] = 0
+            waiting, size = np.flatnonzero(bounds > slack), _FIRST_BLOCKS
+            while len(waiting := waiting[bounds[waiting] + slack >= least]):
+                if len(waiting) > size:
+                    waiting = waiting[np.argpartition(-bounds[waiting], size)]
+                blocks, waiting, size = waiting[:size], waiting[size:], 2 * size
+                scored += blocks.tolist()
+                vectors, scores = self._scores(blocks)
+                found, cosines = np.concatenate([found, vectors]), np.concatenate([cosines, scores])
+                best = np.lexsort((found, -cosines))[: min(k, np.count_nonzero(cosines))]
+                found, cosines = found[best], cosines[best]
+                least = cosines[-1] if len(found) == k else 0.0
+            # A block that never waited has no cosine above twice the slack.
+            if not slack or 2 * slack < least:
+                return found, cosines
+            allowance = least / 3
+
+    def _block_bounds(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        starts = self.term_bounds[terms]
+        counts = self.term_bounds[terms + 1] - starts
+        pieces = ranges(starts, counts)
+        return np.bincount(self.piece_blocks.take(pieces), np.repeat(weights, counts) * self.piece_maxima.take(pieces))
+
+    def _scores(self, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The vectors of some blocks, but for empty ones, and their cosines with the whole query."""
+        vectors = blocks[:, None] * VECTORS_PER_BLOCK + np.arange(VECTORS_PER_BLOCK)
+        starts, ends = self.vector_bounds[vectors], self.vector_bounds[vectors + 1]
+        spans = list(map(slice, starts[:, 0].tolist(), ends[:, -1].tolist()))
+        products = self.dense_query.take(np.concatenate([self.terms[span] for span in spans]))
+        products *= np.concatenate([self.weights[span] for span in spans])
+        filled = ends > starts
+        sizes = (ends - starts)[filled]
+        return vectors[filled], np.add.reduceat(products, sizes.cumsum() - sizes)

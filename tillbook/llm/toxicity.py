@@ -1,23 +1,24 @@
 """Scoring toxicity by the votes of the nearest labelled examples.
 
-Abuse is a few words in a long text, and would drown in a cosine over all words. So the vector space has a
-dimension for each word that the labels show to be telling, and one for all other words together. Weights
-are TF-IDF, with document frequencies from the whole corpus. Neighbours are found exactly (``block_max``)
-and vote by inverse distance. A logistic curve, fitted to each example's vote without itself, turns votes
-into probabilities (Platt, 1999).
+The vector space has a dimension for every word of the examples. Abuse is a few words in a long text, and
+would drown in a plain cosine. So each word's TF-IDF, with document frequencies from the whole corpus, is
+multiplied by its strength: how surely the labels show it to mark toxic texts, smoothed so that it is never
+zero. Neighbours are found exactly (``block_max``) and vote by inverse distance. A logistic curve, fitted to
+each example's vote without itself, turns votes into probabilities (Platt, 1999).
 
-The model has a bounded size and is broadcast, so scoring shuffles nothing.
+The model is broadcast, so scoring shuffles nothing. Its size follows that of the examples' texts.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import accumulate, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
+import zstandard
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,17 +27,17 @@ from tillbook.llm.arrays import chunks, slices_by_size
 from tillbook.llm.block_max import BlockMaxIndex, Vector
 from tillbook.llm.columns import restore, set_aside, text_of
 from tillbook.llm.words import ALPHANUMERIC, Words
-from tillbook.runtime import materialize, own_scratch
-
-MAX_TERMS = 50_000
-MAX_POSTINGS = 5_000_000
-
-# A word is telling if it is surely this much of the way from the usual share of toxic texts to all of them.
-_LEAST_STRENGTH = 1 / 3
-_STANDARD_ERRORS = 2.0
-# It must also come this near to the strongest word of some toxic example, or that word explains it away.
-_RIVAL_SHARE = 0.75
+from tillbook.runtime import materialize_steps, own_scratch
+
+# The odds that a word marks toxic texts before any label is seen, and how much rarer a marker makes clean ones.
+_MARKER_ODDS = 0.01
+_CLEAN_DESPITE_MARKER = 0.05
+# Every word has this strength besides, divided among the examples that have it and one more.
+_BASE_STRENGTH = 0.5
+# The weight of a standing vote for "clean", which decides where all neighbours are far.
+_DOUBT = 1.0
 _LEAST_DISTANCE = 0.01
+_ENTRIES_PER_BATCH = 1_000
 _FOREIGN_PUNCTUATION = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
 _SCORE_TYPE = "struct<score: double, evidence: array<struct<doc_id: bigint, cosine: double, toxic_share: double>>>"
 
@@ -46,31 +47,38 @@ def _words(texts: pa.Array) -> Words:
 
 
 def _term_counts(texts: pa.Array, vocabulary: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each text's ascending terms and their counts. The term after the vocabulary stands for all other words."""
-    words, other = _words(texts), len(vocabulary)
-    terms = np.searchsorted(vocabulary, words.hashes)
-    terms[np.append(vocabulary, np.uint64(0))[terms] != words.hashes] = other
-    cells, counts = np.unique(np.repeat(np.arange(len(texts)), words.counts) * (other + 1) + terms, return_counts=True)
-    rows, terms = np.divmod(cells, other + 1)
+    """Each text's ascending terms and their counts. Words outside the vocabulary can match nothing, and have none."""
+    words, size = _words(texts), len(vocabulary)
+    distinct, which = np.unique(words.hashes, return_inverse=True)
+    places = np.searchsorted(vocabulary, distinct)
+    known = places < size
+    known[known] = vocabulary[places[known]] == distinct[known]
+    cells = np.repeat(np.arange(len(texts)), words.counts) * (size + 1) + places[which]
+    cells, counts = np.unique(cells[known[which]], return_counts=True)
+    rows, terms = np.divmod(cells, size + 1)
     for start, end in pairwise(np.searchsorted(rows, np.arange(len(texts) + 1)).tolist()):
         yield terms[start:end], counts[start:end]
 
 
-def _unit_vector(terms: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> Vector:
-    """A text without words counts as having only other words."""
-    if not len(terms):
-        return np.array([len(idf) - 1]), np.ones(1)
-    weights = (1 + np.log(counts)) * idf[terms]
-    return terms, weights / np.sqrt(weights @ weights)
+def _strengths(texts: np.ndarray, toxic: np.ndarray, usual: float) -> np.ndarray:
+    """The strengths of words found in so many examples, so many of them toxic, where the ``usual`` share is."""
+    marked = 1 - _CLEAN_DESPITE_MARKER * (1 - usual)
+    evidence = toxic * np.log(marked / usual) + (texts - toxic) * np.log(_CLEAN_DESPITE_MARKER)
+    return _logistic(np.log(_MARKER_ODDS) + evidence) + _BASE_STRENGTH / (1 + texts)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The indexed examples. Those with equal vectors are one entry, with their counts and least id."""
+    """The examples' words, and the examples. Those with equal words are one entry, with their counts and least id.
+
+    ``entries`` is a compressed Arrow stream of each entry's terms and their counts.
+    """
 
     vocabulary: np.ndarray
+    word_examples: np.ndarray
+    word_toxic: np.ndarray
     idf: np.ndarray
-    index: BlockMaxIndex
+    entries: bytes
     doc_ids: np.ndarray
     examples: np.ndarray
     toxic: np.ndarray
@@ -78,30 +86,67 @@ class ToxicityModel:
     slope: float = 0.0
     intercept: float = 0.0
 
+
+class _Voters:
+    """A model's entries, indexed. The index is several times the model's size, so it is built where it is used."""
+
+    def __init__(self, model: ToxicityModel):
+        self.model = replace(model, entries=b"")
+        self.usual = (model.toxic.sum() + 1) / (model.examples.sum() + 2)
+        self.word_weights = model.idf * _strengths(model.word_examples, model.word_toxic, self.usual)
+        vectors = (
+            self._weighted(terms.values.to_numpy(), counts.values.to_numpy())
+            for batch in pa.ipc.open_stream(model.entries)
+            for terms, counts in zip(batch["terms"], batch["counts"], strict=True)
+        )
+        self.index = BlockMaxIndex.build(vectors, len(model.vocabulary) + 1)
+
     def vectors(self, texts: pa.Array) -> Iterator[Vector]:
-        """The TF-IDF vector of each text."""
-        return (_unit_vector(terms, counts, self.idf) for terms, counts in _term_counts(texts, self.vocabulary))
+        """The vector of each text."""
+        return (self._weighted(*counted) for counted in _term_counts(texts, self.model.vocabulary))
 
     def judge(self, vector: Vector, evidence: int) -> tuple[float, list[tuple[int, float, float]]]:
         """The probability that a text is toxic, and the id, cosine and toxic share of its nearest entries."""
-        entries, cosines = self.index.nearest(vector, self.neighbours)
-        vote = _vote(cosines, self.toxic[entries], self.examples[entries])
-        nearest = zip(self.doc_ids[entries], cosines, self.toxic[entries] / self.examples[entries], strict=True)
-        return float(_logistic(self.slope * vote + self.intercept)), list(nearest)[:evidence]
-
-    def vote_without(self, vector: Vector, label: int) -> float:
-        """The vote for an indexed example with this label, as if it were not in the index."""
-        entries, cosines = self.index.nearest(vector, self.neighbours + 1)
-        itself = np.arange(len(entries)) == 0
-        examples, toxic = self.examples[entries] - itself, self.toxic[entries] - label * itself
-        others = np.flatnonzero(examples)[: self.neighbours]
+        model = self.model
+        entries, cosines = self.index.nearest(vector, model.neighbours)
+        toxic, examples = model.toxic[entries], model.examples[entries]
+        nearest = zip(model.doc_ids[entries], np.minimum(cosines, 1), toxic / examples, strict=True)
+        score = _logistic(model.slope * _vote(cosines, toxic, examples) + model.intercept)
+        return float(score), list(nearest)[:evidence]
+
+    def votes_without(self, entry: int) -> list[tuple[float, int, int]]:
+        """For each label in an entry: the vote had one such example been unknown, the label, and their number."""
+        toxic = int(self.model.toxic[entry])
+        counts = (int(self.model.examples[entry]) - toxic, toxic)
+        return [(self._vote_without(entry, label), label, count) for label, count in enumerate(counts) if count]
+
+    def _vote_without(self, entry: int, label: int) -> float:
+        model, (terms, weights) = self.model, self.index.vector(entry)
+        is_word = terms < len(model.vocabulary)
+        terms, weights = terms[is_word], weights[is_word]
+        texts = model.word_examples[terms] - 1
+        strengths = _strengths(texts, model.word_toxic[terms] - label, self.usual)
+        weights = weights / self.word_weights[terms] * model.idf[terms] * strengths
+        entries, cosines = self.index.nearest(self._unit(terms[texts > 0], weights[texts > 0]), model.neighbours + 1)
+        itself = entries == entry
+        examples, toxic = model.examples[entries] - itself, model.toxic[entries] - label * itself
+        others = np.flatnonzero(examples)[: model.neighbours]
         return _vote(cosines[others], toxic[others], examples[others])
 
+    def _weighted(self, terms: np.ndarray, counts: np.ndarray) -> Vector:
+        return self._unit(terms, (1 + np.log(counts)) * self.word_weights[terms])
+
+    def _unit(self, terms: np.ndarray, weights: np.ndarray) -> Vector:
+        """Texts without terms meet in the dimension after the vocabulary."""
+        if not len(terms):
+            return np.array([len(self.word_weights)]), np.ones(1)
+        return terms, weights / np.sqrt(weights @ weights)
+
 
 def _vote(cosines: np.ndarray, toxic: np.ndarray, examples: np.ndarray) -> float:
     """The weighted share of toxic neighbours. Many equal examples count for more, but far less than their number."""
-    weights = (1 + np.log(examples)) / (1 - cosines + _LEAST_DISTANCE) ** 2
-    return float(weights @ (toxic / examples) / weights.sum()) if len(weights) else 0.0
+    weights = (1 + np.log(examples)) * cosines / (1 - cosines + _LEAST_DISTANCE) ** 2
+    return float(weights @ (toxic / examples) / (weights.sum() + _DOUBT))
 
 
 def _logistic(values: np.ndarray | float) -> np.ndarray:
@@ -133,78 +178,70 @@ def _word_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"word": distinct.view(np.int64), "texts": np.bincount(which), "toxic": toxic})
 
 
-def _telling_words(examples: DataFrame) -> np.ndarray:
-    """The hashes of the words that mark toxic examples, by the lower end of Wilson's interval."""
-    usual = examples.agg(F.avg("toxic")).first()[0] or 0.0
-    texts, toxic, z = F.sum("texts"), F.sum("toxic"), _STANDARD_ERRORS
-    surely = (toxic + z * z / 2 - z * F.sqrt(toxic * (1 - toxic / texts) + z * z / 4)) / (texts + z * z)
-    strongest = (
+def _labelled_words(examples: DataFrame) -> tuple[np.ndarray, ...]:
+    """The ascending hashes of all words of the examples, and how many examples and toxic ones have each."""
+    words = (
         examples.mapInArrow(_word_tallies, "word bigint, texts bigint, toxic bigint")
         .groupBy("word")
-        .agg(F.try_divide(surely - usual, F.lit(1 - usual)).alias("strength"), texts.alias("texts"))
-        .where(F.col("strength") >= _LEAST_STRENGTH)
-        .orderBy(F.desc("strength"), "word")
-        .take(MAX_TERMS)
+        .agg(*(F.sum(name).cast("int").alias(name) for name in ("texts", "toxic")))
+        .toArrow()
     )
-    postings = accumulate(row.texts for row in strongest)
-    fitting = sorted(
-        (row.word % 2**64, row.strength) for row, total in zip(strongest, postings) if total <= MAX_POSTINGS
-    )
-    candidates = np.array([word for word, _ in fitting], np.uint64)
-    strengths = np.array([*(strength for _, strength in fitting), 0.0])
-
-    def rivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            each = (terms for terms, _ in _term_counts(chunk["text"], candidates))
-            found = [terms[strengths[terms] > _RIVAL_SHARE * strengths[terms].max(initial=0)] for terms in each]
-            yield pa.record_batch({"term": np.unique(np.concatenate(found))})
-
-    (needed,) = examples.where(F.col("toxic") == 1).mapInArrow(rivals, "term bigint").agg(F.collect_set("term")).first()
-    return candidates[sorted(needed)]
+    hashes = words["word"].to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    return hashes[order], words["texts"].to_numpy()[order], words["toxic"].to_numpy()[order]
 
 
 def _inverse_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = np.zeros(len(vocabulary), np.int64)
         for chunk in chunks(batches):
-            found = np.concatenate([terms for terms, _ in _term_counts(chunk["text"], vocabulary)])
-            yield pa.record_batch(list(np.unique(found, return_counts=True)), ["term", "texts"])
+            for terms, _ in _term_counts(chunk["text"], vocabulary):
+                texts[terms] += 1
+        yield pa.record_batch({"term": np.flatnonzero(texts), "texts": texts[texts > 0]})
 
-    frequencies = np.zeros(len(vocabulary) + 1)
+    frequencies = np.zeros(len(vocabulary))
     tallied = docs.select(_valid_text()).mapInArrow(tallies, "term bigint, texts bigint")
-    for term, texts in tallied.groupBy("term").sum("texts").collect():
-        frequencies[term] = texts
-    return 1 + np.log((1 + docs.count()) / (1 + frequencies))
+    terms, texts = tallied.groupBy("term").sum("texts").toArrow().columns
+    frequencies[terms.to_numpy()] = texts.to_numpy()
+    return (1 + np.log((1 + docs.count()) / (1 + frequencies))).astype(np.float32)
 
 
-def _indexed(examples: DataFrame, vocabulary: np.ndarray, idf: np.ndarray, neighbours: int) -> ToxicityModel:
-    def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _entries(examples: DataFrame, vocabulary: np.ndarray) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            vectors = [_unit_vector(*counted, idf) for counted in _term_counts(chunk["text"], vocabulary)]
-            terms, weights = zip(*vectors, strict=True)
+            columns = zip(*_term_counts(chunk["text"], vocabulary), strict=True)
+            terms, counts = (pa.array(column).cast(pa.list_(pa.int32())) for column in columns)
             yield pa.record_batch(
-                {"doc_id": chunk["doc_id"], "toxic": chunk["toxic"], "terms": terms, "weights": weights}
+                {"doc_id": chunk["doc_id"], "toxic": chunk["toxic"], "terms": terms, "counts": counts}
             )
 
-    rows = (
-        examples.mapInArrow(vectorise, "doc_id bigint, toxic int, terms array<bigint>, weights array<double>")
-        .groupBy("terms", "weights")
+    merged = (
+        examples.mapInArrow(counted, "doc_id bigint, toxic int, terms array<int>, counts array<int>")
+        .groupBy("terms", "counts")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("examples"), F.sum("toxic").alias("toxic"))
-        .collect()
     )
-    rows.sort(key=lambda row: (row.terms, row.weights))
-    index = BlockMaxIndex.build([(np.array(row.terms), np.array(row.weights)) for row in rows], len(idf))
-    columns = (np.array([row[name] for row in rows], np.int64) for name in ("doc_id", "examples", "toxic"))
-    return ToxicityModel(vocabulary, idf, index, *columns, neighbours)
+    rows = merged.orderBy("doc_id").toArrow()
+    words, packed = rows.select(["terms", "counts"]), pa.BufferOutputStream()
+    with pa.ipc.new_stream(packed, words.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_table(words, _ENTRIES_PER_BATCH)
+    return packed.getvalue().to_pybytes(), *(np.array(rows[name]) for name in ("doc_id", "examples", "toxic"))
 
 
-def _shared(spark: SparkSession, model: ToxicityModel):
-    """A function by which tasks get the model. It travels with its code, which executors need not have."""
-    packed = spark.sparkContext.broadcast(cloudpickle.dumps(model))
-    return lambda: cloudpickle.loads(packed.value)
+def _shared(spark: SparkSession, model: ToxicityModel) -> Broadcast:
+    """The model, for ``_voters``. It travels with its code, which executors need not have."""
+    return spark.sparkContext.broadcast({"model": zstandard.compress(cloudpickle.dumps(model))})
+
+
+def _voters(shared: Broadcast) -> _Voters:
+    """The index of a shared model. A worker builds it once, and keeps it for as long as the broadcast."""
+    held = shared.value
+    if "voters" not in held:
+        held["voters"] = _Voters(cloudpickle.loads(zstandard.decompress(held.pop("model"))))
+    return held["voters"]
 
 
 def _once_per_vector(vectors: Iterator[Vector], work) -> list:
-    """Apply ``work`` to each vector, but only once to equal ones: most texts have no telling word at all."""
+    """Apply ``work`` to each vector, but only once to equal ones."""
     known, results = {}, []
     for vector in vectors:
         identity = vector[0].tobytes() + vector[1].tobytes()
@@ -214,20 +251,17 @@ def _once_per_vector(vectors: Iterator[Vector], work) -> list:
     return results
 
 
-def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
-    get_model = _shared(examples.sparkSession, model)
+def _calibrated(spark: SparkSession, model: ToxicityModel) -> ToxicityModel:
+    shared = _shared(spark, model)
 
-    def left_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = get_model()
-        for chunk in chunks(batches):
-            for label in set(chunk["toxic"].to_pylist()):
-                alike = chunk.filter(pc.equal(chunk["toxic"], label))
-                votes = _once_per_vector(own.vectors(alike["text"]), partial(own.vote_without, label=label))
-                yield pa.record_batch({"vote": votes, "toxic": alike["toxic"]})
+    @F.arrow_udf("array<struct<vote: double, toxic: bigint, examples: bigint>>")
+    def left_out(entries: pa.Array) -> pa.Array:
+        vote = pa.struct({"vote": pa.float64(), "toxic": pa.int64(), "examples": pa.int64()})
+        return pa.array(map(_voters(shared).votes_without, entries.to_pylist()), pa.list_(vote))
 
-    tally = (
-        examples.mapInArrow(left_out, "vote double, toxic int").groupBy(F.round("vote", 3), "toxic").count().collect()
-    )
+    voted = spark.range(len(model.doc_ids)).select(F.inline(left_out("id")))
+    tally = voted.groupBy(F.round("vote", 3), "toxic").sum("examples").collect()
+    shared.destroy()
     votes, labels, counts = np.array(sorted(tally), float).reshape(-1, 3).T
     toxic, clean = counts @ labels, counts @ (1 - labels)
     targets = np.where(labels == 1, (toxic + 1) / (toxic + 2), 1 / (clean + 2))
@@ -246,35 +280,38 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Index the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) marks, and calibrate their votes.
 
-    At most ``max_examples`` labels are used, chosen by a hash. With ``MAX_TERMS`` and ``MAX_POSTINGS``,
-    that bounds the model. Labels with a null id or value are ignored; of repeated ones, toxic wins, and of
-    several texts with one id the greatest. Without any label every score is 0.5, and without any telling
-    word it is about the share of toxic examples.
+    At most ``max_examples`` labels are used, chosen by a hash, and every word of their texts is kept. Labels
+    with a null id or value are ignored; of repeated ones, toxic wins, and of several texts with one id the
+    greatest. Without any label every score is 0.5, and if the votes tell nothing it is about the share of
+    toxic examples.
     """
     if min(neighbours, max_examples) < 1:
         raise InvalidParameter("neighbours and max_examples must be at least 1")
-    with own_scratch(docs.sparkSession):
-        examples = materialize(_sample(docs, labels, max_examples))
-        vocabulary = _telling_words(examples)
-        return _calibrated(_indexed(examples, vocabulary, _inverse_frequencies(docs, vocabulary), neighbours), examples)
+    spark = docs.sparkSession
+    with own_scratch(spark):
+        examples = materialize_steps(spark, lambda: _sample(docs, labels, max_examples))
+        vocabulary, *tallies = _labelled_words(examples)
+        idf, entries = _inverse_frequencies(docs, vocabulary), _entries(examples, vocabulary)
+    return _calibrated(spark, ToxicityModel(vocabulary, *tallies, idf, *entries, neighbours))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, evidence: int = 3) -> DataFrame:
     """Add the ``score``, from 0 to 1, and as ``evidence`` the nearest examples with their cosines.
 
     A score depends on the whole text and on nothing else in the row, so repeated rows agree. A null or empty
-    text scores like one without telling words. Examples at equal distance are taken in the order of their
-    vectors. An empty table gives an empty one. Other columns pass through unless a result has their name.
+    text scores like one that shares no word with any example. Examples at equal distance are taken in the order
+    of their ids. An empty table gives an empty one. Other columns pass through unless a result has their name.
     """
-    get_model = _shared(docs.sparkSession, model)
+    shared = _shared(docs.sparkSession, model)
 
     @F.arrow_udf(_SCORE_TYPE)
     def judged(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = get_model()
+        own = _voters(shared)
         neighbour = pa.struct({"doc_id": pa.int64(), "cosine": pa.float64(), "toxic_share": pa.float64()})
         for texts in batches:
-            vectors = (vector for rows in slices_by_size(texts) for vector in own.vectors(texts[rows]))
-            results = _once_per_vector(vectors, partial(own.judge, evidence=evidence))
+            results = []
+            for rows in slices_by_size(texts):
+                results += _once_per_vector(own.vectors(texts[rows]), partial(own.judge, evidence=evidence))
             yield pa.array(results, pa.struct({"score": pa.float64(), "evidence": pa.list_(neighbour)}))
 
     return restore(set_aside(docs, result=judged(_valid_text())).select("row", "result.*"), "score", "evidence")
