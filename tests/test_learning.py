@@ -11,7 +11,9 @@ import pytest
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.odd_tables import SCHEMAS, write_tables
 from tests.support.row_by_row import table
-from tillbook.learning import queries
+from tillbook.learning import duplicates, queries
+from tillbook.learning.linkage import LinkageModel, PairClass
+from tillbook.runtime import literal_table
 from tillbook.sources.snapshots import Store
 from tillbook.specs import spec
 
@@ -234,3 +236,26 @@ def test_a_duplicate_among_namesakes_is_found_whatever_the_order_of_ids(spark, s
         accounts.where("customer_id LIKE 'NEW-%' AND customer_id != person_id"), "person_id", "customer_id"
     )
     assert merged == [("NEW-000", "NEW-001"), ("NEW-101", "NEW-102"), ("NEW-200", "NEW-202"), ("NEW-320", "NEW-327")]
+
+
+def test_late_namesakes_are_linked_by_any_half_of_their_hashes(spark, monkeypatch):
+    # Made-up profiles: 700 namesakes, and then pairs, half of them with a typo, that agree in exactly 12 hashes.
+    draw = random.Random(7)
+    halves = [range(0, 24, 2), range(1, 24, 2), range(12), *(draw.sample(range(24), 12) for _ in range(37))]
+    signatures = [list(range(24 * number, 24 * number + 24)) for number in range(780)]
+    for pair, half in enumerate(halves):
+        for place in half:
+            signatures[740 + pair][place] = signatures[700 + pair][place]
+    names = [("annlee", 760)] * 760 + [("anlee", 20)] * 20
+    profiles = literal_table(
+        spark,
+        [(*[f"{number:03d}"] * 3, "North", signatures[number], *names[number], 1) for number in range(780)],
+        "customer_id string, plain_id string, subscriber string, region string, signature array<int>, "
+        "name string, namesakes bigint, holders bigint",
+    )
+    matches, strangers = [0.1, 0.9, 0.5, 0.9, 0.9, 0.9], [1e-6, 1e-3, 1e-4, 0.2, 0.1, 1e-6]
+    model = LinkageModel(PairClass(40, matches), PairClass(300_000, strangers))
+    monkeypatch.setattr(duplicates, "_profiles", lambda *_: profiles)
+    monkeypatch.setattr(duplicates, "fit_linkage", lambda *_: model)
+    linked = duplicates.link_accounts(profiles.select("customer_id"), None).where("customer_id != person_id")
+    assert rows_of(linked, "person_id", "customer_id") == [(f"{700 + pair}", f"{740 + pair}") for pair in range(40)]

@@ -7,35 +7,41 @@ connected group of accounts is a person.
 """
 
 from collections import Counter
-from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import null_if_empty, strip_text, subscriber_number
-from tillbook.learning.linkage import Pattern, fit_linkage
+from tillbook.learning.linkage import LinkageModel, Pattern, fit_linkage
 from tillbook.operators.columns import union_all
 from tillbook.operators.components import connected_components, with_component
 from tillbook.operators.matching import has_mobile
 from tillbook.operators.merging import arrival_order
 from tillbook.operators.near_text import one_edit_apart
 from tillbook.operators.ranking import top_k_per_group
+from tillbook.operators.sizing import shuffle_partitions
 from tillbook.operators.skew import lookup, with_group_totals
 from tillbook.runtime import literal_table, materialize
 
 MATCH_PROBABILITY = 0.9
 # A buyer's SKUs are summarised by this many minimum hashes; equal ones indicate shared SKUs.
 SIGNATURE_LENGTH = 24
-# Blocks of up to this many accounts are compared pair by pair.
+# The model is learned from each account's pairs with this many others of a block, so that no crowd dominates it.
 ORDINARY_BLOCK = 12
 
-_HASHES_PER_BAND = 3
+# A block is compared in tiles that have about this many accounts on either side.
+_TILE_SIDE = 300
+# One band more than the hashes in which two who bought mostly the same can differ, so that one band is equal.
+_BANDS = SIGNATURE_LENGTH // 2 + 1
 # Two buyers bought mostly the same if half their hashes agree, and those stand for at least this many SKUs.
 _LEAST_SHARED_SKUS = 3
 
 # The places in a pattern of agreement. The first three fields can identify a person.
 _FIELD_COUNT = 6
 _ID, _NAME, _MOBILE, _REGION, _SOME_PURCHASES, _MOST_PURCHASES = range(_FIELD_COUNT)
+# A household shares a mobile and a region, so those two alone never make one person.
+_LINKABLE = [pattern for pattern in product((True, False, None), repeat=_FIELD_COUNT) if pattern[_ID] or pattern[_NAME]]
 
 
 def _profiles(customers: DataFrame, lines: DataFrame) -> DataFrame:
@@ -56,40 +62,81 @@ def _profiles(customers: DataFrame, lines: DataFrame) -> DataFrame:
     return with_group_totals(named, ["subscriber"], {"holders": F.count("*")}, keyed_like=profiles)
 
 
-def _candidates(profiles: DataFrame) -> DataFrame:
-    """The pairs worth comparing, as ``one`` and ``other``: a number that grows linearly.
+def _members(profiles: DataFrame, wanted: dict[int, Column]) -> DataFrame:
+    """A row for each account, as ``one``, in each of its blocks: those of every field whose condition it meets.
 
-    All accounts of an ordinary block are compared with one another. Sharing a value with many others is
-    too little to link two accounts, so a large block is split by whatever else they could agree in: region,
-    number and bands of the purchase signature. If that still leaves many, those agree in all this, and are
-    compared with the first few of them; linking is transitive.
+    Blocks of region and of purchases lie within one name. A mobile has one block within the name and one across names.
     """
-    bands = [
-        F.slice("signature", start, _HASHES_PER_BAND).cast("string") for start in range(
-            1, SIGNATURE_LENGTH, _HASHES_PER_BAND
-        )
-    ]
-    name, nothing = F.col("name"), F.lit("")
-    blocks = [(nothing, F.col("plain_id")), (nothing, F.col("subscriber"))]
-    blocks += [(name, further) for further in (nothing, F.col("region"), F.col("subscriber"), *bands)]
+    name, nothing, signature = F.col("name"), F.lit(""), F.col("signature")
+    bands = (F.array(*(signature[at] for at in range(band, SIGNATURE_LENGTH, _BANDS))) for band in range(_BANDS))
+    blocks = [(_ID, nothing, F.col("plain_id")), (_NAME, name, nothing), (_REGION, name, F.col("region"))]
+    blocks += [(_MOBILE, its_name, F.col("subscriber")) for its_name in (nothing, name)]
+    blocks += [(_MOST_PURCHASES, name, F.when(signature.isNotNull(), band.cast("string"))) for band in bands]
     memberships = (
-        F.struct(its_name.alias("name"), F.concat(F.lit(f"{kind} "), rest).alias("rest"))
-        for kind, (its_name, rest) in enumerate(blocks)
+        F.struct(
+            F.when(wanted.get(field, F.lit(True)), field).alias("field"),
+            its_name.alias("name"),
+            F.concat(F.lit(f"{kind} "), rest).alias("rest"),
+        )
+        for kind, (field, its_name, rest) in enumerate(blocks)
     )
-    members = profiles.select(F.col("customer_id").alias("one"), F.inline(F.array(*memberships))).dropna()
-    members = members.withColumn("block", F.xxhash64("name", "rest"))
+    details = F.xxhash64("name", "subscriber", "region").alias("details")
+    return profiles.select(F.col("customer_id").alias("one"), details, F.inline(F.array(*memberships))).dropna()
+
+
+def _distinct_pairs(pairs: DataFrame) -> DataFrame:
+    ordered = pairs.select(F.greatest("one", "other").alias("one"), F.least("one", "other").alias("other"))
+    return ordered.where(F.col("one") != F.col("other")).distinct()
+
+
+def _training_pairs(profiles: DataFrame, typos: DataFrame) -> DataFrame:
+    """Pairs to learn from, in a number that grows linearly: all of an ordinary block, and a sample of a large one."""
+    members = _members(profiles, {}).withColumn("block", F.xxhash64("name", "rest"))
     leaders = materialize(
-        top_k_per_group(members, ["block"], ["one"], ORDINARY_BLOCK).withColumn("other", F.col("one"))
+        top_k_per_group(members, ["block"], ["details", "one"], ORDINARY_BLOCK).withColumn("other", F.col("one"))
     )
     in_block = lookup(members, leaders.select("block", "other"), "block", spread_by="one")
-    firsts = leaders.where(name != "")
-    across_typos = (
-        one_edit_apart(profiles.select("name").dropna().distinct(), "name")
-        .join(firsts.select(F.col("name").alias("text_a"), "rest", "one"), "text_a")
-        .join(firsts.select(F.col("name").alias("text_b"), "rest", "other"), ["text_b", "rest"])
+    firsts = leaders.where(F.col("name") != "")
+    across_typos = typos.join(firsts.select(F.col("name").alias("text_a"), "rest", "one"), "text_a").join(
+        firsts.select(F.col("name").alias("text_b"), "rest", "other"), ["text_b", "rest"]
+    )
+    return _distinct_pairs(union_all([in_block, across_typos]))
+
+
+def _candidates(
+    profiles: DataFrame, typos: DataFrame, model: LinkageModel, accounts: int, threshold: float
+) -> DataFrame:
+    """Pairs ``one`` and ``other``, among which is every pair that the model rates at ``threshold`` or above.
+
+    Each pattern of agreement has a kind of block in which its pairs are sure to meet. An account stays out of
+    a block only if its name or number is so common that even the best of those patterns falls short. All pairs
+    of a block are compared, and so are those between the like blocks of two names that are one typo apart.
+    """
+    best_odds = dict.fromkeys((_ID, _MOBILE, _MOST_PURCHASES, _REGION, _NAME), 0.0)
+    for pattern in _LINKABLE:
+        field = next(field for field in best_odds if pattern[field])
+        if not pattern[_MOBILE] or pattern[_SOME_PURCHASES:] == (None, None):
+            best_odds[field] = max(best_odds[field], model.odds(pattern))
+
+    def may_link(field: int) -> Column:
+        namesakes, holders = (F.greatest(F.col(count) - 2, F.lit(0)) for count in ("namesakes", "holders"))
+        others = (namesakes, holders if field == _MOBILE else F.lit(0))
+        return _probability(model, accounts, F.lit(best_odds[field]), *others) >= threshold
+
+    members = _members(profiles, {field: may_link(field) for field in best_odds if field != _ID})
+    members = members.where((F.col("field") == _ID) | (F.col("name") != "")).select("name", "rest", "one")
+    sized = with_group_totals(members, ["name", "rest"], {"size": F.count("*")})
+    side = F.pmod(F.xxhash64("one"), F.ceil(F.col("size") / _TILE_SIDE)).alias("side")
+    sides = materialize(sized.groupBy("name", "rest", side).agg(F.collect_list("one").alias("accounts")))
+    left, right = (sides.toDF(f"text_{end}", "rest", f"side_{end}", f"accounts_{end}") for end in "ab")
+    within = left.withColumn("text_b", F.col("text_a")).join(right, ["text_b", "rest"]).where("side_a <= side_b")
+    across = typos.join(left, "text_a").join(right, ["text_b", "rest"])
+    return _distinct_pairs(
+        union_all([within, across])
+        .repartition(shuffle_partitions(profiles.sparkSession), "text_a", "text_b", "rest", "side_a", "side_b")
+        .select(F.explode("accounts_a").alias("one"), "accounts_b")
+        .select("one", F.explode("accounts_b").alias("other"))
     )
-    pairs = union_all([in_block, across_typos]).where(F.col("one") != F.col("other"))
-    return pairs.select(F.greatest("one", "other").alias("one"), F.least("one", "other").alias("other")).distinct()
 
 
 def _arbitrary_pairs(profiles: DataFrame, accounts: int) -> DataFrame:
@@ -139,34 +186,46 @@ def _pairs_by_pattern(compared: DataFrame, accounts: int) -> dict[Pattern, float
     return {pattern: count * scale for pattern, count in strangers.items()} | dict(candidates)
 
 
-def _rated_candidates(compared: DataFrame, accounts: int) -> DataFrame:
-    """The candidates that may be one person, with the learned ``probability`` of that."""
-    pairs = _pairs_by_pattern(compared, accounts)
+def _learn(profiles: DataFrame, typos: DataFrame, accounts: int) -> LinkageModel:
+    """What each agreement is worth, going by accounts that share something and by arbitrary ones."""
+    sample = materialize(
+        _training_pairs(profiles, typos)
+        .withColumn("is_candidate", F.lit(True))
+        .unionByName(_arbitrary_pairs(profiles, accounts).withColumn("is_candidate", F.lit(False)))
+    )
+    pairs = _pairs_by_pattern(_compare(sample, profiles), accounts)
     first_guess = {pattern: 1.0 for pattern in pairs if pattern[:_REGION].count(True) > 1}
-    model = fit_linkage(pairs, first_guess, _FIELD_COUNT)
-    # A household shares a mobile and a region, so those two alone never make one person.
-    possible = [(list(pattern), model.odds(pattern)) for pattern in pairs if pattern[_ID] or pattern[_NAME]]
-    pattern_odds = literal_table(compared.sparkSession, possible, "pattern array<boolean>, odds double")
+    return fit_linkage(pairs, first_guess, _FIELD_COUNT)
+
+
+def _probability(model: LinkageModel, accounts: int, odds: Column, namesakes: Column, holders: Column) -> Column:
+    """The chance of one person, from a pattern's odds and how many further accounts have the name and the number."""
 
-    def commonness(field: int, others: str) -> Column:
+    def commonness(field: int, others: Column) -> Column:
         """How many times likelier than usual it is that a stranger has this very value."""
-        return 1 + F.col(others) / (max(accounts, 1) * model.strangers.agreement_rates[field])
+        return 1 + others / (max(accounts, 1) * model.strangers.agreement_rates[field])
 
-    odds = F.col("odds") / commonness(_NAME, "other_namesakes") / commonness(_MOBILE, "other_holders")
-    return compared.where("is_candidate").join(pattern_odds, "pattern").withColumn("probability", odds / (1 + odds))
+    odds = odds / commonness(_NAME, namesakes) / commonness(_MOBILE, holders)
+    return odds / (1 + odds)
+
+
+def _rated(compared: DataFrame, model: LinkageModel, accounts: int) -> DataFrame:
+    """The pairs that may be one person, with the learned ``probability`` of that."""
+    possible = [(list(pattern), model.odds(pattern)) for pattern in _LINKABLE]
+    pattern_odds = literal_table(compared.sparkSession, possible, "pattern array<boolean>, odds double")
+    probability = _probability(model, accounts, *map(F.col, ("odds", "other_namesakes", "other_holders")))
+    return compared.join(pattern_odds, "pattern").withColumn("probability", probability)
 
 
 def link_accounts(customers: DataFrame, lines: DataFrame, threshold: float = MATCH_PROBABILITY) -> DataFrame:
     """Add to each account its ``person_id``: the least tidy id among the accounts of that person."""
     profiles = materialize(_profiles(customers, lines))
     accounts = profiles.count()
-    pairs = materialize(
-        _candidates(profiles)
-        .withColumn("is_candidate", F.lit(True))
-        .unionByName(_arbitrary_pairs(profiles, accounts).withColumn("is_candidate", F.lit(False)))
-    )
-    compared = materialize(_compare(pairs, profiles))
-    links = _rated_candidates(compared, accounts).where(F.col("probability") >= threshold)
+    typos = materialize(one_edit_apart(profiles.select("name").dropna().distinct(), "name"))
+    model = _learn(profiles, typos, accounts)
+    pairs = materialize(_candidates(profiles, typos, model, accounts, threshold))
+    rated = _rated(_compare(pairs, profiles), model, accounts)
+    links = materialize(rated.where(F.col("probability") >= threshold).select("one", "other"))
     grouped = with_component(customers, "customer_id", connected_components(links, "one", "other"), "group")
     is_untidy = F.col("customer_id") != F.upper(strip_text(F.col("customer_id")))
     named = with_group_totals(grouped, ["group"], {"kept": F.min(F.struct(is_untidy, "customer_id"))})
