@@ -94,6 +94,15 @@ def test_junk_goes_and_prose_stays_even_if_a_third_of_the_corpus_is_one_piece_of
     assert [row.reference_lang for row in judged[2:4]] == ["de", "en"]
 
 
+def test_every_language_of_a_long_tail_is_held_against_its_own_reference(spark):
+    def common(seed):
+        return " ".join("".join(random.Random(10 * seed + rank).choices("cfjkpqvwxyz", k=3)) for rank in range(10))
+
+    docs = table(spark, [(seed, prose(seed, 400, common(seed)), f"l{seed}") for seed in range(230)], WITH_LANGUAGE)
+    judged = with_quality(docs).select("lang", "reference_lang", "kept").collect()
+    assert_same_rows(judged, ((f"l{seed}", f"l{seed}", True) for seed in range(230)))
+
+
 def test_without_references_only_the_counts_decide(spark):
     docs = table(spark, [(1, prose(1, 200).upper()), (2, "")])
     assert [row.kept for row in with_quality(docs, [], QualityRules(min_words=0)).collect()] == [True, True]

@@ -4,18 +4,20 @@ Each document has two histograms, of its classes of characters and of its langua
 Both are compared with the language's reference by Jensen-Shannon distance, which runs from 0 to 1.
 Menus, shouting and symbol noise are far from prose in one or the other.
 
-Only built-in functions are used. Fitting the references shuffles word counts; judging shuffles nothing.
+Only built-in functions are used. Fitting the references shuffles word counts. They are a table with a row
+for each language, and judging shuffles nothing as long as Spark can broadcast it.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.columns import once, restore, set_aside, text_of, with_document, words_of
-from tillbook.runtime import materialize, own_scratch
+from tillbook.operators.skew import join_nulls_equal
+from tillbook.runtime import literal_table, materialize, materialize_steps
 
 _SYMBOLS = "[#*$%&|<>]"
 # Lower-case and caseless letters.
@@ -26,7 +28,7 @@ _MARKED_CLASSES = (r"[\p{Lu}\p{Lt}]", r"\p{N}", r"""[.,;:?'"()\p{Pd}\p{Pi}\p{Pf}
 _LEAST_DISTINCT_SHARE = 0.1
 # Two primes by which 32-bit hashes can be multiplied and added up without an overflow.
 _HASH_FACTORS = (402_653_189, 201_326_611)
-_REFERENCES_TYPE = "array<struct<lang: string, chars: array<double>, words: array<string>, shares: array<double>>>"
+_REFERENCE_TYPES = "lang string, char_shares array<double>, common_words array<string>, word_shares array<double>"
 
 
 @dataclass(frozen=True)
@@ -171,20 +173,19 @@ def _computed_here(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def _usual_characters(texts: DataFrame, max_languages: int) -> dict[str | None, list[float]]:
-    """The median share of each class of characters, in the languages with most texts."""
+def _as_shares(counts: Column) -> Column:
+    return once(F.greatest(_total(counts), F.lit(1.0)), lambda total: F.transform(counts, lambda count: count / total))
+
+
+def _usual_characters(texts: DataFrame) -> DataFrame:
+    """The median share of each class of characters, in each language."""
     counts = texts.where(F.col("text") != "").select(
         "lang", _computed_here(_char_counts(F.col("text"))).alias("counts")
     )
     # In thousandths, so that an exact median needs a tally of bounded size.
     shares = [F.round(1000.0 * F.col("counts")[i] / _total(F.col("counts"))) for i in range(len(_MARKED_CLASSES) + 3)]
-    languages = counts.groupBy("lang").agg(
-        F.count("*").alias("texts"), F.array(*map(F.median, shares)).alias("medians")
-    )
-    return {
-        lang: [median / max(sum(medians), 1) for median in medians]
-        for lang, _, medians in languages.orderBy(F.desc("texts"), "lang").take(max_languages)
-    }
+    languages = counts.groupBy("lang").agg(F.array(*map(F.median, shares)).alias("medians"))
+    return languages.select("lang", _as_shares(F.col("medians")).alias("char_shares"))
 
 
 def _word_uses(texts: DataFrame, min_words: int) -> DataFrame:
@@ -199,62 +200,69 @@ def _word_uses(texts: DataFrame, min_words: int) -> DataFrame:
     )
 
 
-def fit_references(
-    docs: DataFrame, common_words: int = 20, min_words: int = 50, max_languages: int = 200
-) -> list[LanguageReference]:
-    """Learn a reference for each value of ``lang`` from the whole corpus.
+def _usual_words(uses: DataFrame, common_words: int) -> DataFrame:
+    """The commonest words of each language, and their shares followed by that of all others."""
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("uses"), "word"))
+    commonest = (
+        uses.withColumn("rank", rank)
+        .where(F.col("rank") <= common_words)
+        .groupBy("lang")
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "uses"))).alias("common"))
+    )
+    totals = uses.groupBy("lang").agg(F.sum("uses").alias("total"))
+    words, counts = (F.coalesce(F.col("common")[part], F.array()) for part in ("word", "uses"))
+    shares = _as_shares(F.concat(counts, F.array(F.col("total") - _total(counts))))
+    languages = join_nulls_equal(totals, commonest, ["lang"], "left")
+    return languages.select("lang", words.alias("common_words"), shares.alias("word_shares"))
+
+
+def fit_references(docs: DataFrame, common_words: int = 20, min_words: int = 50) -> DataFrame:
+    """Learn from the whole corpus a row, with the fields of ``LanguageReference``, for each value of ``lang``.
 
     So that junk does not shift it, shares of characters are medians over documents, and words are counted in
-    the texts that are neither short nor monotonous. Only the ``max_languages`` languages with most documents
-    get a reference, which bounds what is collected.
+    the texts that are neither short nor monotonous. A language without any such text gets no row.
     """
     texts = docs.select(_language(docs).alias("lang"), text_of().alias("text"))
-    char_shares = _usual_characters(texts, max_languages)
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("uses"), "word"))
-    with own_scratch(docs.sparkSession):
-        uses = materialize(
-            _word_uses(texts.where(F.col("lang").isNull() | F.col("lang").isin(*char_shares)), min_words)
-        )
-        totals = dict(uses.groupBy("lang").sum("uses").collect())
-        commonest = uses.withColumn("rank", rank).where(F.col("rank") <= common_words).collect()
 
-    def reference(lang: str | None) -> LanguageReference:
-        common = {row.word: row.uses for row in commonest if row.lang == lang}
-        counts = [*common.values(), totals[lang] - sum(common.values())]
-        return LanguageReference(lang, char_shares[lang], list(common), [count / totals[lang] for count in counts])
+    def references() -> DataFrame:
+        words = _usual_words(materialize(_word_uses(texts, min_words)), common_words)
+        return join_nulls_equal(_usual_characters(texts), words, ["lang"])
 
-    return [reference(lang) for lang in char_shares if lang in totals]
+    return materialize_steps(docs.sparkSession, references)
 
 
-def _as_literal(references: Sequence[LanguageReference]) -> Column:
-    entries = [
-        F.struct(F.lit(one.lang), *(F.lit(list(part)) for part in (one.char_shares, one.common_words, one.word_shares)))
-        for one in references
-    ]
-    return F.concat(*(F.array(*entry).cast(_REFERENCES_TYPE) for entry in [[], *([one] for one in entries)]))
+def _with_references(rows: DataFrame, references: DataFrame) -> DataFrame:
+    """Add as ``known`` the references of a row's ``lang``, or all if it has none, and their longest word's bytes."""
+    reference = F.struct("lang", "char_shares", "common_words", "word_shares")
+    longest = F.max(F.array_max(F.transform("common_words", lambda word: F.octet_length(word))))
+    known = F.struct(F.collect_list(reference).alias("references"), longest.alias("longest"))
+    own = materialize(references.groupBy("lang").agg(known.alias("own")))
+    every = materialize(references.agg(known.alias("every")).withColumn("is_foreign", F.lit(True)))
+    return (
+        rows.join(own, "lang", "left")
+        .withColumn("is_foreign", F.col("own").isNull())
+        .join(F.broadcast(every), "is_foreign", "left")
+        .select(*rows.columns, F.coalesce("own", "every").alias("known"))
+    )
 
 
-def _nearest(references: Sequence[LanguageReference], lang: Column, words: Column, char_counts: Column) -> Column:
-    """The distances to the reference of ``lang``; if it has none, to the one with the most similar words."""
-    known, all_common = _as_literal(references), sorted({word for one in references for word in one.common_words})
-    own = F.filter(known, lambda reference: reference["lang"] == lang)
+def _nearest(known: Column, words: Column, char_counts: Column) -> Column:
+    """The distances to that one of the ``known`` references which has the most similar words."""
 
-    def distances(common: Column, reference: Column) -> Column:
-        word_counts = _word_counts(common, F.size(words), reference["words"])
+    def distances(short_words: Column, reference: Column) -> Column:
+        word_counts = _word_counts(short_words, F.size(words), reference["common_words"])
         return F.struct(
-            jensen_shannon(word_counts, reference["shares"]).alias("word_distance"),
-            jensen_shannon(char_counts, reference["chars"]).alias("char_distance"),
+            jensen_shannon(word_counts, reference["word_shares"]).alias("word_distance"),
+            jensen_shannon(char_counts, reference["char_shares"]).alias("char_distance"),
             reference["lang"].alias("reference_lang"),
-            F.size(reference["shares"]).alias("word_bins"),
-            F.size(reference["chars"]).alias("char_bins"),
+            F.size(reference["word_shares"]).alias("word_bins"),
+            F.size(reference["char_shares"]).alias("char_bins"),
         )
 
-    def least(common: Column) -> Column:
-        return F.array_min(
-            F.transform(F.when(F.size(own) > 0, own).otherwise(known), lambda one: distances(common, one))
-        )
+    def least(short_words: Column) -> Column:
+        return F.array_min(F.transform(known["references"], lambda one: distances(short_words, one)))
 
-    return once(_spaced(F.filter(words, lambda word: word.isin(all_common))), least)
+    return once(_spaced(F.filter(words, lambda word: F.octet_length(word) <= known["longest"])), least)
 
 
 def _reason(rules: QualityRules) -> Column:
@@ -273,7 +281,9 @@ def _reason(rules: QualityRules) -> Column:
 
 
 def with_quality(
-    docs: DataFrame, references: Sequence[LanguageReference] | None = None, rules: QualityRules = QualityRules()
+    docs: DataFrame,
+    references: DataFrame | Sequence[LanguageReference] | None = None,
+    rules: QualityRules = QualityRules(),
 ) -> DataFrame:
     """Judge every document. Without ``references``, they are fitted to ``docs`` themselves.
 
@@ -288,8 +298,11 @@ def with_quality(
     """
     if references is None:
         references = fit_references(docs, min_words=rules.min_words)
+    elif not isinstance(references, DataFrame):
+        references = literal_table(docs.sparkSession, list(map(astuple, references)), _REFERENCE_TYPES)
     text, words = F.col("text"), F.col("words")
-    rows = set_aside(docs, text=text_of(), lang=_language(docs), words=_computed_here(words_of(text_of())))
+    rows = _with_references(set_aside(docs, text=text_of(), lang=_language(docs)), references)
+    rows = rows.withColumn("words", _computed_here(words_of(text)))
 
     def measures(char_counts: Column) -> Column:
         counts = {
@@ -300,7 +313,7 @@ def with_quality(
             "n_repeat_words": _repeated_words(words, F.col("keys")),
             "length": F.length(text),
         }
-        nearest = _nearest(references, F.col("lang"), words, char_counts)
+        nearest = _nearest(F.col("known"), words, char_counts)
         return F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()), nearest.alias("nearest"))
 
     reason = F.col("reason")
@@ -319,7 +332,9 @@ def with_quality(
 
 
 def drop_low_quality(
-    docs: DataFrame, references: Sequence[LanguageReference] | None = None, rules: QualityRules = QualityRules()
+    docs: DataFrame,
+    references: DataFrame | Sequence[LanguageReference] | None = None,
+    rules: QualityRules = QualityRules(),
 ) -> DataFrame:
     """The rows, unchanged, that ``with_quality`` keeps."""
     return with_quality(with_document(docs), references, rules).where("kept").select("document.*")
