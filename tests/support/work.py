@@ -1,9 +1,10 @@
 """Measuring how many rows Spark's tasks read and shuffle."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -12,6 +13,8 @@ class Work:
     jobs: int = 0
     read: int = 0
     shuffled: int = 0
+    written: int = 0
+    tasks: int = 0
 
 
 @contextmanager
@@ -23,7 +26,18 @@ def measured(spark: SparkSession) -> Iterator[Work]:
     context.listenerBus().waitUntilEmpty()
     work.jobs = context.dagScheduler().numTotalJobs() - first_job
     jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first_job, first_job + work.jobs))
-    for stage_id in {stage_id for job in jobs if job for stage_id in job.stageIds}:
-        stage = context.statusStore().lastStageAttempt(stage_id)
+    store, stages = context.statusStore(), {}
+    for job in filter(None, jobs):
+        # A long session forgets skipped stages first. They did no work, and no other stage may be missing.
+        own = {}
+        for stage_id in job.stageIds:
+            with suppress(Py4JJavaError):
+                own[stage_id] = store.lastStageAttempt(stage_id)
+        complete = sum(stage.status().toString() == "COMPLETE" for stage in own.values())
+        assert complete >= store.job(job.jobId).numCompletedStages()
+        stages |= own
+    for stage in stages.values():
+        work.written += stage.outputRecords()
+        work.tasks += stage.numCompleteTasks()
         work.read += stage.inputRecords()
         work.shuffled += stage.shuffleWriteRecords()
