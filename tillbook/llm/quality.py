@@ -236,14 +236,10 @@ def _with_references(rows: DataFrame, references: DataFrame) -> DataFrame:
     reference = F.struct("lang", "char_shares", "common_words", "word_shares")
     longest = F.max(F.array_max(F.transform("common_words", lambda word: F.octet_length(word))))
     known = F.struct(F.collect_list(reference).alias("references"), longest.alias("longest"))
-    own = materialize(references.groupBy("lang").agg(known.alias("own")))
-    every = materialize(references.agg(known.alias("every")).withColumn("is_foreign", F.lit(True)))
-    return (
-        rows.join(own, "lang", "left")
-        .withColumn("is_foreign", F.col("own").isNull())
-        .join(F.broadcast(every), "is_foreign", "left")
-        .select(*rows.columns, F.coalesce("own", "every").alias("known"))
-    )
+    languages = references.dropna(subset="lang").groupBy("lang").agg(known.alias("own"))
+    own = materialize(languages.agg(F.map_from_entries(F.collect_list(F.struct("lang", "own"))).alias("own")))
+    every = materialize(references.agg(known.alias("every")))
+    return rows.withColumn("known", F.coalesce(F.try_element_at(own.scalar(), F.col("lang")), every.scalar()))
 
 
 def _nearest(known: Column, words: Column, char_counts: Column) -> Column:
