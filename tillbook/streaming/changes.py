@@ -3,21 +3,23 @@
 Whether a row counts can depend on rows in other increments: of versions A, B, A in one batch, the
 second A is a repeat and B wins. So a job remembers, for each key, all versions from its latest batch.
 Increments may then be cut anywhere, swapped or sent twice. The versions are stored in ranges of the
-customer or order id, and an increment reads and rewrites only the ranges that it touches.
+customer or order id, and an increment reads and rewrites only the ranges that it touches. The opening
+master is not copied: it is read where it lies, for the ids that no earlier increment has brought.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.cleaning import valid_customers, valid_lines
 from tillbook.operators.columns import conform, union_all
 from tillbook.operators.dedupe import drop_repeats, keep_last
-from tillbook.operators.membership import having_keys
+from tillbook.operators.membership import few_having_keys, lacking_keys
 from tillbook.operators.merging import as_master_rows
-from tillbook.operators.skew import with_group_totals
+from tillbook.operators.skew import hot_keys, with_group_totals
 from tillbook.schema import CUSTOMER_KEY, CUSTOMER_TYPES, LINE_KEY, LINE_TYPES
 from tillbook.sources.snapshots import Draft
 
@@ -45,10 +47,30 @@ class Changes(NamedTuple):
 
 def contenders(rows: DataFrame, key: Sequence[str], position: str) -> DataFrame:
     """The rows that can still be the last of their key: the distinct ones of its latest batch."""
-    dated = with_group_totals(drop_repeats(rows, position), key, {"_latest": F.max("batch_date")}, keyed_like=rows)
+    latest = F.max("batch_date")
+    if hot_keys(rows, key) is None:
+        # Repeats share their key, so one shuffle serves both steps.
+        distinct = drop_repeats(rows.repartition(*key), position)
+        dated = distinct.withColumn("_latest", latest.over(Window.partitionBy(*key)))
+    else:
+        dated = with_group_totals(drop_repeats(rows, position), key, {"_latest": latest}, keyed_like=rows)
     return dated.where(F.col("batch_date").eqNullSafe(F.col("_latest"))).drop("_latest")
 
 
+def _versions_before(draft: Draft, table: str, received: DataFrame, opening: DataFrame, entity_id: str) -> DataFrame:
+    """What is known of the received ids: their stored versions, or else their rows in the opening master."""
+    known, unseen = [], received.select(entity_id)
+    if table in draft:
+        known.append(draft.checkpoint(f"{table}.before", lambda: draft.lookup(table, received, entity_id)))
+        unseen = draft.checkpoint(f"{table}.unseen", partial(lacking_keys, unseen.distinct(), known[0], entity_id))
+
+    def opening_rows() -> DataFrame:
+        least, greatest = unseen.agg(F.min(entity_id), F.max(entity_id)).first()
+        return few_having_keys(opening.where(F.col(entity_id).between(least, greatest)), unseen, entity_id)
+
+    return union_all([*known, draft.checkpoint(f"{table}.opening", opening_rows)])
+
+
 def _receive(
     draft: Draft,
     table: str,
@@ -58,17 +80,17 @@ def _receive(
     wanted: DataFrame | None = None,
 ) -> Changes:
     entity_id = key[0]
-    received = draft.checkpoint(f"{table}.received", as_master_rows(drop_repeats(valid, "seq")))
+    received = draft.checkpoint(f"{table}.received", as_master_rows(valid))
+    is_first, before = table not in draft, _versions_before(draft, table, received, opening, entity_id)
+    after = draft.upsert(table, lambda: contenders(union_all([before, received]), key, "row_no"), entity_id)
 
     def standing(rows: DataFrame, sign: int) -> DataFrame:
         return keep_last(rows, key, list(_ARRIVAL)).withColumn("sign", F.lit(sign))
 
-    if table not in draft:
-        rows = draft.write_by_key(table, union_all([opening, received]), entity_id)
-        rows = rows if wanted is None else having_keys(rows, wanted, entity_id)
+    if is_first:
+        rows = union_all([opening, after])
+        rows = rows if wanted is None else few_having_keys(rows, wanted, entity_id)
         return Changes(received.select(entity_id), standing(rows, ADDED))
-    before = draft.checkpoint(f"{table}.before", lambda: draft.lookup(table, received, entity_id))
-    after = draft.upsert(table, contenders(union_all([before, received]), key, "row_no"), entity_id)
     return Changes(received.select(entity_id), union_all([standing(before, WITHDRAWN), standing(after, ADDED)]))
 
 
