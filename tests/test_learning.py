@@ -11,6 +11,7 @@ import pytest
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.odd_tables import SCHEMAS, write_tables
 from tests.support.row_by_row import table
+from tests.support.work import measured
 from tillbook.learning import duplicates, queries
 from tillbook.learning.linkage import LinkageModel, PairClass
 from tillbook.runtime import literal_table
@@ -259,3 +260,18 @@ def test_late_namesakes_are_linked_by_any_half_of_their_hashes(spark, monkeypatc
     monkeypatch.setattr(duplicates, "fit_linkage", lambda *_: model)
     linked = duplicates.link_accounts(profiles.select("customer_id"), None).where("customer_id != person_id")
     assert rows_of(linked, "person_id", "customer_id") == [(f"{700 + pair}", f"{740 + pair}") for pair in range(40)]
+
+
+def test_accounts_that_can_meet_nobody_are_not_dealt_into_blocks(spark):
+    # Made-up accounts, whose names are far apart.
+    accounts = 2_000
+    customers = spark.range(accounts).selectExpr(
+        "string(id) AS customer_id",
+        "left(md5(string(id)), 10) AS customer_name",
+        "string(5550000000 + id) AS mobile_number",
+        "'North' AS region",
+    )
+    with measured(spark) as work:
+        linked = duplicates.link_accounts(customers, customers.selectExpr("mobile_number", "customer_id AS sku_id"))
+        assert linked.where("customer_id = person_id").count() == accounts
+    assert work.written < 20 * accounts

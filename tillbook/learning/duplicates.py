@@ -62,26 +62,41 @@ def _profiles(customers: DataFrame, lines: DataFrame) -> DataFrame:
     return with_group_totals(named, ["subscriber"], {"holders": F.count("*")}, keyed_like=profiles)
 
 
+def _with_variants(profiles: DataFrame, typos: DataFrame) -> DataFrame:
+    """Add ``has_variant``: whether some other name is one typo away from the account's."""
+    variants = typos.select(F.explode(F.array("text_a", "text_b")).alias("name"), F.lit(True).alias("has_variant"))
+    marked = lookup(profiles, variants.distinct(), "name", "left", spread_by="customer_id")
+    return marked.fillna({"has_variant": False})
+
+
 def _members(profiles: DataFrame, wanted: dict[int, Column]) -> DataFrame:
     """A row for each account, as ``one``, in each of its blocks: those of every field whose condition it meets.
 
     Blocks of region and of purchases lie within one name. A mobile has one block within the name and one across names.
+    An account is left out of the blocks of a name or a number under which it can meet nobody.
     """
     name, nothing, signature = F.col("name"), F.lit(""), F.col("signature")
     bands = (F.array(*(signature[at] for at in range(band, SIGNATURE_LENGTH, _BANDS))) for band in range(_BANDS))
     blocks = [(_ID, nothing, F.col("plain_id")), (_NAME, name, nothing), (_REGION, name, F.col("region"))]
     blocks += [(_MOBILE, its_name, F.col("subscriber")) for its_name in (nothing, name)]
     blocks += [(_MOST_PURCHASES, name, F.when(signature.isNotNull(), band.cast("string"))) for band in bands]
+    has_company = (F.col("namesakes") > 1) | F.col("has_variant")
+
+    def may_meet(field: int, its_name: Column) -> Column:
+        by_name = (its_name == "") | has_company
+        return by_name & (F.col("holders") > 1) if field == _MOBILE else by_name
+
     memberships = (
         F.struct(
-            F.when(wanted.get(field, F.lit(True)), field).alias("field"),
+            F.when(may_meet(field, its_name) & wanted.get(field, F.lit(True)), field).alias("field"),
             its_name.alias("name"),
             F.concat(F.lit(f"{kind} "), rest).alias("rest"),
         )
         for kind, (field, its_name, rest) in enumerate(blocks)
     )
     details = F.xxhash64("name", "subscriber", "region").alias("details")
-    return profiles.select(F.col("customer_id").alias("one"), details, F.inline(F.array(*memberships))).dropna()
+    one = F.col("customer_id").alias("one")
+    return profiles.select(one, details, "has_variant", F.inline(F.array(*memberships))).dropna()
 
 
 def _distinct_pairs(pairs: DataFrame) -> DataFrame:
@@ -91,10 +106,11 @@ def _distinct_pairs(pairs: DataFrame) -> DataFrame:
 
 def _training_pairs(profiles: DataFrame, typos: DataFrame) -> DataFrame:
     """Pairs to learn from, in a number that grows linearly: all of an ordinary block, and a sample of a large one."""
-    members = _members(profiles, {}).withColumn("block", F.xxhash64("name", "rest"))
-    leaders = materialize(
-        top_k_per_group(members, ["block"], ["details", "one"], ORDINARY_BLOCK).withColumn("other", F.col("one"))
-    )
+    members = materialize(_members(profiles, {})).withColumn("block", F.xxhash64("name", "rest"))
+    leaders = top_k_per_group(members, ["block"], ["details", "one"], ORDINARY_BLOCK)
+    # Only the leaders who meet those of another name need their block spelt out.
+    spelt_out = (F.when(F.col("has_variant"), F.col(part)).alias(part) for part in ("name", "rest"))
+    leaders = materialize(leaders.select("block", "one", *spelt_out)).withColumn("other", F.col("one"))
     in_block = lookup(members, leaders.select("block", "other"), "block", spread_by="one")
     firsts = leaders.where(F.col("name") != "")
     across_typos = typos.join(firsts.select(F.col("name").alias("text_a"), "rest", "one"), "text_a").join(
@@ -124,12 +140,21 @@ def _candidates(
         return _probability(model, accounts, F.lit(best_odds[field]), *others) >= threshold
 
     members = _members(profiles, {field: may_link(field) for field in best_odds if field != _ID})
-    members = members.where((F.col("field") == _ID) | (F.col("name") != "")).select("name", "rest", "one")
-    sized = with_group_totals(members, ["name", "rest"], {"size": F.count("*")})
+    members = members.where((F.col("field") == _ID) | (F.col("name") != ""))
+    has_variant = (F.col("has_variant") & (F.col("name") != "")).alias("has_variant")
+    members = materialize(members.select("name", "rest", "one", has_variant))
+    sized = with_group_totals(members, ["name", "rest"], {"size": F.count("*")}).where("size > 1 OR has_variant")
     side = F.pmod(F.xxhash64("one"), F.ceil(F.col("size") / _TILE_SIDE)).alias("side")
-    sides = materialize(sized.groupBy("name", "rest", side).agg(F.collect_list("one").alias("accounts")))
-    left, right = (sides.toDF(f"text_{end}", "rest", f"side_{end}", f"accounts_{end}") for end in "ab")
+    by_side = sized.groupBy("name", "rest", side, "size", "has_variant")
+    sides = materialize(by_side.agg(F.collect_list("one").alias("accounts")))
+
+    def facing(condition: str) -> list[DataFrame]:
+        chosen = sides.where(condition).drop("size", "has_variant")
+        return [chosen.toDF(f"text_{end}", "rest", f"side_{end}", f"accounts_{end}") for end in "ab"]
+
+    left, right = facing("size > 1")
     within = left.withColumn("text_b", F.col("text_a")).join(right, ["text_b", "rest"]).where("side_a <= side_b")
+    left, right = facing("has_variant")
     across = typos.join(left, "text_a").join(right, ["text_b", "rest"])
     return _distinct_pairs(
         union_all([within, across])
@@ -222,6 +247,7 @@ def link_accounts(customers: DataFrame, lines: DataFrame, threshold: float = MAT
     profiles = materialize(_profiles(customers, lines))
     accounts = profiles.count()
     typos = materialize(one_edit_apart(profiles.select("name").dropna().distinct(), "name"))
+    profiles = materialize(_with_variants(profiles, typos))
     model = _learn(profiles, typos, accounts)
     pairs = materialize(_candidates(profiles, typos, model, accounts, threshold))
     rated = _rated(_compare(pairs, profiles), model, accounts)
