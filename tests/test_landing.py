@@ -4,6 +4,7 @@ import time
 
 from tests.support.compare import rows_of
 from tests.support.frames import customers_csv, land, orders_xml
+from tests.support.work import measured
 from tillbook.plans.intake import merge_landing, statuses_by_run
 from tillbook.plans.masters import LINES, RUNS
 from tillbook.sources import landing
@@ -79,3 +80,14 @@ def test_only_the_chosen_files_are_opened(spark, tmp_path):
     found = Landing(spark, [land(tmp_path / "it's 100% [in]", pairs({"1": (CSV, xml("A")), "2": (CSV, xml("B"))}))])
     (tmp_path / "it's 100% [in]" / "1" / "orders.xml").unlink()
     assert rows_of(found.read({7: found.uploads[1]}).order_files, "upload_id", "content") == [(7, xml("B").encode())]
+
+
+def test_many_small_uploads_take_few_tasks_and_are_not_listed_in_the_plan(spark, tmp_path):
+    count = 40 * spark.sparkContext.defaultParallelism
+    folder = land(tmp_path / "in", pairs({str(number): (CSV, xml(str(number))) for number in range(count)}))
+    with measured(spark) as work:
+        files = landing.read_landing(spark, folder).order_files
+        contents = dict(files.select("upload_id", "content").collect())
+    assert contents == {number: xml(str(number)).encode() for number in range(count)}
+    assert work.tasks < count / 4
+    assert "INSET" not in files._jdf.queryExecution().executedPlan().toString()
