@@ -6,6 +6,8 @@ import pytest
 
 from tests.llm.corpus import cluttered, collect_uncluttered, odd_documents, split, table, words
 from tests.support.compare import assert_same_rows, rows_of
+from tillbook.llm import substrings
+from tillbook.llm.columns import keyed_texts
 from tillbook.llm.substrings import remove_repeated_spans
 
 
@@ -51,6 +53,18 @@ def test_passages_that_share_only_a_minimizer_keep_their_own_repeats(spark):
     )
 
 
+def test_near_copies_make_no_row_for_each_junction_that_they_pass(spark):
+    passage = words(1, 200)
+    rows = [(at, " ".join([*passage[:at], f"changed{at}", *passage[at + 1 :]])) for at in range(200)]
+    docs = table(spark, rows)
+    cuts = substrings._cuts(substrings._walks(keyed_texts(docs), 50), 50)
+    assert "Generate" not in cuts._jdf.queryExecution().executedPlan().toString()
+    result = remove_repeated_spans(docs).collect()
+    assert_same_rows(
+        ((row.doc_id, row.n_words, row.n_removed, split(row.text)) for row in result), brute_force(rows, 50)
+    )
+
+
 def test_what_stays_keeps_its_layout(spark):
     rows = [(1, " a b c\n a b c "), (2, "x\ny a b c z\tz a\nb c"), (3, None), (4, "A b c")]
     assert rows_of(remove_repeated_spans(table(spark, rows), 3), "doc_id", "text", "removed_spans") == [

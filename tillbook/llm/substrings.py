@@ -22,7 +22,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.errors import InvalidParameter
@@ -112,17 +112,20 @@ def _stretches(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordB
 
 
 def _cuts(walks: DataFrame, k: int) -> DataFrame:
-    """The positions at which each walk passes a junction."""
-    position = F.col("anchor") - F.col("offset")
-    ends = F.array(F.when(F.col("merges"), position), F.when(F.col("forks"), position + 1))
+    """The positions at which each walk passes a junction. A stretch stays one row, however many it passes."""
+
+    def passed(kind: str) -> Column:
+        offsets = F.filter("junctions", lambda junction: junction[kind])["offset"]
+        positions = F.transform(offsets, lambda offset: F.col("anchor") - offset)
+        return F.filter(positions, lambda position: position.between(F.col("first"), F.col("last")))
+
+    cuts = F.array_union(passed("merges"), F.transform(passed("forks"), lambda position: position + 1))
     return (
         walks.mapInArrow(partial(_stretches, k=k), "walk bigint, minimizer bigint, anchor int, first int, last int")
         .join(materialize(_junctions(walks, k)), "minimizer")
-        .select("walk", "anchor", "first", "last", F.inline("junctions"))
-        .where(position.between(F.col("first"), F.col("last")))
-        .select("walk", F.explode(ends).alias("cut"))
+        .select("walk", cuts.alias("cuts"))
         .groupBy("walk")
-        .agg(F.collect_set("cut").alias("cuts"))
+        .agg(F.array_distinct(F.flatten(F.collect_list("cuts"))).alias("cuts"))
     )
 
 
