@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import cluttered, collect_uncluttered, odd_documents, prose, table
+from tillbook.llm import block_max
+from tillbook.llm.arrays import ranges
 from tillbook.llm.block_max import BlockMaxIndex
 from tillbook.llm.queries import read_table, toxicity_scores
 from tillbook.llm.toxicity import fit_toxicity, with_toxicity
@@ -42,6 +44,18 @@ def test_the_index_is_exact_where_weights_differ_by_orders_of_magnitude():
         assert np.allclose(cosines, scores[found], rtol=1e-12, atol=0)
 
 
+def test_the_postings_of_common_light_terms_are_not_walked(monkeypatch):
+    draw, common, walked = np.random.default_rng(6), np.arange(100), []
+    rare = [100 + np.sort(draw.choice(4_000, 20, replace=False)) for _ in range(4_000)]
+    weights = np.hstack([np.full((4_000, 100), 0.01), draw.random((4_000, 20))])
+    weights /= np.linalg.norm(weights, axis=1, keepdims=True)
+    vectors = [(np.append(common, terms), row) for terms, row in zip(rare, weights)]
+    index = BlockMaxIndex.build(vectors, 4_100)
+    monkeypatch.setattr(block_max, "ranges", lambda at, counts: walked.append(sum(counts)) or ranges(at, counts))
+    assert index.nearest(vectors[0], 15)[0][0] == 0
+    assert sum(walked) < index.term_bounds[100] / 10
+
+
 def insulting(seed, size):
     return f"{prose(seed, size)} {' '.join(random.Random(seed).choices(INSULTS, k=2 + size // 50))}"
 

@@ -4,8 +4,10 @@ Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes" (2011).
 are cut at fixed ranges of vectors, and each piece knows its greatest weight. That bounds the cosine of
 every vector in a range, so ranges are scored best first until none can hold a better neighbour.
 
-A query's lightest terms tend to have the longest postings. Those are not walked: all that they can add
-to a bound is the length of that part of the query (Cauchy-Schwarz). Ranges are scored with every term.
+The lightest terms tend to have the longest postings, which are walked only when that is cheaper than scoring.
+Terms are put in tiers by their usual weight, and each range knows its vectors' greatest length within every tier.
+All that a query's other terms can add to a bound is their length in each tier times that one (Cauchy-Schwarz).
+Ranges are scored with every term.
 """
 
 from collections.abc import Iterable, Iterator
@@ -21,7 +23,9 @@ VECTORS_PER_BLOCK = 4
 Vector = tuple[np.ndarray, np.ndarray]
 
 _FIRST_BLOCKS = 16
-_FIRST_LIGHT_SHARE = 0.002
+_FIRST_PIECES = 8192
+# The terms of a tier weigh about half as much as those of the tier before.
+_TIERS = 12
 _VECTORS_SORTED_AT_ONCE = 256 * VECTORS_PER_BLOCK
 
 
@@ -29,21 +33,39 @@ def _pieces(bounds: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> Itera
     """For some blocks at a time: their terms, each term's number of pieces, and the pieces' blocks and maxima."""
     for first in range(0, len(bounds) - 1, _VECTORS_SORTED_AT_ONCE):
         edges = bounds[first : first + _VECTORS_SORTED_AT_ONCE + 1]
-        order = np.argsort(terms[edges[0] : edges[-1]], kind="stable")
+        cells = np.sort(terms[edges[0] : edges[-1]].astype(np.int64) << 32 | np.arange(edges[-1] - edges[0]))
+        ascending, order = cells >> 32, cells & 0xFFFFFFFF
         blocks = np.repeat((first + np.arange(len(edges) - 1)) // VECTORS_PER_BLOCK, np.diff(edges))[order]
-        ascending = terms[edges[0] + order]
         pieces = run_starts(ascending, blocks)
         runs, maxima = run_starts(ascending[pieces]), np.maximum.reduceat(weights[edges[0] + order], pieces)
         yield ascending[pieces[runs]], np.diff(runs, append=len(pieces)), blocks[pieces], maxima
 
 
+def _tier_lengths(bounds: np.ndarray, terms: np.ndarray, weights: np.ndarray, tiers: np.ndarray) -> np.ndarray:
+    """For each tier and block, the greatest length that a vector of the block has in the terms of the tier."""
+    squares = [np.empty((0, _TIERS))]
+    for first in range(0, len(bounds) - 1, _VECTORS_SORTED_AT_ONCE):
+        edges = bounds[first : first + _VECTORS_SORTED_AT_ONCE + 1]
+        span, count = slice(edges[0], edges[-1]), len(edges) - 1
+        cells = np.repeat(np.arange(count) * _TIERS, np.diff(edges)) + tiers.take(terms[span])
+        sums = np.bincount(cells, weights[span].astype(float) ** 2, count * _TIERS)
+        squares.append(sums.reshape(-1, VECTORS_PER_BLOCK, _TIERS).max(axis=1))
+    return _roots_rounded_up(np.concatenate(squares)).T.copy()
+
+
+def _roots_rounded_up(squares: np.ndarray) -> np.ndarray:
+    """Roots in single precision, with room enough that sums of their products neither fall short nor vanish."""
+    return (np.sqrt(squares) * (1 + 1e-5) + 1e-18 * (squares > 0)).astype(np.float32)
+
+
 class BlockMaxIndex(NamedTuple):
     """The vectors end to end, and the pieces in order of term. It answers one query at a time."""
 
     vector_bounds: np.ndarray
     terms: np.ndarray
     weights: np.ndarray
-    longest: float
+    tiers: np.ndarray
+    tier_lengths: np.ndarray
     term_bounds: np.ndarray
     piece_blocks: np.ndarray
     piece_maxima: np.ndarray
@@ -52,28 +74,29 @@ class BlockMaxIndex(NamedTuple):
     @classmethod
     def build(cls, vectors: Iterable[Vector], n_terms: int) -> Self:
         """Index vectors under their positions, with weights in single precision."""
-        term_bytes, weight_bytes, sizes, longest = bytearray(), bytearray(), [0], 0.0
+        term_bytes, weight_bytes, sizes = bytearray(), bytearray(), [0]
         for terms, weights in vectors:
             term_bytes += terms.astype(np.int32).tobytes()
             weight_bytes += weights.astype(np.float32).tobytes()
             sizes.append(len(terms))
-            longest = max(longest, np.sqrt(weights @ weights))
         bounds = np.cumsum(sizes + [0] * ((1 - len(sizes)) % VECTORS_PER_BLOCK))
         rows = bounds, np.frombuffer(term_bytes, np.int32), np.frombuffer(weight_bytes, np.float32)
 
-        term_bounds = np.zeros(n_terms + 1, np.int64)
-        for terms, counts, _, _ in _pieces(*rows):
+        term_bounds, totals = np.zeros(n_terms + 1, np.int64), np.zeros(n_terms, np.float32)
+        for terms, counts, _, maxima in _pieces(*rows):
             term_bounds[terms + 1] += counts
+            totals[terms] += np.add.reduceat(maxima, counts.cumsum() - counts)
+        tiers = np.clip(-np.frexp(totals / np.maximum(term_bounds[1:], 1))[1], 0, _TIERS - 1).astype(np.uint8)
         free = np.cumsum(term_bounds, out=term_bounds).copy()
         piece_blocks = np.empty(term_bounds[-1], np.min_scalar_type(len(bounds) // VECTORS_PER_BLOCK))
         piece_maxima = np.empty(term_bounds[-1], np.float16)
         for terms, counts, blocks, maxima in _pieces(*rows):
             places = ranges(free[terms], counts)
-            # Maxima and the length are rounded up, so that they stay bounds.
+            # Maxima are rounded up, so that they stay bounds.
             piece_blocks[places] = blocks
             piece_maxima[places] = np.nextafter(maxima.astype(np.float16), np.float16(np.inf))
             free[terms] += counts
-        return cls(*rows, longest * (1 + 1e-6), term_bounds, piece_blocks, piece_maxima, np.zeros(n_terms))
+        return cls(*rows, tiers, _tier_lengths(*rows, tiers), term_bounds, piece_blocks, piece_maxima, np.zeros(n_terms))
 
     def vector(self, position: int) -> Vector:
         """One of the indexed vectors."""
@@ -83,42 +106,48 @@ class BlockMaxIndex(NamedTuple):
     def nearest(self, query: Vector, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Up to ``k`` vectors that share a term with the query, and their cosines; by cosine, then position."""
         terms, weights = query
-        lightest_first = np.argsort(weights)
+        cheapest_first = np.argsort((self.term_bounds[terms + 1] - self.term_bounds[terms]) / weights**2)
         self.dense_query[terms] = weights
         try:
-            return self._search(terms[lightest_first], weights[lightest_first], k)
+            return self._search(terms[cheapest_first], weights[cheapest_first], k)
         finally:
             self.dense_query[terms] = 0
 
     def _search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        reach = self.longest * np.sqrt(np.append(0, np.cumsum(weights**2)))
-        found, cosines, least = np.empty(0, np.int64), np.empty(0), 0.0
-        scored, allowance = [], _FIRST_LIGHT_SHARE * reach[-1]
+        starts, n_blocks = self.term_bounds[terms], self.tier_lengths.shape[1]
+        counts, tiers = self.term_bounds[terms + 1] - starts, self.tiers[terms]
+        found, cosines, least = np.empty(0, np.int64), np.empty(0), np.finfo(float).tiny
+        sums, walked, budget = np.zeros(n_blocks), 0, _FIRST_PIECES
         while True:
-            light = reach.searchsorted(allowance, "right") - 1
-            slack, bounds = reach[light], self._block_bounds(terms[light:], weights[light:])
-            bounds[scored] = 0
-            waiting, size = np.flatnonzero(bounds > slack), _FIRST_BLOCKS
-            while len(waiting := waiting[bounds[waiting] + slack >= least]):
-                if len(waiting) > size:
-                    waiting = waiting[np.argpartition(-bounds[waiting], size)]
-                blocks, waiting, size = waiting[:size], waiting[size:], 2 * size
-                scored += blocks.tolist()
-                vectors, scores = self._scores(blocks)
-                found, cosines = np.concatenate([found, vectors]), np.concatenate([cosines, scores])
-                best = np.lexsort((found, -cosines))[: min(k, np.count_nonzero(cosines))]
-                found, cosines = found[best], cosines[best]
-                least = cosines[-1] if len(found) == k else 0.0
-            # A block that never waited has no cosine above twice the slack.
-            if not slack or 2 * slack < least:
+            step = slice(walked, counts.cumsum().searchsorted(budget, "right"))
+            sums += self._block_bounds(starts[step], counts[step], weights[step])
+            walked, budget, size = step.stop, 3 * budget, _FIRST_BLOCKS
+            rest = _roots_rounded_up(np.bincount(tiers[walked:], weights[walked:] ** 2, _TIERS))
+            bounds = sums + rest @ self.tier_lengths
+            # First come the blocks that no further walking could rule out, and then the others if they are few.
+            for promise in (sums, bounds):
+                waiting = np.flatnonzero(promise >= least)
+                if promise is bounds and walked < len(terms) and len(waiting) * len(self.terms) > budget * n_blocks:
+                    break
+                while len(waiting):
+                    if len(waiting) > size:
+                        waiting = waiting[np.argpartition(-promise[waiting], size)]
+                    blocks, waiting, size = waiting[:size], waiting[size:], 2 * size
+                    sums[blocks] = bounds[blocks] = -np.inf
+                    vectors, scores = self._scores(blocks)
+                    found, cosines = np.concatenate([found, vectors]), np.concatenate([cosines, scores])
+                    best = np.lexsort((found, -cosines))[: min(k, np.count_nonzero(cosines))]
+                    found, cosines = found[best], cosines[best]
+                    least = cosines[-1] if len(found) == k else least
+                    waiting = waiting[promise[waiting] >= least]
+            else:
                 return found, cosines
-            allowance = least / 3
 
-    def _block_bounds(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        starts = self.term_bounds[terms]
-        counts = self.term_bounds[terms + 1] - starts
+    def _block_bounds(self, starts: np.ndarray, counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The most that some terms, given by their pieces, add to a cosine in each block."""
         pieces = ranges(starts, counts)
-        return np.bincount(self.piece_blocks.take(pieces), np.repeat(weights, counts) * self.piece_maxima.take(pieces))
+        products = np.repeat(weights, counts) * self.piece_maxima.take(pieces)
+        return np.bincount(self.piece_blocks.take(pieces), products, self.tier_lengths.shape[1])
 
     def _scores(self, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The vectors of some blocks, but for empty ones, and their cosines with the whole query."""
