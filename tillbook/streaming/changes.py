@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillbook.operators.cleaning import valid_customers, valid_lines
 from tillbook.operators.columns import conform, union_all
 from tillbook.operators.dedupe import drop_repeats, keep_last
-from tillbook.operators.membership import few_having_keys, lacking_keys
+from tillbook.operators.membership import bit_of, few_having_keys, lacking_keys, sift
 from tillbook.operators.merging import as_master_rows
 from tillbook.operators.skew import hot_keys, with_group_totals
 from tillbook.schema import CUSTOMER_KEY, CUSTOMER_TYPES, LINE_KEY, LINE_TYPES
@@ -27,6 +27,8 @@ WITHDRAWN, ADDED = -1, 1
 
 # Opening rows that came from uploads have no batch date, so they precede all that is streamed.
 _ARRIVAL = {"batch_date": "date", "upload_id": "bigint", "row_no": "bigint"}
+# Whether a stored version is the last of its key. It is null in all rows of a key for which that is not known.
+_IS_LAST = "_is_last"
 
 
 class Changes(NamedTuple):
@@ -45,24 +47,47 @@ class Changes(NamedTuple):
         return self.rows.where(F.col("sign") == ADDED).drop("sign")
 
 
+def _gathered_contenders(rows: DataFrame, key: Sequence[str], position: str) -> DataFrame:
+    """``contenders`` of rows that were just shuffled by key. Repeats share their key, so that serves both steps."""
+    dated = drop_repeats(rows, position).withColumn("_latest", F.max("batch_date").over(Window.partitionBy(*key)))
+    return _of_latest_batch(dated)
+
+
+def _of_latest_batch(dated: DataFrame) -> DataFrame:
+    return dated.where(F.col("batch_date").eqNullSafe(F.col("_latest"))).drop("_latest")
+
+
 def contenders(rows: DataFrame, key: Sequence[str], position: str) -> DataFrame:
     """The rows that can still be the last of their key: the distinct ones of its latest batch."""
-    latest = F.max("batch_date")
     if hot_keys(rows, key) is None:
-        # Repeats share their key, so one shuffle serves both steps.
-        distinct = drop_repeats(rows.repartition(*key), position)
-        dated = distinct.withColumn("_latest", latest.over(Window.partitionBy(*key)))
-    else:
-        dated = with_group_totals(drop_repeats(rows, position), key, {"_latest": latest}, keyed_like=rows)
-    return dated.where(F.col("batch_date").eqNullSafe(F.col("_latest"))).drop("_latest")
+        return _gathered_contenders(rows.repartition(*key), key, position)
+    latest = {"_latest": F.max("batch_date")}
+    return _of_latest_batch(with_group_totals(drop_repeats(rows, position), key, latest, keyed_like=rows))
+
+
+def _versions(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``contenders`` in key order, with the last of each key marked, from one shuffle. Hot keys get no mark."""
+    hot = hot_keys(rows, key)
+    ordinary = (rows if hot is None else rows.where(~hot)).repartitionByRange(*key)
+    recency = F.row_number().over(Window.partitionBy(*key).orderBy(*map(F.desc_nulls_last, _ARRIVAL)))
+    marked = _gathered_contenders(ordinary, key, "row_no").withColumn(_IS_LAST, recency == 1)
+    return marked if hot is None else union_all([marked, contenders(rows.where(hot), key, "row_no")])
 
 
-def _versions_before(draft: Draft, table: str, received: DataFrame, opening: DataFrame, entity_id: str) -> DataFrame:
+def _standing(versions: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The last version of each key. Only those without a mark are shuffled."""
+    if _IS_LAST not in versions.columns:
+        return keep_last(versions, key, list(_ARRIVAL))
+    unmarked = versions.where(F.col(_IS_LAST).isNull()).drop(_IS_LAST)
+    return union_all([versions.where(F.col(_IS_LAST)).drop(_IS_LAST), _standing(unmarked, key)])
+
+
+def _versions_before(draft: Draft, table: str, ids: DataFrame, opening: DataFrame, entity_id: str) -> DataFrame:
     """What is known of the received ids: their stored versions, or else their rows in the opening master."""
-    known, unseen = [], received.select(entity_id)
+    known, unseen = [], ids
     if table in draft:
-        known.append(draft.checkpoint(f"{table}.before", lambda: draft.lookup(table, received, entity_id)))
-        unseen = draft.checkpoint(f"{table}.unseen", partial(lacking_keys, unseen.distinct(), known[0], entity_id))
+        known.append(draft.checkpoint(f"{table}.before", lambda: draft.lookup(table, ids, entity_id)))
+        unseen = draft.checkpoint(f"{table}.unseen", partial(lacking_keys, ids, known[0], entity_id))
 
     def opening_rows() -> DataFrame:
         least, greatest = unseen.agg(F.min(entity_id), F.max(entity_id)).first()
@@ -71,6 +96,20 @@ def _versions_before(draft: Draft, table: str, received: DataFrame, opening: Dat
     return union_all([*known, draft.checkpoint(f"{table}.opening", opening_rows)])
 
 
+def _untouched(draft: Draft, table: str, touched: DataFrame, opening: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The last row of each key in the opening master, leaving out the ids of the ``touched`` rows.
+
+    A master seldom holds a key twice, so most rows need no ranking. Each key sets one of 64 bits for its
+    id. An id with as many bits as rows repeats no key, and its rows are passed on without a shuffle.
+    """
+    id_hash = F.xxhash64(key[0]).alias("_id_hash")
+    may_repeat = F.count("*") > F.bit_count(F.bit_or(bit_of(F.xxhash64(*key))))
+    repeating = opening.groupBy(id_hash).agg(may_repeat.alias("may_repeat")).where("may_repeat").select("_id_hash")
+    in_doubt = draft.checkpoint(f"{table}.in_doubt", repeating.union(touched.select(id_hash)))
+    doubtful, settled = sift(opening.select("*", id_hash), in_doubt, "_id_hash")
+    return union_all([settled, _standing(lacking_keys(doubtful, touched, key[0]), key)]).drop("_id_hash")
+
+
 def _receive(
     draft: Draft,
     table: str,
@@ -81,17 +120,18 @@ def _receive(
 ) -> Changes:
     entity_id = key[0]
     received = draft.checkpoint(f"{table}.received", as_master_rows(valid))
-    is_first, before = table not in draft, _versions_before(draft, table, received, opening, entity_id)
-    after = draft.upsert(table, lambda: contenders(union_all([before, received]), key, "row_no"), entity_id)
-
-    def standing(rows: DataFrame, sign: int) -> DataFrame:
-        return keep_last(rows, key, list(_ARRIVAL)).withColumn("sign", F.lit(sign))
-
-    if is_first:
-        rows = union_all([opening, after])
-        rows = rows if wanted is None else few_having_keys(rows, wanted, entity_id)
-        return Changes(received.select(entity_id), standing(rows, ADDED))
-    return Changes(received.select(entity_id), union_all([standing(before, WITHDRAWN), standing(after, ADDED)]))
+    ids = draft.checkpoint(f"{table}.ids", received.select(entity_id).distinct())
+    is_first, before = table not in draft, _versions_before(draft, table, ids, opening, entity_id)
+    rivals = union_all([before.drop(_IS_LAST), received])
+    after = draft.upsert(table, partial(_versions, rivals, key), entity_id, in_key_order=True)
+    if not is_first:
+        others = _standing(before, key)
+    elif wanted is None:
+        others = _untouched(draft, table, before, opening, key)
+    else:
+        others = _standing(lacking_keys(few_having_keys(opening, wanted, entity_id), before, entity_id), key)
+    signed = [(others, ADDED if is_first else WITHDRAWN), (_standing(after, key), ADDED)]
+    return Changes(ids, union_all(rows.withColumn("sign", F.lit(sign)) for rows, sign in signed))
 
 
 def _opening_rows(master: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -109,6 +149,6 @@ def receive_customers(draft: Draft, raw: DataFrame, opening: DataFrame) -> Chang
 def receive_lines(draft: Draft, raw: DataFrame, opening: DataFrame, wanted: DataFrame | None = None) -> Changes:
     """Take in raw order lines, for a master that began as ``opening``.
 
-    If ``wanted`` lists order ids, the first increment adds only those.
+    If ``wanted`` lists order ids, the first increment adds only those and the orders that it touches.
     """
     return _receive(draft, "line_versions", valid_lines(raw), _opening_rows(opening, LINE_TYPES), LINE_KEY, wanted)
