@@ -5,6 +5,7 @@ from functools import partial
 
 import pytest
 
+from tests.support.compare import rows_of
 from tests.support.frames import customer_table, line_master, raw_lines
 from tests.support.work import measured
 from tests.test_streaming import feed
@@ -67,3 +68,25 @@ def test_a_job_resumes_from_versions_that_were_stored_without_a_mark(spark, stor
     store.update(lambda draft: draft.write("line_versions", draft.read("line_versions").drop("_is_last")))
     final = feed(store, job, [raw_lines(spark, version(2, 3), first_seq=2)])
     assert months(final) == {"2024-01": ORDERS, "2024-03": 1}
+
+
+def test_top_customers_shuffle_the_lines_of_a_large_increment_once(spark, store, masters, small_partitions):
+    def orders_of(day: int):
+        return spark.range(day * LINES, (day + 1) * LINES, 1, 1).selectExpr(
+            "id AS seq",
+            f"make_date(2024, 10, {day}) AS batch_date",
+            f"format_string('O%07d', id DIV {LINES_EACH}) AS order_id",
+            f"'50{day}' AS mobile_number",
+            f"'2024-10-0{day}' AS order_date_time",
+            "string(id) AS sku_id",
+            "'1' AS sku_count",
+            f"'{day}' AS total_amount",
+        )
+
+    for day in (1, 2):
+        with measured(spark) as work:
+            final = feed(store, partial(kpis.update_top_customers, opening=masters), [orders_of(day)])
+        assert work.shuffled < 2 * LINES
+    best = rows_of(final.read(kpis.TOP_CUSTOMERS), "position", "customer_id", "total_spend")
+    assert best == [(1, "C2", 2 * ORDERS), (2, "C1", ORDERS)]
+    assert final.count("line_versions") == 2 * LINES and len(final.tables["line_versions"].folders) > 10

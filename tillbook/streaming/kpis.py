@@ -176,8 +176,8 @@ def update_top_customers(draft: Draft, raw: DataFrame, opening: Masters, limit:
         return
     may_count = None
     if _RECENT_ORDERS not in draft:
-        recent_or_new = opening.lines.where(placed_since(cutoff)).select("order_id").union(raw.select("order_id"))
-        may_count = draft.checkpoint("orders_that_may_count", recent_or_new)
+        in_window = opening.lines.where(placed_since(cutoff)).select("order_id").distinct()
+        may_count = draft.checkpoint("orders_that_may_count", in_window)
     changes = receive_lines(draft, raw, opening.lines, may_count)
     untouched = [lacking_keys(orders, changes.keys, "order_id") for orders in _stored(draft, _RECENT_ORDERS)]
     orders = union_all([orders_by_mobile(changes.after), *untouched])
